@@ -25,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full name, which is the same however its path was spelled."""
+        return self._fs.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 

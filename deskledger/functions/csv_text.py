@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from deskledger.functions.names import quoted
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_QUOTED_START = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
-_FIELD = rf"{_QUOTED_START}(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_QUOTED = rf'"{_INSIDE_QUOTES}"?+'
+_AT_FIELD_START = r"(?<![^,\n])"
+_RECORD = rf'((?:[^"\r\n]++|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -37,9 +37,9 @@ def ends_inside_quotes(records: str) -> Column:
 
 def _fields(record: str) -> str:
     unquoted = f"""replace(regexp_extract(field, r'^"({_INSIDE_QUOTES})'), '""', '"')
-        || regexp_extract(field, r'(?s)^{_QUOTED_START}(.*+)')"""
+        || regexp_extract(field, r'(?s)^{_QUOTED}(.*+)')"""
     return f"""IF(contains({record}, '"'),
-        transform(regexp_extract_all({record} || ',', r'\\G({_QUOTED_START}[^,]*+),'),
+        transform(regexp_extract_all({record} || ',', r'\\G((?:{_QUOTED})?+[^,]*+),'),
                   field -> IF(startswith(field, '"'), {unquoted}, field)),
         split({record}, ','))"""
 

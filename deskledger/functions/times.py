@@ -18,7 +18,9 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
-_READABLE = r"r'^ *+(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?+(?:Z|[+-]\d\d:\d\d)?+ *+\z'"
+_DATE_AND_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?+"
+_OFFSET = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_READABLE = rf"r'^ *+{_DATE_AND_TIME}(?:{_OFFSET})?+ *+\z'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -30,18 +32,25 @@ def parse_instant(column: str) -> Column:
     or `-HH:MM`. Text without an offset is UTC.
     """
     text = quoted(column)
-    utc_micros = f"(try_cast({text} AS TIMESTAMP_NTZ) - {_EPOCH}) DIV {_MICROSECOND}"
-    return F.expr(f"""CASE WHEN {text} RLIKE {_READABLE} THEN
-        IF(substr(rtrim({text}), -6, 1) IN ('+', '-'),
-           try_cast({text} AS TIMESTAMP_LTZ),
-           timestamp_micros({utc_micros}))
-        END""")
+    trimmed = f"rtrim({text})"
+    sign, hours, minutes = f"substr({trimmed}, -6, 1)", f"substr({trimmed}, -5, 2)", f"right({trimmed}, 2)"
+    offset = f"IF({sign} = '-', -1L, 1L) * (int({hours}) * 60 + int({minutes})) * {MICROS_PER_MINUTE}"
+    before_offset, before_z = f"left({text}, length({trimmed}) - 6)", f"btrim({text}, ' Z')"
+
+    def micros(date_and_time: str) -> str:
+        return f"(try_cast({date_and_time} AS TIMESTAMP_NTZ) - {_EPOCH}) DIV {_MICROSECOND}"
+
+    # Spark's cast would look up a time zone for every offset, which is slower than the arithmetic.
+    return F.expr(f"""timestamp_micros(CASE
+        WHEN {text} NOT RLIKE {_READABLE} THEN NULL
+        WHEN octet_length({text}) = length('YYYY-MM-DD HH:MM:SS') THEN {micros(text)}
+        WHEN {sign} IN ('+', '-') THEN {micros(before_offset)} - {offset}
+        ELSE {micros(before_z)} END)""")
 
 
 def wall_clock(instant: Column | str, zone: str = EASTERN) -> Column:
     """The wall-clock time of an instant in `zone`, daylight saving included."""
-    local_micros = F.unix_micros(F.from_utc_timestamp(instant, zone))
-    return F.try_add(F.expr(_EPOCH), F.try_multiply(F.expr(_MICROSECOND), local_micros))
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(F.from_utc_timestamp(instant, zone))
 
 
 def local_day(instant: Column | str, zone: str = EASTERN) -> Column:

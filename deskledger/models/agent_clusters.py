@@ -50,6 +50,7 @@ def cluster_agents(delivered: DataFrame, clusters: int = 4, attempts: int = 3) -
     if not standardised:
         return agents.withColumn("cluster", F.lit(0))
     points = agents.withColumn("features", array_to_vector(F.array(*standardised)))
-    trainers = [KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster") for seed in range(attempts)]
-    models = run_together(agents.sparkSession, (partial(trainer.fit, points) for trainer in trainers))
+    # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
+    k_means = partial(KMeans, k=clusters, maxIter=100, tol=0.01, solver="row", predictionCol="cluster")
+    models = run_together(agents.sparkSession, [partial(k_means(seed=seed).fit, points) for seed in range(attempts)])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -19,7 +19,7 @@ _BANDS_PER_DOUBLING = 3
 def predict_satisfaction(delivered: DataFrame, cutoff: datetime.date, zone: str = EASTERN) -> DataFrame:
     """Learn from the rated interactions before `cutoff`, and estimate a rating for all other rows.
 
-    `label` is a row's own on-scale rating, returned only to judge the estimate by.
+    `label` is a row's own on-scale rating, returned only for measuring the error.
     """
     rows = _with_work(coerce_ratings(delivered), cutoff, zone)
     # Where the times give no work span, the recorded minutes are the next best measure of it.

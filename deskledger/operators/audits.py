@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from deskledger.functions.names import quoted
 from deskledger.functions.times import EASTERN, local_day, month_of, parse_instant
-from deskledger.operators.changes import IS_UPSERT, TrackedTable, upserts, valid_changes
+from deskledger.operators.changes import BATCH_NUMBER, IS_UPSERT, SNAPSHOT_NUMBER, TrackedTable, upserts, valid_changes
 from deskledger.operators.key_checks import key_events, key_timeline
-from deskledger.operators.relational import join_on_keys
+from deskledger.operators.relational import join_on_keys, window_per_key
 from deskledger.schemas import ACTION, BATCH_MONTH, START
 from deskledger.scratch import materialize
 
@@ -79,10 +79,9 @@ def restatements(interactions: TrackedTable, zone: str = EASTERN) -> DataFrame:
     A key's rows add to their months' totals in the batch that brings them and are taken off in the next
     batch that touches the key. Running sums of these entries give all states without building any.
     """
-    # Batches are numbered so that a range frame can find the next one. The snapshot comes first.
-    loaded = interactions.snapshot.withColumns({"batch": F.lit(-1), "present": F.lit(True)})
+    loaded = interactions.snapshot.withColumns({"batch": F.lit(SNAPSHOT_NUMBER), "present": F.lit(True)})
     changed = valid_changes(interactions.delta).withColumns(
-        {"batch": F.expr(f"int({BATCH_MONTH})"), "present": F.expr(IS_UPSERT)}
+        {"batch": F.expr(BATCH_NUMBER), "present": F.expr(IS_UPSERT)}
     )
     shares = (
         loaded.unionByName(changed, allowMissingColumns=True)
@@ -92,7 +91,7 @@ def restatements(interactions: TrackedTable, zone: str = EASTERN) -> DataFrame:
             F.expr("zeroifnull(sum(IF(present, call_duration_minutes, NULL))) AS minutes"),
         )
     )
-    newest_first = Window.partitionBy("interaction_id").orderBy(F.desc("batch"))
+    newest_first = window_per_key("interaction_id").orderBy(F.desc("batch"))
     next_batch = F.min("batch").over(newest_first.rangeBetween(Window.unboundedPreceding, -1))
     entries = shares.withColumn("next_batch", next_batch).selectExpr(
         "month", "stack(2, batch, ids, minutes, next_batch, -ids, -minutes) AS (batch, ids, minutes)"
@@ -106,7 +105,7 @@ def restatements(interactions: TrackedTable, zone: str = EASTERN) -> DataFrame:
     totals = net.withColumns(
         {"ids_after": F.sum("ids").over(so_far), "minutes_after": F.sum("minutes").over(so_far)}
     )
-    return totals.where("batch >= 0 AND (ids != 0 OR minutes != 0)").selectExpr(
+    return totals.where(f"batch > {SNAPSHOT_NUMBER} AND (ids != 0 OR minutes != 0)").selectExpr(
         f"lpad(batch, 6, '0') AS {BATCH_MONTH}",
         "month",
         "ids_after - ids AS interactions_before",

@@ -14,19 +14,23 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskledger.functions.names import quoted
 from deskledger.functions.text import normal_action
-from deskledger.operators.relational import join_on_keys
+from deskledger.operators.relational import join_on_keys, window_per_key
 from deskledger.schemas import ACTION, BATCH_MONTH
 
 IS_UPSERT = f"{ACTION} != 'delete'"
 
-# Stands for the snapshot among months, since empty text sorts before all of them.
+# Stands for the snapshot among the six-digit months, since empty text sorts before all of them.
 SNAPSHOT_MONTH = ""
 
+# The same order in numbers, which Spark can aggregate without sorting.
+SNAPSHOT_NUMBER = -1
+BATCH_NUMBER = f"IF({BATCH_MONTH} = '{SNAPSHOT_MONTH}', {SNAPSHOT_NUMBER}, bigint({BATCH_MONTH}))"
+
 
 @dataclass(frozen=True)
 class TrackedTable:
@@ -39,6 +43,10 @@ class TrackedTable:
     def key(self) -> str:
         return self.snapshot.columns[0]
 
+    def up_to(self, month: str) -> TrackedTable:
+        """The table without the deltas that came after `month`."""
+        return TrackedTable(self.snapshot, self.delta.where(F.col(BATCH_MONTH) <= month))
+
     def current(self) -> DataFrame:
         return replay_changes(self.snapshot, self.delta)
 
@@ -69,16 +77,18 @@ def upserts(delta: DataFrame) -> DataFrame:
 
 def all_versions(snapshot: DataFrame, delta: DataFrame) -> DataFrame:
     """Every row that was ever part of the table, with the `batch_month` that brought it."""
+    if BATCH_MONTH in snapshot.columns:
+        raise ValueError(f"A snapshot can't have a column {BATCH_MONTH!r}, which orders the deltas")
     loaded = snapshot.withColumn(BATCH_MONTH, F.lit(SNAPSHOT_MONTH))
     return loaded.unionByName(upserts(delta).drop(ACTION), allowMissingColumns=True)
 
 
 def drop_superseded(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], version: str = BATCH_MONTH
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], version: str = BATCH_NUMBER
 ) -> DataFrame:
-    """The `rows` for whose key `changes` holds no greater `version`."""
-    latest = changes.groupBy(*map(quoted, keys)).agg(F.expr(f"max({quoted(version)}) AS _latest"))
-    return join_on_keys(rows, latest, keys, "left_anti", f"{quoted(version)} < _latest")
+    """The `rows` for whose key `changes` holds no greater `version`, which is a SQL expression on both."""
+    latest = changes.groupBy(*map(quoted, keys)).agg(F.expr(f"max({version}) AS _latest"))
+    return join_on_keys(rows, latest, keys, "left_anti", f"{version} < _latest")
 
 
 def replay_changes(snapshot: DataFrame, delta: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -123,13 +133,11 @@ def compact_deltas(delta: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Each key keeps only its last month: that month's upserts as `update` rows, or else one bare `delete`.
     """
-    # Within a month 'update' outranks 'delete', in text order just as in the replay rule.
-    ranked = valid_changes(delta).withColumn(ACTION, F.expr(f"IF({IS_UPSERT}, 'update', 'delete')"))
-    ranked = ranked.withColumn("_precedence", F.concat(BATCH_MONTH, ACTION))
-    updates = drop_superseded(ranked.where(IS_UPSERT), ranked, keys, "_precedence")
-    bare = ranked.where(f"NOT {IS_UPSERT}").select(*map(quoted, keys), ACTION, BATCH_MONTH, "_precedence")
-    deletes = drop_superseded(bare.distinct(), ranked, keys, "_precedence")
-    return updates.unionByName(deletes, allowMissingColumns=True).drop("_precedence")
+    changes = valid_changes(delta)
+    updates = changes.where(IS_UPSERT).withColumn(ACTION, F.lit("update"))
+    deletes = changes.where(f"NOT {IS_UPSERT}").select(*map(quoted, keys), ACTION, BATCH_MONTH).distinct()
+    precedence = f"{BATCH_NUMBER} * 2 + int({IS_UPSERT})"
+    return drop_superseded(updates.unionByName(deletes, allowMissingColumns=True), changes, keys, precedence)
 
 
 def change_history(table: TrackedTable) -> DataFrame:
@@ -142,7 +150,7 @@ def change_history(table: TrackedTable) -> DataFrame:
     key = quoted(table.key)
     touches = valid_changes(table.delta).groupBy(key, F.expr(f"{BATCH_MONTH} AS valid_to"))
     endings = touches.agg(F.expr(f"IF(bool_or({IS_UPSERT}), 'upsert', 'delete') AS ended_by"))
-    previous_touch = F.lag("valid_to", 1, SNAPSHOT_MONTH).over(Window.partitionBy(key).orderBy("valid_to"))
+    previous_touch = F.lag("valid_to", 1, SNAPSHOT_MONTH).over(window_per_key(key).orderBy("valid_to"))
     versions = all_versions(table.snapshot, table.delta)
     history = join_on_keys(
         versions.withColumn("valid_from", F.expr(f"nullif({BATCH_MONTH}, '{SNAPSHOT_MONTH}')")),

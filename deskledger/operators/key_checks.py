@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deskledger.functions.names import quoted
 from deskledger.operators.changes import IS_UPSERT, TrackedTable, with_normal_actions
+from deskledger.operators.relational import window_per_key
 from deskledger.schemas import BATCH_MONTH
 from deskledger.scratch import materialize
 
@@ -41,8 +42,8 @@ def key_timeline(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         F.expr("count_if(copies IS NULL) AS idle_records"),
         F.expr("sum(copies) AS rows_after"),
     )
-    earlier = Window.partitionBy(*scope, "key").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    return monthly.withColumn("rows_before", F.zeroifnull(F.last("rows_after", True).over(earlier)))
+    previous = F.expr("lag(rows_after) IGNORE NULLS").over(window_per_key(*scope, "key").orderBy("month"))
+    return monthly.withColumn("rows_before", F.zeroifnull(previous))
 
 
 def check_events(events: DataFrame, scope: Sequence[str]) -> DataFrame:

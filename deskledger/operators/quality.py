@@ -13,7 +13,7 @@ from deskledger.functions.names import quoted
 from deskledger.functions.numbers import parse_number
 from deskledger.functions.text import null_if_missing
 from deskledger.functions.times import EASTERN, parse_instant, wall_clock
-from deskledger.operators.changes import TrackedTable
+from deskledger.operators.changes import SNAPSHOT_NUMBER, TrackedTable
 from deskledger.operators.key_checks import key_events
 from deskledger.operators.relational import compute_once, join_on_keys
 from deskledger.schemas import BATCH_MONTH, LOGGED, RATING, TIME_COLUMNS
@@ -53,11 +53,11 @@ def screen_interactions(interactions: DataFrame, zone: str = EASTERN) -> Screeni
         "bad_rating": unreadable(RATING),
     }
     reasons = F.concat_ws(",", *(F.when(found, fault) for fault, found in faults.items()))
-    judged = parsed.withColumn("reasons", reasons)
+    checked = parsed.withColumn("reasons", reasons)
     cleaned = {name: wall_clock(f"_{name}", zone) for name in TIME_COLUMNS} | {RATING: F.col(f"_{RATING}")}
     return Screening(
-        passed=judged.where("reasons = ''").withColumns(cleaned).select(*map(quoted, columns)),
-        faulty=judged.where("reasons != ''").select(*map(quoted, columns), "reasons"),
+        passed=checked.where("reasons = ''").withColumns(cleaned).select(*map(quoted, columns)),
+        faulty=checked.where("reasons != ''").select(*map(quoted, columns), "reasons"),
     )
 
 
@@ -65,7 +65,8 @@ def resolve_duplicate_keys(rows: DataFrame, logged: str = LOGGED) -> DataFrame:
     """One row per non-null key: the one logged last, with the key's number of `copies`.
 
     Unreadable log times lose. Ties go to the row that sorts first, column by column with nulls last, so
-    the choice never depends on row order. It is a plain `min`, which every task reduces before the shuffle.
+    the choice never depends on row order. It is a plain `min`, which every task reduces before the
+    shuffle. Spark sorts for that, so the key's hash leads the grouping.
     """
     key, *others = map(quoted, rows.columns)
     preference = ", ".join(
@@ -74,7 +75,7 @@ def resolve_duplicate_keys(rows: DataFrame, logged: str = LOGGED) -> DataFrame:
     return (
         rows.where(f"{key} IS NOT NULL")
         .withColumn("_age", F.negative(F.unix_micros(parse_instant(logged))))
-        .groupBy(key)
+        .groupBy(F.xxhash64(key), key)
         .agg(F.expr(f"min(struct({preference})) AS _best"), F.expr("count(*) AS copies"))
         .selectExpr(key, *(f"_best.{name}" for name in others), "copies")
     )
@@ -89,7 +90,7 @@ def orphan_references(facts: DataFrame, targets: Mapping[str, TrackedTable]) ->
     as_text = facts.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, targets)))
     uses = as_text.unpivot([], None, "column_name", "key").withColumn("uses", F.lit(1))
     events = [key_events(table).withColumn("column_name", F.lit(name)) for name, table in targets.items()]
-    batch = "coalesce(int(month), -1)"
+    batch = f"coalesce(int(month), {SNAPSHOT_NUMBER})"
     ids = (
         uses.unionByName(reduce(DataFrame.union, events), allowMissingColumns=True)
         .where("key IS NOT NULL")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskledger.functions.names import quoted
@@ -15,16 +15,26 @@ def join_on_keys(
 ) -> DataFrame:
     """Join on equal `keys`, null matching null, and on a further SQL `condition`. Keeps the keys of `rows`.
 
-    Spark shuffles a null-safe join on expressions of its own, so the join never shares a partitioning
-    with an aggregate before or after it. That leaves adaptive execution free to split a hot key of
-    `rows` over many tasks, which it cannot do for a window over that key.
+    Spark is given the keys' hash to shuffle, sort and probe by, and compares the keys themselves only for
+    rows whose hashes match. For ids with a common prefix that halves the cost of a join. It also means
+    the join never shares a partitioning with an aggregate before or after it, which leaves adaptive
+    execution free to split a hot key of `rows` over many tasks.
     """
     partners = {key: f"_partner_{position}" for position, key in enumerate(keys)}
     matches = [f"{quoted(key)} <=> {partner}" for key, partner in partners.items()]
+    if all(rows.schema[key].dataType == lookup.schema[key].dataType for key in keys):
+        # `least` is a conjunction here, written so that the planner doesn't take the keys up again.
+        hashes = f"xxhash64({', '.join(map(quoted, keys))}) = xxhash64({', '.join(partners.values())})"
+        matches = [hashes, f"least({', '.join(matches)}, true)"]
     on = F.expr(" AND ".join([*matches, f"({condition})"]))
     return rows.join(lookup.withColumnsRenamed(partners), on, how).drop(*partners.values())
 
 
+def window_per_key(*keys: str) -> WindowSpec:
+    """A window for very many small groups. Their hash leads, since it sorts much faster than long ids."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters may test without evaluating them again.
 

@@ -15,19 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskledger.concurrency import run_together
-from deskledger.functions.names import catalog_names, quoted
-from deskledger.functions.text import normal_action
+from deskledger.functions.names import catalog_names
 from deskledger.functions.times import EASTERN
-from deskledger.operators.changes import IS_UPSERT, drop_superseded, with_normal_actions
+from deskledger.operators.changes import IS_UPSERT, replay_changes, with_normal_actions
 from deskledger.operators.cleaning import clean_interactions
 from deskledger.operators.key_checks import check_events
 from deskledger.operators.relational import join_on_keys
-from deskledger.schemas import ACTION, INTERACTIONS
+from deskledger.schemas import ACTION, BATCH_MONTH, INTERACTIONS
 from deskledger.scratch import materialize
 from deskledger.sinks.catalog import ensure_schema, publish_table
 from deskledger.sinks.files import check_format, write_table
 from deskledger.sources.column_types import infer_types, with_types
-from deskledger.sources.feeds import faulty_files, files_to_merge, merged_columns, parse_files, read_records
+from deskledger.sources.feeds import (
+    IS_DELTA,
+    IS_SNAPSHOT,
+    faulty_files,
+    files_to_merge,
+    merged_columns,
+    parse_files,
+    read_records,
+)
 
 log = logging.getLogger(__name__)
 
@@ -130,16 +137,15 @@ def _discover_layouts(mergeable: DataFrame) -> Layouts:
 
 def _refreshed(files: DataFrame, layout: Mapping[str, str | None]) -> DataFrame:
     """The surviving, typed records of one table's files."""
-    names = catalog_names(layout, reserved=["feed", "record_number"])
-    sources = {"_key": F.col("_key_column"), "_action": F.lit(ACTION)}
-    records = read_records(
-        files.selectExpr("feed", "coalesce(month, '') AS _month", "key_column AS _key_column", "header", "records"),
-        sources | {name: F.lit(header_name) for header_name, name in names.items()},
-    )
-    changes = records.where("_month != ''").withColumn("_action", normal_action("_action"))
-    versions = records.where("_month = ''").union(changes.where("_action != 'delete'"))
-    rows = drop_superseded(versions, changes.where("_action IS NOT NULL"), ["feed", "_key"], "_month")
-    rows = rows.select("feed", *map(quoted, names.values()))
+    # Values travel under numbered names, as a header may use any name. Only in a snapshot is `action` data.
+    sources = [F.when(F.expr(IS_SNAPSHOT), name) if name == ACTION else F.lit(name) for name in layout]
+    slots = {f"_value_{position}": source for position, source in enumerate(sources)}
+    dated = files.withColumnRenamed("month", BATCH_MONTH)
+    records = read_records(dated, {"key": F.col("key_column"), ACTION: F.lit(ACTION), **slots})
+    snapshot = records.where(IS_SNAPSHOT).select("feed", "key", *slots)
+    delta = records.where(IS_DELTA).select("feed", "key", *slots, ACTION, BATCH_MONTH)
+    names = catalog_names(layout, reserved=["feed"])
+    rows = replay_changes(snapshot, delta, ["feed", "key"]).drop("key").toDF("feed", *names.values())
     types = {names[column]: spark_type for column, spark_type in layout.items()}
     if undeclared := [name for name, spark_type in types.items() if spark_type is None]:
         rows = materialize(rows, "feed-rows")

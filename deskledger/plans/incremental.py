@@ -1,4 +1,4 @@
-"""Keeping stored tables and a stored report current, one delivery at a time."""
+"""Keeping a stored table current, one monthly delivery at a time."""
 
 from __future__ import annotations
 
@@ -8,22 +8,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskledger.operators.changes import IS_UPSERT, SNAPSHOT_MONTH, require_columns, valid_changes
+from deskledger.operators.changes import BATCH_NUMBER, IS_UPSERT, SNAPSHOT_NUMBER, require_columns, valid_changes
 from deskledger.operators.diffs import diff_rows, rows_touched_by
 from deskledger.operators.key_checks import check_state, log_key_checks
 from deskledger.operators.months import only_months
-from deskledger.reports.support import REPORT_GROUP, REPORT_TOTALS
 from deskledger.schemas import ACTION, BATCH_MONTH
-from deskledger.scratch import materialize
-from deskledger.sinks.stored_table import DELETED, VERSION, StoredTable
+from deskledger.sinks.stored_table import StoredTable, with_version
 
 log = logging.getLogger(__name__)
 
 
 def as_versioned_changes(delta: DataFrame) -> DataFrame:
     """A delta's valid rows in the form that a `StoredTable` merges, with the batch month as version."""
-    versioned = {VERSION: F.col(BATCH_MONTH), DELETED: F.expr(f"NOT {IS_UPSERT}")}
-    return valid_changes(delta).withColumns(versioned).drop(ACTION, BATCH_MONTH)
+    return with_version(valid_changes(delta), BATCH_NUMBER, f"NOT {IS_UPSERT}").drop(ACTION, BATCH_MONTH)
 
 
 class MonthlyTable:
@@ -38,7 +35,7 @@ class MonthlyTable:
 
     def load_snapshot(self, snapshot: DataFrame) -> None:
         """Start the table from a snapshot, unless it has been started."""
-        self.stored.create(snapshot, SNAPSHOT_MONTH)
+        self.stored.create(snapshot, SNAPSHOT_NUMBER)
 
     def applied_months(self) -> list[str]:
         return self.stored.notes().get("months", [])
@@ -46,7 +43,7 @@ class MonthlyTable:
     def read(self) -> DataFrame:
         """The rows, with `loaded_in`: the month that inserted each, or null for the snapshot."""
         rows = self.stored.read(version_as="loaded_in")
-        return rows.withColumn("loaded_in", F.expr(f"nullif(loaded_in, '{SNAPSHOT_MONTH}')"))
+        return rows.withColumn("loaded_in", F.expr(f"lpad(nullif(loaded_in, {SNAPSHOT_NUMBER}), 6, '0')"))
 
     def merge(self, delta: DataFrame, months: Iterable[str]) -> list[str]:
         """Merge these months of a stacked delta, report the keys, and return the months that were new."""
@@ -68,43 +65,3 @@ class MonthlyTable:
         before = rows_touched_by(self.stored.read(), late, self.key)
         self.merge(late, [month])
         return diff_rows(before, rows_touched_by(self.stored.read(), late, self.key))
-
-
-class StoredReport:
-    """A stored copy of the support report that is updated group by group.
-
-    A correction can reach any old month, a rename relabels all of them, and distinct counts can't be
-    subtracted. So the new figures come from the current tables, and only the groups that differ are
-    passed on, to this copy and to whoever else follows it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.stored = StoredTable(spark, path, REPORT_GROUP)
-
-    def read(self) -> DataFrame:
-        return self.stored.read()
-
-    def load(self, report: DataFrame) -> None:
-        """Store the first report, unless one is stored."""
-        self.stored.create(report)
-
-    def refresh(self, report: DataFrame) -> DataFrame:
-        """Make the stored copy equal to `report`, and return the changes that this took."""
-        changes = materialize(report_changes(self.read(), report), "report-changes")
-        self.merge(changes)
-        return changes
-
-    def merge(self, changes: DataFrame) -> None:
-        """Apply `report_changes`. They hold whole totals, so applying them again changes nothing."""
-        revision = self.stored.notes().get("revision", 0) + 1
-        versioned = {VERSION: F.lit(f"{revision:012d}"), DELETED: F.expr("change = 'delete'")}
-        self.stored.merge_lazily(changes.withColumns(versioned).drop("change"), {"revision": revision})
-
-
-def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The groups to `insert`, `update` or `delete` to turn one report into another, with the new totals."""
-    groups = diff_rows(old, new).groupBy(*REPORT_GROUP)
-    change = """CASE WHEN sum(copies_before) = 0 THEN 'insert'
-        WHEN sum(copies_after) = 0 THEN 'delete' ELSE 'update' END AS change"""
-    totals = (F.expr(f"max(IF(copies_after > 0, {total}, NULL)) AS {total}") for total in REPORT_TOTALS)
-    return groups.agg(*totals, F.expr(change))

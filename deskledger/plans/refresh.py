@@ -70,7 +70,7 @@ def refresh_csv_folders(
 ) -> RefreshResult:
     """Refresh whatever CSV tables the snapshot folder holds. See `load_csv_folders` and `refresh_tables`."""
     check_format(file_format)
-    if str(output_folder).rstrip("/") == str(snapshot_folder).rstrip("/"):
+    if Folder(spark, output_folder).uri() == Folder(spark, snapshot_folder).uri():
         raise ValueError("The output folder must not be the snapshot folder")
     tables = load_csv_folders(spark, snapshot_folder, delta_folder, months, column_types, multi_line)
     return refresh_tables(spark, tables, output_folder, None, file_format, catalog_schema, options=options)

@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskledger.operators.changes import replay_changes
+from deskledger.operators.changes import SNAPSHOT_MONTH
 from deskledger.operators.cleaning import clean_interactions
-from deskledger.operators.months import months_in, only_months
-from deskledger.plans.incremental import MonthlyTable, StoredReport
+from deskledger.operators.months import months_in
+from deskledger.plans.incremental import MonthlyTable
 from deskledger.plans.refresh import refresh_tables
-from deskledger.reports.support import support_report
+from deskledger.plans.stored_report import StoredReport
 from deskledger.schemas import CATEGORIES, CENTERS, INTERACTIONS, RATING, START
 from deskledger.scratch import scratch_folder
 from deskledger.sinks.catalog import qualified, scratch_schema
@@ -87,12 +87,7 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the support report as of the month before the newest, update it, and return the changes."""
     tables = ParquetTables(spark, data_dir)
     sources = [tables.tracked(name) for name in (INTERACTIONS, CENTERS, CATEGORIES)]
-
-    def report(months: list[str]) -> DataFrame:
-        interactions, *dimensions = (replay_changes(t.snapshot, only_months(t.delta, months)) for t in sources)
-        return support_report(clean_interactions(interactions), *dimensions)
-
-    delivered = months_in(*(source.delta for source in sources))
-    stored = StoredReport(spark, scratch_folder(spark, "report"))
-    stored.load(report(delivered[:-1]))
-    return stored.refresh(report(delivered))
+    *_, previous, newest = [SNAPSHOT_MONTH, SNAPSHOT_MONTH, *months_in(*(source.delta for source in sources))]
+    report = StoredReport(scratch_folder(spark, "report"), *sources)
+    report.load(previous)
+    return report.advance(newest)

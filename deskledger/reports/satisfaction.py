@@ -19,7 +19,7 @@ def satisfaction_by_department(cleaned: DataFrame, categories: DataFrame) -> Dat
         F.expr(f"sum(IF({IS_ON_SCALE}, {RATING}, NULL)) AS rating_total"),
     )
     labelled = totals.join(categories.select("category_id", "department"), "category_id", "left")
-    return labelled.groupBy("month", F.expr(DEPARTMENT)).agg(
+    return labelled.groupBy("month", F.expr(f"{DEPARTMENT} AS department")).agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr("sum(rated_rows) AS rated_rows"),
         F.expr("sum(off_scale_rows) AS off_scale_rows"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskledger.functions.numbers import floored_mean
 from deskledger.functions.times import month_of, quarter_label
 from deskledger.operators.changes import valid_in
+from deskledger.operators.relational import join_on_keys
 from deskledger.schemas import CATEGORIES, CENTERS, INTERACTIONS, IS_CALL, START
 from deskledger.scratch import materialize
 from deskledger.sinks.catalog import qualified
@@ -20,7 +21,9 @@ from deskledger.sinks.catalog import qualified
 REPORT_VIEW = "customer_support_report"
 REPORT_GROUP = ("month", "channel", "contact_center_name", "department")
 REPORT_TOTALS = ("total_interactions", "total_calls", "total_call_duration")
-DEPARTMENT = "coalesce(department, 'Unknown') AS department"
+DEPARTMENT = "coalesce(department, 'Unknown')"
+
+_OWN_MONTH = "lpad(year(month) * 100 + month(month), 6, '0')"
 
 # `support_report` as the text that a catalog stores for a view.
 _VIEW_QUERY = f"""
@@ -29,8 +32,8 @@ WITH centers AS (
 ), categories AS (
     SELECT category_id, department, count(*) AS copies FROM {{categories}} GROUP BY ALL
 ), labelled AS (
-    SELECT trunc(to_date({START}), 'month') AS month, channel, contact_center_name, {DEPARTMENT},
-           interaction_id,
+    SELECT trunc(to_date({START}), 'month') AS month, channel, contact_center_name,
+           {DEPARTMENT} AS department, interaction_id,
            call_duration_minutes * coalesce(centers.copies, 1) * coalesce(categories.copies, 1) AS minutes
     FROM {{interactions}}
     LEFT JOIN centers USING (contact_center_id)
@@ -45,26 +48,26 @@ FROM totals
 """
 
 
-def label_interactions(interactions: DataFrame, centers: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each interaction under its report groups: `REPORT_GROUP`, `interaction_id` and `minutes`.
+def label_interactions(
+    interactions: DataFrame, centers: DataFrame, categories: DataFrame, as_of: str = _OWN_MONTH
+) -> DataFrame:
+    """Each interaction once per pairing, with the columns of `REPORT_GROUP` and its weighted `minutes`.
 
-    A dimension may be a `change_history`. An interaction then gets the labels that held in its own month.
+    A dimension may be a `change_history`. An interaction then gets the labels that held in the month
+    that the SQL expression `as_of` gives, by default the one in which it started.
     """
     facts = interactions.withColumns({"month": month_of(START), "minutes": F.expr("call_duration_minutes")})
-    facts = _attach(facts, centers, "contact_center_id", "contact_center_name")
-    facts = _attach(facts, categories, "category_id", "department")
-    return facts.selectExpr("month", "channel", "contact_center_name", DEPARTMENT, "interaction_id", "minutes")
+    facts = _attach(facts, centers, "contact_center_id", "contact_center_name", as_of)
+    facts = _attach(facts, categories, "category_id", "department", as_of)
+    return facts.withColumn("department", F.expr(DEPARTMENT))
 
 
-def _attach(facts: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
+def _attach(facts: DataFrame, dimension: DataFrame, key: str, label: str, as_of: str) -> DataFrame:
     """Repeated dimension rows are folded into a weight on the minutes, so they don't multiply the facts."""
-    match, validity = f"{key} = _key", []
-    if "valid_from" in dimension.columns:
-        match += " AND " + valid_in("lpad(year(month) * 100 + month(month), 6, '0')")
-        validity = ["valid_from", "valid_to"]
-    labels = dimension.groupBy(F.expr(f"{key} AS _key"), label, *validity).agg(F.expr("count(*) AS _copies"))
-    paired = facts.drop(label, *validity).join(labels, F.expr(match), "left")
-    return paired.withColumn("minutes", F.expr("minutes * coalesce(_copies, 1)")).drop("_key", "_copies", *validity)
+    validity = ["valid_from", "valid_to"] if "ended_by" in dimension.columns else []
+    labels = dimension.where(f"{key} IS NOT NULL").groupBy(key, label, *validity).agg(F.expr("count(*) AS _copies"))
+    paired = join_on_keys(facts.drop(label, *validity), labels, [key], "left", valid_in(as_of) if validity else "true")
+    return paired.withColumn("minutes", F.expr("minutes * coalesce(_copies, 1)")).drop("_copies", *validity)
 
 
 def summarize(labelled: DataFrame, interaction_count: Column) -> DataFrame:
@@ -73,13 +76,14 @@ def summarize(labelled: DataFrame, interaction_count: Column) -> DataFrame:
     return as_report(totals)
 
 
-def as_report(totals: DataFrame) -> DataFrame:
+def as_report(totals: DataFrame, *further: str) -> DataFrame:
     """Name each group's `ids` and `minutes`. The channel is part of the group, so calls need no second count."""
     return totals.selectExpr(
         *REPORT_GROUP,
         "ids AS total_interactions",
         f"IF({IS_CALL}, ids, 0) AS total_calls",
         "minutes AS total_call_duration",
+        *further,
     )
 
 

@@ -13,12 +13,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from deskledger.folders import Folder
+from deskledger.folders import Folder, literal_path
 from deskledger.operators.changes import drop_superseded
 
 VERSION = "_version"
@@ -30,13 +31,33 @@ _MAX_PENDING_SHARE = 0.25
 _MAX_PENDING_PARTS = 64
 
 
+def with_version(rows: DataFrame, version: int | str, deleted: str = "false") -> DataFrame:
+    """Mark rows for `StoredTable.merge` with SQL expressions for their version and for being a delete."""
+    return rows.selectExpr("*", f"bigint({version}) AS {VERSION}", f"{deleted} AS {DELETED}")
+
+
+def _widened(stored: StructType, arriving: StructType) -> StructType:
+    """Changes may add columns or leave some out, but the stored files can't be read with other types."""
+    for column in stored:
+        if column.name in arriving.names and arriving[column.name].dataType != column.dataType:
+            raise TypeError(f"{column.name} is stored as {column.dataType.simpleString()} and can't change its type")
+    return StructType([*stored, *(column for column in arriving if column.name not in stored.names)]).toNullable()
+
+
 @dataclass(frozen=True)
 class _Commit:
-    number: int = 0
-    schema: str = ""
-    settled: str | None = None
-    pending: list[str] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
+    """One state of a table.
+
+    `settled` is the folder in which no row supersedes another. `pending` gives the least and greatest
+    version in each folder of changes that came after it.
+    """
+
+    number: int
+    schema: str
+    settled: str
+    newest_settled: int
+    notes: dict
+    pending: dict[str, list[int]] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -50,63 +71,60 @@ class StoredTable:
         self._commits = Folder(spark, f"{path}/commits")
 
     def exists(self) -> bool:
-        return self._latest().settled is not None
+        return self._commits.last_name("*.json") is not None
 
     def notes(self) -> dict:
         """What the last writer recorded together with its change, such as the months applied so far."""
-        return self._latest().notes
+        return self._latest().notes if self.exists() else {}
 
     def read(self, version_as: str | None = None) -> DataFrame:
         """The rows as of now, unaffected by later merges. `version_as` names a column for their version."""
-        commit = self._latest()
-        if commit.settled is None:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
-        rows = self._resolve(commit).where(f"NOT {DELETED}").drop(DELETED)
+        rows = self._resolve(self._latest()).where(f"NOT {DELETED}").drop(DELETED)
         return (rows.withColumn(version_as, F.col(VERSION)) if version_as else rows).drop(VERSION)
 
-    def create(self, rows: DataFrame, version: str = "", notes: Mapping | None = None) -> None:
+    def create(self, rows: DataFrame, version: int, notes: Mapping | None = None) -> None:
         """Store the first rows, all with one version. Does nothing if the table exists."""
-        commit = self._latest()
-        if commit.settled is None:
-            self._settle(commit, rows.withColumns({VERSION: F.lit(version), DELETED: F.lit(False)}), notes)
+        if not self.exists():
+            rows = with_version(rows, version)
+            self._commit(_Commit(1, rows.schema.toNullable().toDDL(), self._write(rows), version, dict(notes or {})))
 
     def merge(self, changes: DataFrame, notes: Mapping | None = None) -> None:
-        """Rewrite the table with `changes` applied: rows with a text `VERSION` and a `DELETED` flag."""
+        """Take in rows that are marked by `with_version`. They are evaluated once."""
         commit = self._latest()
-        self._settle(commit, self._resolve(commit, changes), notes)
-
-    def merge_lazily(self, changes: DataFrame, notes: Mapping | None = None) -> None:
-        """Like `merge`, but write only the changes, evaluated once, until enough have gathered."""
+        schema = _widened(StructType.fromDDL(commit.schema), changes.schema).toDDL()
+        part = self._write(changes)
+        first, last = self._scan(commit, part).selectExpr(f"min({VERSION})", f"max({VERSION})").first()
+        pending = commit.pending if first is None else commit.pending | {part: [first, last]}
+        self._commit(replace(commit, number=commit.number + 1, schema=schema, notes=dict(notes or {}), pending=pending))
+        share = sum(map(self._data.size_of, pending)) / self._data.size_of(commit.settled)
+        if len(pending) >= (2 if share > _MAX_PENDING_SHARE else _MAX_PENDING_PARTS):
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table with its pending changes applied, so that reading it is a plain scan again."""
         commit = self._latest()
-        schema = self._scan(commit, commit.settled).unionByName(changes, allowMissingColumns=True).schema
-        pending = [*commit.pending, self._write(changes)]
-        commit = self._commit(_Commit(commit.number + 1, schema.toDDL(), commit.settled, pending, dict(notes or {})))
-        budget = _MAX_PENDING_SHARE * self._data.size_of(commit.settled)
-        if len(pending) >= _MAX_PENDING_PARTS or (len(pending) > 1 and sum(map(self._data.size_of, pending)) > budget):
-            self._settle(commit, self._resolve(commit), notes)
+        if commit.pending:
+            newest = max(commit.newest_settled, *(last for _, last in commit.pending.values()))
+            settled = self._write(self._resolve(commit))
+            self._commit(_Commit(commit.number + 1, commit.schema, settled, newest, commit.notes))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer needs, for a retention job to expire once no one reads them."""
         commit = self._latest()
         return [self._data / name for name in self._data.names() if name not in (commit.settled, *commit.pending)]
 
-    def _resolve(self, commit: _Commit, changes: DataFrame | None = None) -> DataFrame:
+    def _resolve(self, commit: _Commit) -> DataFrame:
         settled = self._scan(commit, commit.settled)
-        if commit.pending:
-            pending = self._scan(commit, *commit.pending)
-            changes = pending if changes is None else pending.unionByName(changes, allowMissingColumns=True)
-        if changes is None:
+        if not commit.pending:
             return settled
-        # A settled row can outrank a change only if it is newer than the oldest one. Mostly none is.
-        newer = settled.where(F.col(VERSION) > changes.select(F.min(VERSION)).scalar())
-        rivals = changes.unionByName(newer, allowMissingColumns=True)
-        return drop_superseded(settled.unionByName(changes, allowMissingColumns=True), rivals, self.keys, VERSION)
-
-    def _settle(self, previous: _Commit, rows: DataFrame, notes: Mapping | None) -> None:
-        self._commit(_Commit(previous.number + 1, rows.schema.toDDL(), self._write(rows), [], dict(notes or {})))
+        rivals = self._scan(commit, *commit.pending)
+        oldest_pending = min(first for first, _ in commit.pending.values())
+        if oldest_pending < commit.newest_settled:
+            rivals = rivals.union(settled.where(f"{VERSION} > {oldest_pending}"))
+        return drop_superseded(self._scan(commit, commit.settled, *commit.pending), rivals, self.keys, VERSION)
 
     def _scan(self, commit: _Commit, *parts: str) -> DataFrame:
-        return self.spark.read.schema(commit.schema).parquet(*(self._data / part for part in parts))
+        return self.spark.read.schema(commit.schema).parquet(*(literal_path(self._data / part) for part in parts))
 
     def _write(self, rows: DataFrame) -> str:
         part = uuid.uuid4().hex
@@ -115,8 +133,9 @@ class StoredTable:
 
     def _latest(self) -> _Commit:
         name = self._commits.last_name("*.json")
-        return _Commit(**json.loads(self._commits.read_text(name))) if name else _Commit()
+        if name is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
+        return _Commit(**json.loads(self._commits.read_text(name)))
 
-    def _commit(self, commit: _Commit) -> _Commit:
+    def _commit(self, commit: _Commit) -> None:
         self._commits.create_text(f"{commit.number:012d}.json", json.dumps(asdict(commit)))
-        return commit

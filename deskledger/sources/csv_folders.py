@@ -5,9 +5,10 @@ Each name may be a single file or a folder of part files with the same header.
 
 from __future__ import annotations
 
+import csv
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from deskledger.concurrency import run_together
 from deskledger.folders import Folder, literal_path
 from deskledger.functions.csv_text import field_count
+from deskledger.functions.names import quoted
 from deskledger.functions.text import null_if_missing
 from deskledger.operators.changes import TrackedTable, all_versions, require_columns, stack_deltas, valid_changes
 from deskledger.operators.months import MONTH_IN_NAME, MonthList, choose_months
@@ -41,17 +43,25 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     since its values can't be assigned to columns. Spark reads a file in one task if quoted fields may
     span lines; where they never do, `multi_line=False` lets it split a large file.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=multi_line)
-    columns = reader.csv(literal_path(path)).columns
-    if not columns:
+
+    def scan(columns: Sequence[str], **options: bool) -> DataFrame:
+        """A record with another number of fields than `columns` also has its text in `_RAW_RECORD`."""
+        reader = spark.read.schema(ddl(dict.fromkeys([*columns, _RAW_RECORD], "string"))).options(**options)
+        return reader.csv(literal_path(path), escape='"', multiLine=multi_line, columnNameOfCorruptRecord=_RAW_RECORD)
+
+    first = scan(["name"]).first()
+    if first is None:
         raise ValueError(f"{path} has no header")
-    rows = reader.schema(ddl(dict.fromkeys([*columns, _RAW_RECORD], "string"))).csv(
-        literal_path(path), enforceSchema=False, columnNameOfCorruptRecord=_RAW_RECORD
-    )
+    header = next(csv.reader([first[_RAW_RECORD].lstrip("\ufeff\r\n")])) if first[_RAW_RECORD] else [first.name]
+    columns = [name or f"unnamed_{position}" for position, name in enumerate(header, 1)]
+    if len({name.lower() for name in columns}) < len(columns):
+        raise ValueError(f"{path} repeats a name in its header")
+
+    rows = scan(columns, header=True, enforceSchema=columns != header)
+    complaint = F.concat_ws(" ", F.lit(f"{path} has more fields than its header in record"), quoted(columns[0]))
     too_long = F.when(F.isnotnull(_RAW_RECORD), field_count(_RAW_RECORD) > len(columns))
-    failure = F.raise_error(f"{path} has a record with more fields than its header")
-    checked = rows.where(F.when(too_long, failure).otherwise(True)).drop(_RAW_RECORD)
-    return checked.withColumns({name: null_if_missing(name) for name in columns})
+    checked = rows.where(F.when(too_long, F.raise_error(complaint)).otherwise(True))
+    return checked.select(*map(null_if_missing, columns)).toDF(*columns)
 
 
 def load_csv_folders(
@@ -95,7 +105,7 @@ def _stage(spark: SparkSession, snapshot_path: str, delta_paths: Mapping[str, st
 
 def _typed(table: TrackedTable, declared: Mapping[str, str]) -> TrackedTable:
     # Only values that can reach the table decide a type: whole upserts, and the keys of deletes.
-    keys = valid_changes(table.delta).select(table.delta[0])
+    keys = valid_changes(table.delta).select(quoted(table.key))
     values = all_versions(table.snapshot, table.delta).drop(BATCH_MONTH).unionByName(keys, True)
     types = {**declared, **infer_types(values, [name for name in values.columns if name not in declared])}
     return TrackedTable(with_types(table.snapshot, types), with_types(table.delta, types))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskledger.folders import literal_path
@@ -19,7 +19,7 @@ from deskledger.functions.numbers import inferred_type
 from deskledger.functions.text import normal_action, null_if_missing
 from deskledger.operators.months import MONTH_IN_NAME, TABLE_IN_NAME
 from deskledger.operators.relational import compute_once, join_on_keys
-from deskledger.schemas import ACTION
+from deskledger.schemas import ACTION, FEED_FILE_COLUMNS, ddl
 from deskledger.sources.column_types import with_types
 
 IS_SNAPSHOT = "folder = 'initial'"
@@ -27,9 +27,13 @@ IS_DELTA = "folder = 'delta'"
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of `file_path` and `file_text` for feeds that lie in a folder, as UTF-8 files."""
-    files = spark.read.format("binaryFile").load(f"{literal_path(folder)}/*/{{initial,delta}}/*.csv")
-    return files.selectExpr("substring_index(path, '/', -3) AS file_path", "string(content) AS file_text")
+    """The table of `file_path` and `file_text` for feeds that lie in a folder as UTF-8 files.
+
+    Spark's DataFrame readers skip empty files, but an empty delivery has to fail its feed.
+    """
+    context = spark.sparkContext
+    files = context.wholeTextFiles(f"{literal_path(folder)}/*/{{initial,delta}}/*.csv", context.defaultParallelism)
+    return files.toDF(ddl(FEED_FILE_COLUMNS)).withColumn("file_path", F.substring_index("file_path", "/", -3))
 
 
 def locate_files(feed_files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskledger.functions.text import normal_action
 from deskledger.functions.times import EASTERN
-from deskledger.operators.changes import SNAPSHOT_MONTH, valid_changes
+from deskledger.operators.changes import SNAPSHOT_NUMBER, valid_changes
 from deskledger.operators.cleaning import clean_interactions
 from deskledger.plans.incremental import as_versioned_changes
 from deskledger.schemas import ACTION
@@ -42,5 +42,5 @@ def start_applying_deltas(
     are cleaned on their way in and never again.
     """
     table = StoredTable(snapshot.sparkSession, path, snapshot.columns[:1])
-    table.create(clean_interactions(snapshot, zone), SNAPSHOT_MONTH)
-    return start_merging(clean_interactions(as_versioned_changes(changes), zone), table, table.merge_lazily, interval)
+    table.create(clean_interactions(snapshot, zone), SNAPSHOT_NUMBER)
+    return start_merging(clean_interactions(as_versioned_changes(changes), zone), table, table.merge, interval)

@@ -11,11 +11,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deskledger.schemas import ddl
-from deskledger.sinks.stored_table import DELETED, VERSION, StoredTable
+from deskledger.sinks.stored_table import StoredTable, with_version
 
 # State that grows with the number of ids belongs on disk, with only its changes uploaded per batch.
 _STATE_ON_DISK = {
@@ -82,9 +81,9 @@ def start_upserting(
     """Start storing the groups of a streaming aggregate whenever they change."""
 
     def upsert(batch: DataFrame, notes: dict) -> None:
-        rows, version = prepare(batch), f"{notes['batch']:012d}"
+        rows, version = prepare(batch), notes["batch"]
         if table.exists():
-            table.merge_lazily(rows.withColumns({VERSION: F.lit(version), DELETED: F.lit(False)}), notes)
+            table.merge(with_version(rows, version), notes)
         else:
             table.create(rows, version, notes)
 
