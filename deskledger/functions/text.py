@@ -33,18 +33,24 @@ MISSING_MARKERS = (
 ACTIONS = ("add", "update", "delete")
 
 
+def present_sql(text: str) -> str:
+    """`null_if_missing` of a SQL expression, as SQL."""
+    markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
+    return f"IF({text} IN ({markers}), NULL, {text})"
+
+
 def null_if_missing(column: str) -> Column:
     """The text exactly as it is, or null if it is empty or a missing-value marker."""
-    text = quoted(column)
-    markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
-    return F.expr(f"CASE WHEN {text} NOT IN ({markers}) THEN {text} END")
+    return F.expr(present_sql(quoted(column)))
+
+
+def action_sql(text: str) -> str:
+    """`normal_action` of a SQL expression, as SQL."""
+    space = r"\p{IsWhite_Space}*+"
+    spellings = " ".join(rf"WHEN {text} RLIKE r'(?i)^{space}{name}{space}\z' THEN '{name}'" for name in ACTIONS)
+    return f"CASE WHEN {text} IN {ACTIONS} THEN {text} {spellings} END"
 
 
-def normal_action(column: Column | str) -> Column:
+def normal_action(column: str) -> Column:
     """One of `ACTIONS`, recognised in any case and inside any Unicode white space; otherwise null."""
-    text = F.col(quoted(column)) if isinstance(column, str) else column
-    action = F.when(text.isin(*ACTIONS), text)
-    for name in ACTIONS:
-        padded = rf"(?i)^\p{{IsWhite_Space}}*+{name}\p{{IsWhite_Space}}*+\z"
-        action = action.when(F.rlike(text, F.lit(padded)), name)
-    return action
+    return F.expr(action_sql(quoted(column)))

@@ -18,9 +18,7 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
-_DATE_AND_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?+"
-_OFFSET = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_READABLE = rf"r'^ *+{_DATE_AND_TIME}(?:{_OFFSET})?+ *+\z'"
+_READABLE = r"r'^ *+(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?+(?:Z|[+-]\d\d:\d\d)?+ *+\z'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -29,23 +27,16 @@ def parse_instant(column: str) -> Column:
     """The instant that time text names, or null if the text is anything else or an impossible time.
 
     Accepts `YYYY-MM-DD HH:MM:SS` with a space or `T`, up to six decimals, and an optional `Z`, `+HH:MM`
-    or `-HH:MM`. Text without an offset is UTC.
+    or `-HH:MM` of at most 18 hours. Text without an offset is UTC.
     """
     text = quoted(column)
-    trimmed = f"rtrim({text})"
-    sign, hours, minutes = f"substr({trimmed}, -6, 1)", f"substr({trimmed}, -5, 2)", f"right({trimmed}, 2)"
-    offset = f"IF({sign} = '-', -1L, 1L) * (int({hours}) * 60 + int({minutes})) * {MICROS_PER_MINUTE}"
-    before_offset, before_z = f"left({text}, length({trimmed}) - 6)", f"btrim({text}, ' Z')"
-
-    def micros(date_and_time: str) -> str:
-        return f"(try_cast({date_and_time} AS TIMESTAMP_NTZ) - {_EPOCH}) DIV {_MICROSECOND}"
-
-    # Spark's cast would look up a time zone for every offset, which is slower than the arithmetic.
-    return F.expr(f"""timestamp_micros(CASE
-        WHEN {text} NOT RLIKE {_READABLE} THEN NULL
-        WHEN octet_length({text}) = length('YYYY-MM-DD HH:MM:SS') THEN {micros(text)}
-        WHEN {sign} IN ('+', '-') THEN {micros(before_offset)} - {offset}
-        ELSE {micros(before_z)} END)""")
+    # The length tests spare most values all string surgery. The expression is kept short on purpose: the
+    # JVM stops compiling a stage's generated method at 8,000 bytes, and a stage may parse four columns.
+    plain_length = len("YYYY-MM-DD HH:MM:SS")
+    has_offset = f"octet_length({text}) > {plain_length + 5} AND substr(rtrim({text}), -6, 1) IN ('+', '-')"
+    without_z = f"IF(octet_length({text}) > {plain_length}, btrim({text}, ' Z'), {text})"
+    as_utc = f"timestamp_micros((try_cast({without_z} AS TIMESTAMP_NTZ) - {_EPOCH}) DIV {_MICROSECOND})"
+    return F.expr(f"IF({text} RLIKE {_READABLE}, IF({has_offset}, try_cast({text} AS TIMESTAMP_LTZ), {as_utc}), NULL)")
 
 
 def wall_clock(instant: Column | str, zone: str = EASTERN) -> Column:
@@ -53,6 +44,11 @@ def wall_clock(instant: Column | str, zone: str = EASTERN) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(F.from_utc_timestamp(instant, zone))
 
 
+def zone_offset(instant: Column | str, zone: str = EASTERN) -> Column:
+    """The microseconds by which clocks in `zone` were ahead of UTC at an instant."""
+    return F.unix_micros(F.from_utc_timestamp(instant, zone)) - F.unix_micros(instant)
+
+
 def local_day(instant: Column | str, zone: str = EASTERN) -> Column:
     """The calendar day of an instant in `zone`."""
     return F.to_date(wall_clock(instant, zone))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskledger.functions.names import quoted
 from deskledger.operators.changes import TrackedTable, drop_superseded, upserts, valid_changes
-from deskledger.operators.relational import join_on_keys
+from deskledger.operators.relational import group_per_key, join_on_keys
 from deskledger.schemas import ACTION, BATCH_MONTH
 
 
@@ -38,7 +38,7 @@ def diff_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     copies = _count_copies(before, after)
     columns = copies.columns[:-2]
     row = f"struct({', '.join(map(quoted, columns))})"
-    keys = copies.groupBy(quoted(key)).agg(
+    keys = group_per_key(copies, quoted(key)).agg(
         F.expr("bool_or(copies_before != copies_after) AS _differs"),
         F.expr("sum(copies_before) AS rows_before"),
         F.expr("sum(copies_after) AS rows_after"),

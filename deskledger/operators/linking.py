@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskledger.operators.changes import TrackedTable, all_versions
 from deskledger.operators.cleaning import with_instants
-from deskledger.operators.relational import join_on_keys
+from deskledger.operators.relational import group_per_key, join_on_keys
 from deskledger.schemas import START
 from deskledger.scratch import materialize
 
@@ -19,8 +19,8 @@ def links_by_signature(rows: DataFrame, identifier: str, signature: Sequence[str
 
     A signature with n ids gives n - 1 links, which connect the same ids as all pairs would.
     """
-    bounds = rows.groupBy(*signature).agg(F.min(identifier).alias("low"), F.max(identifier).alias("_greatest"))
-    shared = materialize(bounds.where("low < _greatest").drop("_greatest"), "shared-signatures")
+    bounds = group_per_key(rows, *signature).agg(F.min(identifier).alias("low"), F.max(identifier).alias("greatest"))
+    shared = materialize(bounds.where("low < greatest").select(*signature, "low"), "shared-signatures")
     links = join_on_keys(rows, shared, signature).selectExpr(f"{identifier} AS high", "low")
     return links.where("high > low").distinct()
 

@@ -15,7 +15,7 @@ from deskledger.functions.text import null_if_missing
 from deskledger.functions.times import EASTERN, parse_instant, wall_clock
 from deskledger.operators.changes import SNAPSHOT_NUMBER, TrackedTable
 from deskledger.operators.key_checks import key_events
-from deskledger.operators.relational import compute_once, join_on_keys
+from deskledger.operators.relational import compute_once, group_per_key, join_on_keys
 from deskledger.schemas import BATCH_MONTH, LOGGED, RATING, TIME_COLUMNS
 from deskledger.scratch import materialize
 
@@ -65,20 +65,15 @@ def resolve_duplicate_keys(rows: DataFrame, logged: str = LOGGED) -> DataFrame:
     """One row per non-null key: the one logged last, with the key's number of `copies`.
 
     Unreadable log times lose. Ties go to the row that sorts first, column by column with nulls last, so
-    the choice never depends on row order. It is a plain `min`, which every task reduces before the
-    shuffle. Spark sorts for that, so the key's hash leads the grouping.
+    the choice never depends on row order. It is a plain `min`, which every task reduces before the shuffle.
     """
     key, *others = map(quoted, rows.columns)
     preference = ", ".join(
         f"{name} IS NULL AS _null_{position}, {name}" for position, name in enumerate(["_age", *others])
     )
-    return (
-        rows.where(f"{key} IS NOT NULL")
-        .withColumn("_age", F.negative(F.unix_micros(parse_instant(logged))))
-        .groupBy(F.xxhash64(key), key)
-        .agg(F.expr(f"min(struct({preference})) AS _best"), F.expr("count(*) AS copies"))
-        .selectExpr(key, *(f"_best.{name}" for name in others), "copies")
-    )
+    aged = rows.where(f"{key} IS NOT NULL").withColumn("_age", F.negative(F.unix_micros(parse_instant(logged))))
+    keys = group_per_key(aged, key).agg(F.expr(f"min(struct({preference})) AS _best"), F.expr("count(*) AS copies"))
+    return keys.selectExpr(key, *(f"_best.{name}" for name in others), "copies")
 
 
 def orphan_references(facts: DataFrame, targets: Mapping[str, TrackedTable]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskledger.functions.names import quoted
@@ -35,6 +35,11 @@ def window_per_key(*keys: str) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
+def group_per_key(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by `keys`, with their hash as an extra first column. For aggregates that Spark has to sort for."""
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters may test without evaluating them again.
 

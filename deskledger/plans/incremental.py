@@ -13,7 +13,8 @@ from deskledger.operators.diffs import diff_rows, rows_touched_by
 from deskledger.operators.key_checks import check_state, log_key_checks
 from deskledger.operators.months import only_months
 from deskledger.schemas import ACTION, BATCH_MONTH
-from deskledger.sinks.stored_table import StoredTable, with_version
+from deskledger.scratch import materialize
+from deskledger.sinks.stored_table import StoredTable, live_rows, with_version
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,8 @@ class MonthlyTable:
 
     def backfill(self, delta: DataFrame, month: str) -> DataFrame:
         """Merge a month that comes after later ones, and return the rows that this adds or removes."""
-        late = only_months(delta, [month])
-        before = rows_touched_by(self.stored.read(), late, self.key)
-        self.merge(late, [month])
-        return diff_rows(before, rows_touched_by(self.stored.read(), late, self.key))
+        late = only_months(delta, [] if month in self.applied_months() else [month])
+        before = materialize(rows_touched_by(self.stored.versions(), late, self.key), "touched-rows")
+        after = before.unionByName(as_versioned_changes(late), allowMissingColumns=True)
+        self.merge(delta, [month])
+        return diff_rows(live_rows(before, [self.key]), live_rows(after, [self.key]))

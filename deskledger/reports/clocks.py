@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskledger.functions.times import EASTERN, elapsed_minutes, month_of, wall_clock, wall_minutes
+from deskledger.functions.times import (
+    EASTERN,
+    elapsed_minutes,
+    month_of,
+    parse_instant,
+    wall_clock,
+    wall_minutes,
+    zone_offset,
+)
 from deskledger.operators.cleaning import with_instants
 from deskledger.schemas import END, RESOLUTION, START
 
@@ -32,7 +40,11 @@ def month_shift_by_zone(delivered: DataFrame, zone: str = EASTERN) -> DataFrame:
 
 def clock_change_errors(delivered: DataFrame, zone: str = EASTERN) -> DataFrame:
     """The `work` and `gap` spans whose wall-clock length differs from the time that really passed."""
-    instants = with_instants(delivered, start=START, resolution=RESOLUTION, end=END)
+    # Very few rows have times on both sides of a clock change. This test reaches the scan, so the others
+    # never enter a join that the input may involve.
+    offsets = F.transform(F.array(*map(parse_instant, (START, RESOLUTION, END))), lambda time: zone_offset(time, zone))
+    suspects = delivered.where(F.array_size(F.array_distinct(offsets)) > 1)
+    instants = with_instants(suspects, start=START, resolution=RESOLUTION, end=END)
     spans = instants.selectExpr(
         "interaction_id",
         "contact_center_id",

@@ -12,6 +12,8 @@ SETTINGS = {
     # Adaptive execution sizes shuffles, picks broadcasts by measured size and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A refresh generates more classes than the default cache of 100 holds, and uses most of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -36,6 +36,11 @@ def with_version(rows: DataFrame, version: int | str, deleted: str = "false") ->
     return rows.selectExpr("*", f"bigint({version}) AS {VERSION}", f"{deleted} AS {DELETED}")
 
 
+def live_rows(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that a table would hold if it had taken in just these versions."""
+    return drop_superseded(versions.where(f"NOT {DELETED}"), versions, keys, VERSION).drop(VERSION, DELETED)
+
+
 def _widened(stored: StructType, arriving: StructType) -> StructType:
     """Changes may add columns or leave some out, but the stored files can't be read with other types."""
     for column in stored:
@@ -82,6 +87,11 @@ class StoredTable:
         rows = self._resolve(self._latest()).where(f"NOT {DELETED}").drop(DELETED)
         return (rows.withColumn(version_as, F.col(VERSION)) if version_as else rows).drop(VERSION)
 
+    def versions(self) -> DataFrame:
+        """A plain scan of all that is stored, including deletes and rows that pending changes supersede."""
+        commit = self._latest()
+        return self._scan(commit, commit.settled, *commit.pending)
+
     def create(self, rows: DataFrame, version: int, notes: Mapping | None = None) -> None:
         """Store the first rows, all with one version. Does nothing if the table exists."""
         if not self.exists():
@@ -109,7 +119,11 @@ class StoredTable:
             self._commit(_Commit(commit.number + 1, commit.schema, settled, newest, commit.notes))
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the table no longer needs, for a retention job to expire once no one reads them."""
+        """Data folders that the table no longer needs.
+
+        Nothing is ever removed here, since readers may still be at work. A retention job can expire these
+        folders, and every commit file but the last, while no merge is running.
+        """
         commit = self._latest()
         return [self._data / name for name in self._data.names() if name not in (commit.settled, *commit.pending)]
 

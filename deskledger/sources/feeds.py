@@ -16,7 +16,7 @@ from deskledger.folders import literal_path
 from deskledger.functions.csv_text import ends_inside_quotes, split_fields, split_records
 from deskledger.functions.names import quoted
 from deskledger.functions.numbers import inferred_type
-from deskledger.functions.text import normal_action, null_if_missing
+from deskledger.functions.text import action_sql, present_sql
 from deskledger.operators.months import MONTH_IN_NAME, TABLE_IN_NAME
 from deskledger.operators.relational import compute_once, join_on_keys
 from deskledger.schemas import ACTION, FEED_FILE_COLUMNS, ddl
@@ -60,7 +60,7 @@ def parse_files(feed_files: DataFrame) -> DataFrame:
     """`locate_files` with the text split into `header` and `records`, both null if the file is `broken`.
 
     A file is broken if it has no header, repeats a header name, ends inside quotes, or has a record
-    with more fields than its header.
+    with more fields than its header. `has_upsert` tells whether any record is an add or an update.
     """
     lines = locate_files(feed_files).withColumn("lines", split_records("file_text"))
     fields = compute_once(lines, fields=split_fields("lines"), cut_off=ends_inside_quotes("lines"))
@@ -68,14 +68,17 @@ def parse_files(feed_files: DataFrame) -> DataFrame:
         WHEN cut_off OR array_size(fields) = 0 THEN true
         WHEN array_size(array_distinct(fields[0])) < array_size(fields[0]) THEN true
         ELSE exists(fields, record -> array_size(record) > array_size(fields[0])) END"""
+    action_index = F.expr(f"int(array_position(get(fields, 0), '{ACTION}')) - 1")
+    action = action_sql("get(record, action_index)")
     return (
-        fields.withColumn("broken", F.expr(broken))
+        compute_once(fields, broken=F.expr(broken), action_index=action_index)
         .selectExpr(
             "*",
             "IF(broken, NULL, fields[0]) AS header",
             "IF(broken, NULL, slice(fields, 2, array_size(fields))) AS records",
         )
-        .drop("file_text", "lines", "fields", "cut_off")
+        .withColumn("has_upsert", F.expr(f"exists(records, record -> {action} != 'delete')"))
+        .drop("file_text", "lines", "fields", "cut_off", "action_index")
     )
 
 
@@ -107,14 +110,18 @@ def read_records(files: DataFrame, columns: Mapping[str, Column], keep_empty_fil
     absent fields and missing-value markers give null. With `keep_empty_files`, a file without records
     gives one row whose `record_number` is null.
     """
-    positions = F.transform(F.array(*columns.values()), lambda name: F.array_position("header", name))
+    indexes = F.transform(F.array(*columns.values()), lambda name: F.array_position("header", name).cast("int") - 1)
     explode = "posexplode_outer" if keep_empty_files else "posexplode"
-    records = files.withColumn("_positions", positions).selectExpr(
+    records = files.withColumn("_indexes", indexes).selectExpr(
         "* EXCEPT (header, records)", f"{explode}(coalesce(records, array())) AS (_index, _fields)"
     )
-    values = (f"get(_fields, int(_positions[{slot}]) - 1) AS {quoted(name)}" for slot, name in enumerate(columns))
-    bound = records.selectExpr("* EXCEPT (_positions, _index, _fields)", "_index + 1L AS record_number", *values)
-    return bound.withColumns({name: null_if_missing(name) for name in columns})
+    bound = records.selectExpr(
+        "* EXCEPT (_indexes, _index, _fields)",
+        "_index + 1L AS record_number",
+        f"transform(_indexes, index -> {present_sql('get(_fields, index)')}) AS _values",
+    )
+    values = (f"get(_values, {slot}) AS {quoted(name)}" for slot, name in enumerate(columns))
+    return bound.selectExpr("* EXCEPT (_values)", *values)
 
 
 def scan_snapshots(files: DataFrame, table: str, types: Mapping[str, str]) -> DataFrame:
@@ -127,7 +134,7 @@ def infer_file_types(files: DataFrame) -> DataFrame:
     """The type and the number of missing values of each column, for every unbroken file on its own."""
     records = files.selectExpr("file_path", "header", "explode_outer(records) AS fields")
     cells = records.selectExpr("file_path", "fields", "posexplode(coalesce(header, array())) AS (index, column_name)")
-    values = cells.withColumn("value", F.expr("get(fields, index)")).withColumn("value", null_if_missing("value"))
+    values = cells.withColumn("value", F.expr(present_sql("get(fields, index)")))
     return values.groupBy("file_path", "column_name", F.expr("index + 1L AS column_position")).agg(
         inferred_type("value").alias("inferred_type"),
         F.expr("count_if(fields IS NOT NULL AND value IS NULL) AS null_count"),
@@ -170,12 +177,9 @@ def merged_columns(mergeable: DataFrame) -> DataFrame:
 
     A delta appends the columns that its table lacks, but only if it holds an upsert.
     """
-    actions = F.expr("transform(records, record -> get(record, int(_action_position) - 1))")
-    inserts_rows = F.exists(actions, lambda action: normal_action(action) != "delete")
-    located = compute_once(mergeable, _action_position=F.array_position("header", ACTION))
-    names = F.posexplode(F.when(F.isnull("month") | inserts_rows, F.col("header"))).alias("index", "column_name")
+    names = "posexplode(IF(month IS NULL OR has_upsert, header, NULL)) AS (index, column_name)"
     first_seen = (
-        located.select("feed", "table_name", "month", names)
+        mergeable.selectExpr("feed", "table_name", "month", names)
         .where(f"month IS NULL OR column_name != '{ACTION}'")
         .groupBy("feed", "table_name", "column_name")
         .agg(F.expr("min(struct(month, index)) AS origin"))

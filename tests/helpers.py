@@ -18,10 +18,13 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
 
 
+def _as_arrow(rows):
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def tuples(rows):
     """The rows of a DataFrame or an Arrow table, in their order."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(rows).columns)))
 
 
 def bag(rows):
@@ -49,7 +52,7 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(result, data_dir, sql):
     """The result has the columns, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    actual, expected = _as_arrow(result), run_sql(data_dir, sql)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

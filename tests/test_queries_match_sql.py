@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with DuckDB, row for row."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from deskledger.queries import (
@@ -67,9 +69,18 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries' results, computed side by side because each alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.originalname == test_query_matches_sql.__name__]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
+
+
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+def test_query_matches_sql(data_dir, results, query):
+    assert_matches_sql(results[query].result(), data_dir, EXPECTED[query])
 
 
 @pytest.mark.parametrize("query", [reports.monthly_volume_rank, reports.call_duration_rank])

@@ -15,6 +15,7 @@ from deskledger.sinks.catalog import scratch_schema
 from deskledger.sources.csv_folders import load_csv_folders, read_csv
 from tests.helpers import assert_same_rows, settings, tuples
 
+# A made-up quarter that is small enough for its answers to be worked out by hand.
 EXAMPLE = Path(__file__).parent.parent / "examples" / "quarter"
 SNAPSHOTS, DELTAS = str(EXAMPLE / "initial"), str(EXAMPLE / "delta")
 
