@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskledger.operators.relational import join_on_keys
@@ -39,13 +39,18 @@ def fit_additive(rows: DataFrame, target: str, factors: Sequence[str], prior_row
     keeps rare levels from fitting noise.
     """
     training = materialize(rows.select(target, *dict.fromkeys(factors)), "training")
-    baseline = training.agg(F.avg(target)).first()[0]
+    baseline = training.agg(_mean(target)).first()[0]
     effects: dict[str, DataFrame] = {}
     if baseline is None:
         return AdditiveModel(None, effects)
     for factor in factors:
         effects.pop(factor, None)
         levels = AdditiveModel(baseline, effects).predict(training).groupBy(factor)
-        shrunken_mean = F.expr(f"sum({target} - predicted) / (count(*) + double({prior_rows})) AS _effect")
-        effects[factor] = materialize(levels.agg(shrunken_mean), "effects")
+        effect = _mean(f"{target} - predicted", prior_rows).alias("_effect")
+        effects[factor] = materialize(levels.agg(effect), "effects")
     return AdditiveModel(baseline, effects)
+
+
+def _mean(value: str, extra_zeros: float = 0.0) -> Column:
+    """The sum is a decimal one, so that a refit gives the same model in whatever order the rows come."""
+    return F.expr(f"double(sum(CAST({value} AS DECIMAL(18, 9)))) / (count(*) + double({extra_zeros}))")

@@ -2,14 +2,15 @@
 
 Both are exponentially weighted means over whole weeks. A small centre's own figures are mostly noise,
 so it borrows the recent trend and the weekday profile of all centres together; the more rows a centre
-has, the more its own figures count.
+has, the more its own figures count. One-day spikes, as from an outage or a file that was loaded many
+times, are damped first.
 """
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskledger.functions.times import EASTERN, local_day
@@ -22,6 +23,9 @@ _RECENT_DECAY, _LONG_RUN_DECAY = 0.7, 0.95
 # The rows per week at which a centre's own trend, and its own profile, count as much as the shared ones.
 _OWN_TREND_ROWS, _OWN_PROFILE_ROWS = 500, 200
 
+# A day is a spike if it has more than twice the rows, and five more, of the fourth busiest in its eight weeks.
+_SPIKE_WEEKS, _ORDINARY_RANK, _SPIKE_LIMIT = 8, 4, "2 * ordinary + 5"
+
 _WEEKDAYS = range(7)
 
 
@@ -32,7 +36,9 @@ def forecast_daily_volume(
     rows = with_instants(delivered.where("contact_center_id IS NOT NULL"), start=START).where("start IS NOT NULL")
     days = rows.groupBy("contact_center_id", local_day("start", zone).alias("day"))
     daily = materialize(days.agg(F.expr("count(*) AS actual")), "daily-volume")
-    centers = _weekly_means(daily.where(f"day < DATE '{first_day}'"), first_day)
+    weeks_back = F.expr(f"(datediff(DATE '{first_day}', day) - 1) DIV 7")
+    history = daily.where(f"day < DATE '{first_day}'").withColumn("weeks_back", weeks_back)
+    centers = _weekly_means(_damp_spikes(history))
 
     recent, long_run, *weekdays = centers.selectExpr(
         "sum(recent)", "sum(long_run)", *(f"sum(weekdays[{weekday}])" for weekday in _WEEKDAYS)
@@ -54,13 +60,19 @@ def forecast_daily_volume(
     )
 
 
-def _weekly_means(history: DataFrame, first_day: datetime.date) -> DataFrame:
+def _damp_spikes(history: DataFrame) -> DataFrame:
+    period = Window.partitionBy("contact_center_id", F.expr(f"weeks_back DIV {_SPIKE_WEEKS}"))
+    busiest_first = period.orderBy(F.desc("actual")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = history.withColumn("ordinary", F.zeroifnull(F.nth_value("actual", _ORDINARY_RANK).over(busiest_first)))
+    return compared.withColumn("actual", F.expr(f"least(actual, {_SPIKE_LIMIT})"))
+
+
+def _weekly_means(history: DataFrame) -> DataFrame:
     """Per centre: `recent` and `long_run` rows per week since its first, and the latter split by weekday."""
-    weeks_back = f"((datediff(DATE '{first_day}', day) - 1) DIV 7)"
 
     def mean(decay: float, count: str = "actual") -> str:
-        weighted = f"sum({count} * power({decay}, {weeks_back}))"
-        return f"{weighted} * (1 - {decay}) / (1 - power({decay}, max({weeks_back}) + 1))"
+        total_weight = f"(1 - power({decay}, max(weeks_back) + 1)) / (1 - {decay})"
+        return f"sum({count} * power({decay}, weeks_back)) / ({total_weight})"
 
     weekdays = ", ".join(mean(_LONG_RUN_DECAY, f"IF(weekday(day) = {weekday}, actual, 0)") for weekday in _WEEKDAYS)
     return history.groupBy("contact_center_id").agg(

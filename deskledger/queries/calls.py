@@ -34,7 +34,7 @@ def longest_calls_per_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_change_gap_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of current interactions that come out wrong from Eastern times because the clocks changed."""
-    return clocks.clock_change_errors(ParquetTables(spark, data_dir).current(INTERACTIONS))
+    return clocks.clock_change_errors(ParquetTables(spark, data_dir).tracked(INTERACTIONS))
 
 
 def agent_work_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskledger.functions.times import (
-    EASTERN,
-    elapsed_minutes,
-    month_of,
-    parse_instant,
-    wall_clock,
-    wall_minutes,
-    zone_offset,
-)
+from deskledger.functions.times import EASTERN, elapsed_minutes, month_of, wall_clock, wall_minutes, zone_offset
+from deskledger.operators.changes import TrackedTable, all_versions, drop_superseded, valid_changes
 from deskledger.operators.cleaning import with_instants
-from deskledger.schemas import END, RESOLUTION, START
+from deskledger.schemas import BATCH_MONTH, END, RESOLUTION, START
 
 
 def month_shift_by_zone(delivered: DataFrame, zone: str = EASTERN) -> DataFrame:
@@ -38,21 +31,24 @@ def month_shift_by_zone(delivered: DataFrame, zone: str = EASTERN) -> DataFrame:
     )
 
 
-def clock_change_errors(delivered: DataFrame, zone: str = EASTERN) -> DataFrame:
-    """The `work` and `gap` spans whose wall-clock length differs from the time that really passed."""
-    # Very few rows have times on both sides of a clock change. This test reaches the scan, so the others
-    # never enter a join that the input may involve.
-    offsets = F.transform(F.array(*map(parse_instant, (START, RESOLUTION, END))), lambda time: zone_offset(time, zone))
-    suspects = delivered.where(F.array_size(F.array_distinct(offsets)) > 1)
-    instants = with_instants(suspects, start=START, resolution=RESOLUTION, end=END)
-    spans = instants.selectExpr(
+def clock_change_errors(interactions: TrackedTable, zone: str = EASTERN) -> DataFrame:
+    """The `work` and `gap` spans of current rows whose wall-clock length differs from the time that passed.
+
+    Very few spans cross a clock change, so they are picked out first and only they go through the replay.
+    """
+    versions = all_versions(interactions.snapshot, interactions.delta)
+    spans = with_instants(versions, start=START, resolution=RESOLUTION, end=END).selectExpr(
         "interaction_id",
         "contact_center_id",
+        BATCH_MONTH,
         "stack(2, 'work', start, resolution, 'gap', resolution, end) AS (span, opened, closed)",
     )
-    measured = (
-        spans.withColumn("elapsed_minutes", elapsed_minutes("opened", "closed"))
+    errors = (
+        spans.where(zone_offset("opened", zone) != zone_offset("closed", zone))
+        .withColumn("elapsed_minutes", elapsed_minutes("opened", "closed"))
         .withColumns({name: wall_clock(name, zone) for name in ("opened", "closed")})
         .withColumn("wall_minutes", wall_minutes("opened", "closed"))
+        .where("elapsed_minutes != wall_minutes")
     )
-    return measured.where("elapsed_minutes != wall_minutes").drop("opened", "closed")
+    current = drop_superseded(errors, valid_changes(interactions.delta), ["interaction_id"])
+    return current.drop(BATCH_MONTH, "opened", "closed")

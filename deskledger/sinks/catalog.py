@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,16 @@ def ensure_schema(spark: SparkSession, schema: str) -> None:
 
 
 def scratch_schema(spark: SparkSession) -> str:
-    """Create a new schema whose tables lie in a scratch folder, and return its name."""
+    """Create a schema in a scratch folder and return its name. It is dropped at exit if Spark still runs."""
     schema = f"deskledger_{uuid.uuid4().hex}"
     spark.sql(f"CREATE SCHEMA {schema} LOCATION :folder", {"folder": scratch_folder(spark, "schema")})
+
+    def drop() -> None:
+        if SparkSession.getActiveSession() is not None:
+            spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+
+    if not _forgets_tables(spark):
+        atexit.register(drop)
     return schema
 
 

@@ -77,7 +77,8 @@ def with_row_positions(stored: DataFrame) -> DataFrame:
     """
     located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
     sizes = located.groupBy("_file").agg(F.expr("count(*) AS _rows"))
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # Part numbers outgrow their zero padding after 99,999 files, so longer names come later.
+    earlier_files = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_file", F.zeroifnull(F.sum("_rows").over(earlier_files)).alias("_offset"))
     return join_on_keys(located, materialize(offsets, "file-offsets"), ["_file"]).selectExpr(
         "_offset + _index + 1 AS row_position", *map(quoted, stored.columns)

@@ -132,6 +132,16 @@ def test_the_forecast_beats_weekday_means_from_history_alone(sample_dir, snapsho
     assert_same_rows(blind, [(center, day, estimate) for center, day, _, estimate in result])
 
 
+@pytest.mark.parametrize("center", ["CTR-101", "known only from the spike"])
+def test_a_day_with_a_third_of_all_rows_hardly_moves_the_forecast(spark, snapshot, center):
+    spike = frame(spark, "contact_center_id string, interaction_start string", [(center, "2024-11-20 15:00:00")] * 6000)
+    plain, spiked = (
+        forecast_daily_volume(rows, *models.FORECAST_DAYS).agg(F.sum("forecast")).first()[0]
+        for rows in (snapshot, snapshot.unionByName(spike, allowMissingColumns=True))
+    )
+    assert spiked == pytest.approx(plain, rel=0.01)
+
+
 def test_agent_figures_are_exact(spark, data_dir):
     agents = {}
     for row in interactions(data_dir):
