@@ -14,6 +14,7 @@ from deskledger.functions.names import quoted
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
 _AT_FIELD_START = r"(?<![^,\n])"
 _RECORD = rf'((?:[^"\r\n]++|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
 _BYTE_ORDER_MARK = "\ufeff"
@@ -35,20 +36,17 @@ def ends_inside_quotes(records: str) -> Column:
     return F.expr(f"endswith(try_element_at({quoted(records)}, -1), chr(10)) IS TRUE")
 
 
-def _fields(record: str) -> str:
+def fields_sql(record: str) -> str:
+    """SQL for the fields, without their quoting, of the record text that a SQL expression gives."""
     unquoted = f"""replace(regexp_extract(field, r'^"({_INSIDE_QUOTES})'), '""', '"')
         || regexp_extract(field, r'(?s)^{_QUOTED}(.*+)')"""
     return f"""IF(contains({record}, '"'),
-        transform(regexp_extract_all({record} || ',', r'\\G((?:{_QUOTED})?+[^,]*+),'),
+        transform(regexp_extract_all({record} || ',', r'\\G({_FIELD}),'),
                   field -> IF(startswith(field, '"'), {unquoted}, field)),
         split({record}, ','))"""
 
 
-def split_fields(records: str) -> Column:
-    """For an array of record texts, each record's fields without their quoting."""
-    return F.expr(f"transform({quoted(records)}, record -> {_fields('record')})")
-
-
-def field_count(record: str) -> Column:
-    """The number of fields in the text of one record."""
-    return F.expr(f"array_size({_fields(quoted(record))})")
+def has_more_fields_sql(record: str, count: str) -> str:
+    """SQL for whether a record has more than `count` fields. Counting its commas clears most records."""
+    commas = f"octet_length({record}) - octet_length(replace({record}, ','))"
+    return f"({commas} >= {count} AND regexp_count({record}, r'\\G{_FIELD},') >= {count})"

@@ -106,15 +106,16 @@ def profile_columns(table: TrackedTable) -> DataFrame:
 
     The snapshot has a null `batch_month`. Deltas count with all their rows, whatever the action.
     """
-    deliveries = table.snapshot.unionByName(table.delta, allowMissingColumns=True).selectExpr(
-        BATCH_MONTH, *(f"string({name}) AS {name}" for name in map(quoted, table.snapshot.columns))
-    )
+    names = table.snapshot.columns
+    as_text = ", ".join(f"string({quoted(name)})" for name in names)
+    # Every value becomes a row, so its column travels as a number and gets its name back at the end.
     values = (
-        deliveries.unpivot(BATCH_MONTH, None, "column_name", "value")
-        .groupBy(BATCH_MONTH, "column_name", "value")
+        table.snapshot.unionByName(table.delta, allowMissingColumns=True)
+        .selectExpr(BATCH_MONTH, f"posexplode(array({as_text})) AS (position, value)")
+        .groupBy(BATCH_MONTH, "position", "value")
         .agg(F.expr("count(*) AS copies"))
     )
-    return values.groupBy(BATCH_MONTH, "column_name").agg(
+    return values.groupBy(BATCH_MONTH, F.get(F.lit(names), "position").alias("column_name")).agg(
         F.expr("sum(copies) AS row_count"),
         F.expr("sum(IF(value IS NULL, copies, 0)) AS null_count"),
         F.expr("count(value) AS distinct_count"),

@@ -34,6 +34,7 @@ from deskledger.sources.feeds import (
     merged_columns,
     parse_files,
     read_records,
+    spread_large_files,
 )
 
 log = logging.getLogger(__name__)
@@ -94,8 +95,8 @@ def refresh_feeds(
     report_folder = f"{output_folder}/{REPORT_FOLDER}"
     files = materialize(parse_files(feed_files), "feed-files", partition_by=["folder"])
     failures = write_table(faulty_files(files), report_folder, "failures", "parquet")
-    sound = join_on_keys(files_to_merge(files), failures.select("feed"), ["feed"], "left_anti")
-    sound = materialize(sound.sortWithinPartitions("table_name"), "sound-files")
+    sound = join_on_keys(files_to_merge(files), failures.select("feed").distinct(), ["feed"], "left_anti")
+    sound = materialize(spread_large_files(sound).sortWithinPartitions("table_name"), "sound-files")
     layouts = _discover_layouts(sound) if layouts is None else layouts
     names = catalog_names(layouts)
     if catalog_schema:

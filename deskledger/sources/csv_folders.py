@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deskledger.concurrency import run_together
 from deskledger.folders import Folder, literal_path
-from deskledger.functions.csv_text import field_count
+from deskledger.functions.csv_text import has_more_fields_sql
 from deskledger.functions.names import quoted
 from deskledger.functions.text import null_if_missing
 from deskledger.operators.changes import TrackedTable, all_versions, require_columns, stack_deltas, valid_changes
@@ -57,9 +57,10 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     if len({name.lower() for name in columns}) < len(columns):
         raise ValueError(f"{path} repeats a name in its header")
 
+    # Unless a name had to be made up, Spark checks that every part file has this same header.
     rows = scan(columns, header=True, enforceSchema=columns != header)
     complaint = F.concat_ws(" ", F.lit(f"{path} has more fields than its header in record"), quoted(columns[0]))
-    too_long = F.when(F.isnotnull(_RAW_RECORD), field_count(_RAW_RECORD) > len(columns))
+    too_long = F.expr(has_more_fields_sql(_RAW_RECORD, str(len(columns))))
     checked = rows.where(F.when(too_long, F.raise_error(complaint)).otherwise(True))
     return checked.select(*map(null_if_missing, columns)).toDF(*columns)
 
@@ -106,6 +107,6 @@ def _stage(spark: SparkSession, snapshot_path: str, delta_paths: Mapping[str, st
 def _typed(table: TrackedTable, declared: Mapping[str, str]) -> TrackedTable:
     # Only values that can reach the table decide a type: whole upserts, and the keys of deletes.
     keys = valid_changes(table.delta).select(quoted(table.key))
-    values = all_versions(table.snapshot, table.delta).drop(BATCH_MONTH).unionByName(keys, True)
+    values = all_versions(table.snapshot, table.delta).drop(BATCH_MONTH).unionByName(keys, allowMissingColumns=True)
     types = {**declared, **infer_types(values, [name for name in values.columns if name not in declared])}
-    return TrackedTable(with_types(table.snapshot, types), with_types(table.delta, types))
+    return TrackedTable(with_types(table.snapshot, types), with_types(table.delta, types | {ACTION: "string"}))

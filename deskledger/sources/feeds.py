@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskledger.folders import literal_path
-from deskledger.functions.csv_text import ends_inside_quotes, split_fields, split_records
+from deskledger.functions.csv_text import ends_inside_quotes, fields_sql, has_more_fields_sql, split_records
 from deskledger.functions.names import quoted
 from deskledger.functions.numbers import inferred_type
 from deskledger.functions.text import action_sql, present_sql
@@ -57,42 +57,48 @@ def locate_files(feed_files: DataFrame) -> DataFrame:
 
 
 def parse_files(feed_files: DataFrame) -> DataFrame:
-    """`locate_files` with the text split into `header` and `records`, both null if the file is `broken`.
+    """`locate_files` with the text split into the `header` names and the text of the other `records`.
 
-    A file is broken if it has no header, repeats a header name, ends inside quotes, or has a record
-    with more fields than its header. `has_upsert` tells whether any record is an add or an update.
+    A file is `broken` if it has no header, repeats a header name, ends inside quotes, or has a record with
+    more fields than its header. Its header, records, `row_count` and `has_upsert` are then null.
     """
-    lines = locate_files(feed_files).withColumn("lines", split_records("file_text"))
-    fields = compute_once(lines, fields=split_fields("lines"), cut_off=ends_inside_quotes("lines"))
-    broken = """CASE
-        WHEN cut_off OR array_size(fields) = 0 THEN true
-        WHEN array_size(array_distinct(fields[0])) < array_size(fields[0]) THEN true
-        ELSE exists(fields, record -> array_size(record) > array_size(fields[0])) END"""
-    action_index = F.expr(f"int(array_position(get(fields, 0), '{ACTION}')) - 1")
-    action = action_sql("get(record, action_index)")
-    return (
-        compute_once(fields, broken=F.expr(broken), action_index=action_index)
-        .selectExpr(
-            "*",
-            "IF(broken, NULL, fields[0]) AS header",
-            "IF(broken, NULL, slice(fields, 2, array_size(fields))) AS records",
-        )
-        .withColumn("has_upsert", F.expr(f"exists(records, record -> {action} != 'delete')"))
-        .drop("file_text", "lines", "fields", "cut_off", "action_index")
+    lines = compute_once(locate_files(feed_files), lines=split_records("file_text"))
+    named = compute_once(lines, names=F.expr(fields_sql("get(lines, 0)")), cut_off=ends_inside_quotes("lines"))
+    broken = f"""names IS NULL OR cut_off OR array_distinct(names) != names
+        OR exists(lines, line -> {has_more_fields_sql("line", "array_size(names)")})"""
+    action_index = f"int(array_position(names, '{ACTION}')) - 1"
+    checked = compute_once(named, broken=F.expr(broken), action_index=F.expr(action_index))
+    # The one-element array gives the action a name, so that its record is split only once.
+    action = f"array(get({fields_sql('record')}, action_index))"
+    is_upsert = f"exists({action}, action -> {action_sql('action')} != 'delete')"
+    return checked.selectExpr(
+        "* EXCEPT (file_text, lines, names, cut_off, action_index)",
+        "IF(broken, NULL, names) AS header",
+        "IF(broken, NULL, slice(lines, 2, array_size(lines))) AS records",
+        "IF(broken, NULL, array_size(lines) - 1L) AS row_count",
+        f"exists(records, record -> {is_upsert}) AS has_upsert",
     )
 
 
 def list_tables(files: DataFrame) -> DataFrame:
     """One row per parsed file: its name as a table and its numbers of columns and rows."""
-    return files.selectExpr(
-        "file_path",
-        "feed",
-        "folder",
-        "name AS table_name",
-        "broken",
-        "bigint(array_size(header)) AS column_count",
-        "bigint(array_size(records)) AS row_count",
+    columns = "bigint(array_size(header)) AS column_count"
+    return files.selectExpr("file_path", "feed", "folder", "name AS table_name", "broken", columns, "row_count")
+
+
+def spread_large_files(files: DataFrame, max_records: int = 10_000) -> DataFrame:
+    """Cut each unbroken file of more than `max_records` into several rows that go to different tasks.
+
+    Smaller files are not shuffled. Record numbers start afresh in every piece.
+    """
+    numbers = f"sequence(0, int((row_count - 1) DIV {max_records}))"
+    pieces = f"transform({numbers}, piece -> slice(records, piece * {max_records} + 1, {max_records}))"
+    cut = files.where(f"row_count > {max_records}").selectExpr(
+        "* EXCEPT (records)", f"posexplode({pieces}) AS (piece, records)"
     )
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    spread = cut.repartition(tasks, "file_path", "piece").drop("piece")
+    return files.where(f"row_count <= {max_records}").unionByName(spread)
 
 
 def discover_months(feed_files: DataFrame) -> DataFrame:
@@ -113,10 +119,10 @@ def read_records(files: DataFrame, columns: Mapping[str, Column], keep_empty_fil
     indexes = F.transform(F.array(*columns.values()), lambda name: F.array_position("header", name).cast("int") - 1)
     explode = "posexplode_outer" if keep_empty_files else "posexplode"
     records = files.withColumn("_indexes", indexes).selectExpr(
-        "* EXCEPT (header, records)", f"{explode}(coalesce(records, array())) AS (_index, _fields)"
+        "* EXCEPT (header, records)", f"{explode}(coalesce(records, array())) AS (_index, _record)"
     )
-    bound = records.selectExpr(
-        "* EXCEPT (_indexes, _index, _fields)",
+    bound = compute_once(records, _fields=F.expr(fields_sql("_record"))).selectExpr(
+        "* EXCEPT (_indexes, _index, _record, _fields)",
         "_index + 1L AS record_number",
         f"transform(_indexes, index -> {present_sql('get(_fields, index)')}) AS _values",
     )
@@ -132,7 +138,8 @@ def scan_snapshots(files: DataFrame, table: str, types: Mapping[str, str]) -> Da
 
 def infer_file_types(files: DataFrame) -> DataFrame:
     """The type and the number of missing values of each column, for every unbroken file on its own."""
-    records = files.selectExpr("file_path", "header", "explode_outer(records) AS fields")
+    records = files.selectExpr("file_path", "header", "explode_outer(records) AS record")
+    records = records.withColumn("fields", F.expr(fields_sql("record")))
     cells = records.selectExpr("file_path", "fields", "posexplode(coalesce(header, array())) AS (index, column_name)")
     values = cells.withColumn("value", F.expr(present_sql("get(fields, index)")))
     return values.groupBy("file_path", "column_name", F.expr("index + 1L AS column_position")).agg(

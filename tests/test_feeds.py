@@ -6,15 +6,17 @@ from collections import Counter
 
 import pytest
 
+from deskledger.functions.csv_text import fields_sql
 from deskledger.plans.feed_refresh import refresh_feeds
 from deskledger.queries import feeds as queries
 from deskledger.schemas import INTERACTIONS, RATING, SNAPSHOT_COLUMNS, TIME_COLUMNS
 from deskledger.sinks.catalog import scratch_schema
-from deskledger.sources.feeds import parse_files, read_feed_folder
+from deskledger.sources.feeds import parse_files, read_feed_folder, spread_large_files
 from tests import by_hand
 from tests.helpers import assert_same_rows, frame, records, tuples
 
 COLUMNS = list(SNAPSHOT_COLUMNS[INTERACTIONS])
+ALL_FIELDS = f"transform(records, record -> {fields_sql('record')})"
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +47,7 @@ def test_every_short_text_is_split_like_the_plain_parser(spark):
     texts = ["".join(letters) for length in range(7) for letters in itertools.product('a,"\r\n', repeat=length)]
     texts += ["x,y,z\n" + text for text in texts]
     parsed = parse_files(feed_table(spark, {f"{number}/initial/t.csv": text for number, text in enumerate(texts)}))
-    results = tuples(parsed.select("feed", "header", "records"))
+    results = tuples(parsed.selectExpr("feed", "header", ALL_FIELDS))
     assert len(results) == len(texts)
     for feed, header, lines in results:
         assert (header and [header, *lines]) == by_hand.parse_csv(texts[int(feed)]), repr(texts[int(feed)])
@@ -54,10 +56,23 @@ def test_every_short_text_is_split_like_the_plain_parser(spark):
 def test_very_long_fields_and_records_are_read_whole(spark):
     note = 'line, with "quotes"\n' * 50_000
     text = 'id,notes\n1,"' + note.replace('"', '""') + '"\n' + "2,x\n" * 100_000
-    [(lines,)] = tuples(parse_files(feed_table(spark, {"a/initial/t.csv": text})).select("records"))
+    [(lines,)] = tuples(parse_files(feed_table(spark, {"a/initial/t.csv": text})).selectExpr(ALL_FIELDS))
     assert len(lines) == 100_001 and lines[0] == ["1", note]
 
 
+def test_a_feed_with_most_of_the_rows_is_spread_over_tasks_and_refreshed_whole(spark, tmp_path):
+    files = {
+        "hot/initial/t.csv": "id\n" + "".join(f"{key}\n" for key in range(40_001)),
+        "hot/delta/t_delta_202502.csv": "id,action\n" + "".join(f"{key},delete\n" for key in range(20_000)),
+        "small/initial/t.csv": "id\n1\n",
+    }
+    table = feed_table(spark, files).coalesce(1)
+    assert len(set(tuples(spread_large_files(parse_files(table)).selectExpr("spark_partition_id()")))) > 1
+    result = refresh_feeds(table, str(tmp_path))
+    assert_same_rows(result.tables["t"], [("small", 1), *(("hot", key) for key in range(20_000, 40_001))])
+    assert_same_rows(result.key_checks.select("row_count"), [(40_001,), (20_001,), (1,)])
+
+
 def test_loaded_files_are_listed(spark, data_dir, feeds):
     expected = [
         (f.path, f.feed, f.folder, f.name, f.header is None, f.header and len(f.header), f.header and len(f.rows))
