@@ -50,3 +50,8 @@ def has_more_fields_sql(record: str, count: str) -> str:
     """SQL for whether a record has more than `count` fields. Counting its commas clears most records."""
     commas = f"octet_length({record}) - octet_length(replace({record}, ','))"
     return f"({commas} >= {count} AND regexp_count({record}, r'\\G{_FIELD},') >= {count})"
+
+
+def is_cut_off_sql(record: str) -> str:
+    """SQL for whether a record's last field opens a quote that it never closes."""
+    return rf"""({record} RLIKE r'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')"""

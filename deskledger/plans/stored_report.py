@@ -18,7 +18,7 @@ from deskledger.operators.diffs import rows_touched_by
 from deskledger.operators.relational import join_on_keys
 from deskledger.reports.support import REPORT_GROUP, REPORT_TOTALS, as_report, label_interactions
 from deskledger.schemas import BATCH_MONTH, START
-from deskledger.scratch import materialize
+from deskledger.scratch import materialize, materialize_all
 from deskledger.sinks.stored_table import StoredTable, with_version
 
 # The stored figures of a group. The last two tell when its minutes turn null and when it disappears.
@@ -68,12 +68,13 @@ class StoredReport:
 
     def _corrections(self, since: str, month: str) -> DataFrame:
         """Per group whose tallies move: their value as of `month` minus that as of `since`."""
-        ids = materialize(self._affected_ids(since, month), "affected-ids")
+        lookups = [self._affected_ids(since, month), *map(change_history, self.dimensions)]
+        ids, centers, categories = materialize_all(lookups, "report-lookups")
         snapshot, delta = self.interactions.snapshot, self.interactions.delta
         affected = TrackedTable(*(join_on_keys(rows, ids, ids.columns, "left_semi") for rows in (snapshot, delta)))
         sides = F.stack(F.lit(2), *map(F.lit, (since, -1, month, 1))).alias("as_of", "sign")
         versions = localize_timestamps(change_history(affected), [START]).select("*", sides).where(valid_in("as_of"))
-        labelled = label_interactions(versions, *map(change_history, self.dimensions), as_of="as_of")
+        labelled = label_interactions(versions, centers, categories, as_of="as_of")
         differences = (F.expr(f"sum(sign * {name}) AS {name}") for name in _TALLIES)
         corrections = _tally(labelled, *REPORT_GROUP, "sign").groupBy(*REPORT_GROUP).agg(*differences)
         return corrections.where(" OR ".join(f"{name} != 0" for name in _TALLIES))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.concurrency import run_together
-from deskledger.operators.changes import all_versions, change_history
+from deskledger.operators.changes import all_versions
 from deskledger.operators.cleaning import clean_interactions, localize_timestamps
 from deskledger.reports import estimates, satisfaction, support
 from deskledger.schemas import CATEGORIES, CENTERS, INTERACTIONS, START
@@ -71,7 +71,7 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_with_historic_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report under the centre names and departments that held in each month."""
     tables = ParquetTables(spark, data_dir)
-    centers, categories = (change_history(tables.tracked(name)) for name in (CENTERS, CATEGORIES))
+    centers, categories = support.label_histories(tables.tracked(CENTERS), tables.tracked(CATEGORIES))
     return support.support_report(localize_timestamps(tables.current(INTERACTIONS), [START]), centers, categories)
 
 

@@ -1,6 +1,6 @@
 """The support report and the questions that are answered from it.
 
-`interactions` are cleaned here, so their months are local ones. An interaction pairs with every centre
+`interactions` must be cleaned, so that their months are local ones. An interaction pairs with every centre
 row and category row of its ids, and stays without a match. Ids count once per group, while minutes count
 for every pairing. No join is hinted: Spark broadcasts a dimension only if its size allows.
 """
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from deskledger.functions.numbers import floored_mean
 from deskledger.functions.times import month_of, quarter_label
-from deskledger.operators.changes import valid_in
+from deskledger.operators.changes import TrackedTable, change_history, valid_in
 from deskledger.operators.relational import join_on_keys
 from deskledger.schemas import CATEGORIES, CENTERS, INTERACTIONS, IS_CALL, START
-from deskledger.scratch import materialize
+from deskledger.scratch import materialize, materialize_all
 from deskledger.sinks.catalog import qualified
 
 REPORT_VIEW = "customer_support_report"
@@ -48,12 +48,17 @@ FROM totals
 """
 
 
+def label_histories(*dimensions: TrackedTable) -> list[DataFrame]:
+    """Each dimension's `change_history`, written out because Spark would overrate it and shuffle the facts."""
+    return materialize_all([change_history(dimension) for dimension in dimensions], "label-history")
+
+
 def label_interactions(
     interactions: DataFrame, centers: DataFrame, categories: DataFrame, as_of: str = _OWN_MONTH
 ) -> DataFrame:
     """Each interaction once per pairing, with the columns of `REPORT_GROUP` and its weighted `minutes`.
 
-    A dimension may be a `change_history`. An interaction then gets the labels that held in the month
+    The dimensions may be `label_histories`. An interaction then gets the labels that held in the month
     that the SQL expression `as_of` gives, by default the one in which it started.
     """
     facts = interactions.withColumns({"month": month_of(START), "minutes": F.expr("call_duration_minutes")})

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskledger.concurrency import run_together
 from deskledger.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,3 +40,8 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(tables: Sequence[DataFrame], label: str) -> list[DataFrame]:
+    """`materialize` several tables side by side."""
+    return run_together(tables[0].sparkSession, [partial(materialize, rows, label) for rows in tables])

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from deskledger.concurrency import run_together
 from deskledger.folders import Folder, literal_path
-from deskledger.functions.csv_text import has_more_fields_sql
+from deskledger.functions.csv_text import has_more_fields_sql, is_cut_off_sql
 from deskledger.functions.names import quoted
 from deskledger.functions.text import null_if_missing
 from deskledger.operators.changes import TrackedTable, all_versions, require_columns, stack_deltas, valid_changes
 from deskledger.operators.months import MONTH_IN_NAME, MonthList, choose_months
 from deskledger.schemas import ACTION, BATCH_MONTH, ddl
-from deskledger.scratch import materialize
+from deskledger.scratch import materialize_all
 from deskledger.sources.column_types import infer_types, with_types
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,8 @@ def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a CSV file by its own header. All columns are text, with missing values as null.
 
-    Short records are filled up with nulls. A record with more fields than the header fails the job,
-    since its values can't be assigned to columns. Spark reads a file in one task if quoted fields may
+    Short records are filled up with nulls, unless they are cut off inside quotes. That fails the job, as
+    does a record with more fields than the header. Spark reads a file in one task if quoted fields may
     span lines; where they never do, `multi_line=False` lets it split a large file.
     """
 
@@ -59,9 +59,10 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
 
     # Unless a name had to be made up, Spark checks that every part file has this same header.
     rows = scan(columns, header=True, enforceSchema=columns != header)
-    complaint = F.concat_ws(" ", F.lit(f"{path} has more fields than its header in record"), quoted(columns[0]))
-    too_long = F.expr(has_more_fields_sql(_RAW_RECORD, str(len(columns))))
-    checked = rows.where(F.when(too_long, F.raise_error(complaint)).otherwise(True))
+    fault = F.expr(f"""CASE WHEN {is_cut_off_sql(_RAW_RECORD)} THEN 'ends inside quotes'
+        WHEN {has_more_fields_sql(_RAW_RECORD, str(len(columns)))} THEN 'has more fields than its header' END""")
+    complaint = F.format_string("%s %s in record %s", F.lit(path), fault, quoted(columns[0]))
+    checked = rows.where(F.when(F.isnull(fault), True).otherwise(F.raise_error(complaint)))
     return checked.select(*map(null_if_missing, columns)).toDF(*columns)
 
 
@@ -101,7 +102,7 @@ def _stage(spark: SparkSession, snapshot_path: str, delta_paths: Mapping[str, st
     for path, delta in zip(delta_paths.values(), deltas):
         require_columns(delta, [ACTION, snapshot.columns[0]], path)
     stacked = stack_deltas(snapshot, dict(zip(delta_paths, deltas)))
-    return TrackedTable(*run_together(spark, (partial(materialize, rows, "csv") for rows in (snapshot, stacked))))
+    return TrackedTable(*materialize_all([snapshot, stacked], "csv"))
 
 
 def _typed(table: TrackedTable, declared: Mapping[str, str]) -> TrackedTable:

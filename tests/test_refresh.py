@@ -110,11 +110,12 @@ def test_ratings_of_other_tables_are_numeric_in_the_catalog_only(spark, tmp_path
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_text_is_kept_exactly(spark, tmp_path, line_end):
-    lines = ['\ufeff"id",notes', '1,"a, ""b""\nc"', "", '2, 27" back\\ ', '3,"N/A"', "#4", '5,""']
+    lines = ['\ufeff"id",notes', '1,"a, ""b""\nc"', "", '2, 27" back\\ ', '3,"N/A"', "#4", '5,""', "", '"6,""7"""']
     (tmp_path / "t.csv").write_bytes(line_end.join(lines).encode())
     rows = read_csv(spark, str(tmp_path / "t.csv"))
     assert rows.columns == ["id", "notes"]
-    assert tuples(rows) == [("1", 'a, "b"\nc'), ("2", ' 27" back\\ '), ("3", None), ("#4", None), ("5", None)]
+    without_notes = [(key, None) for key in ("3", "#4", "5", '6,"7"')]
+    assert tuples(rows) == [("1", 'a, "b"\nc'), ("2", ' 27" back\\ '), *without_notes]
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
@@ -142,12 +143,14 @@ def test_a_large_file_of_single_line_records_is_read_by_many_tasks(spark, tmp_pa
         assert_same_rows(rows, [(str(number), "a,b") for number in range(5000)])
 
 
+# The corrupt deliveries are made up for the test.
 @pytest.mark.parametrize(
     ("delta", "complaint"),
     [
         ("id,name\n1,x\n", "no 'action' column"),
         ("name,action\nx,add\n", "no 'id' column"),
         ("id,action\n1,add,surplus\n", "more fields than its header"),
+        ('id,name,action\n1,"a, ""b""",add\n2,"cut, off', "ends inside quotes in record 2"),
         ("", "has no header"),
         ("id,action,name,name\n", "repeats a name"),
     ],
