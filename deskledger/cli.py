@@ -1,8 +1,9 @@
-"""The command line: `python -m deskledger refresh ...` and `python -m deskledger report ...`."""
+"""The command line: `python -m deskledger refresh`, `refresh-feeds`, `report` and `query`."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -12,10 +13,18 @@ from deskledger.functions.times import EASTERN
 from deskledger.plans.answers import write_answers
 from deskledger.plans.feed_refresh import refresh_feeds
 from deskledger.plans.refresh import RefreshOptions, refresh_csv_folders
+from deskledger.queries import calls, changes, feeds, models, publishing, quality, reports
 from deskledger.session import build_session
-from deskledger.sinks.files import FORMATS
+from deskledger.sinks.files import FORMATS, write_table
 from deskledger.sources.feeds import read_feed_folder
 
+_QUERIES = {
+    name: function
+    for module in (reports, calls, changes, quality, feeds, publishing, models)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_csv_folders(
@@ -34,50 +43,68 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
-    refresh_feeds(read_feed_folder(spark, args.feeds), args.output, None, args.format, args.catalog_schema, args.zone)
+    files = read_feed_folder(spark, args.feeds)
+    refresh_feeds(files, args.output, file_format=args.format, catalog_schema=args.catalog_schema, zone=args.zone)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     write_answers(spark, args.catalog_schema, args.output, args.format)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    write_table(_QUERIES[args.name](spark, args.tables), args.output, args.name, args.format)
+
+
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--output", required=True, metavar="FOLDER", help="where to write the tables")
-    shared.add_argument("--format", choices=FORMATS, default="csv")
-    shared.add_argument("--catalog-schema", metavar="SCHEMA", help="the schema of the published tables")
-    zoned = argparse.ArgumentParser(add_help=False)
-    zoned.add_argument("--zone", default=EASTERN, help="time zone of the written times (default: %(default)s)")
+    writing = argparse.ArgumentParser(add_help=False)
+    writing.add_argument("--output", required=True, metavar="FOLDER", help="where to write the tables")
+    writing.add_argument("--format", choices=FORMATS, default="csv")
+    refreshing = argparse.ArgumentParser(add_help=False, parents=[writing])
+    refreshing.add_argument("--catalog-schema", metavar="SCHEMA", help="also publish the tables in this schema")
+    refreshing.add_argument("--zone", default=EASTERN, help="time zone of the written times (default: %(default)s)")
 
     parser = argparse.ArgumentParser(prog="deskledger", description="Refresh and report on contact-centre data.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    refresh = commands.add_parser("refresh", parents=[shared, zoned], help="apply CSV deltas to CSV snapshots")
-    refresh.add_argument("--snapshots", required=True, metavar="FOLDER", help="holds TABLE.csv")
-    refresh.add_argument("--deltas", required=True, metavar="FOLDER", help="holds TABLE_delta_YYYYMM.csv")
-    refresh.add_argument("--months", metavar="YYYYMM,...", help="apply only these (default: all that are found)")
-    refresh.add_argument("--strict-times", action="store_true", help="fail on unreadable time text")
-    refresh.add_argument("--run-id", help="a retry with the same id keeps the tables that are finished")
-    refresh.add_argument("--report", metavar="FOLDER", help="afterwards run `report` into this folder")
-    refresh.add_argument(
+    command = commands.add_parser("refresh", parents=[refreshing], help="apply CSV deltas to CSV snapshots")
+    command.add_argument("--snapshots", required=True, metavar="FOLDER", help="holds TABLE.csv")
+    command.add_argument("--deltas", required=True, metavar="FOLDER", help="holds TABLE_delta_YYYYMM.csv")
+    command.add_argument("--months", metavar="YYYYMM,...", help="apply only these (default: all that are found)")
+    command.add_argument("--strict-times", action="store_true", help="fail on unreadable time text")
+    command.add_argument("--run-id", help="a retry with the same id keeps the tables that are finished")
+    command.add_argument("--report", metavar="FOLDER", help="afterwards run `report` into this folder")
+    command.add_argument(
         "--single-line-records", action="store_true", help="no field holds a line break, so large files can be split"
     )
-    refresh.set_defaults(run=_refresh)
-
-    feeds = commands.add_parser("refresh-feeds", parents=[shared, zoned], help="refresh many feeds in one job")
-    feeds.add_argument("--feeds", required=True, metavar="FOLDER", help="holds FEED/initial and FEED/delta")
-    feeds.set_defaults(run=_refresh_feeds)
-
-    report = commands.add_parser("report", parents=[shared], help="define the report view and write its answers")
-    report.set_defaults(run=_report, report=True)
+    command.set_defaults(run=_refresh)
+
+    command = commands.add_parser("refresh-feeds", parents=[refreshing], help="refresh many feeds in one job")
+    command.add_argument("--feeds", required=True, metavar="FOLDER", help="holds FEED/initial and FEED/delta")
+    command.set_defaults(run=_refresh_feeds)
+
+    command = commands.add_parser("report", parents=[writing], help="define the report view and write its answers")
+    command.add_argument("--catalog-schema", required=True, metavar="SCHEMA", help="holds the published tables")
+    command.set_defaults(run=_report)
+
+    command = commands.add_parser(
+        "query",
+        parents=[writing],
+        help="write the result of a ready-made query",
+        epilog="\n".join(f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in _QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    command.add_argument("name", choices=_QUERIES, metavar="NAME", help="one of the queries below")
+    command.add_argument("--tables", required=True, metavar="FOLDER", help="holds the Parquet tables")
+    command.set_defaults(run=_query)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, logging its progress and key checks to standard error."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if getattr(args, "report", None) and not args.catalog_schema:
-        parser.error("the report is a view over published tables, so it needs --catalog-schema")
+    if args.run is _refresh and args.report and not args.catalog_schema:
+        parser.error("the report is a view over published tables, so --report needs --catalog-schema")
     logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
     logging.getLogger("deskledger").setLevel(logging.INFO)
     args.run(build_session(), args)

@@ -22,10 +22,12 @@ def utc(column: str) -> str:
 
 
 def eastern(utc_time: str) -> str:
+    """The Eastern wall-clock time."""
     return f"timezone('America/New_York', timezone('UTC', {utc_time}))"
 
 
 def month(time: str) -> str:
+    """The first day of the month."""
     return f"date_trunc('month', {time})::DATE"
 
 
@@ -35,16 +37,19 @@ def minutes(start: str, end: str) -> str:
 
 
 def number(text: str) -> str:
+    """The finite decimal that text spells."""
     shape = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
     value = f"try_cast(trim({text}, ' ') AS DOUBLE)"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite({value}) THEN {value} END"
 
 
 def present(text: str) -> str:
+    """The text unless it is empty or a missing-value marker."""
     return f"CASE WHEN {text} NOT IN {MARKERS} THEN {text} END"
 
 
 def action(text: str) -> str:
+    """The text in lower case and without outer white space."""
     space = r"[\s\p{Z}\x0b\x{85}]+"
     return f"lower(regexp_replace({text}, '^{space}|{space}$', '', 'g'))"
 
@@ -73,6 +78,7 @@ def states(table: str) -> str:
 
 
 def deliveries(table: str) -> str:
+    """One `as_of` row for the snapshot and for each batch month."""
     return f"(SELECT '' AS as_of UNION SELECT batch_month FROM {table}_delta)"
 
 
@@ -96,12 +102,14 @@ QUARTER = "'Q' || quarter(month) || ' ' || year(month)"
 
 
 def paired(interactions: str, centers: str, categories: str) -> str:
+    """Each interaction with every matching centre and category row."""
     return f"""(SELECT i.*, contact_center_name, coalesce(department, 'Unknown') AS department
         FROM {timed(interactions)} i
         LEFT JOIN {centers} USING (contact_center_id) LEFT JOIN {categories} USING (category_id))"""
 
 
 def report(paired_rows: str) -> str:
+    """The support report of `paired` rows."""
     return f"""SELECT month, channel, contact_center_name, department,
             count(DISTINCT interaction_id) AS total_interactions,
             count(DISTINCT interaction_id) FILTER (channel = 'phone') AS total_calls,
@@ -110,4 +118,5 @@ def report(paired_rows: str) -> str:
 
 
 def current_pairs(months: str = "true") -> str:
+    """`paired` over the `current` tables."""
     return paired(*(current(table, months) for table in (INTERACTIONS, "contact_centers", "service_categories")))

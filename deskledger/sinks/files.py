@@ -32,6 +32,7 @@ _READ_OPTIONS = {
 
 
 def check_format(file_format: str) -> None:
+    """Raise unless the format is one of `FORMATS`."""
     if file_format not in FORMATS:
         raise ValueError(f"The format must be one of {', '.join(FORMATS)}, not {file_format!r}")
 
@@ -43,6 +44,7 @@ def write_options(file_format: str) -> dict[str, object]:
 
 
 def table_path(folder: str, name: str, file_format: str) -> str:
+    """Where an exported table lies."""
     check_format(file_format)
     return f"{folder}/{name}.{file_format}"
 

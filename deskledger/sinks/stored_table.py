@@ -26,8 +26,8 @@ VERSION = "_version"
 DELETED = "_deleted"
 
 # Rewriting a large table for every small arrival would cost far more than the arrivals themselves. They
-# are kept beside it, and applied on reading, until they reach this share of its bytes or this number.
-_MAX_PENDING_SHARE = 0.25
+# are kept beside it, and applied on reading, until several reach this share of its bytes or this number.
+_MAX_PENDING_SHARE = 0.5
 _MAX_PENDING_PARTS = 64
 
 
@@ -107,7 +107,7 @@ class StoredTable:
         pending = commit.pending if first is None else commit.pending | {part: [first, last]}
         self._commit(replace(commit, number=commit.number + 1, schema=schema, notes=dict(notes or {}), pending=pending))
         share = sum(map(self._data.size_of, pending)) / self._data.size_of(commit.settled)
-        if len(pending) >= (2 if share > _MAX_PENDING_SHARE else _MAX_PENDING_PARTS):
+        if len(pending) >= _MAX_PENDING_PARTS or (len(pending) > 1 and share > _MAX_PENDING_SHARE):
             self.compact()
 
     def compact(self) -> None:

@@ -6,6 +6,7 @@ files that have arrived and then stops; started again, it resumes from its check
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_changing_settings = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -48,6 +51,7 @@ def read_arrivals(
 
 
 def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
+    """A resumable writer with the trigger that `interval` asks for."""
     writer = rows.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
@@ -70,7 +74,7 @@ def start_merging(
             batch.write.format("noop").mode("append").save()
 
     writer = stream_writer(rows, f"{table.path}/checkpoint", interval).outputMode("update")
-    with _defaults(rows.sparkSession, _STATE_ON_DISK):
+    with _changing_settings, _defaults(rows.sparkSession, _STATE_ON_DISK):
         return LiveTable(writer.foreachBatch(take).start(), table)
 
 

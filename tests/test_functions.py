@@ -1,5 +1,6 @@
 """Times, numbers, actions and names, value by value."""
 
+import random
 from datetime import datetime, timezone
 
 import pytest
@@ -11,6 +12,7 @@ from deskledger.functions.text import MISSING_MARKERS, normal_action, null_if_mi
 from deskledger.functions.times import elapsed_minutes, parse_instant, wall_clock, wall_minutes
 from deskledger.operators.cleaning import clean_interactions, localize_timestamps, with_instants
 from deskledger.sources.column_types import infer_types
+from tests import by_hand
 from tests.helpers import frame, settings, tuples
 
 EASTERN_TIMES = {
@@ -56,6 +58,28 @@ def test_time_text_becomes_eastern_in_any_session_zone(spark, session_zone):
         assert evaluate(spark, expected, wall_clock(parse_instant("text"))) == expected
 
 
+def garbled(texts, alphabet, count=20_000):
+    """The texts with up to two characters replaced, inserted or left out at random."""
+    rng, results = random.Random(5), set()
+    for _ in range(count):
+        text = rng.choice(texts)
+        for _ in range(rng.randrange(1, 3)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", *alphabet]) + text[at + rng.randrange(2) :]
+        results.add(text)
+    return results
+
+
+def test_garbled_times_are_read_like_the_plain_parser(spark):
+    texts = garbled([text for text in EASTERN_TIMES if "202" in text], "0123456789 TZz+-:.\t")
+    assert evaluate(spark, texts, parse_instant("text")) == {text: by_hand.instant(text) for text in texts}
+
+
+def test_garbled_numbers_are_read_like_the_plain_parser(spark):
+    texts = garbled(["4", " -12.50 ", "+.5e-3", "1E308"], "019 +-.,eEdfx\n")
+    assert evaluate(spark, texts, parse_number("text")) == {text: by_hand.number(text) for text in texts}
+
+
 def test_minutes_are_cut_toward_zero_and_only_wall_minutes_see_a_clock_change(spark):
     spans = [
         ("2025-01-15 10:00:50", "2025-01-15 10:05:10"),

@@ -13,6 +13,7 @@ from deskledger.plans.refresh import RefreshOptions, refresh_csv_folders, refres
 from deskledger.reports.calls import agent_work_time
 from deskledger.sinks.catalog import scratch_schema
 from deskledger.sources.csv_folders import load_csv_folders, read_csv
+from tests.awkward_tables import MONTHS
 from tests.helpers import assert_same_rows, settings, tuples
 
 # A made-up quarter that is small enough for its answers to be worked out by hand.
@@ -207,7 +208,21 @@ def test_the_command_line_refreshes_a_folder_of_feeds(spark, tmp_path):
     assert [row["feed"] for row in written_rows(tmp_path / "interactions.csv")] == ["quarter"] * 28
 
 
-@pytest.mark.parametrize("arguments", [["report", "--output", "x"], ["report", "--output", "x", "--format", "xlsx"]])
+def test_the_command_line_runs_a_query_by_name(spark, awkward_dir, tmp_path):
+    main(["query", "delta_effect_audit", "--tables", awkward_dir, "--output", str(tmp_path)])
+    assert sorted(row["batch_month"] for row in written_rows(tmp_path / "delta_effect_audit.csv")) == MONTHS
+    assert spark.conf.get("spark.sql.session.timeZone") == "Europe/Berlin"
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "report --output x",
+        "report --output x --catalog-schema s --format xlsx",
+        "refresh --snapshots a --deltas b --output c --report d",
+        "query unheard_of --tables a --output b",
+    ],
+)
 def test_the_command_line_rejects_incomplete_requests(arguments):
     with pytest.raises(SystemExit):
-        main(arguments)
+        main(arguments.split())
