@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from contextlib import suppress
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskledger.operators.changes import SNAPSHOT_MONTH
 from deskledger.operators.cleaning import clean_interactions
-from deskledger.operators.months import months_in
+from deskledger.operators.key_checks import rows_per_key
+from deskledger.operators.months import MonthList, months_in
 from deskledger.plans.incremental import MonthlyTable
-from deskledger.plans.refresh import refresh_tables
+from deskledger.plans.refresh import RefreshOptions, refresh_tables
 from deskledger.plans.stored_report import StoredReport
 from deskledger.schemas import CATEGORIES, CENTERS, INTERACTIONS, RATING, START
 from deskledger.scratch import scratch_folder
@@ -60,6 +62,30 @@ def _control_totals(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.lit(name).alias("table_name"), *map(F.expr, totals))
 
 
+class _DrillStop(Exception):
+    """Ends a refresh between two table writes, as an outage would."""
+
+
+def etl_restart_after_stop(spark: SparkSession, data_dir: str, *, earlier_months: MonthList = "202502") -> DataFrame:
+    """A recovery drill: stop a full refresh part-way through replacing an earlier one, and start it again.
+
+    Returns every key of the written tables with its number of rows.
+    """
+    tables, output = ParquetTables(spark, data_dir).all_tracked(), scratch_folder(spark, "restart")
+    refresh_tables(spark, tables, output, earlier_months, "parquet")
+    stops = iter([_DrillStop()])
+
+    def stop_once(_table: str) -> None:
+        if stop := next(stops, None):
+            raise stop
+
+    options = RefreshOptions(run_id="drill", workers=2, on_written=stop_once)
+    refresh = partial(refresh_tables, spark, tables, output, file_format="parquet", options=options)
+    with suppress(_DrillStop):
+        refresh()
+    return rows_per_key(refresh().tables)
+
+
 def incremental_month_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the interaction deltas into a stored table, one run per month, and return that table.
 

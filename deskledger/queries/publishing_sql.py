@@ -24,6 +24,14 @@ CONTROL_TOTALS = " UNION ALL BY NAME ".join(
     for table, key in KEYS.items()
 )
 
+CURRENT_ROWS_PER_KEY = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {key}::VARCHAR AS key_value, count(*) AS row_count
+    FROM {current(table)} GROUP BY {key}
+    """
+    for table, key in KEYS.items()
+)
+
 INTERACTIONS_WITH_LOAD_MONTH = f"""
 SELECT {COLUMNS}, valid_from AS loaded_in FROM ({INTERACTION_HISTORY}) WHERE valid_to IS NULL
 """

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the sets of tables that whole queries run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,10 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes of its own, which must not show in any result.
         "spark.sql.session.timeZone": "Europe/Berlin",
+        # The tests run thousands of tiny jobs, which these settings make cheaper.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -48,3 +53,18 @@ def sample_dir(data_root):
 def data_dir(request):
     """Realistic tables, small ones full of edge cases, and ones without rows, in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def results(spark, data_dir, request):
+    """The results that the selected tests ask for, computed side by side as each alone leaves most cores idle."""
+    tests = [item for item in request.session.items if "result" in item.fixturenames]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+
+
+@pytest.fixture
+def result(results, query):
+    """What the query that a test `runs` returns on `data_dir`, as an Arrow table."""
+    return results[query].result()

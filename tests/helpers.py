@@ -7,11 +7,17 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def runs(*queries):
+    """Run a test once for each query, whose rows the `result` fixture then holds."""
+    return pytest.mark.parametrize("query", queries)
+
+
 def frame(spark, schema, rows):
     """A DataFrame of literal rows, passed as Arrow so that no Python worker has to start."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -5,7 +5,7 @@ import pytest
 from deskledger.queries import calls, reports, reports_sql
 from deskledger.reports.estimates import ids_ever_recorded, store_id_summaries
 from tests import by_hand
-from tests.helpers import records, run_sql, tuples
+from tests.helpers import records, run_sql, runs, tuples
 
 
 def assert_close_counts(estimated, exact):
@@ -18,15 +18,17 @@ def phone_calls(data_dir):
     return [row for row in records(data_dir, "interactions") if row["channel"] == "phone"]
 
 
-def test_the_approximate_report_has_exact_groups_and_minutes(spark, data_dir):
-    estimated = tuples(reports.approx_report_counts(spark, data_dir))
+@runs(reports.approx_report_counts)
+def test_the_approximate_report_has_exact_groups_and_minutes(data_dir, result):
+    estimated = tuples(result)
     exact = tuples(run_sql(data_dir, reports_sql.SUPPORT_REPORT))
     assert_close_counts(*({(*row[:4], row[6]): row[4] for row in rows} for rows in (estimated, exact)))
     assert all(row[5] == (row[4] if row[1] == "phone" else 0) for row in estimated)
 
 
-def test_ids_ever_recorded_are_close_and_their_rows_exact(spark, data_dir):
-    estimated = tuples(reports.approx_ids_ever_recorded(spark, data_dir))
+@runs(reports.approx_ids_ever_recorded)
+def test_ids_ever_recorded_are_close_and_their_rows_exact(data_dir, result):
+    estimated = tuples(result)
     exact = tuples(run_sql(data_dir, reports_sql.EXACT_IDS_EVER_RECORDED))
     assert_close_counts(*({row[:3]: row[3] for row in rows} for rows in (estimated, exact)))
 
@@ -42,26 +44,28 @@ def test_summaries_stay_small_and_a_repeated_delivery_replaces_its_own(spark, tm
     assert sum(part.stat().st_size for part in tmp_path.glob("*/part-*")) < 50_000
 
 
-def test_percentiles_are_values_of_nearly_the_right_rank(spark, data_dir):
+@runs(calls.approx_duration_percentiles)
+def test_percentiles_are_values_of_nearly_the_right_rank(data_dir, result):
     minutes = {}
     for row in phone_calls(data_dir):
         if row["call_duration_minutes"] is not None:
             minutes.setdefault(row["contact_center_id"], []).append(row["call_duration_minutes"])
-    result = tuples(calls.approx_duration_percentiles(spark, data_dir))
-    assert {row[0]: row[1] for row in result} == {center: len(values) for center, values in minutes.items()}
-    for center, count, *estimates in result:
+    rows = tuples(result)
+    assert {row[0]: row[1] for row in rows} == {center: len(values) for center, values in minutes.items()}
+    for center, count, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in minutes[center]
             assert sum(value < estimate for value in minutes[center]) / count <= share + 0.005
             assert sum(value <= estimate for value in minutes[center]) / count >= share - 0.005
 
 
-def test_the_review_sample_draws_five_different_calls_of_every_centre_and_month(spark, data_dir):
+@runs(calls.call_review_sample)
+def test_the_review_sample_draws_five_different_calls_of_every_centre_and_month(data_dir, result):
     strata, drawn = {}, {}
     for row in phone_calls(data_dir):
         if row["interaction_id"] is not None and (start := by_hand.eastern(row["interaction_start"])):
             strata.setdefault((row["contact_center_id"], start.date().replace(day=1)), set()).add(row["interaction_id"])
-    for center, month, draw, count, interaction_id in tuples(calls.call_review_sample(spark, data_dir)):
+    for center, month, draw, count, interaction_id in tuples(result):
         assert count == len(strata[center, month])
         drawn.setdefault((center, month), []).append((draw, interaction_id))
     for stratum, ids in strata.items():

@@ -13,7 +13,7 @@ from deskledger.schemas import INTERACTIONS, RATING, SNAPSHOT_COLUMNS, TIME_COLU
 from deskledger.sinks.catalog import scratch_schema
 from deskledger.sources.feeds import parse_files, read_feed_folder, spread_large_files
 from tests import by_hand
-from tests.helpers import assert_same_rows, frame, records, tuples
+from tests.helpers import assert_same_rows, frame, records, runs, tuples
 
 COLUMNS = list(SNAPSHOT_COLUMNS[INTERACTIONS])
 ALL_FIELDS = f"transform(records, record -> {fields_sql('record')})"
@@ -73,72 +73,81 @@ def test_a_feed_with_most_of_the_rows_is_spread_over_tasks_and_refreshed_whole(s
     assert_same_rows(result.key_checks.select("row_count"), [(40_001,), (20_001,), (1,)])
 
 
-def test_loaded_files_are_listed(spark, data_dir, feeds):
+@runs(queries.csv_folder_tables)
+def test_loaded_files_are_listed(feeds, result):
     expected = [
         (f.path, f.feed, f.folder, f.name, f.header is None, f.header and len(f.header), f.header and len(f.rows))
         for f in all_files(feeds)
     ]
-    assert_same_rows(queries.csv_folder_tables(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_snapshots_bind_columns_by_name(spark, data_dir, feeds):
+@runs(queries.csv_scan)
+def test_snapshots_bind_columns_by_name(feeds, result):
     expected = [
         (file.feed, position, *(by_hand.number(row.get(c)) if "minutes" in c else row.get(c) for c in COLUMNS))
         for file in by_hand.snapshots(all_files(feeds))
         if file.name == INTERACTIONS
         for position, row in enumerate(file.rows, 1)
     ]
-    assert_same_rows(queries.csv_scan(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_types_are_inferred_per_file(spark, data_dir, feeds):
+@runs(queries.csv_infer_types)
+def test_types_are_inferred_per_file(feeds, result):
     expected = []
     for file in all_files(feeds):
         for position, name in enumerate(file.header or [], 1):
             values = [row[name] for row in file.rows if name in row]
             expected.append((file.path, name, position, by_hand.type_of(values), len(file.rows) - len(values)))
-    assert_same_rows(queries.csv_infer_types(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_months_are_found_in_file_names(spark, data_dir, feeds):
+@runs(queries.discover_months)
+def test_months_are_found_in_file_names(feeds, result):
     expected = [
         (feed, month, count, position)
         for feed, files in feeds.items()
         for position, (month, count) in enumerate(sorted(Counter(f.month for f in files if f.month).items()), 1)
     ]
-    assert_same_rows(queries.discover_months(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_deltas_are_routed(spark, data_dir, feeds):
+@runs(queries.route_delta_files)
+def test_deltas_are_routed(feeds, result):
     deltas = [file for file in all_files(feeds) if file.folder == "delta"]
     expected = [(file.path, file.feed, file.month, *by_hand.route(file, feeds[file.feed])) for file in deltas]
-    assert_same_rows(queries.route_delta_files(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_faulty_files_are_named(spark, data_dir, feeds):
+@runs(queries.feed_failures)
+def test_faulty_files_are_named(feeds, result):
     expected = [(feed, *fault) for feed, files in feeds.items() for fault in by_hand.faults(files).items()]
-    assert_same_rows(queries.feed_failures(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_columns_are_appended_by_deltas_with_upserts(spark, data_dir, feeds):
+@runs(queries.merged_table_columns)
+def test_columns_are_appended_by_deltas_with_upserts(feeds, result):
     expected = [
         (snapshot.feed, snapshot.name, name, position, month)
         for snapshot, states in tables(feeds)
         for position, (name, month) in enumerate(states[-1][1].items(), 1)
     ]
-    assert_same_rows(queries.merged_table_columns(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_keys_are_checked_after_each_delta(spark, data_dir, feeds):
+@runs(queries.feed_key_checks)
+def test_keys_are_checked_after_each_delta(feeds, result):
     expected = [
         (snapshot.feed, snapshot.name, month, len(rows), *key_faults(snapshot, rows))
         for snapshot, states in tables(feeds)
         for month, _, rows in states
     ]
-    assert_same_rows(queries.feed_key_checks(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_each_sound_feed_is_refreshed_on_its_own(spark, data_dir, feeds):
+@runs(queries.etl_raw_feeds)
+def test_each_sound_feed_is_refreshed_on_its_own(feeds, result):
     readers = dict.fromkeys(TIME_COLUMNS, by_hand.eastern) | dict.fromkeys([RATING, COLUMNS[8]], by_hand.number)
     expected = [
         (snapshot.feed, *(readers[name](row.get(name)) if name in readers else row.get(name) for name in COLUMNS[:10]))
@@ -146,15 +155,16 @@ def test_each_sound_feed_is_refreshed_on_its_own(spark, data_dir, feeds):
         if snapshot.name == INTERACTIONS
         for row in states[-1][2]
     ]
-    assert_same_rows(queries.etl_raw_feeds(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_undeclared_tables_are_all_refreshed(spark, data_dir, feeds):
+@runs(queries.etl_any_table_set)
+def test_undeclared_tables_are_all_refreshed(feeds, result):
     expected = [
         (snapshot.feed, snapshot.name, len(states[-1][2]), len(states) - 1, *key_faults(snapshot, states[-1][2]))
         for snapshot, states in tables(feeds, sound_only=True)
     ]
-    assert_same_rows(queries.etl_any_table_set(spark, data_dir).drop("typed_columns"), expected)
+    assert_same_rows(result.drop_columns("typed_columns"), expected)
 
 
 def test_undeclared_tables_are_published_with_inferred_types_and_usable_names(spark, tmp_path, caplog):

@@ -16,7 +16,7 @@ from deskledger.models.predictions import predict_satisfaction, predict_work_min
 from deskledger.queries import models
 from deskledger.sources.parquet_tables import ParquetTables
 from tests import by_hand
-from tests.helpers import assert_same_rows, frame, records, tuples
+from tests.helpers import assert_same_rows, frame, records, runs, tuples
 
 CUTOFF = datetime(2024, 11, 1)
 IS_LATE = "interaction_start > '2024-11-02'"
@@ -53,11 +53,12 @@ def fit_by_alternating_means(calls):
     return list(zip(names.tolist(), np.bincount(center), map(close, plain), map(close, values)))
 
 
-def test_adjusted_minutes_are_the_least_squares_fit(spark, data_dir):
+@runs(models.center_duration_adjusted)
+def test_adjusted_minutes_are_the_least_squares_fit(data_dir, result):
     phone = [row for row in records(data_dir, "interactions") if row["channel"] == "phone"]
     calls = [(row["contact_center_id"], row["category_id"], row["call_duration_minutes"]) for row in phone]
     expected = fit_by_alternating_means([call for call in calls if None not in call])
-    assert sorted(tuples(models.center_duration_adjusted(spark, data_dir))) == expected
+    assert sorted(tuples(result)) == expected
 
 
 @pytest.mark.parametrize("max_local_cells", [MAX_LOCAL_CELLS, 0])
@@ -69,11 +70,12 @@ def test_unlinked_sets_of_centres_are_fitted_apart_in_memory_and_in_spark(spark,
     assert sorted(tuples(adjusted_center_minutes(rows, max_local_cells))) == fit_by_alternating_means(calls)
 
 
-def test_every_row_outside_the_training_set_gets_a_rating_on_the_scale(spark, data_dir):
+@runs(models.predict_satisfaction)
+def test_every_row_outside_the_training_set_gets_a_rating_on_the_scale(data_dir, result):
     others = [row for row in interactions(data_dir) if not (row["label"] and row["start"] and row["start"] < CUTOFF)]
-    result = tuples(models.predict_satisfaction(spark, data_dir))
-    assert_same_rows([row[:2] for row in result], [(row["interaction_id"], row["label"]) for row in others])
-    assert all(1 <= row[2] <= 5 for row in result)
+    rows = tuples(result)
+    assert_same_rows([row[:2] for row in rows], [(row["interaction_id"], row["label"]) for row in others])
+    assert all(1 <= row[2] <= 5 for row in rows)
 
 
 def test_ratings_are_predicted_better_than_by_their_mean_without_seeing_later_ones(sample_dir, snapshot):
@@ -87,11 +89,12 @@ def test_ratings_are_predicted_better_than_by_their_mean_without_seeing_later_on
     assert_same_rows(predict_satisfaction(altered, CUTOFF.date()).drop("label"), result.drop("label"))
 
 
-def test_every_later_row_with_a_work_span_gets_a_positive_prediction(spark, data_dir):
+@runs(models.predict_work_minutes)
+def test_every_later_row_with_a_work_span_gets_a_positive_prediction(data_dir, result):
     later = [row for row in interactions(data_dir) if row["work"] > 0 and row["start"] >= CUTOFF]
-    result = tuples(models.predict_work_minutes(spark, data_dir))
-    assert_same_rows([row[:2] for row in result], [(row["interaction_id"], row["work"]) for row in later])
-    assert all(row[2] > 0 for row in result)
+    rows = tuples(result)
+    assert_same_rows([row[:2] for row in rows], [(row["interaction_id"], row["work"]) for row in later])
+    assert all(row[2] > 0 for row in rows)
 
 
 def test_work_is_predicted_better_than_by_its_median(sample_dir, snapshot):
@@ -110,12 +113,13 @@ def daily_counts(data_dir):
     return Counter((row["contact_center_id"], row["start"].date()) for row in rows)
 
 
-def test_each_centre_with_history_gets_a_forecast_for_every_day(spark, data_dir):
+@runs(models.forecast_daily_volume)
+def test_each_centre_with_history_gets_a_forecast_for_every_day(data_dir, result):
     counts, january = daily_counts(data_dir), [date(2025, 1, day) for day in range(1, 32)]
     centers = {center for center, day in counts if day < january[0]}
-    result = tuples(models.forecast_daily_volume(spark, data_dir))
-    assert_same_rows([row[:3] for row in result], [(c, day, counts[c, day]) for c in centers for day in january])
-    assert all(0 <= row[3] < float("inf") for row in result)
+    rows = tuples(result)
+    assert_same_rows([row[:3] for row in rows], [(c, day, counts[c, day]) for c in centers for day in january])
+    assert all(0 <= row[3] < float("inf") for row in rows)
 
 
 @pytest.mark.parametrize("first_day", [date(2024, 6, 1), date(2024, 10, 1), date(2025, 1, 1)])
@@ -142,15 +146,16 @@ def test_a_day_with_a_third_of_all_rows_hardly_moves_the_forecast(spark, snapsho
     assert spiked == pytest.approx(plain, rel=0.01)
 
 
-def test_agent_figures_are_exact(spark, data_dir):
+@runs(models.cluster_agents)
+def test_agent_figures_are_exact(data_dir, result):
     agents = {}
     for row in interactions(data_dir):
         if row["agent_id"] is not None and row["work"] > 0:
             figures = (row["channel"] == "phone", row["work"], row["rating"] is not None)
             agents.setdefault(row["agent_id"], []).append(figures)
-    result = sorted(tuples(models.cluster_agents(spark, data_dir)))
-    assert [row[0] for row in result] == sorted(agents)
-    for agent, *figures, cluster in result:
+    rows = sorted(tuples(result))
+    assert [row[0] for row in rows] == sorted(agents)
+    for agent, *figures, cluster in rows:
         assert figures == pytest.approx(np.mean(agents[agent], axis=0).tolist()) and cluster in range(4)
 
 

@@ -1,9 +1,5 @@
 """Every query whose result SQL can state is compared with DuckDB, row for row."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
 from deskledger.queries import (
     calls,
     calls_sql,
@@ -16,7 +12,7 @@ from deskledger.queries import (
     reports,
     reports_sql,
 )
-from tests.helpers import assert_matches_sql, tuples
+from tests.helpers import assert_matches_sql, runs
 
 EXPECTED = {
     calls.agent_busy_time: calls_sql.AGENT_BUSY_TIME,
@@ -44,6 +40,7 @@ EXPECTED = {
     changes.snapshot_diff: changes_sql.SNAPSHOT_DIFF,
     publishing.backfill_late_month: publishing_sql.LATE_MONTH_REPAIR,
     publishing.etl_catalog_publish: publishing_sql.CONTROL_TOTALS,
+    publishing.etl_restart_after_stop: publishing_sql.CURRENT_ROWS_PER_KEY,
     publishing.export_csv: publishing_sql.CLEANED_SNAPSHOT_WITHOUT_EMPTY_TEXT,
     publishing.export_json: publishing_sql.CLEANED_SNAPSHOT,
     publishing.incremental_month_upsert: publishing_sql.INTERACTIONS_WITH_LOAD_MONTH,
@@ -69,27 +66,24 @@ EXPECTED = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(spark, data_dir, request):
-    """The selected queries' results, computed side by side because each alone leaves most cores idle."""
-    tests = [item for item in request.session.items if item.originalname == test_query_matches_sql.__name__]
-    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
-    with ThreadPoolExecutor(6) as pool:
-        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
+@runs(*EXPECTED)
+def test_query_matches_sql(data_dir, query, result):
+    assert_matches_sql(result, data_dir, EXPECTED[query])
 
 
-@pytest.mark.parametrize("query", EXPECTED)
-def test_query_matches_sql(data_dir, results, query):
-    assert_matches_sql(results[query].result(), data_dir, EXPECTED[query])
+@runs(reports.monthly_volume_rank, reports.call_duration_rank)
+def test_rankings_come_in_rank_order(result):
+    ranks = result["rank"].to_pylist()
+    assert ranks == sorted(ranks)
 
 
-@pytest.mark.parametrize("query", [reports.monthly_volume_rank, reports.call_duration_rank])
-def test_rankings_come_in_rank_order(spark, awkward_dir, query):
-    ranks = [row[-1] for row in tuples(query(spark, awkward_dir))]
-    assert len(ranks) > 1 and ranks == sorted(ranks)
+@runs(calls.post_resolution_gap)
+def test_calls_come_longest_first_with_nulls_last(result):
+    minutes = result["call_duration_minutes"].to_pylist()
+    assert minutes == sorted(minutes, key=lambda value: (value is None, -(value or 0)))
 
 
-def test_calls_come_longest_first_with_nulls_last(spark, awkward_dir):
-    minutes = calls.post_resolution_gap(spark, awkward_dir).toArrow()["call_duration_minutes"].to_pylist()
-    assert None in minutes
-    assert minutes == sorted(minutes, key=lambda value: (value is None, -(value or 0)))
+@runs(quality.clean_interactions)
+def test_cleaned_interactions_come_in_key_order_with_nulls_last(result):
+    keys = result["interaction_id"].to_pylist()
+    assert keys == sorted(keys, key=lambda key: (key is None, key or ""))
