@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,14 @@ class Folder:
         """The folder's full name, which is the same however its path was spelled."""
         return self._fs.makeQualified(self._root).toString()
 
+    def covers(self, files: Iterable[str]) -> bool:
+        """Whether any of the file URIs that `DataFrame.inputFiles` gives is this path or lies below it."""
+        own = urlsplit(self._fs.makeQualified(self._root).toUri().toString())
+        return any(
+            (file.scheme, file.netloc) == (own.scheme, own.netloc) and f"{file.path}/".startswith(f"{own.path}/")
+            for file in map(urlsplit, files)
+        )
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 

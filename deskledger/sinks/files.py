@@ -57,6 +57,8 @@ def sort_by_key(rows: DataFrame) -> DataFrame:
 def write_table(rows: DataFrame, folder: str, name: str, file_format: str) -> DataFrame:
     """Write rows in the order they have, replacing earlier output, and return the written table."""
     path = table_path(folder, name, file_format)
+    if Folder(rows.sparkSession, path).covers(rows.inputFiles()):
+        raise ValueError(f"{path} is an input of this table, and replacing it would destroy it unread")
     rows.write.mode("overwrite").format(file_format).options(**write_options(file_format)).save(path)
     return read_table(rows.sparkSession, folder, name, file_format, rows.schema)
 

@@ -14,6 +14,7 @@ from deskledger.scratch import materialize, shared_folder
 from deskledger.sinks.catalog import publish_table, scratch_schema
 from deskledger.sinks.files import FORMATS, export_table, with_row_positions
 from deskledger.sources.parquet_tables import ParquetTables
+from tests.awkward_tables import write_parquet
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, settings, tuples
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -54,6 +55,17 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path, file_format):
         assert_same_rows(export_table(frame(spark, "id bigint, x double", rows), str(tmp_path), "t", file_format), rows)
 
 
+@pytest.mark.parametrize("stored_as", ["t.parquet", "t.parquet/part-0.parquet"])
+def test_an_export_never_replaces_its_own_input(spark, tmp_path, stored_as):
+    folder = tmp_path / "año 2025"
+    (folder / stored_as).parent.mkdir(parents=True)
+    write_parquet(folder / stored_as, {"id": "bigint"}, [{"id": 1}])
+    rows = spark.read.parquet(str(folder / "t.parquet"))
+    with pytest.raises(ValueError, match="is an input"):
+        export_table(rows, str(folder), "t", "parquet")
+    assert tuples(export_table(rows, str(folder), "t", "json")) == [(1,)]
+
+
 def test_an_unknown_format_is_rejected(spark, tmp_path):
     with pytest.raises(ValueError, match="not 'orc'"):
         export_table(spark.range(1), str(tmp_path), "t", "orc")
