@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,17 +46,30 @@ def plan(rows, mode="formatted"):
     return text.getvalue()
 
 
-@pytest.mark.parametrize("operator", WITH_A_HOT_KEY)
-def test_a_key_with_a_third_of_all_rows_is_spread_over_many_tasks(spark, operator):
+@pytest.fixture
+def skewed(spark):
     rows = spark.range(0, 60_000, 1, 16).selectExpr("IF(id % 3 = 0, NULL, id) AS k", "sha1(string(id)) AS v", "id AS n")
     delta = rows.selectExpr("*", "'update' AS action", "IF(k < 9000, '202502', '202503') AS batch_month")
-    table = TrackedTable(rows, delta)
+    return TrackedTable(rows, delta)
+
+
+@pytest.mark.parametrize("operator", WITH_A_HOT_KEY)
+def test_a_key_with_a_third_of_all_rows_is_spread_over_many_tasks(spark, skewed, operator):
     with settings(spark, AS_IF_LARGE):
-        tasks = WITH_A_HOT_KEY[operator](table).withColumn("task", F.spark_partition_id()).toArrow()
+        tasks = WITH_A_HOT_KEY[operator](skewed).withColumn("task", F.spark_partition_id()).toArrow()
     sizes = [size for _, size in tuples(tasks.group_by("task").aggregate([([], "count_all")]))]
     assert sum(sizes) >= 60_000 and max(sizes) < sum(sizes) / 6
 
 
+def test_losing_all_shuffle_output_in_the_middle_of_a_hot_key_loses_and_doubles_no_row(spark, skewed):
+    environment = spark.sparkContext._jsc.sc().env()
+    with settings(spark, AS_IF_LARGE):
+        rows = sort_by_key(skewed.current()).select("n").toLocalIterator()
+        before = list(islice(rows, 50_000))
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(row.n for row in [*before, *rows]) == list(range(60_000))
+
+
 @pytest.mark.parametrize(
     "query",
     [
