@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and a folder of the Parquet tables, and returns a DataFrame.
 
-Whatever a query has to write goes to a scratch folder. The `*_sql` modules beside the queries state the
-same results in DuckDB's SQL, by different means, for the tests to compare with.
+Whatever a query has to write goes to a scratch folder that lasts until the application ends; the jobs in
+`plans` take lasting paths instead. The `*_sql` modules beside the queries state the same results in
+DuckDB's SQL, by different means, for the tests to compare with.
 """

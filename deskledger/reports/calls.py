@@ -1,7 +1,8 @@
 """Why calls are long: the agent's work, the time after resolution, and the extreme cases.
 
-Functions that take `cleaned` interactions subtract the published wall-clock times, as readers of the
-tables would. Those that take `delivered` ones measure elapsed time, which clock changes don't affect.
+The time after resolution subtracts the published wall-clock times, as readers of the tables would. Work
+is elapsed time, which clock changes don't affect, and so needs the interactions as `delivered`. A
+parameter called `cleaned` takes them after `clean_interactions`, and one called `interactions` either way.
 """
 
 from __future__ import annotations
