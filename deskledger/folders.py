@@ -86,10 +86,18 @@ class Folder:
         if not self._fs.rename(self._hadoop_path(self / name), target):
             raise OSError(f"Could not move {self / name} to {destination}")
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that lasts until the application ends, and return its path."""
-        path = self / f"{prefix}-{uuid.uuid4().hex}"
-        made = self._hadoop_path(path)
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return path
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside `parent` that lasts until it is removed or the application ends.
+
+    This is the only class that deletes anything, and it deletes only the folder that it has made itself.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{str(parent).rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

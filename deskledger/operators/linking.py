@@ -11,7 +11,7 @@ from deskledger.operators.changes import TrackedTable, all_versions
 from deskledger.operators.cleaning import with_instants
 from deskledger.operators.relational import group_per_key, join_on_keys
 from deskledger.schemas import START
-from deskledger.scratch import materialize
+from deskledger.scratch import Scratch, materialize
 
 
 def links_by_signature(rows: DataFrame, identifier: str, signature: Sequence[str]) -> DataFrame:
@@ -25,18 +25,25 @@ def links_by_signature(rows: DataFrame, identifier: str, signature: Sequence[str
     return links.where("high > low").distinct()
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """For links with `high > low`: each linked `id`, its group's least id and the group's size.
+def links_to_least(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Turn links with `high > low` into one link from each id to the least id of its group.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The links never grow in number, and a chain shrinks by about half in
-    each pass. Every pass is written to shared storage, so a lost executor repeats one pass at most.
+    each pass. Every pass replaces the last in shared storage, so a lost executor repeats one pass at most.
     """
-    links = materialize(links, "links")
+    links = scratch.table(links)
     while True:
-        links = materialize(_small_star(_large_star(links)), "links")
+        earlier, links = links, scratch.table(_small_star(_large_star(links)))
+        scratch.release(earlier)
         if links.where("moved").isEmpty():
-            break
+            return links.select("high", "low")
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """For links with `high > low`: each linked `id`, its group's least id and the group's size."""
+    with Scratch(links.sparkSession, "links") as scratch:
+        links = materialize(links_to_least(links, scratch), "groups")
     sizes = links.groupBy("low").agg(F.expr("count(*) + 1 AS group_size"))
     members = join_on_keys(links, sizes, ["low"]).selectExpr("high AS id", "low AS group_id", "group_size")
     return members.union(sizes.select("low", "low", "group_size"))

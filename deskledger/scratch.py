@@ -3,45 +3,112 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+import threading
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.concurrency import run_together
-from deskledger.folders import Folder
+from deskledger.folders import TemporaryFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for intermediate data. Only a local session may go without."""
+    """The folder that the cluster names for intermediate data. Only a session in one process may go without."""
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
 
+class Scratch:
+    """The intermediate tables of one job. They are removed when its `with` block ends, also after a failure.
+
+    A result that is read after the block must not depend on them; write that with `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._folders: list[TemporaryFolder] = []
+        self._tables: list[tuple[DataFrame, TemporaryFolder]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for folder in self._folders:
+            folder.remove()
+
+    def folder(self) -> TemporaryFolder:
+        """A new, empty folder."""
+        folder = TemporaryFolder(self._spark, shared_folder(self._spark), f"deskledger-{self._label}")
+        self._folders.append(folder)
+        return folder
+
+    def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute `rows` once into a Parquet table and return that table.
+
+        This cuts the lineage. It also shows the planner the table's real size, so a later join broadcasts
+        it when it is below Spark's threshold and shuffles it when it is not.
+        """
+        folder = self.folder()
+        with _dropping_shuffle_files(self._spark):
+            rows.write.partitionBy(*partition_by).parquet(folder / "rows")
+        table = self._spark.read.schema(rows.schema).parquet(literal_path(folder / "rows"))
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table early. A DataFrame that `table` didn't return is left alone."""
+        for held, folder in self._tables:
+            if held is table:
+                folder.remove()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in shared storage that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"deskledger-{label}")
+    return Scratch(spark, label).folder().path
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into a scratch Parquet table and return that table.
-
-    This cuts the lineage. It also shows the planner the table's real size, so a later join broadcasts
-    it when it is below Spark's threshold and shuffles it when it is not.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """A scratch table that lasts until the application ends, for results that the caller reads lazily."""
+    return Scratch(rows.sparkSession, label).table(rows, partition_by)
 
 
 def materialize_all(tables: Sequence[DataFrame], label: str) -> list[DataFrame]:
     """`materialize` several tables side by side."""
     return run_together(tables[0].sparkSession, [partial(materialize, rows, label) for rows in tables])
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, unless the session has its own choice.
+
+    Nothing reads them once the table is written. Otherwise they stay until a garbage collection finds
+    them, and a job of many steps holds the shuffles of all its steps on disk at once.
+    """
+    with _running_writes_lock:
+        ours = spark in _running_writes or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _running_writes[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _running_writes_lock:
+            if ours:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
