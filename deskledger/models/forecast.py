@@ -1,9 +1,9 @@
 """Forecasting each centre's daily interactions: a weekly level times a weekday profile.
 
-Both are exponentially weighted means over whole weeks. A small centre's own figures are mostly noise,
-so it borrows the recent trend and the weekday profile of all centres together; the more rows a centre
-has, the more its own figures count. One-day spikes, as from an outage or a file that was loaded many
-times, are damped first.
+Both are exponentially weighted means since a centre's first day. A small centre's own figures are mostly
+noise, so it borrows the recent trend and the weekday profile of all centres together; the more rows a
+centre has, the more its own figures count. A centre that is less than a week old borrows the whole
+profile. A lone spike, as from an outage or a file that was loaded many times, gets little weight.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ _RECENT_DECAY, _LONG_RUN_DECAY = 0.7, 0.95
 # The rows per week at which a centre's own trend, and its own profile, count as much as the shared ones.
 _OWN_TREND_ROWS, _OWN_PROFILE_ROWS = 500, 200
 
-# A day is a spike if it has more than twice the rows, and five more, of the fourth busiest in its eight weeks.
-_SPIKE_WEEKS, _ORDINARY_RANK, _SPIKE_LIMIT = 8, 4, "2 * ordinary + 5"
+# A day has full weight up to twice the rows, and five more, of the busiest other day within five weeks of it.
+_NEARBY_DAYS, _PLAUSIBLE = 35, "2 * nearby + 5"
 
 _WEEKDAYS = range(7)
 
@@ -36,20 +36,19 @@ def forecast_daily_volume(
     rows = with_instants(delivered.where("contact_center_id IS NOT NULL"), start=START).where("start IS NOT NULL")
     days = rows.groupBy("contact_center_id", local_day("start", zone).alias("day"))
     daily = materialize(days.agg(F.expr("count(*) AS actual")), "daily-volume")
-    weeks_back = F.expr(f"(datediff(DATE '{first_day}', day) - 1) DIV 7")
-    history = daily.where(f"day < DATE '{first_day}'").withColumn("weeks_back", weeks_back)
-    centers = _weekly_means(_damp_spikes(history))
+    history = daily.withColumn("days_back", F.expr(f"datediff(DATE '{first_day}', day)")).where("days_back > 0")
+    centers = _weekly_means(_weigh_spikes(history), first_day)
 
     recent, long_run, *weekdays = centers.selectExpr(
-        "sum(recent)", "sum(long_run)", *(f"sum(weekdays[{weekday}])" for weekday in _WEEKDAYS)
+        "sum(recent)", "sum(long_run)", *(f"zeroifnull(sum(weekdays[{weekday}]))" for weekday in _WEEKDAYS)
     ).first()
     shared = {
         "shared_trend": F.lit(recent / long_run if long_run else 0.0),
-        "shared_profile": F.lit([mean / long_run if long_run else 0.0 for mean in weekdays]),
+        "shared_profile": F.lit([mean / sum(weekdays) if any(weekdays) else 1 / 7 for mean in weekdays]),
     }
     level = f"long_run * (recent + {_OWN_TREND_ROWS} * shared_trend) / (long_run + {_OWN_TREND_ROWS})"
     share = f"""(weekdays[weekday(day)] + {_OWN_PROFILE_ROWS} * shared_profile[weekday(day)])
-        / (long_run + {_OWN_PROFILE_ROWS})"""
+        / aggregate(weekdays, double({_OWN_PROFILE_ROWS}), (total, mean) -> total + mean)"""
     horizon = f"explode(sequence(0, {(last_day - first_day).days})) AS ahead"
     return (
         centers.withColumns(shared)
@@ -60,23 +59,34 @@ def forecast_daily_volume(
     )
 
 
-def _damp_spikes(history: DataFrame) -> DataFrame:
-    period = Window.partitionBy("contact_center_id", F.expr(f"weeks_back DIV {_SPIKE_WEEKS}"))
-    busiest_first = period.orderBy(F.desc("actual")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compared = history.withColumn("ordinary", F.zeroifnull(F.nth_value("actual", _ORDINARY_RANK).over(busiest_first)))
-    return compared.withColumn("actual", F.expr(f"least(actual, {_SPIKE_LIMIT})"))
+def _weigh_spikes(history: DataFrame) -> DataFrame:
+    """Blend each implausible day with the busiest day near it. Busy days bear each other out."""
+    by_day = Window.partitionBy("contact_center_id").orderBy("days_back")
+    sides = (F.max("actual").over(by_day.rangeBetween(*days)) for days in ((-_NEARBY_DAYS, -1), (1, _NEARBY_DAYS)))
+    # A centre that opened on the last day has no other day that could speak against it.
+    is_only_day = F.max("days_back").over(Window.partitionBy("contact_center_id")) == 1
+    nearby = F.when(is_only_day, F.col("actual")).otherwise(F.greatest(*sides, F.lit(0)))
+    weight = f"least(1, power(({_PLAUSIBLE}) / actual, 2))"
+    return history.withColumn("nearby", nearby).withColumn("actual", F.expr(f"nearby + {weight} * (actual - nearby)"))
 
 
-def _weekly_means(history: DataFrame) -> DataFrame:
-    """Per centre: `recent` and `long_run` rows per week since its first, and the latter split by weekday."""
+def _weekly_means(history: DataFrame, first_day: datetime.date) -> DataFrame:
+    """Per centre: `recent` and `long_run` rows per week, and the long-run mean of each weekday once it has seen all."""
 
-    def mean(decay: float, count: str = "actual") -> str:
-        total_weight = f"(1 - power({decay}, max(weeks_back) + 1)) / (1 - {decay})"
-        return f"sum({count} * power({decay}, weeks_back)) / ({total_weight})"
+    def mean(decay: float, weeks: str, count: str = "actual") -> str:
+        """The weight of a week that has begun counts by the part of it that has passed."""
+        last_weight = f"power({decay}, floor({weeks}))"
+        total_weight = f"(1 - {last_weight}) / (1 - {decay}) + {last_weight} * ({weeks} % 1)"
+        return f"sum({count} * power({decay}, (days_back - 1) DIV 7)) / ({total_weight})"
+
+    def weekday_mean(weekday: int) -> str:
+        last_seen = (first_day.weekday() - weekday - 1) % 7 + 1
+        times_seen = f"((max(days_back) - {last_seen}) DIV 7 + 1)"
+        own = mean(_LONG_RUN_DECAY, times_seen, f"IF(weekday(day) = {weekday}, actual, 0)")
+        return f"IF(max(days_back) < 7, 0, {own})"
 
-    weekdays = ", ".join(mean(_LONG_RUN_DECAY, f"IF(weekday(day) = {weekday}, actual, 0)") for weekday in _WEEKDAYS)
     return history.groupBy("contact_center_id").agg(
-        F.expr(f"{mean(_RECENT_DECAY)} AS recent"),
-        F.expr(f"{mean(_LONG_RUN_DECAY)} AS long_run"),
-        F.expr(f"array({weekdays}) AS weekdays"),
+        F.expr(f"{mean(_RECENT_DECAY, '(max(days_back) / 7)')} AS recent"),
+        F.expr(f"{mean(_LONG_RUN_DECAY, '(max(days_back) / 7)')} AS long_run"),
+        F.expr(f"array({', '.join(map(weekday_mean, _WEEKDAYS))}) AS weekdays"),
     )

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskledger.models.agent_clusters import cluster_agents
-from deskledger.models.case_mix import MAX_LOCAL_CELLS, adjusted_center_minutes
+from deskledger.models.case_mix import adjusted_center_minutes
 from deskledger.models.forecast import forecast_daily_volume
 from deskledger.models.predictions import predict_satisfaction, predict_work_minutes
 from deskledger.queries import models
@@ -61,13 +61,14 @@ def test_adjusted_minutes_are_the_least_squares_fit(data_dir, result):
     assert sorted(tuples(result)) == expected
 
 
-@pytest.mark.parametrize("max_local_cells", [MAX_LOCAL_CELLS, 0])
-def test_unlinked_sets_of_centres_are_fitted_apart_in_memory_and_in_spark(spark, max_local_cells):
+def test_unlinked_sets_of_centres_are_fitted_apart_and_an_unfinished_fit_is_never_returned(spark):
     rng = random.Random(4)
     cells = ["Ap", "Aq", "Bq", "Br", "Cr", "Cs", "Dt", "Du", "Et", "Eu", "Fv"]
     calls = [(*cell, rng.randrange(-5, 40)) for cell in cells for _ in range(rng.randrange(1, 6))]
     rows = frame(spark, CALLS, calls).withColumn("channel", F.lit("phone"))
-    assert sorted(tuples(adjusted_center_minutes(rows, max_local_cells))) == fit_by_alternating_means(calls)
+    assert sorted(tuples(adjusted_center_minutes(rows))) == fit_by_alternating_means(calls)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        adjusted_center_minutes(rows, max_steps=1)
 
 
 @runs(models.predict_satisfaction)
@@ -146,6 +147,15 @@ def test_a_day_with_a_third_of_all_rows_hardly_moves_the_forecast(spark, snapsho
     assert spiked == pytest.approx(plain, rel=0.01)
 
 
+@pytest.mark.parametrize("days_open", [1, 3, 10])
+def test_a_new_centre_is_forecast_at_its_own_level(spark, snapshot, days_open):
+    starts = [("new", f"2024-12-{31 - back} 15:00:00") for back in range(days_open)] * 1000
+    opened = frame(spark, "contact_center_id string, interaction_start string", starts)
+    result = forecast_daily_volume(snapshot.unionByName(opened, allowMissingColumns=True), *models.FORECAST_DAYS)
+    forecasts = [forecast for center, _, _, forecast in tuples(result) if center == "new"]
+    assert np.mean(forecasts) == pytest.approx(1000, rel=0.15) and min(forecasts) > 100
+
+
 @runs(models.cluster_agents)
 def test_agent_figures_are_exact(data_dir, result):
     agents = {}
