@@ -31,6 +31,10 @@ class Folder:
         """The folder's full name, which is the same however its path was spelled."""
         return self._fs.makeQualified(self._root).toString()
 
+    def encoded_path(self) -> str:
+        """The path as it stands in the URIs that Spark gives for files, without scheme and host."""
+        return self._fs.makeQualified(self._root).toUri().getRawPath()
+
     def covers(self, files: Iterable[str]) -> bool:
         """Whether any of the file URIs that `DataFrame.inputFiles` gives is this path or lies below it."""
         own = urlsplit(self._fs.makeQualified(self._root).toUri().toString())
@@ -86,6 +90,13 @@ class Folder:
         if not self._fs.rename(self._hadoop_path(self / name), target):
             raise OSError(f"Could not move {self / name} to {destination}")
 
+    def swap(self, name: str, other: str) -> None:
+        """Let two entries change places."""
+        aside = f".swapping-{uuid.uuid4().hex}"
+        self.move(name, self / aside)
+        self.move(other, self / name)
+        self.move(aside, self / other)
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder inside `parent` that lasts until it is removed or the application ends.

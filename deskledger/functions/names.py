@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def quoted(name: str) -> str:
@@ -11,18 +11,27 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
+    """Map each name to one that is unique regardless of case: itself, or itself with a suffix such as `_2`."""
+    return _numbered({name: name for name in names}, reserved)
+
+
 def catalog_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
     """Map each name to one that any catalog accepts: word characters only, unique regardless of case.
 
     Names that need no change get first choice. The mapping keeps the order of `names`.
     """
     stems = {name: re.sub(r"\W", "_", name, flags=re.ASCII).lstrip("_") or "unnamed" for name in names}
-    taken = {name.lower() for name in reserved}
-    chosen = dict(stems)
-    for name in sorted(stems, key=lambda name: stems[name].lower() != name):
+    unchanged_first = sorted(stems.items(), key=lambda pair: pair[1].lower() != pair[0])
+    return stems | _numbered(dict(unchanged_first), reserved)
+
+
+def _numbered(stems: Mapping[str, str], reserved: Iterable[str]) -> dict[str, str]:
+    taken, chosen = {name.lower() for name in reserved}, dict(stems)
+    for name, stem in stems.items():
         suffix = 1
         while chosen[name].lower() in taken:
             suffix += 1
-            chosen[name] = f"{stems[name]}_{suffix}"
+            chosen[name] = f"{stem}_{suffix}"
         taken.add(chosen[name].lower())
     return chosen

@@ -12,10 +12,8 @@ _INTEGER_WITH_ZERO_FRACTION = r"r'^ *+[+-]?\d++(?:\.0*+)? *+\z'"
 _DECIMAL = r"r'^ *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z'"
 _BOOLEANS = "('True', 'TRUE', 'true', 'False', 'FALSE', 'false')"
 
-# The Spark type that holds each inferred type.
-SPARK_TYPES = {"empty": "string", "boolean": "boolean", "integer": "bigint", "float": "double", "text": "string"}
-
-_FITS_BOOLEAN, _FITS_INTEGER, _FITS_FLOAT = 1, 2, 4
+# The types that a text column may get, narrowest first, each with its bit in a mask of fitting types.
+TYPE_BITS = {"boolean": 1, "bigint": 2, "double": 4}
 
 
 def _is_number(text: str) -> str:
@@ -39,22 +37,41 @@ def parse_as(column: str, spark_type: str) -> Column:
     return F.expr(f"try_cast({text} AS {spark_type})")
 
 
-def inferred_type(column: str) -> Column:
-    """Aggregate: the narrowest of `SPARK_TYPES` that fits all non-null text of a column."""
-    text = quoted(column)
-    all_fit = f"""bit_and(CASE
+def _fitting_types(text: str, fits_double: str) -> str:
+    return f"""bit_and(CASE
         WHEN {text} IS NULL THEN NULL
-        WHEN {text} IN {_BOOLEANS} THEN {_FITS_BOOLEAN}
+        WHEN {text} IN {_BOOLEANS} THEN {TYPE_BITS["boolean"]}
         WHEN NOT ({_is_number(text)}) THEN 0
-        WHEN {text} RLIKE {_INTEGER} AND try_cast({text} AS BIGINT) IS NOT NULL
-            THEN {_FITS_INTEGER | _FITS_FLOAT}
-        ELSE {_FITS_FLOAT} END)"""
-    return F.expr(f"""CASE
-        WHEN {all_fit} IS NULL THEN 'empty'
-        WHEN {all_fit} & {_FITS_BOOLEAN} > 0 THEN 'boolean'
-        WHEN {all_fit} & {_FITS_INTEGER} > 0 THEN 'integer'
-        WHEN {all_fit} & {_FITS_FLOAT} > 0 THEN 'float'
-        ELSE 'text' END""")
+        ELSE IF({text} RLIKE {_INTEGER} AND try_cast({text} AS BIGINT) IS NOT NULL, {TYPE_BITS["bigint"]}, 0)
+            | IF({fits_double}, {TYPE_BITS["double"]}, 0) END)"""
+
+
+def inferred_type(column: str) -> Column:
+    """Aggregate: what all non-null text of a column looks like: `empty`, `boolean`, `integer`, `float` or `text`."""
+    mask = _fitting_types(quoted(column), "true")
+    kinds = zip(TYPE_BITS.values(), ("boolean", "integer", "float"))
+    choices = " ".join(f"WHEN {mask} & {bit} > 0 THEN '{kind}'" for bit, kind in kinds)
+    return F.expr(f"CASE WHEN {mask} IS NULL THEN 'empty' {choices} ELSE 'text' END")
+
+
+def lossless_types(column: str) -> Column:
+    """Aggregate: the mask of `TYPE_BITS` that hold every digit of all text of a column; null if it has none.
+
+    So two different numbers never become one, as long ids would in a double.
+    """
+    text = quoted(column)
+
+    def digits(number: str) -> str:
+        return rf"btrim(regexp_replace({number}, r'[eE].*+|\D', ''), '0')"
+
+    is_short = f"length({text}) <= 15 AND NOT contains(lower({text}), 'e')"
+    read_back = f"string(try_cast({text} AS DOUBLE))"
+    return F.expr(_fitting_types(text, f"{is_short} OR {digits(text)} = {digits(read_back)}"))
+
+
+def narrowest_type(mask: Column) -> Column:
+    """The name of the first Spark type in a mask of `TYPE_BITS`, or else `string`."""
+    return F.coalesce(*(F.when(mask.bitwiseAND(bit) > 0, name) for name, bit in TYPE_BITS.items()), F.lit("string"))
 
 
 def floored_mean(total: str, count: str) -> Column:

@@ -19,6 +19,8 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 _READABLE = r"r'^ *+(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?+(?:Z|[+-]\d\d:\d\d)?+ *+\z'"
+_NO_SECONDS = r"r'^( *+\d{4}-\d\d-\d\d[ T]\d\d:\d\d)((?:Z|[+-]\d\d:\d\d)?+ *+)\z'"
+_DATE_ONLY = r"r'^ *+(\d{4}-\d\d-\d\d) *+\z'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -39,6 +41,19 @@ def parse_instant(column: str) -> Column:
     return F.expr(f"IF({text} RLIKE {_READABLE}, IF({has_offset}, try_cast({text} AS TIMESTAMP_LTZ), {as_utc}), NULL)")
 
 
+def spell_out(column: str) -> Column:
+    """Time text with the seconds added if it lacks them, or midnight UTC if it is a bare date. Other text stays."""
+    with_seconds = f"regexp_replace({quoted(column)}, {_NO_SECONDS}, '$1:00$2')"
+    return F.expr(f"regexp_replace({with_seconds}, {_DATE_ONLY}, '$1 00:00:00')")
+
+
+def spelling(column: str) -> Column:
+    """The form of time text that is readable after `spell_out`: `no_seconds`, `date_only` or `standard`."""
+    text = quoted(column)
+    short_forms = f"WHEN {text} RLIKE {_NO_SECONDS} THEN 'no_seconds' WHEN {text} RLIKE {_DATE_ONLY} THEN 'date_only'"
+    return F.expr(f"CASE {short_forms} ELSE 'standard' END")
+
+
 def wall_clock(instant: Column | str, zone: str = EASTERN) -> Column:
     """The wall-clock time of an instant in `zone`, daylight saving included."""
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(F.from_utc_timestamp(instant, zone))

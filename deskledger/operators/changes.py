@@ -10,8 +10,8 @@ therefore costs one aggregate over the delta's keys and one anti join.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from deskledger.functions.names import quoted
 from deskledger.functions.text import normal_action
-from deskledger.operators.relational import join_on_keys, window_per_key
+from deskledger.operators.relational import compute_once, join_on_keys, window_per_key
 from deskledger.schemas import ACTION, BATCH_MONTH
 
 IS_UPSERT = f"{ACTION} != 'delete'"
@@ -34,21 +34,25 @@ BATCH_NUMBER = f"IF({BATCH_MONTH} = '{SNAPSHOT_MONTH}', {SNAPSHOT_NUMBER}, bigin
 
 @dataclass(frozen=True)
 class TrackedTable:
-    """A snapshot and its stacked monthly deltas. The snapshot's first column is the key."""
+    """A snapshot and its stacked monthly deltas. The snapshot's first column is the key.
+
+    `published_names` renames columns of the current table, such as one of its own that is called `batch_month`.
+    """
 
     snapshot: DataFrame
     delta: DataFrame
+    published_names: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> str:
         return self.snapshot.columns[0]
 
-    def up_to(self, month: str) -> TrackedTable:
-        """The table without the deltas that came after `month`."""
-        return TrackedTable(self.snapshot, self.delta.where(F.col(BATCH_MONTH) <= month))
+    def only(self, months: Collection[str]) -> TrackedTable:
+        """The table with just the deltas of `months`."""
+        return replace(self, delta=self.delta.where(F.col(BATCH_MONTH).isin(list(months))))
 
     def current(self) -> DataFrame:
-        return replay_changes(self.snapshot, self.delta)
+        return replay_changes(self.snapshot, self.delta).withColumnsRenamed(dict(self.published_names))
 
 
 def require_columns(delta: DataFrame, columns: Sequence[str], description: str = "The delta") -> None:
@@ -88,7 +92,9 @@ def drop_superseded(
 ) -> DataFrame:
     """The `rows` for whose key `changes` holds no greater `version`, which is a SQL expression on both."""
     latest = changes.groupBy(*map(quoted, keys)).agg(F.expr(f"max({version}) AS _latest"))
-    return join_on_keys(rows, latest, keys, "left_anti", f"{version} < _latest")
+    # Behind a generator, the join can't be copied into each branch of a union, which would shuffle `latest` for each.
+    versioned = compute_once(rows, _own=F.expr(version))
+    return join_on_keys(versioned, latest, keys, "left_anti", "_own < _latest").drop("_own")
 
 
 def replay_changes(snapshot: DataFrame, delta: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -116,6 +122,8 @@ def stack_deltas(snapshot: DataFrame, deltas: Mapping[str, DataFrame]) -> DataFr
     known = snapshot.columns
     parts = [snapshot.limit(0).withColumns(dict.fromkeys([ACTION, BATCH_MONTH], F.expr("string(NULL)")))]
     for month in sorted(deltas):
+        if BATCH_MONTH in map(str.lower, deltas[month].columns):
+            raise ValueError(f"The delta of {month} has a column {BATCH_MONTH!r} of its own, which must be renamed")
         delta = _without_idle_columns(deltas[month], known)
         known = known + delta.columns
         parts.append(delta.withColumn(BATCH_MONTH, F.lit(month)))

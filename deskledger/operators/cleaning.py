@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskledger.functions.names import quoted
 from deskledger.functions.numbers import parse_number
 from deskledger.functions.text import null_if_missing
-from deskledger.functions.times import EASTERN, parse_instant, wall_clock
+from deskledger.functions.times import EASTERN, parse_instant, spell_out, wall_clock
 from deskledger.operators.relational import compute_once
 from deskledger.schemas import RATING, TIME_COLUMNS
 
@@ -35,6 +35,11 @@ def localize_timestamps(
     )
 
 
+def complete_short_times(rows: DataFrame, columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
+    """Spell out times without seconds and bare dates in those of `columns` that are text, so that they can be read."""
+    return rows.withColumns({name: spell_out(name) for name in columns if (name, "string") in rows.dtypes})
+
+
 def coerce_ratings(rows: DataFrame, column: str = RATING) -> DataFrame:
     """Make the rating column, if the table has it, a double that is null for whatever is not a number."""
     if column not in rows.columns:

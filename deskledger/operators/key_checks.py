@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 FIGURES = ("row_count", "null_key_rows", "duplicate_keys")
 
+# A delivery's records, and the four fates that each of them has exactly one of.
+LEDGER_FIGURES = ("rows_loaded", "rows_ignored", "delete_rows", "rows_superseded", "rows_written")
+
 
 def key_events(table: TrackedTable) -> DataFrame:
     """The key events of a snapshot and its deltas."""
@@ -48,26 +51,40 @@ def key_timeline(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def check_events(events: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The `FIGURES` of each table in `scope` as loaded and after each of its months."""
-    changes = key_timeline(events, scope).groupBy(*scope, "month").agg(
+    return _account_for(events, scope).drop(*LEDGER_FIGURES)
+
+
+def _account_for(events: DataFrame, scope: Sequence[str]) -> DataFrame:
+    is_last = F.isnull(F.expr("lead(rows_after) IGNORE NULLS").over(window_per_key(*scope, "key").orderBy("month")))
+    # A snapshot ignores no record, so an event without effect there only stands in for an empty file.
+    ignored = "IF(month IS NULL, 0, sum(idle_records))"
+    changes = key_timeline(events, scope).withColumn("is_last", is_last).groupBy(*scope, "month").agg(
         F.expr("sum(rows_after - rows_before) AS row_count"),
         F.expr("sum(IF(key IS NULL, rows_after - rows_before, 0)) AS null_key_rows"),
         F.expr("sum(int(rows_after > 1) - int(rows_before > 1)) AS duplicate_keys"),
+        F.expr(f"sum(records - idle_records) + {ignored} AS rows_loaded"),
+        F.expr(f"{ignored} AS rows_ignored"),
+        F.expr("sum(records - idle_records - zeroifnull(rows_after)) AS delete_rows"),
+        F.expr("sum(IF(is_last, 0, zeroifnull(rows_after))) AS rows_superseded"),
+        F.expr("sum(IF(is_last, zeroifnull(rows_after), 0)) AS rows_written"),
     )
     so_far = Window.partitionBy(*scope).orderBy("month")
     return changes.withColumns({figure: F.zeroifnull(F.sum(figure).over(so_far)) for figure in FIGURES})
 
 
-def validate_keys(tables: Mapping[str, TrackedTable]) -> DataFrame:
+def validate_keys(tables: Mapping[str, TrackedTable], with_ledger: bool = False) -> DataFrame:
     """Count rows, null keys and repeated keys of each table as loaded (null month) and after each month.
 
-    Findings are logged as warnings and returned. They never drop a row or fail the job.
+    Findings are logged as warnings and returned. They never drop a row or fail the job. `with_ledger` adds
+    the `LEDGER_FIGURES` of each delivery, from the same pass over the keys.
     """
     events = []
     for name, table in tables.items():
         # An event without effect, so that even an empty snapshot gets its row.
         placeholder = table.snapshot.sparkSession.sql("SELECT string(NULL), string(NULL), int(NULL)")
         events.append(key_events(table).union(placeholder).withColumn("table_name", F.lit(name)))
-    checks = materialize(check_events(reduce(DataFrame.union, events), ["table_name"]), "key-checks")
+    figures = _account_for if with_ledger else check_events
+    checks = materialize(figures(reduce(DataFrame.union, events), ["table_name"]), "key-checks")
     log_key_checks(checks)
     return checks
 

@@ -2,32 +2,65 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from deskledger.concurrency import run_together
 from deskledger.reports import calls, support
 from deskledger.schemas import CENTERS, INTERACTIONS
-from deskledger.scratch import materialize
+from deskledger.scratch import Scratch
 from deskledger.sinks.catalog import qualified
 from deskledger.sinks.files import check_format, write_table
 
 
 def write_answers(
-    spark: SparkSession, catalog_schema: str, output_folder: str, file_format: str = "csv"
+    spark: SparkSession,
+    catalog_schema: str,
+    output_folder: str,
+    file_format: str = "csv",
+    delivered: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Write the report and each answer as a table, from a schema's published tables, and return them by name."""
+    """Write the report and each answer as a table, from a schema's published tables, and return them by name.
+
+    Work time is elapsed time, which published wall-clock times can't tell across a clock change. It is answered
+    when the current interactions are also given as `delivered`, with their UTC text, as a refresh does.
+    """
     check_format(file_format)
-    report = materialize(support.create_report_view(spark, catalog_schema), "report")
     interactions, centers = (spark.table(qualified(catalog_schema, name)) for name in (INTERACTIONS, CENTERS))
-    answers = {
-        support.REPORT_VIEW: report.orderBy(*support.REPORT_GROUP),
-        "quarter_center_totals": support.quarter_center_totals(report),
-        "monthly_volume_rank": support.monthly_volume_rank(report),
-        "call_duration_rank": support.call_duration_rank(report),
-        "post_resolution_gap": calls.post_resolution_gap(interactions),
-        "survey_gap_by_center": calls.survey_gap_by_center(interactions, centers),
-    }
-    writes = (partial(write_table, rows, output_folder, name, file_format) for name, rows in answers.items())
-    return dict(zip(answers, run_together(spark, writes)))
+    with Scratch(spark, "report") as scratch:
+        report = scratch.table(support.create_report_view(spark, catalog_schema))
+        answers = {
+            support.REPORT_VIEW: report.orderBy(*support.REPORT_GROUP),
+            "quarter_center_totals": support.quarter_center_totals(report),
+            "monthly_volume_rank": support.monthly_volume_rank(report),
+            "call_duration_rank": support.call_duration_rank(report),
+            "post_resolution_gap": calls.post_resolution_gap(interactions),
+            "survey_gap_by_center": calls.survey_gap_by_center(interactions, centers),
+        }
+        if delivered is not None:
+            answers["agent_work_time"] = calls.agent_work_time(delivered, centers)
+        writes = (partial(write_table, rows, output_folder, name, file_format) for name, rows in answers.items())
+        return dict(zip(answers, run_together(spark, writes)))
+
+
+def as_measures(answers: Mapping[str, DataFrame]) -> DataFrame:
+    """Answers in one long table, as dashboards take them: a row per answer row and numeric column."""
+
+    def unpivoted(question: str, rows: DataFrame) -> DataFrame:
+        periods = {"quarter": "quarter", "month": "left(string(month), 7)"}
+        period = next((label for name, label in periods.items() if name in rows.columns), "string(NULL)")
+        center = "contact_center_name" if "contact_center_name" in rows.columns else "string(NULL)"
+        measures = [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
+        pairs = ", ".join(f"'{name}', double({name})" for name in measures)
+        return rows.withColumn("question", F.lit(question)).selectExpr(
+            "question",
+            f"{period} AS period",
+            f"{center} AS contact_center_name",
+            f"stack({len(measures)}, {pairs}) AS (measure, value)",
+        )
+
+    return reduce(DataFrame.union, (unpivoted(question, rows) for question, rows in answers.items()))

@@ -1,14 +1,14 @@
 """The full refresh: replay deltas onto snapshots, check keys, clean interactions, export and publish.
 
-Every table is rebuilt from its inputs and replaces its earlier output, so a refresh that stopped part-way
-is simply started again.
+Every table is rebuilt from its inputs and replaces its earlier output only when it is complete, so a refresh
+that stopped part-way is simply started again.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import quote
 
@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.concurrency import DEFAULT_WORKERS, run_together
 from deskledger.folders import Folder
+from deskledger.functions.names import catalog_names
 from deskledger.functions.times import EASTERN
 from deskledger.operators.changes import TrackedTable
-from deskledger.operators.cleaning import clean_interactions, coerce_ratings
-from deskledger.operators.key_checks import validate_keys
-from deskledger.operators.months import MonthList, choose_months, months_in, only_months, parse_months
+from deskledger.operators.cleaning import clean_interactions, coerce_ratings, complete_short_times
+from deskledger.operators.key_checks import FIGURES, LEDGER_FIGURES, validate_keys
+from deskledger.operators.months import MonthList, choose_months, months_in, parse_months
+from deskledger.operators.time_losses import LostTimes
+from deskledger.plans.answers import write_answers
 from deskledger.schemas import INTERACTIONS, RATING
+from deskledger.scratch import Scratch
 from deskledger.sinks.catalog import ensure_schema, publish_table
 from deskledger.sinks.files import check_format, export_table, read_table, sort_by_key, table_path, write_table
 from deskledger.sources.csv_folders import load_csv_folders
@@ -35,6 +39,8 @@ class RefreshOptions:
 
     zone: the time zone of the published wall-clock times.
     strict_times: fail on unreadable time text instead of publishing null.
+    short_times: also read times without seconds, and bare dates as midnight UTC.
+    verify: read the written tables back, and fail if their row counts are not those of the ledger.
     run_id: names this attempt and its retries. A retry keeps the tables that are finished already.
     workers: how many tables are written at once.
     on_written: called with each table's name once it is finished, say to notify its readers.
@@ -42,6 +48,8 @@ class RefreshOptions:
 
     zone: str = EASTERN
     strict_times: bool = False
+    short_times: bool = False
+    verify: bool = False
     run_id: str | None = None
     workers: int = DEFAULT_WORKERS
     on_written: Callable[[str], None] | None = None
@@ -49,10 +57,19 @@ class RefreshOptions:
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """The written tables, read back lazily, and the key checks per table and month."""
+    """What a refresh wrote, read back lazily, and what it found.
+
+    key_checks: rows, null keys and repeated keys per table, as loaded (null month) and after each month.
+    ledger: per table and month, the records delivered and how many were ignored, deletes, superseded and written.
+    lost_times: per time column, the values that were not missing but became null. Empty if a retry kept the table.
+    answers: the report and its answers, if they were asked for.
+    """
 
     tables: dict[str, DataFrame]
     key_checks: DataFrame
+    ledger: DataFrame
+    lost_times: dict[str, int]
+    answers: dict[str, DataFrame]
 
 
 def refresh_csv_folders(
@@ -65,15 +82,17 @@ def refresh_csv_folders(
     catalog_schema: str | None = None,
     *,
     column_types: Mapping[str, Mapping[str, str]] | None = None,
-    multi_line: bool = True,
+    answer_folder: str | None = None,
     options: RefreshOptions = RefreshOptions(),
 ) -> RefreshResult:
     """Refresh whatever CSV tables the snapshot folder holds. See `load_csv_folders` and `refresh_tables`."""
-    check_format(file_format)
+    _check_request(file_format, catalog_schema, answer_folder)
     if Folder(spark, output_folder).uri() == Folder(spark, snapshot_folder).uri():
         raise ValueError("The output folder must not be the snapshot folder")
-    tables = load_csv_folders(spark, snapshot_folder, delta_folder, months, column_types, multi_line)
-    return refresh_tables(spark, tables, output_folder, None, file_format, catalog_schema, options=options)
+    with Scratch(spark, "csv") as scratch:
+        tables = load_csv_folders(spark, snapshot_folder, delta_folder, months, column_types, scratch)
+        further = {"answer_folder": answer_folder, "options": options}
+        return refresh_tables(spark, tables, output_folder, None, file_format, catalog_schema, **further)
 
 
 def refresh_tables(
@@ -84,28 +103,53 @@ def refresh_tables(
     file_format: str = "csv",
     catalog_schema: str | None = None,
     *,
+    answer_folder: str | None = None,
     options: RefreshOptions = RefreshOptions(),
 ) -> RefreshResult:
     """Apply the chosen months to each table and write it, sorted by key, as `output_folder/NAME.FORMAT`.
 
     The table called `interactions` gets local times and numeric ratings, once, after its last month.
-    With a `catalog_schema` each table is also published there under its name.
+    With a `catalog_schema` each table is also published there, under a name that catalogs accept. With an
+    `answer_folder` as well, the report view is defined over those tables and all its answers are written.
     """
-    check_format(file_format)
+    _check_request(file_format, catalog_schema, answer_folder)
     if not tables:
         raise ValueError("There is no snapshot to refresh")
     if listed := parse_months(months):
         chosen = choose_months(listed, months_in(*(table.delta for table in tables.values())))
-        tables = {name: TrackedTable(t.snapshot, only_months(t.delta, chosen)) for name, t in tables.items()}
+        tables = {name: table.only(chosen) for name, table in tables.items()}
     current = {name: table.current() for name, table in tables.items()}
     if catalog_schema:
         ensure_schema(spark, catalog_schema)
-    writer = _TableWriter(output_folder, file_format, catalog_schema, options)
+    writer = _TableWriter(output_folder, file_format, catalog_schema, catalog_names(tables), options)
     writes = [partial(writer.finish, name, rows) for name, rows in current.items()]
-    key_checks, written = run_together(
-        spark, [partial(validate_keys, tables), partial(run_together, spark, writes, options.workers)]
+    checks, written = run_together(
+        spark, [partial(validate_keys, tables, with_ledger=True), partial(run_together, spark, writes, options.workers)]
     )
-    return RefreshResult(dict(zip(tables, written)), key_checks)
+    written, ledger = dict(zip(tables, written)), checks.drop(*FIGURES)
+    if options.verify:
+        verify_ledger(ledger, written)
+    answers = {}
+    if answer_folder:
+        delivered = complete_short_times(current[INTERACTIONS]) if options.short_times else current[INTERACTIONS]
+        answers = write_answers(spark, catalog_schema, answer_folder, file_format, delivered)
+    return RefreshResult(written, checks.drop(*LEDGER_FIGURES), ledger, writer.lost_times.counts(), answers)
+
+
+def verify_ledger(ledger: DataFrame, written: Mapping[str, DataFrame]) -> None:
+    """Raise, naming every difference, unless each table has the rows that its deliveries account for."""
+    expected = dict(ledger.groupBy("table_name").sum("rows_written").collect())
+    counts = zip(written, run_together(ledger.sparkSession, [rows.count for rows in written.values()]))
+    differences = [f"{name} has {n} rows, not {expected[name]}" for name, n in counts if n != expected[name]]
+    if differences:
+        raise RuntimeError(f"The output doesn't match the ledger: {'; '.join(differences)}")
+    log.info("All %d written tables match the ledger", len(written))
+
+
+def _check_request(file_format: str, catalog_schema: str | None, answer_folder: str | None) -> None:
+    check_format(file_format)
+    if answer_folder and not catalog_schema:
+        raise ValueError("The report is a view over published tables, so its answers need a catalog schema")
 
 
 @dataclass(frozen=True)
@@ -113,7 +157,9 @@ class _TableWriter:
     folder: str
     file_format: str
     catalog_schema: str | None
+    catalog_names: Mapping[str, str]
     options: RefreshOptions
+    lost_times: LostTimes = field(default_factory=LostTimes)
 
     def finish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one table unless this run has done so. The marker goes whenever the table is replaced."""
@@ -122,11 +168,16 @@ class _TableWriter:
         marker = self.options.run_id and f"_FINISHED_{quote(self.options.run_id, safe='')}"
         if marker and output.holds(marker):
             log.info("%s is finished already in run %s", name, self.options.run_id)
-            return read_table(spark, self.folder, name, self.file_format, self._clean(name, rows).schema)
+            typed = self._convert(rows) if name == INTERACTIONS else rows
+            return read_table(spark, self.folder, name, self.file_format, typed.schema)
         written = self._write(name, rows)
         if marker:
             output.create_text(marker, "")
         log.info("%s is written to %s", name, output.path)
+        if name == INTERACTIONS:
+            for column, count in self.lost_times.counts().items():
+                level = logging.WARNING if count else logging.INFO
+                log.log(level, "%s: %d unreadable times became null", column, count)
         if self.options.on_written:
             self.options.on_written(name)
         return written
@@ -135,13 +186,15 @@ class _TableWriter:
         if self.catalog_schema:
             # In the catalog a rating is numeric whichever table has it.
             typed = self._clean(name, rows) if name == INTERACTIONS else coerce_ratings(rows)
-            published = publish_table(typed, self.catalog_schema, name)
+            published = publish_table(typed, self.catalog_schema, self.catalog_names[name])
             if name == INTERACTIONS or RATING not in rows.columns:
                 return export_table(published, self.folder, name, self.file_format)
         # Cleaning follows the sort, whose sampling pass would otherwise parse every time twice.
         return write_table(self._clean(name, sort_by_key(rows)), self.folder, name, self.file_format)
 
     def _clean(self, name: str, rows: DataFrame) -> DataFrame:
-        if name != INTERACTIONS:
-            return rows
-        return clean_interactions(rows, self.options.zone, self.options.strict_times)
+        return self.lost_times.watch(rows, self._convert) if name == INTERACTIONS else rows
+
+    def _convert(self, interactions: DataFrame) -> DataFrame:
+        spelled = complete_short_times(interactions) if self.options.short_times else interactions
+        return clean_interactions(spelled, self.options.zone, self.options.strict_times)

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-import threading
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
@@ -14,13 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.concurrency import run_together
 from deskledger.folders import TemporaryFolder, literal_path
+from deskledger.session import default_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_running_writes: Counter[SparkSession] = Counter()
-_running_writes_lock = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only a session in one process may go without."""
@@ -63,7 +58,8 @@ class Scratch:
         it when it is below Spark's threshold and shuffles it when it is not.
         """
         folder = self.folder()
-        with _dropping_shuffle_files(self._spark):
+        # Left to the garbage collector, a job of many steps would hold the shuffle files of all of them at once.
+        with default_setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):
             rows.write.partitionBy(*partition_by).parquet(folder / "rows")
         table = self._spark.read.schema(rows.schema).parquet(literal_path(folder / "rows"))
         self._tables.append((table, folder))
@@ -89,26 +85,3 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 def materialize_all(tables: Sequence[DataFrame], label: str) -> list[DataFrame]:
     """`materialize` several tables side by side."""
     return run_together(tables[0].sparkSession, [partial(materialize, rows, label) for rows in tables])
-
-
-@contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, unless the session has its own choice.
-
-    Nothing reads them once the table is written. Otherwise they stay until a garbage collection finds
-    them, and a job of many steps holds the shuffles of all its steps on disk at once.
-    """
-    with _running_writes_lock:
-        ours = spark in _running_writes or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
-        if ours:
-            _running_writes[spark] += 1
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        with _running_writes_lock:
-            if ours:
-                _running_writes[spark] -= 1
-                if not _running_writes[spark]:
-                    del _running_writes[spark]
-                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)

@@ -1,8 +1,11 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and settings that a step needs while it runs."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +20,35 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. No result depends on these settings, so any session will do."""
     builder = SparkSession.builder.appName("deskledger").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has its own.
+
+    Blocks may overlap across threads; the first one's value holds until the last one ends.
+    """
+    held = spark, name
+    with _holders_lock:
+        is_unset = spark.conf.get(name, None) is None
+        if is_unset:
+            spark.conf.set(name, value)
+        if is_ours := is_unset or held in _holders:
+            _holders[held] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _holders_lock:
+                _holders[held] -= 1
+                if not _holders[held]:
+                    del _holders[held]
+                    spark.conf.unset(name)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.functions.names import quoted
-from deskledger.scratch import scratch_folder
+from deskledger.scratch import Scratch, scratch_folder
 
 
 def qualified(schema: str, *name: str) -> str:
@@ -37,14 +37,20 @@ def scratch_schema(spark: SparkSession) -> str:
 
 
 def publish_table(rows: DataFrame, schema: str, name: str, mode: str = "overwrite") -> DataFrame:
-    """Save rows as a table of an existing schema, and return the catalog's copy."""
-    spark = rows.sparkSession
-    writer = rows.write.mode(mode)
-    if "." not in schema and _forgets_tables(spark):
-        # Spark refuses to create a managed table over the files of one that the catalog has forgotten.
-        writer = writer.option("path", f"{spark.catalog.getDatabase(schema).locationUri}/{name}")
-    writer.saveAsTable(qualified(schema, name))
-    return spark.table(qualified(schema, name))
+    """Save rows as a table of an existing schema, and return the catalog's copy.
+
+    Spark drops a table before it computes the rows that replace it. So they are computed into a scratch
+    table first, and rows that can't be computed leave the earlier table as it is.
+    """
+    spark, table = rows.sparkSession, qualified(schema, name)
+    with Scratch(spark, "publish") as scratch:
+        replaces = mode == "overwrite" and spark.catalog.tableExists(table)
+        writer = (scratch.table(rows) if replaces else rows).write.mode(mode)
+        if "." not in schema and _forgets_tables(spark):
+            # Spark refuses to create a managed table over the files of one that the catalog has forgotten.
+            writer = writer.option("path", f"{spark.catalog.getDatabase(schema).locationUri}/{name}")
+        writer.saveAsTable(table)
+    return spark.table(table)
 
 
 def _forgets_tables(spark: SparkSession) -> bool:

@@ -55,12 +55,22 @@ def sort_by_key(rows: DataFrame) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, name: str, file_format: str) -> DataFrame:
-    """Write rows in the order they have, replacing earlier output, and return the written table."""
-    path = table_path(folder, name, file_format)
-    if Folder(rows.sparkSession, path).covers(rows.inputFiles()):
-        raise ValueError(f"{path} is an input of this table, and replacing it would destroy it unread")
-    rows.write.mode("overwrite").format(file_format).options(**write_options(file_format)).save(path)
-    return read_table(rows.sparkSession, folder, name, file_format, rows.schema)
+    """Write rows in the order they have, replacing earlier output, and return the written table.
+
+    Earlier output stays readable until the new one is complete. The rows go to a hidden sibling,
+    `.NAME.FORMAT.spare`, which then changes places with the output. So a table that has been replaced takes
+    room for two versions, and the spare holds the one before the latest until the next write reuses it.
+    """
+    spark, path = rows.sparkSession, table_path(folder, name, file_format)
+    parent, output = Folder(spark, folder), f"{name}.{file_format}"
+    written = f".{output}.spare" if parent.holds(output) else output
+    if any(Folder(spark, parent / entry).covers(rows.inputFiles()) for entry in {output, written}):
+        raise ValueError(f"{path} is an input of this table, and replacing it would destroy it")
+    rows.write.mode("overwrite").format(file_format).options(**write_options(file_format)).save(parent / written)
+    if written != output:
+        parent.swap(output, written)
+        spark.catalog.refreshByPath(path)
+    return read_table(spark, folder, name, file_format, rows.schema)
 
 
 def export_table(rows: DataFrame, folder: str, name: str, file_format: str) -> DataFrame:

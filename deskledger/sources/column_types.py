@@ -6,15 +6,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from deskledger.functions.numbers import SPARK_TYPES, inferred_type, parse_as
+from deskledger.functions.numbers import lossless_types, narrowest_type, parse_as
 
 
 def infer_types(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """The narrowest Spark type that holds all text of each column, found in one pass over all rows."""
+    """The narrowest Spark type that holds all text of each column without loss, found in one pass over all rows."""
     if not columns:
         return {}
-    found = rows.agg(*(inferred_type(name).alias(name) for name in columns)).first()
-    return {name: SPARK_TYPES[kind] for name, kind in zip(columns, found)}
+    return dict(zip(columns, rows.agg(*(narrowest_type(lossless_types(name)).alias(name) for name in columns)).first()))
 
 
 def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

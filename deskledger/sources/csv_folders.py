@@ -5,65 +5,31 @@ Each name may be a single file or a folder of part files with the same header.
 
 from __future__ import annotations
 
-import csv
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from deskledger.concurrency import run_together
-from deskledger.folders import Folder, literal_path
-from deskledger.functions.csv_text import has_more_fields_sql, is_cut_off_sql
-from deskledger.functions.names import quoted
-from deskledger.functions.text import null_if_missing
-from deskledger.operators.changes import TrackedTable, all_versions, require_columns, stack_deltas, valid_changes
+from deskledger.folders import Folder
+from deskledger.functions.names import distinct_names, quoted
+from deskledger.operators.changes import TrackedTable, all_versions, upserts, valid_changes
 from deskledger.operators.months import MONTH_IN_NAME, MonthList, choose_months
-from deskledger.schemas import ACTION, BATCH_MONTH, ddl
-from deskledger.scratch import materialize_all
+from deskledger.schemas import ACTION, BATCH_MONTH
+from deskledger.scratch import Scratch
 from deskledger.sources.column_types import infer_types, with_types
+from deskledger.sources.csv_files import CsvFiles
 
 log = logging.getLogger(__name__)
 
-_RAW_RECORD = "_raw_record"
-
 
 def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each `*.csv` directly in `folder`, by file name. The suffix is case-sensitive."""
     listed = Folder(spark, folder)
-    return {name: listed / name for name in listed.names() if re.fullmatch(r"[^._].*\.csv", name)}
-
-
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a CSV file by its own header. All columns are text, with missing values as null.
-
-    Short records are filled up with nulls, unless they are cut off inside quotes. That fails the job, as
-    does a record with more fields than the header. Spark reads a file in one task if quoted fields may
-    span lines; where they never do, `multi_line=False` lets it split a large file.
-    """
-
-    def scan(columns: Sequence[str], **options: bool) -> DataFrame:
-        """A record with another number of fields than `columns` also has its text in `_RAW_RECORD`."""
-        reader = spark.read.schema(ddl(dict.fromkeys([*columns, _RAW_RECORD], "string"))).options(**options)
-        return reader.csv(literal_path(path), escape='"', multiLine=multi_line, columnNameOfCorruptRecord=_RAW_RECORD)
-
-    first = scan(["name"]).first()
-    if first is None:
-        raise ValueError(f"{path} has no header")
-    header = next(csv.reader([first[_RAW_RECORD].lstrip("\ufeff\r\n")])) if first[_RAW_RECORD] else [first.name]
-    columns = [name or f"unnamed_{position}" for position, name in enumerate(header, 1)]
-    if len({name.lower() for name in columns}) < len(columns):
-        raise ValueError(f"{path} repeats a name in its header")
-
-    # Unless a name had to be made up, Spark checks that every part file has this same header.
-    rows = scan(columns, header=True, enforceSchema=columns != header)
-    fault = F.expr(f"""CASE WHEN {is_cut_off_sql(_RAW_RECORD)} THEN 'ends inside quotes'
-        WHEN {has_more_fields_sql(_RAW_RECORD, str(len(columns)))} THEN 'has more fields than its header' END""")
-    complaint = F.format_string("%s %s in record %s", F.lit(path), fault, quoted(columns[0]))
-    checked = rows.where(F.when(F.isnull(fault), True).otherwise(F.raise_error(complaint)))
-    return checked.select(*map(null_if_missing, columns)).toDF(*columns)
+    return {name: listed / name for name in listed.names() if name.endswith(".csv")}
 
 
 def load_csv_folders(
@@ -72,42 +38,61 @@ def load_csv_folders(
     delta_folder: str,
     months: MonthList = None,
     column_types: Mapping[str, Mapping[str, str]] | None = None,
-    multi_line: bool = True,
+    scratch: Scratch | None = None,
 ) -> dict[str, TrackedTable]:
     """Every snapshot with its deltas of the chosen months; by default, of all months in the file names.
 
     `column_types` may declare Spark types by table and column. The others are inferred, one type per
-    column across the snapshot and its deltas, so that keys match whichever file they come from. The text
-    is parsed once, into scratch Parquet tables from which later steps read just the columns they need.
+    column across the snapshot and its deltas, so that keys match whichever file they come from. The tables
+    read from `scratch`, or without one from a folder that lasts until the application ends.
     """
-    snapshot_files = list_csv_files(spark, snapshot_folder)
+    snapshots = {name.removesuffix(".csv"): path for name, path in list_csv_files(spark, snapshot_folder).items()}
     delta_files = list_csv_files(spark, delta_folder)
     found = {match[1] for name in delta_files if (match := re.search(MONTH_IN_NAME + "$", name))}
     chosen = choose_months(months, found)
     log.info("Months to apply: %s", ", ".join(chosen) or "none")
+    if not snapshots:
+        return {}
 
-    def load(table: str) -> TrackedTable:
-        names = {month: f"{table}_delta_{month}.csv" for month in chosen}
-        delta_paths = {month: delta_files[name] for month, name in names.items() if name in delta_files}
-        text = _stage(spark, snapshot_files[f"{table}.csv"], delta_paths, multi_line)
-        return _typed(text, (column_types or {}).get(table, {}))
+    def deltas_of(table: str) -> dict[str, str]:
+        return {month: path for month in chosen if (path := delta_files.get(f"{table}_delta_{month}.csv"))}
 
-    tables = [name.removesuffix(".csv") for name in snapshot_files]
-    return dict(zip(tables, run_together(spark, (partial(load, table) for table in tables))))
+    paths = [*snapshots.values(), *(path for table in snapshots for path in deltas_of(table).values())]
+    files = CsvFiles(spark, paths, scratch or Scratch(spark, "csv"))
 
-
-def _stage(spark: SparkSession, snapshot_path: str, delta_paths: Mapping[str, str], multi_line: bool) -> TrackedTable:
-    paths = [snapshot_path, *delta_paths.values()]
-    snapshot, *deltas = run_together(spark, (partial(read_csv, spark, path, multi_line) for path in paths))
-    for path, delta in zip(delta_paths.values(), deltas):
-        require_columns(delta, [ACTION, snapshot.columns[0]], path)
-    stacked = stack_deltas(snapshot, dict(zip(delta_paths, deltas)))
-    return TrackedTable(*materialize_all([snapshot, stacked], "csv"))
+    def load(table: str) -> TrackedTable:
+        return _typed(_as_text(files, snapshots[table], deltas_of(table)), (column_types or {}).get(table, {}))
+
+    return dict(zip(snapshots, run_together(spark, (partial(load, table) for table in snapshots))))
+
+
+def _as_text(files: CsvFiles, snapshot: str, deltas: Mapping[str, str]) -> TrackedTable:
+    """A table with the columns of its snapshot and of those deltas that hold an upsert."""
+    header = files.headers[snapshot]
+    columns = list(header)
+    for path in deltas.values():
+        for required in (ACTION, header[0]):
+            if required not in files.headers[path]:
+                raise ValueError(f"{path} has no {required!r} column")
+        new = [name for name in files.headers[path] if name not in (*columns, ACTION)]
+        if new and not upserts(files.read([path], {ACTION: ACTION})).isEmpty():
+            columns += new
+
+    # Columns that are named like the two which steer the replay go through it under other names.
+    published = distinct_names(columns)
+    internal = distinct_names(published.values(), reserved=[ACTION, BATCH_MONTH])
+    names = {name: internal[published[name]] for name in columns}
+    return TrackedTable(
+        files.read([snapshot], {name: names[name] for name in header}),
+        files.read(list(deltas.values()), names | {ACTION: ACTION}, **{BATCH_MONTH: list(deltas)}),
+        {alias: name for name, alias in internal.items() if alias != name},
+    )
 
 
 def _typed(table: TrackedTable, declared: Mapping[str, str]) -> TrackedTable:
     # Only values that can reach the table decide a type: whole upserts, and the keys of deletes.
     keys = valid_changes(table.delta).select(quoted(table.key))
     values = all_versions(table.snapshot, table.delta).drop(BATCH_MONTH).unionByName(keys, allowMissingColumns=True)
-    types = {**declared, **infer_types(values, [name for name in values.columns if name not in declared])}
-    return TrackedTable(with_types(table.snapshot, types), with_types(table.delta, types | {ACTION: "string"}))
+    types = {name: declared.get(table.published_names.get(name, name)) for name in values.columns}
+    types |= infer_types(values, [name for name, spark_type in types.items() if spark_type is None])
+    return replace(table, snapshot=with_types(table.snapshot, types), delta=with_types(table.delta, types))

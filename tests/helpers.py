@@ -89,3 +89,28 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def new_scratch_tables(spark):
+    """A list that gets the labels of the scratch folders which the block leaves behind."""
+    shared, labels = Path(spark.conf.get("spark.checkpoint.dir")), []
+    before = set(shared.glob("deskledger-*"))
+    yield labels
+    labels += sorted("-".join(folder.name.split("-")[1:-1]) for folder in set(shared.glob("deskledger-*")) - before)
+
+
+@contextmanager
+def executed_plans(spark):
+    """A list that gets the plan of each query that the block runs."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_id()
+    yield plans
+    for number in range(before + 1, last_id() + 1):
+        nodes = store.planGraph(number).allNodes()
+        plans.append("\n".join(nodes.apply(at).desc() for at in range(nodes.size())))

@@ -8,13 +8,12 @@ from pathlib import Path
 import pytest
 
 from deskledger.cli import main
-from deskledger.plans.answers import write_answers
-from deskledger.plans.refresh import RefreshOptions, refresh_csv_folders, refresh_tables
-from deskledger.reports.calls import agent_work_time
+from deskledger.plans.refresh import RefreshOptions, refresh_csv_folders, refresh_tables, verify_ledger
 from deskledger.sinks.catalog import scratch_schema
-from deskledger.sources.csv_folders import load_csv_folders, read_csv
+from deskledger.sources.csv_folders import load_csv_folders
+from tests import by_hand
 from tests.awkward_tables import MONTHS
-from tests.helpers import assert_same_rows, settings, tuples
+from tests.helpers import assert_same_rows, new_scratch_tables, records, tuples
 
 # A made-up quarter that is small enough for its answers to be worked out by hand.
 EXAMPLE = Path(__file__).parent.parent / "examples" / "quarter"
@@ -40,10 +39,9 @@ def written_rows(table_folder):
 
 
 def test_the_example_quarter_gives_the_known_answers(spark, tmp_path):
-    schema = scratch_schema(spark)
-    for _ in range(2):
-        refresh_csv_folders(spark, SNAPSHOTS, DELTAS, str(tmp_path / "tables"), catalog_schema=schema)
-    answers = write_answers(spark, schema, str(tmp_path / "answers"))
+    schema, folders = scratch_schema(spark), (SNAPSHOTS, DELTAS, str(tmp_path / "tables"))
+    for folder in (None, str(tmp_path / "answers")):
+        answers = refresh_csv_folders(spark, *folders, catalog_schema=schema, answer_folder=folder).answers
 
     totals = ["count(*)", "sum(total_interactions)", "sum(total_calls)", "sum(total_call_duration)"]
     assert tuples(spark.table(f"{schema}.customer_support_report").selectExpr(*totals)) == [(25, 28, 20, 212)]
@@ -60,9 +58,8 @@ def test_the_example_quarter_gives_the_known_answers(spark, tmp_path):
         answers["survey_gap_by_center"],
         [(boston, 11, 11, 10, 10, 55), (atlanta, 5, 0, 0, 0, 0), (richmond, 4, 0, 0, 0, 0)],
     )
-    tables = load_csv_folders(spark, SNAPSHOTS, DELTAS)
     assert_same_rows(
-        agent_work_time(tables["interactions"].current(), tables["contact_centers"].current()),
+        answers["agent_work_time"],
         [(boston, 11, 85, 7.72), (atlanta, 5, 42, 8.4), (richmond, 4, 30, 7.5)],
     )
 
@@ -109,39 +106,74 @@ def test_ratings_of_other_tables_are_numeric_in_the_catalog_only(spark, tmp_path
     assert_same_rows(result.tables["polls"], [(1, "4"), (2, "declined")])
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_text_is_kept_exactly(spark, tmp_path, line_end):
-    lines = ['\ufeff"id",notes', '1,"a, ""b""\nc"', "", '2, 27" back\\ ', '3,"N/A"', "#4", '5,""', "", '"6,""7"""']
-    (tmp_path / "t.csv").write_bytes(line_end.join(lines).encode())
-    rows = read_csv(spark, str(tmp_path / "t.csv"))
-    assert rows.columns == ["id", "notes"]
-    without_notes = [(key, None) for key in ("3", "#4", "5", '6,"7"')]
-    assert tuples(rows) == [("1", 'a, "b"\nc'), ("2", ' 27" back\\ '), *without_notes]
-
-
-@pytest.mark.parametrize("multi_line", [True, False])
-@pytest.mark.parametrize(
-    ("text", "columns"),
-    [("\ufeffid\n1\n", ["id"]), ('\n\n,"a,""b"""\n1,2\n', ["unnamed_1", 'a,"b"']), ("a, b \r\n1,2", ["a", " b "])],
-)
-def test_header_names_are_taken_as_written(spark, tmp_path, text, columns, multi_line):
-    (tmp_path / "t.csv").write_bytes(text.encode())
-    rows = read_csv(spark, str(tmp_path / "t.csv"), multi_line)
-    assert (rows.columns, tuples(rows)) == (columns, [("1", "2")[: len(columns)]])
-
+def test_no_inferred_type_merges_keys_or_loses_digits(spark, tmp_path):
+    ids = [str(10**20 + number) for number in range(3)]
+    values = ["9007199254740993,0.30000000000000004", "1.5,1e3", "2,-7"]
+    snapshot = "id,amount,share\n" + "".join(f"{key},{value}\n" for key, value in zip(ids, values))
+    files = {"initial/t.csv": snapshot, "delta/t_delta_202502.csv": f"id,action\n{ids[2]},delete\n"}
+    written = refresh_csv_folders(spark, *lay_out(tmp_path, files)).tables["t"]
+    assert_same_rows(written, [(ids[0], "9007199254740993", 0.1 + 0.2), (ids[1], "1.5", 1000.0)])
 
-def test_part_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    lay_out(tmp_path, {"t.csv/part-0.csv": "a,b\n1,2\n", "t.csv/part-1.csv": "b,a\n2,1\n"})
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path / "t.csv")).collect()
 
-
-def test_a_large_file_of_single_line_records_is_read_by_many_tasks(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("id,notes\n" + "".join(f'{number},"a,b"\n' for number in range(5000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
-        rows = read_csv(spark, str(tmp_path / "t.csv"), multi_line=False)
-        assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
-        assert_same_rows(rows, [(str(number), "a,b") for number in range(5000)])
+def test_any_table_and_column_names_are_refreshed_and_published(spark, tmp_path):
+    files = {
+        "initial/wait-times.csv": "id,Note,note,action\n1,A,a,kept\n2,B,b,old\n",
+        "delta/wait-times_delta_202502.csv": "note,batch_month,id,action\nc,June,2,update\n",
+    }
+    schema = scratch_schema(spark)
+    result = refresh_csv_folders(spark, *lay_out(tmp_path, files), catalog_schema=schema)
+    for table in (result.tables["wait-times"], spark.table(f"{schema}.wait_times")):
+        assert table.columns == ["id", "Note", "note_2", "action", "batch_month"]
+        assert_same_rows(table, [(1, "A", "a", "kept", None), (2, None, "c", None, "June")])
+
+
+@pytest.mark.parametrize("name", ["_u.csv", ".u.csv"])
+def test_a_file_that_spark_would_skip_stops_the_job_by_name(spark, tmp_path, name):
+    with pytest.raises(ValueError, match=f"rename .*/{name}"):
+        refresh_csv_folders(spark, *lay_out(tmp_path, {"initial/t.csv": "id\n1\n", f"initial/{name}": "id\n1\n"}))
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_lost_times_are_counted_recovered_or_fail_the_job_without_harming_its_last_output(spark, tmp_path, published):
+    times = "id,interaction_start\n1,2025-01-15 12:00:30\n2,2025-01-15T12:00+01:00\n3,2025-01-15\n4,soon\n5,NA\n"
+    folders = lay_out(tmp_path, {"initial/interactions.csv": times})
+    schema = scratch_schema(spark) if published else None
+
+    def refresh(**options):
+        return refresh_csv_folders(spark, *folders, catalog_schema=schema, options=RefreshOptions(**options))
+
+    assert refresh().lost_times == {"interaction_start": 3}
+    good = refresh(short_times=True)
+    with pytest.raises(Exception, match="Unreadable time"):
+        refresh(strict_times=True)
+    starts = [datetime(2025, 1, 15, 7, 0, 30), datetime(2025, 1, 15, 6), datetime(2025, 1, 14, 19), None, None]
+    assert good.lost_times == {"interaction_start": 1}
+    assert_same_rows(good.tables["interactions"], enumerate(starts, 1))
+    if published:
+        assert_same_rows(spark.table(f"{schema}.interactions"), enumerate(starts, 1))
+
+
+def test_sample_tables_delivered_as_single_files_are_refreshed_and_accounted_for(spark, sample_dir, tmp_path, caplog):
+    snapshots, deltas, output = lay_out(tmp_path, {})
+    deliveries = {f"{snapshots}/interactions.csv": records(sample_dir, "interactions")}
+    for row in records(sample_dir, "interactions_delta"):
+        deliveries.setdefault(f"{deltas}/interactions_delta_{row.pop('batch_month')}.csv", []).append(row)
+    for path, rows in deliveries.items():
+        with open(path, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([rows[0], *(row.values() for row in rows)])
+    with caplog.at_level(logging.INFO, "deskledger"), new_scratch_tables(spark) as left_behind:
+        result = refresh_csv_folders(spark, snapshots, deltas, output, options=RefreshOptions(verify=True))
+
+    texts = {path.replace(str(tmp_path), "feed"): Path(path).read_bytes().decode() for path in deliveries}
+    files = by_hand.load_feeds({"file_path": path, "file_text": text} for path, text in texts.items())["feed"]
+    *_, (_, _, current) = by_hand.states(files[0], files)
+    expected = [(row.get("interaction_id"), by_hand.eastern(row.get("timestamp")), row.get("notes")) for row in current]
+    assert_same_rows(result.tables["interactions"].select("interaction_id", "timestamp", "notes"), expected)
+    assert all(f"Loaded {path}: {len(rows)} rows" in caplog.text for path, rows in deliveries.items())
+    assert_same_rows(result.ledger.select("rows_loaded"), [(len(rows),) for rows in deliveries.values()])
+    assert left_behind == ["key-checks"]
+    with pytest.raises(RuntimeError, match=f"interactions has 5 rows, not {len(current)}"):
+        verify_ledger(result.ledger, {"interactions": spark.range(5)})
 
 
 # The corrupt deliveries are made up for the test.
@@ -201,10 +233,11 @@ def test_the_command_line_refreshes_publishes_and_reports(spark, tmp_path):
     main(["refresh", *folders, "--months", "202502,202503", "--strict-times", *reporting])
     assert len(written_rows(tmp_path / "tables" / "interactions.csv")) == 28
     assert written_rows(tmp_path / "answers" / "call_duration_rank.csv")[0]["avg_call_duration"] == "12.72"
+    assert len(written_rows(tmp_path / "answers" / "agent_work_time.csv")) == 3
 
 
 def test_the_command_line_refreshes_a_folder_of_feeds(spark, tmp_path):
-    main(["refresh-feeds", "--feeds", str(EXAMPLE.parent), "--output", str(tmp_path)])
+    main(["refresh-feeds", "--feeds", str(EXAMPLE.parent), "--table", "interactions", "--output", str(tmp_path)])
     assert [row["feed"] for row in written_rows(tmp_path / "interactions.csv")] == ["quarter"] * 28
 
 

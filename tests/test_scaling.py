@@ -93,11 +93,13 @@ def test_no_plan_leaves_the_jvm_pairs_all_rows_or_forces_a_broadcast(spark, samp
     assert not re.findall("EvalPython|InPandas|Cartesian|NestedLoop|Broadcast|SinglePartition", text)
 
 
-def test_the_joins_of_a_replay_do_not_grow_with_the_months(spark, tmp_path):
+def test_a_replay_of_any_number_of_months_is_one_aggregate_and_one_join(spark, tmp_path):
     snapshot = spark.range(10).selectExpr("id AS k")
     delta = snapshot.withColumn("action", F.lit("add"))
     stack_deltas(snapshot, {str(202500 + month): delta for month in range(1, 13)}).write.parquet(f"{tmp_path}/delta")
-    assert plan(replay_changes(snapshot, spark.read.parquet(f"{tmp_path}/delta")), "simple").count("Join") <= 2
+    with settings(spark, AS_IF_LARGE):
+        text = plan(replay_changes(snapshot, spark.read.parquet(f"{tmp_path}/delta")), "simple")
+    assert (text.count("Join"), text.count("partial_max"), text.count("Exchange")) == (1, 1, 3)
 
 
 def test_a_report_reads_only_its_columns_and_filters_at_the_scan(spark, sample_dir):
