@@ -2,23 +2,26 @@
 
 What an id adds to the report depends only on its own rows and on their labels, so even the distinct
 counts can be corrected id by id. An update finds the ids that the new months change or relabel, takes off
-what they added before, and adds what they add now. No other interaction is shuffled for counting.
+what they added before, and adds what they add now. No other interaction is shuffled for counting. The
+snapshot is read once, and once more for three of its columns if a centre or category has changed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskledger.operators.changes import TrackedTable, all_versions, change_history, valid_changes, valid_in
+from deskledger.concurrency import run_together
+from deskledger.operators.changes import SNAPSHOT_MONTH, TrackedTable, all_versions, drop_superseded, valid_changes
 from deskledger.operators.cleaning import localize_timestamps
-from deskledger.operators.diffs import rows_touched_by
+from deskledger.operators.months import months_in, only_months
 from deskledger.operators.relational import join_on_keys
 from deskledger.reports.support import REPORT_GROUP, REPORT_TOTALS, as_report, label_interactions
 from deskledger.schemas import BATCH_MONTH, START
-from deskledger.scratch import materialize, materialize_all
+from deskledger.scratch import Scratch, materialize
 from deskledger.sinks.stored_table import StoredTable, with_version
 
 # The stored figures of a group. The last two tell when its minutes turn null and when it disappears.
@@ -29,62 +32,96 @@ _TALLIES = {
     "paired_rows": "count(*)",
 }
 
+# The months applied to interactions, centres and categories. A month can be late for one and not for another.
+Months = Sequence[Sequence[str]]
+
 
 class StoredReport:
-    """The support report at `path`, over three tables whose deltas keep arriving in month order."""
+    """The support report at `path`, over three tables whose monthly deltas keep arriving, in any order."""
 
     def __init__(self, path: str, interactions: TrackedTable, centers: TrackedTable, categories: TrackedTable):
         self.stored = StoredTable(interactions.snapshot.sparkSession, path, REPORT_GROUP)
-        self.interactions = interactions
-        self.dimensions = (centers, categories)
+        self.tables = (interactions, centers, categories)
 
     def read(self) -> DataFrame:
         return _as_report(self.stored.read())
 
     def load(self, month: str) -> None:
         """Store the report with all deltas up to `month` applied, unless a report is stored."""
-        interactions, *dimensions = (table.up_to(month).current() for table in (self.interactions, *self.dimensions))
+        months = self._delivered(month)
+        interactions, *dimensions = (table.only(own).current() for table, own in zip(self.tables, months))
         labelled = label_interactions(localize_timestamps(interactions, [START]), *dimensions)
-        self.stored.create(_tally(labelled, *REPORT_GROUP), 0, {"month": month, "revision": 0})
+        self.stored.create(_tally(labelled, *REPORT_GROUP), 0, {"months": months, "revision": 0})
 
     def advance(self, month: str) -> DataFrame:
         """Apply the deltas up to `month` that the stored report lacks. Repeating this changes nothing.
 
-        Returns the groups that differ with their new totals, and `change`: `insert`, `update` or `delete`.
+        A month that arrives after later ones takes its place among them. The deltas that were applied before
+        must still be there. Returns the groups that differ with their new totals, and `change`: `insert`,
+        `update` or `delete`.
         """
         notes = self.stored.notes()
-        since, month, revision = notes["month"], max(month, notes["month"]), notes["revision"] + 1
+        applied, revision = notes["months"], notes["revision"] + 1
+        wanted = []
+        for had, delivered in zip(applied, self._delivered()):
+            if missing := sorted(set(had) - set(delivered)):
+                raise ValueError(f"The stored report includes deltas of {', '.join(missing)} that are no longer given")
+            wanted.append([own for own in delivered if own <= month or own in had])
+
         old = self.stored.read().withColumnsRenamed({name: f"old_{name}" for name in _TALLIES})
-        groups = join_on_keys(self._corrections(since, month), old, REPORT_GROUP, "left")
-        groups = groups.withColumns({name: F.expr(f"{name} + zeroifnull(old_{name})") for name in _TALLIES})
-        groups = materialize(groups, "report-changes")
-        if month > since:
+        with Scratch(self.stored.spark, "report-update") as scratch:
+            groups = join_on_keys(self._corrections(applied, wanted, scratch), old, REPORT_GROUP, "left")
+            groups = groups.withColumns({name: F.expr(f"{name} + zeroifnull(old_{name})") for name in _TALLIES})
+            groups = materialize(groups, "report-changes")
+        if wanted != applied:
             changes = with_version(groups.select(*REPORT_GROUP, *_TALLIES), revision, "paired_rows = 0")
-            self.stored.merge(changes, {"month": month, "revision": revision})
+            self.stored.merge(changes, {"months": wanted, "revision": revision})
         change = """CASE WHEN old_ids IS NULL THEN 'insert' WHEN paired_rows = 0 THEN 'delete'
             WHEN (ids, minutes, timed_rows > 0) != (old_ids, old_minutes, old_timed_rows > 0) THEN 'update' END"""
         changed = _as_report(groups.withColumn("change", F.expr(change)).where("change IS NOT NULL"), "change")
         return changed.withColumns({name: F.expr(f"IF(change = 'delete', NULL, {name})") for name in REPORT_TOTALS})
 
-    def _corrections(self, since: str, month: str) -> DataFrame:
-        """Per group whose tallies move: their value as of `month` minus that as of `since`."""
-        lookups = [self._affected_ids(since, month), *map(change_history, self.dimensions)]
-        ids, centers, categories = materialize_all(lookups, "report-lookups")
-        snapshot, delta = self.interactions.snapshot, self.interactions.delta
-        affected = TrackedTable(*(join_on_keys(rows, ids, ids.columns, "left_semi") for rows in (snapshot, delta)))
-        sides = F.stack(F.lit(2), *map(F.lit, (since, -1, month, 1))).alias("as_of", "sign")
-        versions = localize_timestamps(change_history(affected), [START]).select("*", sides).where(valid_in("as_of"))
-        labelled = label_interactions(versions, centers, categories, as_of="as_of")
+    def _delivered(self, up_to: str | None = None) -> list[list[str]]:
+        found = run_together(self.stored.spark, [partial(months_in, table.delta) for table in self.tables])
+        return [[month for month in own if up_to is None or month <= up_to] for own in found]
+
+    def _corrections(self, before: Months, after: Months, scratch: Scratch) -> DataFrame:
+        """Per group whose tallies move: their value with the months of `after` minus that with those of `before`."""
+        interactions, *dimensions = self.tables
+        lookups = [self._affected_ids(before, after), *map(_both_states, dimensions, before[1:], after[1:])]
+        ids, *labels = run_together(self.stored.spark, [partial(scratch.table, lookup) for lookup in lookups])
+        parts = interactions.snapshot, interactions.delta
+        affected = TrackedTable(*(join_on_keys(rows, ids, ids.columns, "left_semi") for rows in parts))
+        facts = localize_timestamps(_both_states(affected, before[0], after[0]), [START])
+        tallies = _tally(label_interactions(facts, *labels, also_by=["sign"]), *REPORT_GROUP, "sign")
         differences = (F.expr(f"sum(sign * {name}) AS {name}") for name in _TALLIES)
-        corrections = _tally(labelled, *REPORT_GROUP, "sign").groupBy(*REPORT_GROUP).agg(*differences)
+        corrections = tallies.groupBy(*REPORT_GROUP).agg(*differences)
         return corrections.where(" OR ".join(f"{name} != 0" for name in _TALLIES))
 
-    def _affected_ids(self, since: str, month: str) -> DataFrame:
-        is_new = (F.col(BATCH_MONTH) > since) & (F.col(BATCH_MONTH) <= month)
-        versions = all_versions(self.interactions.snapshot, self.interactions.delta)
-        changed = valid_changes(self.interactions.delta.where(is_new))
-        relabelled = [rows_touched_by(versions, table.delta.where(is_new), table.key) for table in self.dimensions]
-        return reduce(DataFrame.union, (rows.select("interaction_id") for rows in [changed, *relabelled])).distinct()
+    def _affected_ids(self, before: Months, after: Months) -> DataFrame:
+        (interactions, new), *others = ((t, set(now) - set(had)) for t, had, now in zip(self.tables, before, after))
+        ids = valid_changes(only_months(interactions.delta, new)).select(interactions.key)
+        changed_dimensions = [table.only(months) for table, months in others if months]
+        if changed_dimensions:
+            versions = all_versions(interactions.snapshot, interactions.delta)
+            for table in changed_dimensions:
+                touched = valid_changes(table.delta).selectExpr(table.key, f"true AS new_{table.key}").distinct()
+                versions = join_on_keys(versions, touched, [table.key], "left")
+            relabelled = versions.where(" OR ".join(f"new_{table.key}" for table in changed_dimensions))
+            ids = ids.union(relabelled.select(interactions.key))
+        return ids.distinct()
+
+
+def _both_states(table: TrackedTable, before: Sequence[str], after: Sequence[str]) -> DataFrame:
+    """A table's rows with the months `before` (`sign` -1) and with those `after` (`sign` 1), from one scan."""
+    month = F.col(BATCH_MONTH)
+    signs = (F.when(month.isin(SNAPSHOT_MONTH, *months), sign) for sign, months in ((-1, before), (1, after)))
+    sign = F.explode(F.array(*signs))
+    versions, changes = (
+        rows.withColumn("sign", sign).where("sign IS NOT NULL")
+        for rows in (all_versions(table.snapshot, table.delta), valid_changes(table.delta))
+    )
+    return drop_superseded(versions, changes, [table.key, "sign"]).drop(BATCH_MONTH)
 
 
 def _tally(labelled: DataFrame, *group: str) -> DataFrame:

@@ -7,6 +7,8 @@ for every pairing. No join is hinted: Spark broadcasts a dimension only if its s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from deskledger.functions.times import month_of, quarter_label
 from deskledger.operators.changes import TrackedTable, change_history, valid_in
 from deskledger.operators.relational import join_on_keys
 from deskledger.schemas import CATEGORIES, CENTERS, INTERACTIONS, IS_CALL, START
-from deskledger.scratch import materialize, materialize_all
+from deskledger.scratch import Scratch, materialize, materialize_all
 from deskledger.sinks.catalog import qualified
 
 REPORT_VIEW = "customer_support_report"
@@ -54,24 +56,26 @@ def label_histories(*dimensions: TrackedTable) -> list[DataFrame]:
 
 
 def label_interactions(
-    interactions: DataFrame, centers: DataFrame, categories: DataFrame, as_of: str = _OWN_MONTH
+    interactions: DataFrame, centers: DataFrame, categories: DataFrame, also_by: Sequence[str] = ()
 ) -> DataFrame:
     """Each interaction once per pairing, with the columns of `REPORT_GROUP` and its weighted `minutes`.
 
-    The dimensions may be `label_histories`. An interaction then gets the labels that held in the month
-    that the SQL expression `as_of` gives, by default the one in which it started.
+    The dimensions may be `label_histories`. An interaction then gets the labels that held in the month in
+    which it started. `also_by` names columns of all three tables that must match as well as the ids.
     """
     facts = interactions.withColumns({"month": month_of(START), "minutes": F.expr("call_duration_minutes")})
-    facts = _attach(facts, centers, "contact_center_id", "contact_center_name", as_of)
-    facts = _attach(facts, categories, "category_id", "department", as_of)
+    facts = _attach(facts, centers, ["contact_center_id", *also_by], "contact_center_name")
+    facts = _attach(facts, categories, ["category_id", *also_by], "department")
     return facts.withColumn("department", F.expr(DEPARTMENT))
 
 
-def _attach(facts: DataFrame, dimension: DataFrame, key: str, label: str, as_of: str) -> DataFrame:
+def _attach(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Repeated dimension rows are folded into a weight on the minutes, so they don't multiply the facts."""
     validity = ["valid_from", "valid_to"] if "ended_by" in dimension.columns else []
-    labels = dimension.where(f"{key} IS NOT NULL").groupBy(key, label, *validity).agg(F.expr("count(*) AS _copies"))
-    paired = join_on_keys(facts.drop(label, *validity), labels, [key], "left", valid_in(as_of) if validity else "true")
+    known = dimension.where(f"{keys[0]} IS NOT NULL")
+    labels = known.groupBy(*keys, label, *validity).agg(F.expr("count(*) AS _copies"))
+    condition = valid_in(_OWN_MONTH) if validity else "true"
+    paired = join_on_keys(facts.drop(label, *validity), labels, keys, "left", condition)
     return paired.withColumn("minutes", F.expr("minutes * coalesce(_copies, 1)")).drop("_copies", *validity)
 
 
@@ -191,7 +195,12 @@ def reconcile_report(interactions: DataFrame, centers: DataFrame, categories: Da
     They differ where repeated keys inflate the report or null keys hide rows from it.
     """
     used = ["interaction_id", "contact_center_id", "category_id", "channel", START, "call_duration_minutes"]
-    facts = materialize(interactions.select(*used), "report-facts")
+    with Scratch(interactions.sparkSession, "report-facts") as scratch:
+        facts = scratch.table(interactions.select(*used))
+        return materialize(_reconciled(facts, centers, categories), "reconciliation")
+
+
+def _reconciled(facts: DataFrame, centers: DataFrame, categories: DataFrame) -> DataFrame:
     reported = support_report(facts, centers, categories).selectExpr(
         "month", "total_interactions AS report_interactions", "total_call_duration AS report_minutes"
     )

@@ -13,7 +13,7 @@ from deskledger.schemas import CATEGORIES, CENTERS, INTERACTIONS
 from deskledger.sinks.stored_table import StoredTable, with_version
 from deskledger.sources.parquet_tables import ParquetTables
 from tests.awkward_tables import ACTIONS, MONTHS
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, replay_by_hand
+from tests.helpers import assert_matches_sql, assert_same_rows, executed_plans, frame, replay_by_hand, settings
 
 ROWS = "k int, v string"
 DELTA = f"{ROWS}, action string, batch_month string"
@@ -97,3 +97,17 @@ def test_the_stored_report_equals_a_rebuilt_one_after_every_update(spark, awkwar
         assert_matches_sql(stored.read(), awkward_dir, report(current_pairs(f"batch_month <= '{month}'")))
     assert stored.advance("202513").isEmpty() and stored.advance("202504").isEmpty()
     assert_matches_sql(stored.read(), awkward_dir, report(current_pairs()))
+
+
+def test_a_month_that_is_late_for_one_table_takes_its_place_in_the_stored_report(spark, awkward_dir, tmp_path):
+    interactions, *dimensions = map(ParquetTables(spark, awkward_dir).tracked, (INTERACTIONS, CENTERS, CATEGORIES))
+    waiting = StoredReport(str(tmp_path), interactions.only(set(MONTHS) - {"202503"}), *dimensions)
+    waiting.load("202504")
+    stored = StoredReport(str(tmp_path), interactions, *dimensions)
+    for offered, newest, snapshot_scans in (("202503", "202504", 1), ("202513", "202513", 2)):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), executed_plans(spark) as plans:
+            stored.advance(offered)
+        assert "".join(plans).count("/interactions.parquet") == snapshot_scans
+        assert_matches_sql(stored.read(), awkward_dir, report(current_pairs(f"batch_month <= '{newest}'")))
+    with pytest.raises(ValueError, match="202503 that are no longer given"):
+        waiting.advance("202513")
