@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from deskledger.functions.times import EASTERN
 from deskledger.plans.answers import write_answers
-from deskledger.plans.feed_refresh import refresh_feeds
+from deskledger.plans.feed_refresh import refresh_undeclared_feeds
 from deskledger.plans.refresh import RefreshOptions, refresh_csv_folders
 from deskledger.queries import calls, changes, feeds, models, publishing, quality, reports
 from deskledger.session import build_session
@@ -35,16 +35,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         args.months,
         args.format,
         args.catalog_schema,
-        multi_line=not args.single_line_records,
-        options=RefreshOptions(zone=args.zone, strict_times=args.strict_times, run_id=args.run_id),
+        answer_folder=args.report,
+        options=RefreshOptions(args.zone, args.strict_times, args.short_times, args.verify, args.run_id),
     )
-    if args.report:
-        write_answers(spark, args.catalog_schema, args.report, args.format)
 
 
 def _refresh_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     files = read_feed_folder(spark, args.feeds)
-    refresh_feeds(files, args.output, file_format=args.format, catalog_schema=args.catalog_schema, zone=args.zone)
+    refresh_undeclared_feeds(files, args.output, args.table, args.format, args.catalog_schema, args.zone)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,15 +69,17 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--deltas", required=True, metavar="FOLDER", help="holds TABLE_delta_YYYYMM.csv")
     command.add_argument("--months", metavar="YYYYMM,...", help="apply only these (default: all that are found)")
     command.add_argument("--strict-times", action="store_true", help="fail on unreadable time text")
+    command.add_argument("--short-times", action="store_true", help="also read times without seconds and bare dates")
+    command.add_argument("--verify", action="store_true", help="count the written rows against the delivered ones")
     command.add_argument("--run-id", help="a retry with the same id keeps the tables that are finished")
-    command.add_argument("--report", metavar="FOLDER", help="afterwards run `report` into this folder")
-    command.add_argument(
-        "--single-line-records", action="store_true", help="no field holds a line break, so large files can be split"
-    )
+    command.add_argument("--report", metavar="FOLDER", help="also write the report and all its answers here")
     command.set_defaults(run=_refresh)
 
     command = commands.add_parser("refresh-feeds", parents=[refreshing], help="refresh many feeds in one job")
     command.add_argument("--feeds", required=True, metavar="FOLDER", help="holds FEED/initial and FEED/delta")
+    command.add_argument(
+        "--table", action="append", default=[], help="also write this table with a column per header name (repeatable)"
+    )
     command.set_defaults(run=_refresh_feeds)
 
     command = commands.add_parser("report", parents=[writing], help="define the report view and write its answers")

@@ -1,17 +1,17 @@
 """Refreshing many raw feeds in one job. Each feed is a run of its own that no other feed affects.
 
-The files are parsed once into a scratch table. Each kind of table is then replayed for all feeds at
-once, keyed by feed and key, so a large feed spreads over the cluster and small ones cost no job each.
+Files are routed by their paths and headers alone. The records of the sound ones go to a scratch table once, and
+are replayed for all feeds together, so a large feed spreads over the cluster and small ones cost no job each.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskledger.concurrency import run_together
@@ -22,27 +22,21 @@ from deskledger.operators.cleaning import clean_interactions
 from deskledger.operators.key_checks import check_events
 from deskledger.operators.relational import join_on_keys
 from deskledger.schemas import ACTION, BATCH_MONTH, INTERACTIONS
-from deskledger.scratch import materialize
+from deskledger.scratch import Scratch
 from deskledger.sinks.catalog import ensure_schema, publish_table
 from deskledger.sinks.files import check_format, write_table
-from deskledger.sources.column_types import infer_types, with_types
-from deskledger.sources.feeds import (
-    IS_DELTA,
-    IS_SNAPSHOT,
-    faulty_files,
-    files_to_merge,
-    merged_columns,
-    parse_files,
-    read_records,
-    spread_large_files,
-)
+from deskledger.sources import feed_records, feeds
+from deskledger.sources.column_types import with_types
+from deskledger.sources.feed_records import FEED_TABLE
+from deskledger.sources.feeds import IS_DELTA, IS_SNAPSHOT
 
 log = logging.getLogger(__name__)
 
 REPORT_FOLDER = "run_report"
+ALL_ROWS, ALL_COLUMNS = "feed_rows", "feed_columns"
 
-# Spark types by table and column. A type of None is inferred.
-Layouts = Mapping[str, Mapping[str, str | None]]
+# Spark types by table and column.
+Layouts = Mapping[str, Mapping[str, str]]
 
 
 @dataclass(frozen=True)
@@ -58,109 +52,148 @@ class FeedRefreshResult:
     failures: DataFrame
     key_checks: DataFrame
 
+
+@dataclass(frozen=True)
+class UndeclaredFeedsResult(FeedRefreshResult):
+    """Also the `rows` of all tables of all feeds, and their `columns`; see `refresh_undeclared_feeds`."""
+
+    rows: DataFrame
+    columns: DataFrame
+
     def summary(self) -> DataFrame:
         """Per feed and table: its typed columns and written rows, its deltas, and the key faults left."""
-        figures = self.key_checks.selectExpr("*", "bigint(NULL) AS written", "string(NULL) AS typed_columns")
-        for name, rows in self.tables.items():
-            typed_columns = ", ".join(f"{column} {spark_type}" for column, spark_type in rows.dtypes[1:])
-            counts = rows.groupBy("feed").agg(F.expr("count(*) AS written"))
-            labels = {"table_name": F.lit(name), "typed_columns": F.lit(typed_columns)}
-            figures = figures.unionByName(counts.withColumns(labels), allowMissingColumns=True)
-        recency = "nvl2(row_count, coalesce(month, ''), NULL)"
-        return figures.groupBy("feed", "table_name").agg(
-            F.expr("max(typed_columns) AS typed_columns"),
-            F.expr("zeroifnull(sum(written)) AS row_count"),
+        typed = "sort_array(collect_list(struct(column_position, column_name || ' ' || column_type AS typed))).typed"
+        layouts = self.columns.groupBy(*FEED_TABLE).agg(F.expr(f"array_join({typed}, ', ') AS typed_columns"))
+        counts = self.rows.groupBy(*FEED_TABLE).agg(F.expr("count(*) AS row_count"))
+        checks = self.key_checks.groupBy(*FEED_TABLE).agg(
             F.expr("count(month) AS deltas_applied"),
-            F.expr(f"max_by(null_key_rows, {recency}) AS null_key_rows"),
-            F.expr(f"max_by(duplicate_keys, {recency}) AS duplicate_keys"),
+            *(F.expr(f"max_by({name}, coalesce(month, '')) AS {name}") for name in ("null_key_rows", "duplicate_keys")),
         )
+        return layouts.join(counts, FEED_TABLE, "left").fillna({"row_count": 0}).join(checks, FEED_TABLE)
 
 
 def refresh_feeds(
     feed_files: DataFrame,
     output_folder: str,
-    layouts: Layouts | None = None,
+    layouts: Layouts,
     file_format: str = "parquet",
     catalog_schema: str | None = None,
     zone: str = EASTERN,
 ) -> FeedRefreshResult:
-    """Replay each feed's deltas onto its snapshots and write the tables; publish them if a schema is given.
+    """Replay each feed's deltas onto its snapshots and write the declared tables; publish them if a schema is given.
 
     A table's key is the first column of that feed's snapshot, compared as text. A feed with a faulty file
-    gives no rows. Without `layouts`, every table and column that the feeds hold is kept, under a name
-    that catalogs accept and with one inferred type across the feeds.
+    gives no rows.
     """
-    check_format(file_format)
-    spark = feed_files.sparkSession
-    report_folder = f"{output_folder}/{REPORT_FOLDER}"
-    files = materialize(parse_files(feed_files), "feed-files", partition_by=["folder"])
-    failures = write_table(faulty_files(files), report_folder, "failures", "parquet")
-    sound = join_on_keys(files_to_merge(files), failures.select("feed").distinct(), ["feed"], "left_anti")
-    sound = materialize(spread_large_files(sound).sortWithinPartitions("table_name"), "sound-files")
-    layouts = _discover_layouts(sound) if layouts is None else layouts
-    names = catalog_names(layouts)
-    if catalog_schema:
-        ensure_schema(spark, catalog_schema)
-
-    def refresh(table: str) -> DataFrame:
-        rows = _refreshed(sound.where(F.col("table_name") == table), layouts[table])
-        if table == INTERACTIONS:
-            rows = clean_interactions(rows, zone)
-        if catalog_schema:
-            rows = publish_table(rows, catalog_schema, names[table])
-        return write_table(rows, output_folder, names[table], file_format)
-
-    def check() -> DataFrame:
-        key_checks = write_table(check_feed_keys(sound), report_folder, "key_checks", "parquet")
-        _log_findings(failures, key_checks, report_folder)
-        return key_checks
+    output, names = _Output(output_folder, file_format, catalog_schema), catalog_names(layouts)
+    with Scratch(feed_files.sparkSession, "feeds") as scratch:
+        failures, routed = output.route(feed_files, scratch)
+        files = scratch.table(feeds.with_records(routed, feed_files).sortWithinPartitions("table_name"))
+
+        def refresh(table: str) -> DataFrame:
+            rows = _refreshed(files.where(F.col("table_name") == table), layouts[table])
+            return output.write(clean_interactions(rows, zone) if table == INTERACTIONS else rows, names[table])
 
-    key_checks, *written = run_together(spark, [check, *(partial(refresh, table) for table in layouts)])
+        check = partial(output.report_keys, check_feed_keys(files), failures)
+        key_checks, *written = run_together(files.sparkSession, [check, *(partial(refresh, name) for name in layouts)])
     return FeedRefreshResult(dict(zip(layouts, written)), failures, key_checks)
 
 
-def check_feed_keys(mergeable: DataFrame) -> DataFrame:
-    """For `files_to_merge`: the key checks of each feed's tables, as loaded and after each applied delta."""
-    records = read_records(mergeable, {"key": F.col("key_column"), ACTION: F.lit(ACTION)}, keep_empty_files=True)
-    copies = f"CASE WHEN record_number IS NULL THEN NULL WHEN month IS NULL THEN 1 ELSE int({IS_UPSERT}) END"
-    return check_events(with_normal_actions(records).withColumn("copies", F.expr(copies)), ["feed", "table_name"])
+def refresh_undeclared_feeds(
+    feed_files: DataFrame,
+    output_folder: str,
+    wide_tables: Sequence[str] = (),
+    file_format: str = "parquet",
+    catalog_schema: str | None = None,
+    zone: str = EASTERN,
+) -> UndeclaredFeedsResult:
+    """Refresh whatever tables and columns the feeds hold, in one plan however many names there are.
 
+    Each feed's columns get their own types, none of which loses a digit, before its keys are replayed and checked.
+    The senders choose the names, so the output has a fixed shape: `feed_rows` holds `feed`, `table_name`, `key` and
+    the typed `record` as JSON, and `feed_columns` holds each table's columns and their types. Each of
+    `wide_tables` is also written as an ordinary table across the feeds.
+    """
+    output = _Output(output_folder, file_format, catalog_schema)
+    with Scratch(feed_files.sparkSession, "feeds") as scratch:
+        failures, routed = output.route(feed_files, scratch)
+        records = scratch.table(feed_records.named_values(feeds.with_records(routed, feed_files)))
+        columns = output.write(feed_records.infer_columns(records, feeds.merged_columns(routed)), ALL_COLUMNS)
+        layouts = scratch.table(feed_records.as_layouts(columns))
+        keyed = feed_records.with_typed_keys(records, layouts)
+        snapshot = keyed.where("month IS NULL").drop("month", ACTION)
+        delta = keyed.where("month IS NOT NULL").withColumnRenamed("month", BATCH_MONTH)
+        current = replay_changes(snapshot.where("cells IS NOT NULL"), delta, [*FEED_TABLE, "key"])
+        events = keyed.withColumn("copies", _copies("cells IS NULL"))
+        write_rows = partial(output.write, feed_records.typed_records(current, layouts, zone), ALL_ROWS)
+        check = partial(output.report_keys, check_events(events, FEED_TABLE), failures)
+        rows, key_checks = run_together(records.sparkSession, [write_rows, check])
 
-def _discover_layouts(mergeable: DataFrame) -> Layouts:
-    """The columns that each table ends up with in any feed. These names are all that is collected."""
-    columns = merged_columns(mergeable).groupBy("table_name", "column_name")
-    layouts: dict[str, dict[str, None]] = {}
-    found = columns.agg(F.avg("column_position").alias("position")).collect()
-    for row in sorted(found, key=lambda row: (row.table_name, row.position, row.column_name)):
-        layouts.setdefault(row.table_name, {})[row.column_name] = None
-    return layouts
+    def widen(table: str, name: str) -> DataFrame:
+        return output.write(feed_records.wide_table(rows, columns, table), name)
 
+    names = catalog_names(wide_tables, reserved=[ALL_ROWS, ALL_COLUMNS])
+    written = run_together(rows.sparkSession, [partial(widen, table, name) for table, name in names.items()])
+    return UndeclaredFeedsResult(dict(zip(names, written)), failures, key_checks, rows, columns)
 
-def _refreshed(files: DataFrame, layout: Mapping[str, str | None]) -> DataFrame:
+
+def check_feed_keys(files: DataFrame) -> DataFrame:
+    """For routed files `with_records`: the key checks of each feed's tables, as loaded and after each delta."""
+    records = feeds.read_records(files, {"key": F.col("key_column"), ACTION: F.lit(ACTION)}, keep_empty_files=True)
+    return check_events(with_normal_actions(records).withColumn("copies", _copies("record_number IS NULL")), FEED_TABLE)
+
+
+def _copies(stands_for_empty_file: str) -> Column:
+    return F.expr(f"CASE WHEN {stands_for_empty_file} THEN NULL WHEN month IS NULL THEN 1 ELSE int({IS_UPSERT}) END")
+
+
+def _refreshed(files: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     """The surviving, typed records of one table's files."""
     # Values travel under numbered names, as a header may use any name. Only in a snapshot is `action` data.
     sources = [F.when(F.expr(IS_SNAPSHOT), name) if name == ACTION else F.lit(name) for name in layout]
     slots = {f"_value_{position}": source for position, source in enumerate(sources)}
     dated = files.withColumnRenamed("month", BATCH_MONTH)
-    records = read_records(dated, {"key": F.col("key_column"), ACTION: F.lit(ACTION), **slots})
+    records = feeds.read_records(dated, {"key": F.col("key_column"), ACTION: F.lit(ACTION), **slots})
     snapshot = records.where(IS_SNAPSHOT).select("feed", "key", *slots)
     delta = records.where(IS_DELTA).select("feed", "key", *slots, ACTION, BATCH_MONTH)
     names = catalog_names(layout, reserved=["feed"])
     rows = replay_changes(snapshot, delta, ["feed", "key"]).drop("key").toDF("feed", *names.values())
-    types = {names[column]: spark_type for column, spark_type in layout.items()}
-    if undeclared := [name for name, spark_type in types.items() if spark_type is None]:
-        rows = materialize(rows, "feed-rows")
-        types |= infer_types(rows, undeclared)
-    return with_types(rows, types)
-
-
-def _log_findings(failures: DataFrame, key_checks: DataFrame, report_folder: str) -> None:
-    """There may be millions of feeds, so the log gets the totals and the report tables get the details."""
-    findings = failures.selectExpr("feed", "true AS failed").union(
-        key_checks.where("null_key_rows > 0 OR duplicate_keys > 0").selectExpr("feed", "false")
-    )
-    failed, flawed = findings.distinct().selectExpr("count_if(failed)", "count_if(NOT failed)").first()
-    if failed:
-        log.warning("%d feeds failed; %s/failures.parquet names the files at fault", failed, report_folder)
-    if flawed:
-        log.warning("%d feeds have null or repeated keys; see %s/key_checks.parquet", flawed, report_folder)
+    return with_types(rows, {names[column]: spark_type for column, spark_type in layout.items()})
+
+
+@dataclass(frozen=True)
+class _Output:
+    folder: str
+    file_format: str
+    catalog_schema: str | None
+
+    def route(self, feed_files: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """Report the faulty files. Returns them, and the headers of the other feeds' `files_to_merge`."""
+        check_format(self.file_format)
+        if self.catalog_schema:
+            ensure_schema(feed_files.sparkSession, self.catalog_schema)
+        headers = scratch.table(feeds.parse_headers(feed_files))
+        failures = self._report(feeds.faulty_files(headers), "failures")
+        sound = join_on_keys(feeds.files_to_merge(headers), failures.select("feed").distinct(), ["feed"], "left_anti")
+        return failures, scratch.table(sound)
+
+    def write(self, rows: DataFrame, name: str) -> DataFrame:
+        if self.catalog_schema:
+            rows = publish_table(rows, self.catalog_schema, name)
+        return write_table(rows, self.folder, name, self.file_format)
+
+    def report_keys(self, key_checks: DataFrame, failures: DataFrame) -> DataFrame:
+        """There may be millions of feeds, so the log gets the totals and the report tables get the details."""
+        key_checks, folder = self._report(key_checks, "key_checks"), f"{self.folder}/{REPORT_FOLDER}"
+        findings = failures.selectExpr("feed", "true AS failed").union(
+            key_checks.where("null_key_rows > 0 OR duplicate_keys > 0").selectExpr("feed", "false")
+        )
+        failed, flawed = findings.distinct().selectExpr("count_if(failed)", "count_if(NOT failed)").first()
+        if failed:
+            log.warning("%d feeds failed; %s/failures.parquet names the files at fault", failed, folder)
+        if flawed:
+            log.warning("%d feeds have null or repeated keys; see %s/key_checks.parquet", flawed, folder)
+        return key_checks
+
+    def _report(self, rows: DataFrame, name: str) -> DataFrame:
+        return write_table(rows, f"{self.folder}/{REPORT_FOLDER}", name, "parquet")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskledger.plans.feed_refresh import check_feed_keys, refresh_feeds
+from deskledger.plans.feed_refresh import check_feed_keys, refresh_feeds, refresh_undeclared_feeds
 from deskledger.schemas import CATEGORIES, CENTERS, INTERACTIONS, SNAPSHOT_COLUMNS
-from deskledger.scratch import scratch_folder
+from deskledger.scratch import materialize, scratch_folder
 from deskledger.sinks.catalog import scratch_schema
 from deskledger.sources import feeds
 from deskledger.sources.parquet_tables import ParquetTables
@@ -23,6 +23,10 @@ def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.parse_files(ParquetTables(spark, data_dir).feed_files())
 
 
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(feeds.parse_headers(ParquetTables(spark, data_dir).feed_files()), "feed-headers")
+
+
 def csv_folder_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot and delta file that a refresh loads, with its size or the fact that it is broken."""
     return feeds.list_tables(_parsed_files(spark, data_dir))
@@ -45,23 +49,24 @@ def discover_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_delta_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delta file's table and month, and whether a refresh applies it, skips it or fails on it."""
-    routed = feeds.route_deltas(_parsed_files(spark, data_dir))
+    routed = feeds.route_deltas(_headers(spark, data_dir))
     return routed.select("file_path", "feed", "month", "table_name", "status")
 
 
 def merged_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each feed's tables after their deltas, and the month that brought each."""
-    return feeds.merged_columns(feeds.files_to_merge(_parsed_files(spark, data_dir)))
+    return feeds.merged_columns(feeds.files_to_merge(_headers(spark, data_dir)))
 
 
 def feed_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that would make their feed's refresh fail, to be sent back before a refresh is run."""
-    return feeds.faulty_files(_parsed_files(spark, data_dir))
+    return feeds.faulty_files(_headers(spark, data_dir))
 
 
 def feed_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, null keys and repeated keys of each feed's tables, as loaded and after each applied delta."""
-    return check_feed_keys(feeds.files_to_merge(_parsed_files(spark, data_dir)))
+    routed = feeds.files_to_merge(_headers(spark, data_dir))
+    return check_feed_keys(feeds.with_records(routed, ParquetTables(spark, data_dir).feed_files()))
 
 
 def etl_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +83,5 @@ def etl_any_table_set(spark: SparkSession, data_dir: str) -> DataFrame:
     found in the output, and the deltas applied and key faults left according to the key checks.
     """
     feed_files = ParquetTables(spark, data_dir).feed_files()
-    result = refresh_feeds(feed_files, scratch_folder(spark, "feeds"), catalog_schema=scratch_schema(spark))
-    return result.summary()
+    output, schema = scratch_folder(spark, "feeds"), scratch_schema(spark)
+    return refresh_undeclared_feeds(feed_files, output, catalog_schema=schema).summary()

@@ -25,6 +25,8 @@ from deskledger.sources.column_types import with_types
 IS_SNAPSHOT = "folder = 'initial'"
 IS_DELTA = "folder = 'delta'"
 
+_LARGE_FILE_BYTES = 1 << 17
+
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The table of `file_path` and `file_text` for feeds that lie in a folder as UTF-8 files.
@@ -39,8 +41,8 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
 def locate_files(feed_files: DataFrame) -> DataFrame:
     """The files that a refresh loads, with what their paths say.
 
-    Adds `feed`, `folder`, `name` (without the suffix), a delta's `month`, and the `table_name` that the
-    file is meant for. The last two are null where the name doesn't give them.
+    Adds `feed`, `folder`, `name` (without the suffix), `file_bytes`, a delta's `month`, and the `table_name`
+    that the file is meant for. The last two are null where the name doesn't give them.
     """
     loaded = feed_files.where(r"file_path RLIKE r'^[^/]+/(?:initial|delta)/[^/]+\.csv\z'")
     file_name = "substring_index(file_path, '/', -1)"
@@ -52,6 +54,7 @@ def locate_files(feed_files: DataFrame) -> DataFrame:
         "split_part(file_path, '/', 1) AS feed",
         "split_part(file_path, '/', 2) AS folder",
         f"{name} AS name",
+        "octet_length(file_text) AS file_bytes",
         "file_text",
     ).selectExpr("*", f"IF({IS_DELTA}, {month}, NULL) AS month", f"IF({IS_DELTA}, {target}, name) AS table_name")
 
@@ -75,11 +78,25 @@ def parse_files(feed_files: DataFrame) -> DataFrame:
         "* EXCEPT (file_text, lines, names, cut_off, action_index)",
         "IF(broken, NULL, names) AS header",
         "IF(broken, NULL, slice(lines, 2, array_size(lines))) AS records",
+        "0L AS records_before",
         "IF(broken, NULL, array_size(lines) - 1L) AS row_count",
         f"exists(records, record -> {is_upsert}) AS has_upsert",
     )
 
 
+def parse_headers(feed_files: DataFrame) -> DataFrame:
+    """`parse_files` without the records. Routing reads this small table several times, so store it first."""
+    return parse_files(feed_files).drop("records", "records_before")
+
+
+def with_records(routed: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Give the headers of unbroken files their records again, in one join. Large files come in pieces."""
+    texts = join_on_keys(feed_files.select("file_path", "file_text"), routed, ["file_path"])
+    lines = compute_once(texts, lines=split_records("file_text"))
+    records = "slice(lines, 2, array_size(lines)) AS records", "0L AS records_before"
+    return spread_large_files(lines.selectExpr("* EXCEPT (file_text, lines)", *records))
+
+
 def list_tables(files: DataFrame) -> DataFrame:
     """One row per parsed file: its name as a table and its numbers of columns and rows."""
     columns = "bigint(array_size(header)) AS column_count"
@@ -87,18 +104,17 @@ def list_tables(files: DataFrame) -> DataFrame:
 
 
 def spread_large_files(files: DataFrame, max_records: int = 10_000) -> DataFrame:
-    """Cut each unbroken file of more than `max_records` into several rows that go to different tasks.
+    """Cut each large file into rows of at most `max_records` that go to different tasks.
 
-    Smaller files are not shuffled. Record numbers start afresh in every piece.
+    Small files are not shuffled. A file's size is known before it is parsed, so each is still parsed once.
     """
-    numbers = f"sequence(0, int((row_count - 1) DIV {max_records}))"
-    pieces = f"transform({numbers}, piece -> slice(records, piece * {max_records} + 1, {max_records}))"
-    cut = files.where(f"row_count > {max_records}").selectExpr(
-        "* EXCEPT (records)", f"posexplode({pieces}) AS (piece, records)"
-    )
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    spread = cut.repartition(tasks, "file_path", "piece").drop("piece")
-    return files.where(f"row_count <= {max_records}").unionByName(spread)
+    starts = f"sequence(0, greatest(array_size(_whole) - 1, 0), {max_records})"
+    large = compute_once(files.where(f"file_bytes > {_LARGE_FILE_BYTES}"), _whole=F.col("records"))
+    pieces = f"transform({starts}, start -> struct(bigint(start), slice(_whole, start + 1, {max_records})))"
+    replaced = "records_before, records"
+    cut = large.selectExpr(f"* EXCEPT ({replaced}, _whole)", f"inline({pieces}) AS ({replaced})")
+    spread = cut.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path", "records_before")
+    return files.where(f"file_bytes <= {_LARGE_FILE_BYTES}").unionByName(spread)
 
 
 def discover_months(feed_files: DataFrame) -> DataFrame:
@@ -122,8 +138,8 @@ def read_records(files: DataFrame, columns: Mapping[str, Column], keep_empty_fil
         "* EXCEPT (header, records)", f"{explode}(coalesce(records, array())) AS (_index, _record)"
     )
     bound = compute_once(records, _fields=F.expr(fields_sql("_record"))).selectExpr(
-        "* EXCEPT (_indexes, _index, _record, _fields)",
-        "_index + 1L AS record_number",
+        "* EXCEPT (records_before, _indexes, _index, _record, _fields)",
+        "records_before + _index + 1 AS record_number",
         f"transform(_indexes, index -> {present_sql('get(_fields, index)')}) AS _values",
     )
     values = (f"get(_values, {slot}) AS {quoted(name)}" for slot, name in enumerate(columns))
@@ -132,13 +148,14 @@ def read_records(files: DataFrame, columns: Mapping[str, Column], keep_empty_fil
 
 def scan_snapshots(files: DataFrame, table: str, types: Mapping[str, str]) -> DataFrame:
     """All feeds' snapshots of one table as one table: `feed`, `record_number` and the columns of `types`."""
-    snapshots = files.where(IS_SNAPSHOT).where(F.col("name") == table).select("feed", "header", "records")
-    return with_types(read_records(snapshots, {name: F.lit(name) for name in types}), types)
+    snapshots = spread_large_files(files.where(IS_SNAPSHOT).where(F.col("name") == table))
+    pieces = snapshots.select("feed", "header", "records", "records_before")
+    return with_types(read_records(pieces, {name: F.lit(name) for name in types}), types)
 
 
 def infer_file_types(files: DataFrame) -> DataFrame:
     """The type and the number of missing values of each column, for every unbroken file on its own."""
-    records = files.selectExpr("file_path", "header", "explode_outer(records) AS record")
+    records = spread_large_files(files).selectExpr("file_path", "header", "explode_outer(records) AS record")
     records = records.withColumn("fields", F.expr(fields_sql("record")))
     cells = records.selectExpr("file_path", "fields", "posexplode(coalesce(header, array())) AS (index, column_name)")
     values = cells.withColumn("value", F.expr(present_sql("get(fields, index)")))

@@ -1,19 +1,20 @@
 """The feed queries against a version that handles one feed and one month at a time."""
 
 import itertools
+import json
 import logging
 from collections import Counter
 
 import pytest
 
 from deskledger.functions.csv_text import fields_sql
-from deskledger.plans.feed_refresh import refresh_feeds
+from deskledger.plans.feed_refresh import refresh_undeclared_feeds
 from deskledger.queries import feeds as queries
 from deskledger.schemas import INTERACTIONS, RATING, SNAPSHOT_COLUMNS, TIME_COLUMNS
 from deskledger.sinks.catalog import scratch_schema
-from deskledger.sources.feeds import parse_files, read_feed_folder, spread_large_files
+from deskledger.sources.feeds import parse_files, read_feed_folder, scan_snapshots, spread_large_files
 from tests import by_hand
-from tests.helpers import assert_same_rows, frame, records, runs, tuples
+from tests.helpers import assert_same_rows, executed_plans, frame, new_scratch_tables, records, runs, tuples
 
 COLUMNS = list(SNAPSHOT_COLUMNS[INTERACTIONS])
 ALL_FIELDS = f"transform(records, record -> {fields_sql('record')})"
@@ -68,7 +69,9 @@ def test_a_feed_with_most_of_the_rows_is_spread_over_tasks_and_refreshed_whole(s
     }
     table = feed_table(spark, files).coalesce(1)
     assert len(set(tuples(spread_large_files(parse_files(table)).selectExpr("spark_partition_id()")))) > 1
-    result = refresh_feeds(table, str(tmp_path))
+    numbered = scan_snapshots(parse_files(table).where("feed = 'hot'"), "t", {"id": "bigint"})
+    assert_same_rows(numbered.selectExpr("record_number - id"), [(1,)] * 40_001)
+    result = refresh_undeclared_feeds(table, str(tmp_path), ["t"])
     assert_same_rows(result.tables["t"], [("small", 1), *(("hot", key) for key in range(20_000, 40_001))])
     assert_same_rows(result.key_checks.select("row_count"), [(40_001,), (20_001,), (1,)])
 
@@ -176,7 +179,7 @@ def test_undeclared_tables_are_published_with_inferred_types_and_usable_names(sp
     }
     schema = scratch_schema(spark)
     with caplog.at_level(logging.WARNING):
-        result = refresh_feeds(feed_table(spark, files), str(tmp_path), file_format="json", catalog_schema=schema)
+        result = refresh_undeclared_feeds(feed_table(spark, files), str(tmp_path), ["wait-times"], "json", schema)
     published = spark.table(f"{schema}.wait_times")
     assert published.dtypes == [
         ("feed", "string"),
@@ -194,6 +197,36 @@ def test_undeclared_tables_are_published_with_inferred_types_and_usable_names(sp
     assert "1 feeds failed" in caplog.text
 
 
+def test_keys_are_typed_per_feed_before_they_are_replayed_and_checked(spark, tmp_path):
+    files = {
+        "a/initial/t.csv": "id\n007\n7\n08\n9007199254740993\n9007199254740992\n",
+        "a/delta/t_delta_202502.csv": "id,action\n8,delete\n",
+        "b/initial/t.csv": "id\n1.5\n",
+        "b/initial/interactions.csv": "id,timestamp,satisfaction_rating,notes\nx,2025-01-15 12:00:00, 4.5 ,\n",
+        "c/initial/t.csv": "id\n",
+    }
+    with new_scratch_tables(spark) as left_behind:
+        result = refresh_undeclared_feeds(feed_table(spark, files), str(tmp_path), ["t", "interactions"])
+    ids = [("a", "7"), ("a", "7"), ("a", "9007199254740993"), ("a", "9007199254740992"), ("b", "1.5")]
+    assert_same_rows(result.tables["t"], ids)
+    assert_same_rows(result.tables["interactions"], [("b", "x", by_hand.eastern("2025-01-15 12:00:00"), 4.5, None)])
+    of_a = [json.loads(record) for (record,) in tuples(result.rows.where("feed = 'a'").select("record"))]
+    assert sorted(record["id"] for record in of_a) == [7, 7, 2**53, 2**53 + 1] and not left_behind
+    summary = [("a", "id bigint", 4, 1, 0, 1), ("b", "id double", 1, 0, 0, 0), ("c", "id string", 0, 0, 0, 0)]
+    assert_same_rows(result.summary().where("table_name = 't'").drop("table_name"), summary)
+
+
+def test_forty_table_names_take_no_more_steps_than_one(spark, tmp_path):
+    steps = []
+    for n_names in (1, 40):
+        files = {f"{feed}/initial/t{feed % n_names}.csv": f"id,c{feed % n_names}\n1,x\n" for feed in range(40)}
+        with executed_plans(spark) as plans:
+            result = refresh_undeclared_feeds(feed_table(spark, files), str(tmp_path / str(n_names)))
+        steps.append(len(plans))
+        assert result.rows.count() == 40
+    assert steps[0] == steps[1]
+
+
 def test_feeds_are_read_from_a_folder(spark, tmp_path):
     files = {
         "desk 1/initial/t.csv": "\ufeffid\r\né\r\n",
