@@ -12,9 +12,11 @@ from deskledger.operators.changes import SNAPSHOT_MONTH
 from deskledger.operators.cleaning import clean_interactions
 from deskledger.operators.key_checks import rows_per_key
 from deskledger.operators.months import MonthList, months_in
+from deskledger.plans.answers import as_measures
 from deskledger.plans.incremental import MonthlyTable
 from deskledger.plans.refresh import RefreshOptions, refresh_tables
 from deskledger.plans.stored_report import StoredReport
+from deskledger.reports.support import REPORT_VIEW
 from deskledger.schemas import CATEGORIES, CENTERS, INTERACTIONS, RATING, START
 from deskledger.scratch import scratch_folder
 from deskledger.sinks.catalog import qualified, scratch_schema
@@ -62,6 +64,15 @@ def _control_totals(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.lit(name).alias("table_name"), *map(F.expr, totals))
 
 
+def etl_refresh_and_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh and publish the tables, define the report view and store its answers. Returns their numbers."""
+    tables, schema = ParquetTables(spark, data_dir).all_tracked(), scratch_schema(spark)
+    output = scratch_folder(spark, "refresh")
+    answers = refresh_tables(spark, tables, output, catalog_schema=schema, answer_folder=f"{output}/answers").answers
+    listings = REPORT_VIEW, "post_resolution_gap"
+    return as_measures({question: rows for question, rows in answers.items() if question not in listings})
+
+
 class _DrillStop(Exception):
     """Ends a refresh between two table writes, as an outage would."""
 

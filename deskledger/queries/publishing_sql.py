@@ -1,6 +1,8 @@
 """The results of `queries.publishing` in DuckDB's SQL."""
 
+from deskledger.queries.calls_sql import GAPS_AND_RATINGS_BY_CENTER, WORK_BY_CENTER
 from deskledger.queries.changes_sql import INTERACTION_HISTORY
+from deskledger.queries.reports_sql import CALL_DURATION_RANK, FIRST_QUARTER_TOTALS, MONTHLY_VOLUME_RANK
 from deskledger.queries.shared_sql import COLUMNS, CURRENT, KEYS, cleaned, current, current_pairs, report
 from deskledger.schemas import INTERACTIONS
 
@@ -24,6 +26,24 @@ CONTROL_TOTALS = " UNION ALL BY NAME ".join(
     for table, key in KEYS.items()
 )
 
+_ANSWERS = {
+    "quarter_center_totals": (FIRST_QUARTER_TOTALS, "quarter", "contact_center_name"),
+    "monthly_volume_rank": (MONTHLY_VOLUME_RANK, "strftime(month, '%Y-%m')", "NULL"),
+    "call_duration_rank": (CALL_DURATION_RANK, "NULL", "contact_center_name"),
+    "survey_gap_by_center": (GAPS_AND_RATINGS_BY_CENTER, "NULL", "contact_center_name"),
+    "agent_work_time": (WORK_BY_CENTER, "NULL", "contact_center_name"),
+}
+
+ANSWER_MEASURES = " UNION ALL ".join(
+    f"""
+    SELECT '{question}' AS question, {period}::VARCHAR AS period, {center}::VARCHAR AS contact_center_name,
+        measure, value::DOUBLE AS value
+    FROM ({answer}) UNPIVOT INCLUDE NULLS (
+        value FOR measure IN (COLUMNS(lambda name: name NOT IN ('quarter', 'month', 'contact_center_name'))))
+    """
+    for question, (answer, period, center) in _ANSWERS.items()
+)
+
 CURRENT_ROWS_PER_KEY = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, {key}::VARCHAR AS key_value, count(*) AS row_count

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskledger.concurrency import run_together
 from deskledger.operators import cleaning, key_checks, quality
 from deskledger.operators.linking import rekeyed_groups
+from deskledger.operators.time_losses import time_spellings
 from deskledger.schemas import AGENTS, CATEGORIES, CENTERS, INTERACTIONS, RATING, TIME_COLUMNS
 from deskledger.scratch import scratch_folder
 from deskledger.sinks.files import sort_by_key, write_table
@@ -21,6 +22,11 @@ def localize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.localize_timestamps(snapshot.select("interaction_id", *TIME_COLUMNS))
 
 
+def time_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the current interactions spell their times, which shows how many values a refresh turns into null."""
+    return time_spellings(ParquetTables(spark, data_dir).current(INTERACTIONS))
+
+
 def coerce_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's ratings as given and as numbers."""
     snapshot = ParquetTables(spark, data_dir).snapshot(INTERACTIONS)

@@ -10,6 +10,7 @@ from deskledger.queries.shared_sql import (
     cleaned,
     current,
     deliveries,
+    eastern,
     number,
     states,
     timed,
@@ -23,6 +24,33 @@ SELECT interaction_id, "timestamp", interaction_start, agent_resolution_timestam
 FROM {cleaned("interactions")}
 """
 
+_TIME_VALUES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, "{name}" AS text FROM held""" for name in TIME_COLUMNS
+)
+
+TIME_SPELLINGS = f"""
+WITH held AS (FROM {CURRENT}),
+completed AS (
+    SELECT *, trim(text, ' ')[:16] || ':00' || trim(text, ' ')[17:] AS with_seconds,
+        trim(text, ' ') || ' 00:00:00' AS at_midnight
+    FROM ({_TIME_VALUES})),
+parsed AS (
+    SELECT *, {utc("text")} AS standard, {utc("at_midnight")} AS date_only,
+        IF(contains(text, '.'), NULL, {utc("with_seconds")}) AS no_seconds
+    FROM completed),
+classified AS (
+    SELECT column_name, 1 AS counted, {eastern("coalesce(standard, no_seconds, date_only)")} AS local_time,
+        CASE WHEN text IS NULL OR text IN {MARKERS} THEN 'missing' WHEN standard IS NOT NULL THEN 'standard'
+            WHEN no_seconds IS NOT NULL THEN 'no_seconds' WHEN date_only IS NOT NULL THEN 'date_only'
+            ELSE 'unreadable' END AS spelling
+    FROM parsed)
+SELECT column_name, spelling, count(counted) AS value_count, min(local_time) AS earliest, max(local_time) AS latest
+FROM unnest({list(TIME_COLUMNS)}) c(column_name)
+CROSS JOIN unnest(['missing', 'standard', 'no_seconds', 'date_only', 'unreadable']) s(spelling)
+LEFT JOIN classified USING (column_name, spelling)
+GROUP BY ALL
+"""
+
 NUMERIC_RATINGS = f"SELECT interaction_id, {RATING} AS rating_text, {number(RATING)} AS {RATING} FROM interactions"
 
 CLEANED_CURRENT_INTERACTIONS = f"SELECT * FROM {cleaned(CURRENT)}"

@@ -40,6 +40,7 @@ EXPECTED = {
     changes.snapshot_diff: changes_sql.SNAPSHOT_DIFF,
     publishing.backfill_late_month: publishing_sql.LATE_MONTH_REPAIR,
     publishing.etl_catalog_publish: publishing_sql.CONTROL_TOTALS,
+    publishing.etl_refresh_and_answer: publishing_sql.ANSWER_MEASURES,
     publishing.etl_restart_after_stop: publishing_sql.CURRENT_ROWS_PER_KEY,
     publishing.export_csv: publishing_sql.CLEANED_SNAPSHOT_WITHOUT_EMPTY_TEXT,
     publishing.export_json: publishing_sql.CLEANED_SNAPSHOT,
@@ -53,6 +54,7 @@ EXPECTED = {
     quality.quarantine_bad_interactions: quality_sql.QUARANTINED_INTERACTIONS,
     quality.rekeyed_interaction_groups: quality_sql.REKEYED_GROUPS,
     quality.resolve_duplicate_keys: quality_sql.LAST_LOGGED_INTERACTIONS,
+    quality.time_conversion_losses: quality_sql.TIME_SPELLINGS,
     quality.validate_keys: quality_sql.KEY_CHECKS,
     reports.call_duration_rank: reports_sql.CALL_DURATION_RANK,
     reports.center_monthly_trend: reports_sql.CENTER_MONTHLY_TREND,
