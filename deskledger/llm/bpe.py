@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskledger.llm.arrays import changes, list_array, list_sizes, offsets_of, ranges, row_sums
+from deskledger.llm.arrays import changes, list_array, list_sizes, offsets_of, row_sums
 from deskledger.llm.bpe_vocabulary import Splitter, Vocabulary
 from deskledger.llm.documents import text_function, with_fields
 from deskledger.llm.texts import byte_sizes, slices, text_array, text_bytes

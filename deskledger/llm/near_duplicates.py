@@ -65,7 +65,7 @@ class NearDuplicateSearch:
         }
 
     def link(self, tile: pa.Table) -> pa.Table:
-        """Compare a tile's leading texts with all its texts of other labels, and link the labels of those that match."""
+        """Compare a tile's leading texts with all its texts of other labels, and link the labels that match."""
         texts, labels = tile["text"].combine_chunks(), tile["label"].to_numpy().copy()
         shingles = Shingles.joined([self.shingles(texts[part]) for part in slices(byte_sizes(texts))])
         buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), self.bands)
@@ -127,11 +127,13 @@ def _links(nodes: DataFrame, texts: DataFrame, search: NearDuplicateSearch, scra
     cost = F.greatest(F.col("size") / search.block_words, F.lit(1 / _BLOCK_TEXTS)).alias("cost")
     involved = join_on_keys(nodes, members.groupBy("node").agg(F.min("cell").alias("home")), ["node"])
     wanted = involved.select("first.doc_id", "first.variant", "node", "home", "buckets", cost)
-    candidates = scratch.table(join_on_keys(texts, wanted.hint("shuffle_hash"), KEY).drop(*KEY).dropDuplicates(["node"]))
+    fetched = join_on_keys(texts, wanted.hint("shuffle_hash"), KEY)
+    candidates = scratch.table(fetched.drop(*KEY).dropDuplicates(["node"]))
 
     def compare(cells: DataFrame) -> DataFrame:
         tiles = _tiles(scratch.table(cells), candidates.select("node", "text", "buckets"))
-        return tiles.groupBy("cell", "row", "column").applyInArrow(lambda tile: search.link(tile), "high long, low long")
+        by_tile = tiles.groupBy("cell", "row", "column")
+        return by_tile.applyInArrow(lambda tile: search.link(tile), "high long, low long")
 
     links = links_to_least(compare(_first_cells(candidates)), scratch)
     further = compare(_unsettled_cells(_labelled(members.drop("cell"), links), candidates))
@@ -171,8 +173,10 @@ def _tiles(cells: DataFrame, texts: DataFrame) -> DataFrame:
 
     A last block that may be empty is always there, so that the probes of a cell without other members meet too.
     """
-    probing, others = (F.ceil(F.sum(F.when(F.col("probes") == flag, F.col("cost")).otherwise(0))) for flag in (True, False))
-    counts = cells.groupBy("cell").agg(probing.alias("n_rows"), F.greatest(others, F.lit(1)).alias("n_others"))
+    counts = cells.groupBy("cell").agg(
+        F.expr("ceil(sum(IF(probes, cost, 0))) AS n_rows"),
+        F.expr("greatest(ceil(sum(IF(probes, 0, cost))), 1) AS n_others"),
+    )
     n_rows, n_others, block = F.col("n_rows"), F.col("n_others"), F.col("block")
     number = F.when(F.col("probes"), _spread("node", n_rows)).otherwise(n_rows + _spread("node", n_others))
     placed = join_on_keys(cells, counts.where(n_rows > 0), ["cell"]).withColumn("block", number)

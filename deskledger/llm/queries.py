@@ -121,9 +121,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document loses to repeated 35-word windows, and a digest of the words that stay."""
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_words", "n_removed", _sha256(F.nvl(single_spaced, F.lit(""))).alias("kept_sha256"), "longest_repeat"
-    )
+    digest = _sha256(F.coalesce(single_spaced, F.lit(""))).alias("kept_sha256")
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, "longest_repeat")
 
 
 def _sha256(text: Column) -> Column:

@@ -64,7 +64,8 @@ def _classes(alphabet: str, vowels_apart: bool) -> np.ndarray:
     """Number the classes of an alphabet: lower case, upper case and the rest, or the low and the high digits."""
     if alphabet.isdigit():
         return np.arange(len(alphabet)) * 2 // len(alphabet)
-    kinds = [symbol.islower() + 2 * symbol.isupper() + 4 * (vowels_apart and symbol in "aeiouAEIOU") for symbol in alphabet]
+    vowels = "aeiouAEIOU" if vowels_apart else ""
+    kinds = [symbol.islower() + 2 * symbol.isupper() + 4 * (symbol in vowels) for symbol in alphabet]
     return np.unique(kinds, return_inverse=True)[1]
 
 

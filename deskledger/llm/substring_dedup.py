@@ -96,7 +96,8 @@ class _Level:
         """The longest stretches whose windows all repeat. Those too short for the next level lose their text."""
         blocks = passages.withColumn("block", F.pmod(F.xxhash64(*KEY, "start"), F.lit(self.n_blocks))).groupBy("block")
         questions = blocks.applyInArrow(lambda block: self._ask(block), "bucket long, asker long, keys binary")
-        answers = questions.groupBy("bucket").applyInArrow(lambda bucket: self._answer(bucket), "asker long, keys binary")
+        buckets = questions.groupBy("bucket")
+        answers = buckets.applyInArrow(lambda bucket: self._answer(bucket), "asker long, keys binary")
         together = blocks.cogroup(answers.groupBy("asker"))
         return together.applyInArrow(lambda block, answered: self._mark(block, answered), _PASSAGES)
 

@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, has_own_columns, listed, pros
 TRICKY_PARTS = [
     *" " * 4,
     *"'" * 3,
-    *"stmdSa1٣²!.=\n\t\r\x0b\x1c\x85\xa0 ​﻿é́中😀\x00",
+    *"stmdSa1٣²!.=\n\t\r\x0b\x1c\x85\xa0\u2003\u200b\ufeffé\u0301中😀\x00",
     *("re", "ve", "ll", "the", "aaaa", "<|endoftext|>", "<|", "endoftext|>"),
 ]
 

@@ -40,7 +40,8 @@ def digests_by_hand(rows):
 
 
 def test_adjacent_turns_merge_and_only_assistant_texts_are_masked(spark):
-    rows = [(1, 2, "assistant", "Yes </turn>"), (1, 0, "user", "Hé"), (1, 1, "user", "1 < 2?"), (1, 3, "assistant", "!")]
+    rows = [(1, 3, "assistant", "!"), (1, 2, "assistant", "Yes </turn>")]
+    rows += [(1, 0, "user", "Hé"), (1, 1, "user", "1 < 2?")]
     [row] = listed(format_conversations(with_clashing_columns(frame(spark, TURNS, rows))))
     user, assistant = "<turn>user<text>Hé<break>1 < 2?</turn>\n", "<turn>assistant<text>Yes <\\/turn><break>!</turn>\n"
     assert (row["formatted"], row["n_turns"], row["n_messages"]) == (user + assistant, 4, 2)

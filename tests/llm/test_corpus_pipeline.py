@@ -23,7 +23,8 @@ def planted_corpus():
         110: f"{prose(110, 50)}\n{FOOTER}!",
         112: f"{prose(112, 50)} password=hunter22",
     }
-    return [(key, text, ["aa", "bb"][key % 2] if key != 4 else None, None, text and len(text)) for key, text in texts.items()]
+    labels = {key: ["aa", "bb"][key % 2] for key in texts} | {4: None}
+    return [(key, text, labels[key], None, text and len(text)) for key, text in texts.items()]
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark):

@@ -33,7 +33,8 @@ def test_unseen_texts_are_recognised_and_scores_say_how_surely(spark, model):
 def test_odd_texts(spark, model):
     mostly_bb = f"{prose(1, 2_000, 'aa')} {prose(1, 100_000, 'bb')}"
     texts = [None, "", "12 !? 😀", "これは別の文字で書かれた文章です", mostly_bb, prose(2, 20, "cc").upper(), (5, "ZZ"), (None, "ka")]
-    rows = listed(identify_language(with_clashing_columns(documents(spark, texts)).withColumn("score", F.lit("")), model))
+    docs = with_clashing_columns(documents(spark, texts)).withColumn("score", F.lit("replaced"))
+    rows = listed(identify_language(docs, model))
     found = {row["text"]: (row["lang_pred"], row["score"], row["rejected"]) for row in rows}
     assert len(rows) == len(texts) and all(map(has_own_columns, rows))
     assert found[None] == found[""] == found[texts[2]] == ("und", 0.0, True)

@@ -42,7 +42,8 @@ def removal_by_hand(rows, max_edits, min_near_chars=20):
     for doc_id, text in rows:
         kept, fates = [], []
         for line in (text or "").split("\n"):
-            fates.append("blank" if not words_of(line) else "exact" if line in seen else "near" if line in near else "new")
+            fate = "exact" if line in seen else "near" if line in near else "new"
+            fates.append(fate if words_of(line) else "blank")
             seen.add(line)
             kept += [line] * (fates[-1] in ("blank", "new"))
         counts = len(fates) - fates.count("blank"), fates.count("exact"), fates.count("near")
@@ -53,8 +54,9 @@ def removal_by_hand(rows, max_edits, min_near_chars=20):
 def test_banded_distance_agrees_with_the_plain_one(spark, max_edits):
     draw = random.Random(max_edits)
     texts = ["".join(draw.choices("abé😀"[: draw.randint(1, 4)], k=draw.choice([0, 1, 3, 9, 90]))) for _ in range(1500)]
-    pairs = frame(spark, "a string, b string", [(a, edited(a, draw.randint(0, 2 * max_edits + 2), draw)) for a in texts])
-    verdicts = pairs.select(within_edits(pairs.a, pairs.b, max_edits).alias("ours"), F.levenshtein("a", "b") <= max_edits)
+    others = [edited(text, draw.randint(0, 2 * max_edits + 2), draw) for text in texts]
+    ours = within_edits(F.col("a"), F.col("b"), max_edits).alias("ours")
+    verdicts = frame(spark, "a string, b string", zip(texts, others)).select(ours, F.levenshtein("a", "b") <= max_edits)
     assert set(bag(verdicts)) == {(True, True), (False, False)}
 
 
@@ -76,7 +78,7 @@ def test_odd_rows_and_long_lines_without_any_python(spark, monkeypatch):
     steps, write = [], Scratch.table
     monkeypatch.setattr(Scratch, "table", lambda self, rows, *rest: steps.append(rows) or write(self, rows, *rest))
     long, many = prose(0, 40_000), "\n".join(f"line {number % 9000}" for number in range(30_000))
-    rows = [(None, "shared\nnameless"), (2, "shared\nown"), (2, "shared\nown"), (2, "same id"), (3, long), (4, f"x{long}y")]
+    rows = [(None, "shared\nnameless"), *[(2, "shared\nown")] * 2, (2, "same id"), (3, long), (4, f"x{long}y")]
     cleaned = remove_duplicate_lines(with_clashing_columns(documents(spark, [*rows, (5, many)])))
     found = listed(cleaned)
     expected = [(None, "nameless"), *rows[1:5], (4, ""), (5, "\n".join(many.split("\n")[:9000]))]

@@ -49,7 +49,7 @@ def test_pattern_spans_match_plain_matching(spark, sample_dir, docs):
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     found = by_id(queries.secret_scan(spark, sample_dir))
     for doc in docs:
-        matches = ((kind, match, least) for kind, pattern, least in kinds for match in re.finditer(pattern, doc["text"]))
+        matches = ((kind, match, least) for kind, shape, least in kinds for match in re.finditer(shape, doc["text"]))
         spans = [(kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least]
         spelled = [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1])]
         row = found[doc["doc_id"]]
@@ -60,7 +60,10 @@ def test_pattern_spans_match_plain_matching(spark, sample_dir, docs):
 def test_tokens_are_those_of_the_library_and_all_are_packed(spark, sample_dir, docs):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
     ids = {doc["doc_id"]: library.encode(doc["text"], add_special_tokens=False).ids for doc in docs}
-    expected = [(key, len(own), sha256(",".join(map(str, own))), sha256(library.decode(own))) for key, own in ids.items()]
+    expected = [
+        (key, len(own), sha256(",".join(map(str, own))), sha256(library.decode(own, skip_special_tokens=False)))
+        for key, own in ids.items()
+    ]
     assert bag(queries.bpe_round_trip(spark, sample_dir)) == bag(expected)
     packed = Counter()
     for row in listed(queries.length_buckets(spark, sample_dir)):

@@ -32,7 +32,8 @@ def search(spark, queries, candidates, **options):
 def test_ties_and_odd_vectors(spark, options):
     draw = random.Random(0)
     rows = [(key, [9, 9, 9] if key % 3 == 0 else [draw.randint(-9, 9) for _ in range(3)]) for key in range(300)]
-    odd = [(300, None), (301, [1, None, 1]), (None, [50, 50, 50]), (302, []), (303, [20]), (304, [1, 1, 1, 30]), (0, [-1])]
+    odd = [(300, None), (301, [1, None, 1]), (None, [50, 50, 50]), (302, [])]
+    odd += [(303, [20]), (304, [1, 1, 1, 30]), (0, [-1])]
     queries, candidates = rows[::10] + odd + rows[:1], rows + odd + rows[:2]
     expected = top_k_by_hand(queries, candidates, options["k"], options.get("exclude_self", True))
     assert bag(search(spark, queries, candidates, **options)) == bag(expected)
@@ -54,4 +55,5 @@ def test_fewer_candidates_than_k(spark, size):
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
     embeddings = [[0.5, -0.001, 0.0039], [], None, [1.0, None], [math.nan], [-math.inf]]
     rows = frame(spark, "embedding array<float>", [(embedding,) for embedding in embeddings])
-    assert [vector for (vector,) in tuples(rows.select(quantize(F.col("embedding"))))] == [[128, -1, 0], []] + [None] * 4
+    vectors = [vector for (vector,) in tuples(rows.select(quantize(F.col("embedding"))))]
+    assert vectors == [[128, -1, 0], [], None, None, None, None]
