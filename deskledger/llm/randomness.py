@@ -24,6 +24,9 @@ ENCODINGS = {
 }
 NO_ENCODING = -1
 
+# The letters that words and identifiers in Latin script favour and keys do not.
+COMMON_LETTERS = "acdegilmnoprstu"
+
 
 def infer_encodings(tokens: Sequence[str]) -> np.ndarray:
     """Each token's place in `ENCODINGS`, or `NO_ENCODING`."""
@@ -54,18 +57,20 @@ def battery(tokens: Sequence[str], alphabet: str) -> dict[str, np.ndarray]:
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
     return {
         "symbol_uniformity": _symbol_uniformity(symbols, sizes, len(alphabet)),
-        "class_uniformity": _class_uniformity(symbols, sizes, _classes(alphabet, vowels_apart=True)),
-        "runs": _runs(symbols, sizes, _classes(alphabet, vowels_apart=False)),
+        "class_uniformity": _class_uniformity(symbols, sizes, _classes(alphabet, COMMON_LETTERS)),
+        "runs": _runs(symbols, sizes, _classes(alphabet)),
         "serial_correlation": _serial_correlation(symbols, sizes),
     }
 
 
-def _classes(alphabet: str, vowels_apart: bool) -> np.ndarray:
-    """Number the classes of an alphabet: lower case, upper case and the rest, or the low and the high digits."""
+def _classes(alphabet: str, apart: str = "") -> np.ndarray:
+    """Number an alphabet's classes: lower case, upper case and the rest, or else the low and the high digits.
+
+    The letters in `apart` form a class of their own within each case.
+    """
     if alphabet.isdigit():
         return np.arange(len(alphabet)) * 2 // len(alphabet)
-    vowels = "aeiouAEIOU" if vowels_apart else ""
-    kinds = [symbol.islower() + 2 * symbol.isupper() + 4 * (symbol in vowels) for symbol in alphabet]
+    kinds = [symbol.islower() + 2 * symbol.isupper() + 4 * (symbol.lower() in apart) for symbol in alphabet]
     return np.unique(kinds, return_inverse=True)[1]
 
 
