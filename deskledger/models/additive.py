@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskledger.operators.relational import join_on_keys
-from deskledger.scratch import materialize
+from deskledger.scratch import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -38,16 +38,17 @@ def fit_additive(rows: DataFrame, target: str, factors: Sequence[str], prior_row
     Every level is pulled toward no effect as if it had `prior_rows` more rows that showed none, which
     keeps rare levels from fitting noise.
     """
-    training = materialize(rows.select(target, *dict.fromkeys(factors)), "training")
-    baseline = training.agg(_mean(target)).first()[0]
     effects: dict[str, DataFrame] = {}
-    if baseline is None:
-        return AdditiveModel(None, effects)
-    for factor in factors:
-        effects.pop(factor, None)
-        levels = AdditiveModel(baseline, effects).predict(training).groupBy(factor)
-        effect = _mean(f"{target} - predicted", prior_rows).alias("_effect")
-        effects[factor] = materialize(levels.agg(effect), "effects")
+    with Scratch(rows.sparkSession, "training") as scratch:
+        training = scratch.table(rows.select(target, *dict.fromkeys(factors)))
+        baseline = training.agg(_mean(target)).first()[0]
+        if baseline is None:
+            return AdditiveModel(None, effects)
+        for factor in factors:
+            effects.pop(factor, None)
+            levels = AdditiveModel(baseline, effects).predict(training).groupBy(factor)
+            effect = _mean(f"{target} - predicted", prior_rows).alias("_effect")
+            effects[factor] = materialize(levels.agg(effect), "effects")
     return AdditiveModel(baseline, effects)
 
 

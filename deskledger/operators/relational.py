@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deskledger.functions.names import quoted
+from deskledger.functions.names import distinct_names, quoted
 
 
 def join_on_keys(
@@ -20,7 +20,8 @@ def join_on_keys(
     the join never shares a partitioning with an aggregate before or after it, which leaves adaptive
     execution free to split a hot key of `rows` over many tasks.
     """
-    partners = {key: f"_partner_{position}" for position, key in enumerate(keys)}
+    aliases = distinct_names((f"_partner_{position}" for position in range(len(keys))), reserved=rows.columns)
+    partners = dict(zip(keys, aliases.values()))
     matches = [f"{quoted(key)} <=> {partner}" for key, partner in partners.items()]
     if all(rows.schema[key].dataType == lookup.schema[key].dataType for key in keys):
         # `least` is a conjunction here, written so that the planner doesn't take the keys up again.
