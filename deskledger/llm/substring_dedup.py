@@ -124,7 +124,8 @@ class _Level:
         keys, offsets = self._unpack(bucket["keys"])
         repeated = is_repeated(keys)
         counts = row_sums(repeated, offsets, np.int64)
-        return pa.table({"asker": bucket["asker"], "keys": _pack(keys[repeated], offsets_of(counts))}).filter(counts > 0)
+        answers = pa.table({"asker": bucket["asker"], "keys": _pack(keys[repeated], offsets_of(counts))})
+        return answers.filter(counts > 0)
 
     def _mark(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         repeated = pd.Index(self._unpack(answers["keys"])[0]).unique()

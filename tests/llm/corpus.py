@@ -15,10 +15,11 @@ SYLLABLES = {
     "dd": "да ни ко ла ре му ще зы".split(),
 }
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "a\u00a0b\u2003c\x1fd\x85e", "😀 é\u0301 中文 \x00 end\r\n", "12 !?"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "12 !?"]
+ODD_TEXTS += ["a\u00a0b\u2003c\x1fd\x85e", "😀 é\u0301 中文 \x00 end\r\n"]
 
 # Names that the operators use for columns of their own along the way.
-CLASHING_NAMES = ["key", "variant", "result", "fields", "row", "line", "bucket", "size", "place", "odd.name"]
+CLASHING_NAMES = ["key", "variant", "result", "fields", "row", "line", "bucket", "size", "_partner_0", "odd.name"]
 
 
 def words_of(text):
