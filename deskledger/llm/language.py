@@ -46,7 +46,8 @@ class TrainingPlan:
     max_languages: int = 500
     hash_bits: int = 18
     dimensions: int = 16
-    steps: int = 1500
+    epochs: int = 2
+    min_steps: int = 1000
     batch_size: int = 16
     learning_rate: float = 0.5
     precision: float = 0.99
@@ -190,14 +191,15 @@ def _descend(texts: pa.Array, labels: np.ndarray, languages: tuple[str, ...], pl
 
     embeddings = np.zeros((1 << plan.hash_bits, plan.dimensions), np.float32)
     weights = random.normal(size=(plan.dimensions, len(languages))).astype(np.float32)
-    for step in range(plan.steps if len(usable) else 0):
+    steps = max(plan.min_steps, plan.epochs * len(usable) // plan.batch_size) if len(usable) else 0
+    for step in range(steps):
         batch = random.choice(usable, plan.batch_size)
         sizes = counts[batch]
         buckets = features[ranges(starts[batch], sizes)]
         hidden = row_sums(embeddings[buckets], offsets_of(sizes)) / sizes[:, None]
         error = _softmax(hidden @ weights)
         error[np.arange(len(batch)), labels[batch]] -= 1
-        rate = plan.learning_rate * (1 - step / plan.steps)
+        rate = plan.learning_rate * (1 - step / steps)
         moves = (rate * (error @ weights.T) / sizes[:, None]).astype(np.float32)
         cells = buckets[:, None] * plan.dimensions + np.arange(plan.dimensions)
         np.subtract.at(embeddings.reshape(-1), cells.reshape(-1), moves[owners(sizes)].reshape(-1))

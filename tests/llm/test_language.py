@@ -9,7 +9,7 @@ from tests.helpers import frame
 from tests.llm.corpus import SYLLABLES, by_id, documents, has_own_columns, listed, prose, with_clashing_columns
 
 LABELLED = "text string, lang string"
-PLAN = TrainingPlan(max_documents=400, steps=400)
+PLAN = TrainingPlan(max_documents=400, min_steps=400)
 TRAINING = [(prose(seed, 80, language), language) for language in SYLLABLES for seed in range(150)]
 TRAINING += [(None, "aa"), ("", "bb"), ("123", "digits"), (prose(0, 9, "cc"), None), TRAINING[0]]
 
