@@ -27,6 +27,9 @@ from deskledger.llm.texts import code_points, map_characters, text_bytes
 UNDETERMINED = "und"
 MAX_NGRAM = 4
 
+# Noisy labels can put any precision out of reach. A prediction with odds of three to one is kept all the same.
+ALWAYS_ACCEPTED = 0.75
+
 _BOUNDARY = 1
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -208,31 +211,31 @@ def _descend(texts: pa.Array, labels: np.ndarray, languages: tuple[str, ...], pl
 
 
 def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray, precision: float) -> LanguageModel:
-    """Fit the temperature by likelihood, then accept as many predictions as `precision` allows.
+    """Fit the temperature by likelihood, then accept as many predictions as an expected `precision` allows.
 
-    The limit for known n-grams lies halfway between what hash collisions alone give and what all but the
-    strangest hundredth of the calibration texts reach.
+    The likelihood allows for a share of wrong labels, as on a passage in another language, which would otherwise
+    make the model doubt every text. Among fits that are about equally good, the flattest wins. The limit
+    for known n-grams lies halfway between what hash collisions alone give and what all but the strangest
+    hundredth of the calibration texts reach.
     """
     averages, n_grams = _Subwords(texts, len(model.known)).averages(model.folded())
     logits, known = averages[:, :-1], averages[:, -1]
-    # Slightly smoothed targets keep the temperature finite when no calibration text is misjudged.
-    doubt = 1 / (len(labels) + 2)
-    targets = np.eye(len(model.languages))[labels] * (1 - doubt) + doubt / len(model.languages)
+    noise = np.geomspace(1e-4, 0.2, 16)[:, None]
 
     def loss(candidate: LanguageModel) -> float:
-        return -np.sum(targets * np.log(candidate.probabilities(logits, n_grams) + 1e-300))
+        of_label = candidate.probabilities(logits, n_grams)[np.arange(len(labels)), labels]
+        return -np.log((1 - noise) * of_label + noise / len(model.languages)).sum(axis=1).max()
 
-    grid = product(np.geomspace(0.004, 4, 31).tolist(), np.linspace(0, 1, 6).tolist())
-    model = min((replace(model, sharpness=sharpness, length_power=power) for sharpness, power in grid), key=loss)
+    grid = product(np.linspace(0, 1, 6).tolist(), np.geomspace(0.008, 8, 31).tolist())
+    candidates = [replace(model, sharpness=sharpness, length_power=power) for power, sharpness in grid]
+    losses = np.array([loss(candidate) for candidate in candidates])
+    model = candidates[np.argmax(losses <= losses.min() + 0.5)]
 
-    probabilities = model.probabilities(logits, n_grams)
-    order = np.argsort(-probabilities.max(axis=1), kind="stable")
-    right_so_far = np.cumsum(probabilities.argmax(axis=1)[order] == labels[order]) / np.arange(1, len(order) + 1)
-    accepted = np.flatnonzero(right_so_far >= precision).max(initial=-1) + 1
-    best_refused = probabilities[order[accepted:]].max(initial=0.0)
+    scores = np.sort(model.probabilities(logits, n_grams).max(axis=1))[::-1]
+    refused = scores[np.cumsum(scores) < precision * np.arange(1, len(scores) + 1)]
     return replace(
         model,
-        min_score=float(np.clip(best_refused, model.min_score, precision)),
+        min_score=min(float(refused.max(initial=model.min_score)), ALWAYS_ACCEPTED),
         min_known=float(model.known.mean() + np.quantile(known, 0.01)) / 2,
     )
 

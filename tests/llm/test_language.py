@@ -51,6 +51,13 @@ def test_languages_that_cannot_be_told_apart_are_rejected(spark):
     assert not any(found[number]["rejected"] for number in range(50, 100))
 
 
+def test_some_wrong_labels_do_not_make_the_model_reject_clean_texts(spark):
+    rows = [(text, "aa" if number % 12 == 0 else label) for number, (text, label) in enumerate(TRAINING)]
+    noisy = train_language_model(frame(spark, LABELLED, rows), PLAN)
+    texts = [prose(seed, 8, language) for language in SYLLABLES for seed in range(1000, 1050)]
+    assert identify_language(documents(spark, texts), noisy).where("rejected").isEmpty()
+
+
 def test_the_model_does_not_depend_on_the_order_of_rows(spark, model):
     again = train_language_model(frame(spark, LABELLED, TRAINING[::-1]).repartition(5), PLAN)
     assert again.languages == tuple(SYLLABLES) and np.array_equal(again.embeddings, model.embeddings)
