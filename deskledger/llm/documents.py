@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskledger.llm.texts import SLICE_BYTES, byte_sizes, slices
@@ -17,6 +17,8 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 # A document is its id and a hash of its text, so rows that share an id never get each other's results.
 KEY = ("doc_id", "variant")
 
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keyed(docs: DataFrame) -> DataFrame:
     """Only the `KEY` columns and the text."""
@@ -68,9 +70,19 @@ def text_function(
         results = (compute(*(column[part] for column in columns)) for part in parts)
         return pa.concat_arrays([pa.record_batch(dict(result)).to_struct_array() for result in results])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(over_slices, f"struct<{fields}>")
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A Python worker holds a whole batch and its results, and Spark's default of 64 MB is meant for short rows.
+
+    Plans run later, so the setting has to stay. A session that has its own value keeps it.
+    """
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, "8m")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` mentions it, also inside a function over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

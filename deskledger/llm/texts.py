@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut rows of the given sizes into stretches of about `limit`, which bounds the memory of working on one."""
-    filled = offsets_of(sizes + _ROW_OVERHEAD)[:-1] // limit
-    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(sizes)]
-    return (slice(start, end) for start, end in zip(cuts, cuts[1:]))
+    """Cut rows of the given sizes into even stretches of about `limit`, which bounds the memory for each."""
+    filled = offsets_of(sizes + _ROW_OVERHEAD)
+    stretch = filled[:-1] * max(1, round(filled[-1] / limit)) // max(filled[-1], 1)
+    cuts = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(sizes)]
+    return (slice(start, end) for start, end in pairwise(cuts))
 
 
 def byte_sizes(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
