@@ -126,10 +126,12 @@ def test_integers_keep_all_digits_and_may_carry_a_zero_fraction(spark):
     assert evaluate(spark, expected, parse_as("text", "bigint")) == expected
 
 
-def test_a_column_gets_the_narrowest_type_that_fits_all_values(spark):
-    rows = [("1", "1", "True", "true", None, "9" * 20), (None, "2.5", "FALSE", "1", None, "1")]
-    table = frame(spark, ", ".join(f"{name} string" for name in "abcdef"), rows)
-    assert list(infer_types(table, table.columns).values()) == "bigint double boolean string string double".split()
+def test_a_column_gets_the_narrowest_type_that_holds_all_values_without_loss(spark):
+    rows = [("1", "1", "True", "true", None, "9" * 20, "1" + "0" * 20, "1e-400")]
+    rows += [(None, "2.5", "FALSE", "1", None, "1", "1", "0")]
+    table = frame(spark, ", ".join(f"{name} string" for name in "abcdefgh"), rows)
+    expected = "bigint double boolean string string string double string".split()
+    assert list(infer_types(table, table.columns).values()) == expected
 
 
 def test_means_are_rounded_down_exactly(spark):
