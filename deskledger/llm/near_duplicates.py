@@ -8,6 +8,8 @@ is a connected group of linked texts. No bucket is capped and no bucket is expan
    of a small cell, or one block of a large one. This links nearly everything, in linear time.
 3. A bucket whose nodes are now in one class needs no more work. The other buckets form cells again, and every
    node outside a cell's largest class is a probe. So each pair that could still join two classes is compared.
+4. Before that, a large cell sheds the texts that have too little in common with all other classes together to reach
+   the threshold. So a crowd that merely shares boilerplate costs linear time as well.
 
 Cells are cut into tiles of two blocks of bounded size. A task compares a tile's texts in memory and reports only
 the links that join two classes, so the links never outnumber the texts that it was given.
@@ -34,6 +36,9 @@ from deskledger.scratch import Scratch, materialize
 _CONTENT = ("content_low", "content_high")
 _BLOCK_TEXTS = 600
 
+# From this size on, copying a cell's texts to all its tiles costs more than shuffling their shingles once.
+_LARGE_CELL_BLOCKS = 3
+
 
 @dataclass(frozen=True)
 class NearDuplicateSearch:
@@ -64,6 +69,12 @@ class NearDuplicateSearch:
             "buckets": list_array(np.arange(len(texts) + 1) * self.bands, buckets.reshape(-1).view(np.int64)),
         }
 
+    def weigh(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """Each text's shingles with their shares of its weight."""
+        shingles = self.shingles(texts)
+        entries = pa.record_batch({"shingle": shingles.hashes.view(np.int64), "share": shingles.shares()})
+        return {"shingles": list_array(shingles.offsets, entries.to_struct_array())}
+
     def link(self, tile: pa.Table) -> pa.Table:
         """Compare a tile's leading texts with all its texts of other labels, and link the labels that match."""
         texts, labels = tile["text"].combine_chunks(), tile["label"].to_numpy().copy()
@@ -124,19 +135,20 @@ def _links(nodes: DataFrame, texts: DataFrame, search: NearDuplicateSearch, scra
     """A link from each node that has near duplicates to the least node of its class."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     members = scratch.table(join_on_keys(entries, _mixed_buckets(entries, "node"), ["bucket"]))
-    cost = F.greatest(F.col("size") / search.block_words, F.lit(1 / _BLOCK_TEXTS)).alias("cost")
+    cost = F.expr(f"least(greatest(size / {search.block_words}, 1 / {_BLOCK_TEXTS}), 1) AS cost")
     involved = join_on_keys(nodes, members.groupBy("node").agg(F.min("cell").alias("home")), ["node"])
     wanted = involved.select("first.doc_id", "first.variant", "node", "home", "buckets", cost)
     fetched = join_on_keys(texts, wanted.hint("shuffle_hash"), KEY)
     candidates = scratch.table(fetched.drop(*KEY).dropDuplicates(["node"]))
 
     def compare(cells: DataFrame) -> DataFrame:
-        tiles = _tiles(scratch.table(cells), candidates.select("node", "text", "buckets"))
+        tiles = _tiles(cells, candidates.select("node", "text", "buckets"))
         by_tile = tiles.groupBy("cell", "row", "column")
         return by_tile.applyInArrow(lambda tile: search.link(tile), "high long, low long")
 
-    links = links_to_least(compare(_first_cells(candidates)), scratch)
-    further = compare(_unsettled_cells(_labelled(members.drop("cell"), links), candidates))
+    links = links_to_least(compare(scratch.table(_first_cells(candidates))), scratch)
+    unsettled = scratch.table(_unsettled_cells(_labelled(members.drop("cell"), links), candidates))
+    further = compare(_without_loners(unsettled, candidates, search, scratch))
     return links_to_least(links.union(further), scratch)
 
 
@@ -153,10 +165,11 @@ def _mixed_buckets(entries: DataFrame, by: str) -> DataFrame:
 
 
 def _first_cells(candidates: DataFrame) -> DataFrame:
-    """Rows of `cell`, `node`, `label`, `cost` and whether the node `probes`, which about one block of a cell does."""
+    """Rows of `cell`, `node`, `label`, `cost` (a share of a block) and whether the node `probes`."""
     members = candidates.selectExpr("home AS cell", "node", "node AS label", "cost")
     sized = join_on_keys(members, members.groupBy("cell").agg(F.ceil(F.sum("cost")).alias("blocks")), ["cell"])
-    return sized.select(*members.columns, (_spread("node", F.col("blocks"), seed=1) == 0).alias("probes"))
+    is_drawn = _spread("node", F.col("blocks"), seed=1) == 0
+    return sized.select(*members.columns, (F.expr("node = cell") | is_drawn).alias("probes"))
 
 
 def _unsettled_cells(members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -168,6 +181,28 @@ def _unsettled_cells(members: DataFrame, candidates: DataFrame) -> DataFrame:
     return costed.selectExpr("cell", "node", "label", "cost", "label != largest AS probes")
 
 
+def _without_loners(
+    cells: DataFrame, candidates: DataFrame, search: NearDuplicateSearch, scratch: Scratch
+) -> DataFrame:
+    """Take those texts out of the large cells that can't be linked to any text of another class in them.
+
+    A similarity is at most the share of a text's weight that lies on shared shingles.
+    """
+    large = cells.groupBy("cell").agg(F.expr(f"sum(cost) > {_LARGE_CELL_BLOCKS} AS is_large")).where("is_large")
+    if large.isEmpty():
+        return cells
+    marked = join_on_keys(cells, large, ["cell"], "left")
+    crowd = marked.where("is_large").select("node", "label").distinct()
+    texts = scratch.table(join_on_keys(candidates.select("node", "text"), crowd.hint("shuffle_hash"), ["node"]))
+    weigh = text_function(search.weigh, "shingles array<struct<shingle long, share double>>")
+    shingles = texts.select("node", "label", F.inline(weigh("text")["shingles"]))
+    spread = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label) AS crosses"))
+    crossing = join_on_keys(shingles, scratch.table(spread.where("crosses")), ["shingle"])
+    reaches = crossing.groupBy("node").agg((F.sum("share") >= search.threshold - 1e-6).alias("reaches"))
+    hopeful = join_on_keys(marked, reaches, ["node"], "left").where("is_large IS NULL OR reaches")
+    return scratch.table(hopeful.select(*cells.columns))
+
+
 def _tiles(cells: DataFrame, texts: DataFrame) -> DataFrame:
     """Copy each member's text to its tiles. A cell's probes fill its first blocks, and each meets all later blocks.
 

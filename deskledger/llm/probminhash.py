@@ -54,6 +54,10 @@ class Shingles:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def shares(self) -> np.ndarray:
+        """Each shingle's share of its text's weight."""
+        return self.weights / np.repeat(row_sums(self.weights, self.offsets), np.diff(self.offsets))
+
     def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
         """128 bits that are equal for texts with the same weighted shingles."""
         low = combine(self.hashes, self.weights)
@@ -104,8 +108,7 @@ class Shingles:
         If the shared shingles make up the shares a and b of two texts, the similarity is at most ab / (a + b - ab).
         Both shares are matrix products, taken over a bounded number of shingles at a time.
         """
-        text = owners(np.diff(self.offsets))
-        shares = self.weights / row_sums(self.weights, self.offsets)[text]
+        text, shares = owners(np.diff(self.offsets)), self.shares()
         shared = np.flatnonzero(is_repeated(self.hashes))
         shared = shared[np.argsort(self.hashes[shared])]
         column = np.cumsum(changes(self.hashes[shared])) - 1

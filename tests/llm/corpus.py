@@ -3,8 +3,10 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from deskledger.scratch import Scratch
 from tests.helpers import frame
 
 # Made-up languages, each with syllables of its own.
@@ -56,3 +58,16 @@ def by_id(rows):
 def python_steps(rows):
     """The steps of a DataFrame's plan that run Python on the executors."""
     return re.findall(r"\w*(?:EvalPython|InPandas|InArrow)\w*", rows._jdf.queryExecution().executedPlan().toString())
+
+
+def record_scratch_tables(monkeypatch):
+    """A list that gets the plan and the row count of every scratch table that is written from now on."""
+    written, write = [], Scratch.table
+
+    def recording(self, rows, *further):
+        table = write(self, rows, *further)
+        written.append((rows, sum(pq.read_metadata(file).num_rows for file in table.inputFiles())))
+        return table
+
+    monkeypatch.setattr(Scratch, "table", recording)
+    return written

@@ -11,7 +11,16 @@ import pytest
 from deskledger.llm.near_duplicates import NearDuplicateSearch, drop_near_duplicates, near_duplicate_classes
 from deskledger.llm.probminhash import Shingles
 from tests.helpers import bag
-from tests.llm.corpus import ODD_TEXTS, documents, has_own_columns, listed, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    has_own_columns,
+    listed,
+    prose,
+    record_scratch_tables,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def weights(text, length=5):
@@ -78,6 +87,15 @@ def test_classes_match_a_comparison_of_all_pairs(spark, block_words):
     assert bag(found) == bag(classes_by_hand(rows))
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    written = record_scratch_tables(monkeypatch)
+    own_words = (" ".join(f"word{number}x{place}" for place in range(25)) for number in range(1000))
+    docs = documents(spark, [f"{prose('boilerplate', 75)} {words}" for words in own_words])
+    assert near_duplicate_classes(docs, NearDuplicateSearch(block_words=1000)).where("NOT kept").isEmpty()
+    _, before, after = [n_rows for step, n_rows in written if "probes" in step.columns]
+    assert before > 1000 and after == 0
+
+
 def test_the_least_id_of_each_class_stays_with_its_columns(spark):
     text = prose(0, 200)
     docs = with_clashing_columns(documents(spark, [(7, text), (3, edited(text, 1, 0)), (5, text), (9, prose(1, 200))]))
