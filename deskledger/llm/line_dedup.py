@@ -171,7 +171,7 @@ def _near_copies(entries: DataFrame, segments: _Segments, max_bucket: int, scrat
         if unsettled.isEmpty():
             return reduce(DataFrame.union, found)
         indexed = join_on_keys(entries.where("indexed"), unsettled.select("key").distinct(), ["key"], "left_semi")
-        refined = unsettled.withColumn("indexed", F.lit(False)).union(indexed.withColumn("probing", F.lit(False)))
+        refined = unsettled.withColumn("indexed", F.lit(False)).unionByName(indexed.withColumn("probing", F.lit(False)))
         slots = segments.with_keys(refined).selectExpr("*", "posexplode(keys) AS (slot, key)")
         entries = segments.cut_out(slots.where("key IS NOT NULL"))
 
