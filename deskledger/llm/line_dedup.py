@@ -25,9 +25,12 @@ from deskledger.scratch import Scratch, materialize
 
 _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, variant, line_no)"
 
+# A sketch costs about as much as one verification, so it pays only for a line that meets several others.
+_SKETCH_WORDS, _SKETCH_FROM_BUCKET = 4, 5
+
 
 def remove_duplicate_lines(
-    docs: DataFrame, max_edits: int = 2, min_near_chars: int = 20, max_bucket: int = 256
+    docs: DataFrame, max_edits: int = 2, min_near_chars: int = 20, max_bucket: int = 2048
 ) -> DataFrame:
     """Remove from `text` each line that an earlier line of the corpus equals or nearly equals.
 
@@ -94,7 +97,7 @@ class _Segments:
         return stepped.selectExpr(*rows.drop("key").columns, f"array({keys}) AS keys")
 
     def cut_out(self, entries: DataFrame) -> DataFrame:
-        """Take the substring of each entry's `slot` out of `rest`. An entry stays `indexed` only by its own segments."""
+        """Take each entry's `slot` out of its `rest`. An entry stays `indexed` only by its own segments."""
         cuts = ", ".join(f"array{tuple(cut)}" for cut in self._cuts)
         cut = _Cut("cut[0]", "cut[1]", "cut[2]")
         located = entries.selectExpr("*", f"array({cuts})[slot] AS cut", "length(rest) AS size")
@@ -141,7 +144,8 @@ def _with_lines(shared: DataFrame, texts: DataFrame) -> DataFrame:
     def fetch(lines: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("line", lines[entry["line_no"]]))
 
-    fetched = join_on_keys(texts, wanted.hint("shuffle_hash"), KEY).select(*KEY, F.inline(let(F.split("text", "\n"), fetch)))
+    joined = join_on_keys(texts, wanted.hint("shuffle_hash"), KEY)
+    fetched = joined.select(*KEY, F.inline(let(F.split("text", "\n"), fetch)))
     roles = "true AS indexed", "true AS probing"
     return fetched.selectExpr("key", "slot", f"{_PLACE} AS place", "line", "line AS rest", *roles).distinct()
 
@@ -153,18 +157,22 @@ def _near_copies(entries: DataFrame, segments: _Segments, max_bucket: int, scrat
     the key stands for, and whether the line is `indexed` under the key, is `probing` it, or both.
     """
     is_close = within_edits(F.col("line"), F.col("other_line"), segments.max_edits)
-    is_copy = F.expr("key = other_key AND place > other_place") & is_close
+    flips = " + ".join(f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in range(_SKETCH_WORDS))
+    may_be_close = f"coalesce({flips}, 0) <= {6 * segments.max_edits}"
+    is_copy = F.expr(f"key = other_key AND {may_be_close} AND place > other_place") & is_close
+    sketch = F.when((F.col("n_indexed") >= _SKETCH_FROM_BUCKET) & ~F.col("crowded"), _trigram_parities(F.col("rest")))
     found = []
     while True:
         unsized = scratch.table(entries)
         is_crowded = F.expr(f"count(*) > {max_bucket} AND min(length(rest)) > {segments.max_edits} AS crowded")
-        buckets = unsized.where("indexed").groupBy("key").agg(is_crowded, F.min("place").alias("first"))
-        entries = scratch.table(join_on_keys(unsized, buckets, ["key"]))
+        figures = is_crowded, F.count("*").alias("n_indexed"), F.min("place").alias("first")
+        buckets = unsized.where("indexed").groupBy("key").agg(*figures)
+        entries = scratch.table(join_on_keys(unsized, buckets, ["key"]).withColumn("sketch", sketch))
         scratch.release(unsized)
 
         probes = entries.where("probing AND place > first")
-        others = entries.where("indexed AND (place = first OR NOT crowded)").select("key", "place", "line")
-        copies = probes.join(others.toDF("other_key", "other_place", "other_line"), is_copy, "left_semi")
+        others = entries.where("indexed AND (place = first OR NOT crowded)")
+        copies = probes.join(others.toDF(*(f"other_{name}" for name in others.columns)), is_copy, "left_semi")
         found.append(scratch.table(copies.select("place")))
 
         unsettled = probes.where("crowded").join(found[-1].distinct(), "place", "left_anti")
@@ -176,6 +184,24 @@ def _near_copies(entries: DataFrame, segments: _Segments, max_bucket: int, scrat
         entries = segments.cut_out(slots.where("key IS NOT NULL"))
 
 
+def _trigram_parities(text: Column) -> Column:
+    """A sketch in which each trigram flips one bit. An edit replaces three trigrams at most, so it flips six."""
+
+    def hashes(letters: Column) -> Column:
+        return F.transform(letters, lambda letter, at: F.hash(letter, F.get(letters, at + 1), F.get(letters, at + 2)))
+
+    def word(trigrams: Column, number: int) -> Column:
+        own = F.filter(trigrams, lambda trigram: F.pmod(F.shiftright(trigram, 6), F.lit(_SKETCH_WORDS)) == number)
+        return F.aggregate(own, F.expr("0L"), lambda bits, trigram: bits.bitwiseXOR(_bit(trigram)))
+
+    return let(let(F.split(text, ""), hashes), lambda found: F.array(*(word(found, n) for n in range(_SKETCH_WORDS))))
+
+
+def _bit(number: Column) -> Column:
+    """The 64-bit word with only the bit that the low six bits of `number` name."""
+    return F.call_function("shiftleft", F.expr("1L"), number)
+
+
 def _rebuild(lines: Column, verdict: Column) -> Column:
     firsts, near = (F.coalesce(verdict[name], F.array()) for name in ("firsts", "near"))
     blanks = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(WORD_CHARACTER), number)))
