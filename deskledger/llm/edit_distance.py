@@ -11,6 +11,8 @@ from deskledger.llm.documents import let
 
 MAX_EDITS = 30
 
+_SKETCH_WORDS = 4
+
 
 def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     """Whether at most `max_edits` insertions, deletions and substitutions of code points turn one into the other.
@@ -25,16 +27,41 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     return F.when(F.abs(F.length(one) - F.length(other)) > max_edits, False).otherwise(distance <= max_edits)
 
 
-def _after_common_start(pair: Column) -> Column:
-    """Two strings without their common start, which is found by bisection, and reversed."""
+def common_start(pair: Column) -> Column:
+    """How many characters two strings start alike with, by bisection. Equal strings give at least their length."""
 
     def extend(common: Column, exponent: Column) -> Column:
         longer = common + F.call_function("shiftleft", F.lit(1), exponent)
         return F.when(F.left(pair[0], longer) == F.left(pair[1], longer), longer).otherwise(common)
 
-    exponents = F.sequence(F.log2(F.octet_length(pair[0]) + 1).cast("int"), F.lit(0))
-    common = F.aggregate(exponents, F.lit(0), extend)
-    return let(common, lambda length: F.transform(pair, lambda text: F.reverse(F.substr(text, length + 1))))
+    return F.aggregate(F.sequence(F.log2(F.octet_length(pair[0]) + 1).cast("int"), F.lit(0)), F.lit(0), extend)
+
+
+def trigram_sketch(text: Column) -> Column:
+    """A few words in which each of the text's trigrams flips one bit."""
+
+    def hashes(letters: Column) -> Column:
+        return F.transform(letters, lambda letter, at: F.hash(letter, F.get(letters, at + 1), F.get(letters, at + 2)))
+
+    def flip(bits: Column, trigram: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), trigram.bitwiseAND(63)))
+
+    def word(trigrams: Column, number: int) -> Column:
+        own = F.filter(trigrams, lambda trigram: F.pmod(F.shiftright(trigram, 6), F.lit(_SKETCH_WORDS)) == number)
+        return F.aggregate(own, F.expr("0L"), flip)
+
+    return let(let(F.split(text, ""), hashes), lambda found: F.array(*(word(found, n) for n in range(_SKETCH_WORDS))))
+
+
+def sketches_allow(one: Column, other: Column, max_edits: int) -> Column:
+    """False only if the texts are further apart: an edit replaces three trigrams at most. A null sketch allows all."""
+    flips = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(_SKETCH_WORDS))
+    return F.zeroifnull(flips) <= 6 * max_edits
+
+
+def _after_common_start(pair: Column) -> Column:
+    """Two strings without their common start, reversed."""
+    return let(common_start(pair), lambda length: F.transform(pair, lambda text: F.reverse(F.substr(text, length + 1))))
 
 
 def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:

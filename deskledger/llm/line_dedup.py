@@ -7,7 +7,8 @@ the same place, and it probes only those substrings that its length allows. Line
 
 Templated lines share segments without being near copies, and a bucket of them can be huge. Such a bucket is not
 expanded into pairs. Its lines are tried against its first line, which settles a crowd of true copies. For those
-that remain, the shared segment is cut out and the rest is partitioned again, until the buckets are small.
+that remain, the shared segment is cut out and the rest is partitioned again, across the stretch in which the
+bucket's lines differ, until the buckets are small.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskledger.llm.documents import KEY, WORD_CHARACTER, attach, keyed, let
-from deskledger.llm.edit_distance import within_edits
+from deskledger.llm.edit_distance import common_start, sketches_allow, trigram_sketch, within_edits
 from deskledger.operators.relational import join_on_keys
 from deskledger.scratch import Scratch, materialize
 
 _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, variant, line_no)"
+_NO_MARGINS = ("0 AS head", "0 AS tail")
 
 # A sketch costs about as much as one verification, so it pays only for a line that meets several others.
-_SKETCH_WORDS, _SKETCH_FROM_BUCKET = 4, 5
+_SKETCH_FROM_BUCKET = 5
 
 
 def remove_duplicate_lines(
@@ -68,6 +70,7 @@ class _Segments:
 
     Some unchanged segment i of a near copy has at most i edits before it and at most `max_edits - i` after it,
     which limits its shift from both sides. The first `max_edits + 1` slots are the text's own segments.
+    They share the text evenly, except that the first also takes its `head` and the last its `tail`.
     """
 
     def __init__(self, max_edits: int):
@@ -107,13 +110,14 @@ class _Segments:
 
     def _step(self, shorter_by: int | str) -> str:
         """The size of all segments but the last. Long texts round it down, so similar lengths share most keys."""
-        even = f"CAST((size - ({shorter_by})) div {self.max_edits + 1} AS int)"
+        even = f"CAST((size - head - tail - ({shorter_by})) div {self.max_edits + 1} AS int)"
         return f"IF({even} < 16, {even}, {even} & -8)"
 
     def _extent(self, cut: _Cut, step: str) -> str:
         """A cut's start and size."""
-        last_size = f"size - ({cut.shorter_by}) - {self.max_edits} * {step}"
-        return f"{cut.segment} * {step} + ({cut.shift} + 1), IF({cut.segment} = {self.max_edits}, {last_size}, {step})"
+        start = f"IF({cut.segment} = 0, 0, head + {cut.segment} * {step})"
+        end = f"IF({cut.segment} = {self.max_edits}, size - ({cut.shorter_by}), head + ({cut.segment} + 1) * {step})"
+        return f"{start} + ({cut.shift} + 1), {end} - {start}"
 
 
 def _first_occurrences(texts: DataFrame, segments: _Segments, min_near_chars: int) -> DataFrame:
@@ -125,6 +129,7 @@ def _first_occurrences(texts: DataFrame, segments: _Segments, min_near_chars: in
         "xxhash64(1, line) AS high",
         f"IF(length(left(line, {min_near_chars})) = {min_near_chars}, line, '') AS rest",
         "0L AS key",
+        *_NO_MARGINS,
     )
     firsts = segments.with_keys(worded).groupBy("low", "high").agg(F.min(F.struct("place", "keys")).alias("first"))
     return firsts.select("first.place.*", "first.keys").drop("unnamed")
@@ -146,8 +151,8 @@ def _with_lines(shared: DataFrame, texts: DataFrame) -> DataFrame:
 
     joined = join_on_keys(texts, wanted.hint("shuffle_hash"), KEY)
     fetched = joined.select(*KEY, F.inline(let(F.split("text", "\n"), fetch)))
-    roles = "true AS indexed", "true AS probing"
-    return fetched.selectExpr("key", "slot", f"{_PLACE} AS place", "line", "line AS rest", *roles).distinct()
+    entries = fetched.selectExpr("key", "slot", f"{_PLACE} AS place", "line").distinct()
+    return entries.selectExpr("*", "line AS rest", "true AS indexed", "true AS probing", *_NO_MARGINS)
 
 
 def _near_copies(entries: DataFrame, segments: _Segments, max_bucket: int, scratch: Scratch) -> DataFrame:
@@ -156,16 +161,18 @@ def _near_copies(entries: DataFrame, segments: _Segments, max_bucket: int, scrat
     An entry has a bucket `key`, the `place` and text of a `line`, the `rest` of the line without the segments that
     the key stands for, and whether the line is `indexed` under the key, is `probing` it, or both.
     """
-    is_close = within_edits(F.col("line"), F.col("other_line"), segments.max_edits)
-    flips = " + ".join(f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in range(_SKETCH_WORDS))
-    may_be_close = f"coalesce({flips}, 0) <= {6 * segments.max_edits}"
-    is_copy = F.expr(f"key = other_key AND {may_be_close} AND place > other_place") & is_close
-    sketch = F.when((F.col("n_indexed") >= _SKETCH_FROM_BUCKET) & ~F.col("crowded"), _trigram_parities(F.col("rest")))
+    is_copy = (
+        F.expr("key = other_key")
+        & sketches_allow(F.col("sketch"), F.col("other_sketch"), segments.max_edits)
+        & F.expr("place > other_place")
+        & within_edits(F.col("line"), F.col("other_line"), segments.max_edits)
+    )
+    is_crowded = F.expr(f"count(*) > {max_bucket} AND min(length(rest)) > {segments.max_edits} AS crowded")
+    figures = is_crowded, F.count("*").alias("n_indexed"), F.min("place").alias("first")
+    sketch = F.when((F.col("n_indexed") >= _SKETCH_FROM_BUCKET) & ~F.col("crowded"), trigram_sketch(F.col("rest")))
     found = []
     while True:
         unsized = scratch.table(entries)
-        is_crowded = F.expr(f"count(*) > {max_bucket} AND min(length(rest)) > {segments.max_edits} AS crowded")
-        figures = is_crowded, F.count("*").alias("n_indexed"), F.min("place").alias("first")
         buckets = unsized.where("indexed").groupBy("key").agg(*figures)
         entries = scratch.table(join_on_keys(unsized, buckets, ["key"]).withColumn("sketch", sketch))
         scratch.release(unsized)
@@ -180,26 +187,23 @@ def _near_copies(entries: DataFrame, segments: _Segments, max_bucket: int, scrat
             return reduce(DataFrame.union, found)
         indexed = join_on_keys(entries.where("indexed"), unsettled.select("key").distinct(), ["key"], "left_semi")
         refined = unsettled.withColumn("indexed", F.lit(False)).unionByName(indexed.withColumn("probing", F.lit(False)))
-        slots = segments.with_keys(refined).selectExpr("*", "posexplode(keys) AS (slot, key)")
+        aimed = join_on_keys(refined, scratch.table(_margins(indexed, segments.max_edits)), ["key"])
+        slots = segments.with_keys(aimed).selectExpr("*", "posexplode(keys) AS (slot, key)")
         entries = segments.cut_out(slots.where("key IS NOT NULL"))
 
 
-def _trigram_parities(text: Column) -> Column:
-    """A sketch in which each trigram flips one bit. An edit replaces three trigrams at most, so it flips six."""
-
-    def hashes(letters: Column) -> Column:
-        return F.transform(letters, lambda letter, at: F.hash(letter, F.get(letters, at + 1), F.get(letters, at + 2)))
-
-    def word(trigrams: Column, number: int) -> Column:
-        own = F.filter(trigrams, lambda trigram: F.pmod(F.shiftright(trigram, 6), F.lit(_SKETCH_WORDS)) == number)
-        return F.aggregate(own, F.expr("0L"), lambda bits, trigram: bits.bitwiseXOR(_bit(trigram)))
-
-    return let(let(F.split(text, ""), hashes), lambda found: F.array(*(word(found, n) for n in range(_SKETCH_WORDS))))
+def _margins(indexed: DataFrame, max_edits: int) -> DataFrame:
+    """Per bucket: the `head` and `tail` that nine in ten of its lines share with its first, leaving room for segments.
 
-
-def _bit(number: Column) -> Column:
-    """The 64-bit word with only the bit that the low six bits of `number` name."""
-    return F.call_function("shiftleft", F.expr("1L"), number)
+    Without them, most new segments of a template with one variable field would be as crowded as the last.
+    """
+    paired = join_on_keys(indexed, indexed.where("place = first").selectExpr("key", "rest AS model"), ["key"])
+    pairs = F.array("rest", "model"), F.array(F.reverse("rest"), F.reverse("model"))
+    shared = (F.percentile_approx(let(pair, common_start), 0.1, 100) for pair in pairs)
+    sizes = paired.groupBy("key").agg(F.min(F.length("rest")) - (max_edits + 1), *shared)
+    return sizes.toDF("key", "room", "start", "end").selectExpr(
+        "key", "least(start, room) AS head", "least(end, room - least(start, room)) AS tail"
+    )
 
 
 def _rebuild(lines: Column, verdict: Column) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from deskledger.llm.edit_distance import within_edits
 from deskledger.llm.line_dedup import remove_duplicate_lines
-from deskledger.scratch import Scratch
 from tests.helpers import bag, frame
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -18,6 +17,7 @@ from tests.llm.corpus import (
     listed,
     prose,
     python_steps,
+    record_scratch_tables,
     with_clashing_columns,
     words_of,
 )
@@ -75,15 +75,22 @@ def test_removal_matches_a_comparison_of_all_pairs(spark, max_edits, max_bucket)
 
 
 def test_odd_rows_and_long_lines_without_any_python(spark, monkeypatch):
-    steps, write = [], Scratch.table
-    monkeypatch.setattr(Scratch, "table", lambda self, rows, *rest: steps.append(rows) or write(self, rows, *rest))
+    written = record_scratch_tables(monkeypatch)
     long, many = prose(0, 40_000), "\n".join(f"line {number % 9000}" for number in range(30_000))
     rows = [(None, "shared\nnameless"), *[(2, "shared\nown")] * 2, (2, "same id"), (3, long), (4, f"x{long}y")]
     cleaned = remove_duplicate_lines(with_clashing_columns(documents(spark, [*rows, (5, many)])))
     found = listed(cleaned)
     expected = [(None, "nameless"), *rows[1:5], (4, ""), (5, "\n".join(many.split("\n")[:9000]))]
     assert bag([(row["doc_id"], row["text"]) for row in found]) == bag(expected) and all(map(has_own_columns, found))
-    assert steps and not any(map(python_steps, [*steps, cleaned]))
+    assert written and not python_steps(cleaned) and not any(python_steps(step) for step, _ in written)
+
+
+def test_a_long_template_with_one_field_is_split_in_a_single_further_step(spark, monkeypatch):
+    written = record_scratch_tables(monkeypatch)
+    line = F.concat(F.lit(prose(0, 20)), F.md5(F.col("id").cast("string")), F.lit(prose(1, 40)))
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), line.alias("text"))
+    assert remove_duplicate_lines(docs).where("n_near_removed > 0").isEmpty()
+    assert sum("sketch" in step.columns for step, _ in written) == 2
 
 
 def test_empty_table(spark):
