@@ -23,7 +23,7 @@ def planted_corpus():
         110: f"{prose(110, 50)}\n{FOOTER}!",
         112: f"{prose(112, 50)} password=hunter22",
     }
-    labels = {key: ["aa", "bb"][key % 2] for key in texts} | {4: None}
+    labels = {key: ["aa", "bb"][key % 2] for key in texts} | {4: None, 102: None}
     return [(key, text, labels[key], None, text and len(text)) for key, text in texts.items()]
 
 
