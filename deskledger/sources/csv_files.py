@@ -1,24 +1,26 @@
 """Reading CSV files of any size in parallel, by the same grammar as the feeds (`functions.csv_text`).
 
 Spark cuts the files into byte ranges of whole lines. Whether a line starts a record depends on all quotes before
-it, so a first pass notes for each range only how it changes the state "inside quotes". Chaining these notes gives
-every range its opening state. In the second pass the lines of a range without quoted line breaks are records as
-they stand, and are not shuffled. In the other ranges the lines of each record are joined again.
+it, so a first pass notes, for each range, only the lines that can change the state "inside quotes". Chaining these
+notes gives every range its opening state, and from that the numbers of the lines that belong to a record with line
+breaks. The second pass takes all other lines as records, and sets those few aside to be joined again.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from deskledger.concurrency import run_together
 from deskledger.folders import Folder, literal_path
 from deskledger.functions.csv_text import fields_sql, is_cut_off_sql
 from deskledger.functions.names import distinct_names, quoted
 from deskledger.functions.text import present_sql
+from deskledger.operators.relational import compute_once
 from deskledger.scratch import Scratch
 from deskledger.session import default_setting
 
@@ -26,8 +28,10 @@ log = logging.getLogger(__name__)
 
 _RANGE = ["file", "start"]
 
-# Whether a line or range ends inside quotes if it starts outside them, and if it starts inside them.
-_OUTCOMES = ("opens", "stays")
+# A line or range `opens` if it ends inside quotes when it starts outside them, and `stays` if it ends inside them
+# when it starts inside. A *turn* is a line that doesn't just keep the state, with these two bits below its number.
+_TURN = "IF(opens OR NOT stays, 4 * line + 2 * int(opens) + int(stays), NULL)"
+_SET_ASIDE = -1
 
 
 class CsvFiles:
@@ -94,18 +98,20 @@ def parse_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -
     # Both passes must cut the files alike, even if the cluster grows in between.
     with default_setting(spark, "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)):
         lines = _lines(spark, paths)
-        ranges = scratch.table(_ranges(lines, [Folder(spark, path).encoded_path() for path in paths]))
-        width = ranges.agg(F.max("width")).first()[0] or 1
-        split = _records(lines, ranges).selectExpr("*", f"explode(array({fields_sql('text')})) AS fields")
-        records = split.selectExpr(
-            "delivery",
-            "cut_off",
-            "IF(is_header, fields, NULL) AS header",
-            "size(fields) AS n_fields",
-            *(f"{present_sql(f'get(fields, {index})')} AS field_{index}" for index in range(width)),
-            f"slice(fields, {width + 1}, size(fields)) AS further",
-        )
-        return scratch.table(records, ["delivery"])
+        notes = scratch.table(_notes(lines))
+        summaries = _files(notes, [Folder(spark, path).encoded_path() for path in paths]), _partial_lines(notes)
+        files, partial_lines = run_together(spark, [partial(scratch.table, summary) for summary in summaries])
+        width = files.agg(F.max("width")).first()[0] or 1
+        records = _split(_whole_lines(lines.join(files, "file").join(partial_lines, "line", "left")), width)
+        path = scratch.folder() / "records"
+        records.write.partitionBy("delivery").parquet(path)
+
+    def written() -> DataFrame:
+        return spark.read.schema(records.schema).parquet(literal_path(path))
+
+    joined = _joined(written().where(f"delivery = {_SET_ASIDE}").select("part.*"))
+    _split(joined, width).write.partitionBy("delivery").mode("append").parquet(path)
+    return written().where(f"delivery != {_SET_ASIDE}").drop("part")
 
 
 def summarize_records(records: DataFrame) -> DataFrame:
@@ -132,20 +138,49 @@ def _checked_header(path: str, summary: Row | None) -> list[str]:
 
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line with its range, a number that ascends within the range, and its `_OUTCOMES`."""
-    scan = spark.read.text([literal_path(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
-    located = scan.selectExpr(
+    """Each line with its byte range. Line numbers are unique, and consecutive within a range."""
+    return spark.read.text([literal_path(path) for path in paths], lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS start",
         "_metadata.file_size AS file_size",
         "monotonically_increasing_id() AS line",
         "value AS text",
     )
-    return located.selectExpr(
+
+
+def _notes(lines: DataFrame) -> DataFrame:
+    """The first pass: one row per byte range."""
+    outcomes = lines.selectExpr(
         "*",
         f"""contains(text, '"') AND {is_cut_off_sql("text")} AS opens""",
         f"""NOT contains(text, '"') OR {is_cut_off_sql("chr(34) || text")} AS stays""",
     )
+    notes = outcomes.groupBy(*_RANGE, "file_size").agg(
+        F.expr(f"sort_array(collect_list({_TURN})) AS turns"),
+        F.expr("min(IF(text IN ('', chr(13)), NULL, struct(start, line, text))) AS first_filled"),
+        F.expr("min(line) AS first_line"),
+        F.expr("max(line) AS last_line"),
+        F.expr("sum(octet_length(text) + 1) AS bytes"),
+    )
+    step = "(inside, turn) -> turn & IF(inside, 1, 2) > 0"
+    as_one_step = f"aggregate(turns, false, {step}) AS opens", f"aggregate(turns, true, {step}) AS stays"
+    return notes.selectExpr("*", *as_one_step)
+
+
+def _files(notes: DataFrame, roots: Sequence[str]) -> DataFrame:
+    """Per file: its `delivery`, its `header_line` and that line's `width`, and a last line without line feed."""
+    path = F.concat(F.regexp_replace("file", r"^[^/]*(//[^/]*)?", ""), F.lit("/"))
+    is_below = F.transform(F.lit([f"{root}/" for root in roots]), lambda root: path.startswith(root))
+    # The lines have one byte too many if the last has no line feed, and three too few after a byte-order mark.
+    unended = "IF(sum(bytes) - max(file_size) IN (1, -2), max_by(last_line, start), NULL) AS unended_line"
+    files = notes.groupBy("file").agg(F.expr("min(first_filled) AS first"), F.expr(unended))
+    return files.withColumn("place", F.array_position(is_below, True)).selectExpr(
+        "file",
+        "IF(place = 0, raise_error('No delivery holds ' || file), int(place) - 1) AS delivery",
+        "coalesce(first.line, unended_line) AS header_line",
+        f"size({fields_sql('first.text')}) AS width",
+        "unended_line",
+    )
 
 
 def _with_states(steps: DataFrame, order: WindowSpec, opening: Column) -> DataFrame:
@@ -160,67 +195,63 @@ def _with_states(steps: DataFrame, order: WindowSpec, opening: Column) -> DataFr
     return ended.withColumn("starts_inside", F.coalesce(F.lag("ends_inside").over(order), opening))
 
 
-def _ranges(lines: DataFrame, roots: Sequence[str]) -> DataFrame:
-    """What the second pass needs to know about each byte range."""
-    notes = lines.groupBy(*_RANGE, "file_size").agg(
-        F.expr("max(IF(opens = stays, 2 * line + int(opens), NULL)) AS last_set"),
-        F.expr("collect_list(IF(opens AND NOT stays, 2 * line, NULL)) AS flipped"),
-        F.expr("bool_or(opens) AS any_opens"),
-        F.expr("bool_and(stays) AS all_stay"),
-        F.expr("min(IF(text IN ('', chr(13)), NULL, struct(line, text))) AS first"),
-        F.expr("max(line) AS last_line"),
-        F.expr("sum(octet_length(text) + 1) AS bytes"),
-    )
-    flips = "size(filter(flipped, at -> at > coalesce(last_set, -1)))"
-    outcomes = (f"(coalesce(last_set, {state}) + {flips}) % 2 = 1 AS {name}" for state, name in enumerate(_OUTCOMES))
-    chained = _with_states(notes.selectExpr("*", *outcomes), Window.partitionBy("file").orderBy("start"), F.lit(False))
-
-    path = F.concat(F.regexp_replace("file", r"^[^/]*(//[^/]*)?", ""), F.lit("/"))
-    is_below = F.transform(F.lit([f"{root}/" for root in roots]), lambda root: path.startswith(root))
-    earlier = "OVER (PARTITION BY file ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    is_last = "lead(start) OVER (PARTITION BY file ORDER BY start) IS NULL"
-    # The lines have one byte too many if the last has no line feed, and three too few after a byte-order mark.
-    unended = f"IF({is_last} AND bytes + zeroifnull(sum(bytes) {earlier}) - file_size IN (1, -2), last_line, NULL)"
-    return chained.withColumn("delivery", (F.array_position(is_below, True) - 1).cast("int")).selectExpr(
+def _partial_lines(notes: DataFrame) -> DataFrame:
+    """Each `line` of a record with line breaks, whether it `ends_inside` quotes, and a key of its `record`."""
+    in_file, in_range = Window.partitionBy("file").orderBy("start"), Window.partitionBy(*_RANGE).orderBy("line")
+    has_record_end = F.expr("int(NOT (starts_inside AND all_stay))")
+    steps = notes.selectExpr(*_RANGE, "opens", "stays", "forall(turns, turn -> turn & 1 > 0) AS all_stay")
+    ranges = _with_states(steps, in_file, F.lit(False)).select(
         *_RANGE,
-        "IF(delivery < 0, raise_error('No delivery holds ' || file), delivery) AS delivery",
-        "starts_inside AS opening",
-        "starts_inside OR any_opens AS has_line_breaks",
-        f"count_if(NOT (starts_inside AND all_stay)) {earlier} AS border",
-        f"IF(count(first) {earlier} = 0, coalesce(first.line, {unended}), NULL) AS header_line",
-        f"{unended} AS unended",
-        f"IF(count(first) {earlier} = 0, size({fields_sql('first.text')}), NULL) AS width",
+        F.col("starts_inside").alias("opening"),
+        F.col("ends_inside").alias("left_open"),
+        (F.sum(has_record_end).over(in_file) - has_record_end).alias("border"),
+    )
+    # A line before the first, which keeps the state, stands for the lines up to the first turn.
+    turns = notes.join(ranges, _RANGE).withColumn("turn", F.expr("explode(array_prepend(turns, 4 * first_line - 3))"))
+    bits = {"line": F.expr("shiftright(turn, 2)"), "opens": F.expr("turn & 2 > 0"), "stays": F.expr("turn & 1 > 0")}
+    stated = _with_states(turns.withColumns(bits).drop("turns"), in_range, F.col("opening")).withColumns(
+        {"begun": F.count_if(~F.col("starts_inside")).over(in_range), "next_turn": F.lead("line").over(in_range)}
+    )
+    is_last = F.col("begun") == F.max("begun").over(Window.partitionBy(*_RANGE))
+    # A record that is left open meets the next ranges' first lines under the number of their border.
+    record = "IF(begun = 0, array(border), IF(is_last AND left_open, array(border + 1), array(start, begun))) AS record"
+    reach = "IF(ends_inside, coalesce(next_turn - 1, last_line), line)"
+    parts = stated.withColumn("is_last", is_last).where("starts_inside OR ends_inside")
+    lines = parts.selectExpr(f"explode(sequence(line, {reach})) AS line", "ends_inside", record, "first_line")
+    return lines.where("line >= first_line").drop("first_line")
+
+
+def _whole_lines(lines: DataFrame) -> DataFrame:
+    """The second pass: a line that is a record keeps its `text`, and any other is set aside as a `part`."""
+    marked = lines.selectExpr("*", "line <=> header_line AS is_header", "line <=> unended_line AS is_unended")
+    part = "struct(start, line, text, file, delivery, record, is_header, is_unended, ends_inside)"
+    return marked.selectExpr(
+        f"IF(record IS NULL, delivery, {_SET_ASIDE}) AS delivery",
+        "IF(record IS NULL, text, NULL) AS text",
+        "is_header",
+        "is_unended",
+        "false AS cut_off",
+        f"IF(record IS NULL, NULL, {part}) AS part",
     )
 
 
-def _records(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The `text` of each record that is not an empty line, whether it `is_header`, and whether it is `cut_off`."""
-
-    def lines_of(condition: str) -> DataFrame:
-        joined = lines.join(ranges.where(condition), _RANGE)
-        return joined.selectExpr("*", "line <=> header_line AS is_header", "line <=> unended AS is_unended")
-
-    def glue(parts: DataFrame, order: str, *group: Column | str) -> DataFrame:
-        return parts.groupBy("file", "delivery", *group).agg(
-            F.expr(f"array_join(sort_array(collect_list(struct({order}, text))).text, chr(10)) AS text"),
-            F.expr("bool_or(is_header) AS is_header"),
-            F.expr("bool_or(is_unended) AS is_unended"),
-            F.expr("bool_and(ends_inside) AS ends_inside"),
-        )
-
-    in_order = Window.partitionBy(*_RANGE).orderBy("line")
-    stated = _with_states(lines_of("has_line_breaks"), in_order, F.col("opening"))
-    begun = F.count_if(~F.col("starts_inside")).over(in_order)
-    parts = stated.where("starts_inside OR ends_inside").withColumn("begun", begun)
-    pieces = glue(parts, "line", "start", "border", "begun")
-    # A piece that began in an earlier range meets that range's last piece under the number of their border.
-    meeting = F.expr("IF(begun = 0, array(border), IF(ends_inside, array(border + 1), array(start, begun)))")
-    kinds = (
-        lines_of("NOT has_line_breaks").withColumn("ends_inside", F.lit(False)),
-        stated.where("NOT (starts_inside OR ends_inside)"),
-        glue(pieces, "start", meeting),
+def _joined(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("file", "record", "delivery").agg(
+        F.expr("array_join(sort_array(collect_list(struct(start, line, text))).text, chr(10)) AS text"),
+        F.expr("bool_or(is_header) AS is_header"),
+        F.expr("bool_or(is_unended) AS is_unended"),
+        F.expr("bool_and(ends_inside) AS cut_off"),
+    ).drop("file", "record")
+
+
+def _split(records: DataFrame, width: int) -> DataFrame:
+    """Replace each record's `text` by its fields, and leave out empty lines."""
+    text = F.expr("IF(endswith(text, chr(13)) AND NOT is_unended, left(text, length(text) - 1), text)")
+    filled = records.withColumn("text", text).where("text IS DISTINCT FROM ''")
+    return compute_once(filled, fields=F.expr(fields_sql("text"))).selectExpr(
+        "* EXCEPT (text, fields, is_header, is_unended)",
+        "IF(is_header, fields, NULL) AS header",
+        "array_size(fields) AS n_fields",
+        *(f"{present_sql(f'get(fields, {index})')} AS field_{index}" for index in range(width)),
+        f"slice(fields, {width + 1}, array_size(fields)) AS further",
     )
-    columns = "delivery", "text", "is_header", "is_unended", "ends_inside"
-    whole = reduce(DataFrame.union, (records.select(*columns) for records in kinds))
-    text = "IF(endswith(text, chr(13)) AND NOT is_unended, left(text, length(text) - 1), text) AS text"
-    return whole.selectExpr("delivery", "is_header", "ends_inside AS cut_off", text).where("text != ''")
