@@ -74,9 +74,20 @@ class LanguageModel:
     min_score: float = 0.5
     min_known: float = 0.0
 
-    def folded(self) -> np.ndarray:
-        """What each bucket adds to each logit, and last whether it is known. The layer commutes with the average."""
-        return np.ascontiguousarray(np.column_stack([self.embeddings @ self.weights, self.known]).T, np.float32)
+    def bucket_table(self) -> np.ndarray:
+        """What a text is averaged over: a column per bucket, with its embedding and last whether it is known.
+
+        The linear layer commutes with the average, so it is applied here if that makes the table smaller.
+        """
+        vectors = self.embeddings @ self.weights if self._is_narrowed() else self.embeddings
+        return np.ascontiguousarray(np.column_stack([vectors, self.known]).T, np.float32)
+
+    def logits(self, averages: np.ndarray) -> np.ndarray:
+        """From the texts' averages of the `bucket_table`."""
+        return averages[:, :-1] if self._is_narrowed() else averages[:, :-1] @ self.weights
+
+    def _is_narrowed(self) -> bool:
+        return len(self.languages) < len(self.weights)
 
     def probabilities(self, logits: np.ndarray, n_grams: np.ndarray) -> np.ndarray:
         return _softmax(logits * (self.sharpness * np.maximum(n_grams, 1) ** self.length_power)[:, None])
@@ -106,7 +117,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Each row is judged by itself, and nothing is shuffled.
     """
     without_embeddings = replace(model, embeddings=model.embeddings[:0], known=model.known[:0])
-    predict = partial(_predict, without_embeddings, model.folded())
+    predict = partial(_predict, without_embeddings, model.bucket_table())
     fields = "lang_pred string, score double, rejected boolean"
     return with_fields(docs, text_function(predict, fields)(F.make_valid_utf8("text")))
 
@@ -218,8 +229,8 @@ def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray, precis
     for known n-grams lies halfway between what hash collisions alone give and what all but the strangest
     hundredth of the calibration texts reach.
     """
-    averages, n_grams = _Subwords(texts, len(model.known)).averages(model.folded())
-    logits, known = averages[:, :-1], averages[:, -1]
+    averages, n_grams = _Subwords(texts, len(model.known)).averages(model.bucket_table())
+    logits, known = model.logits(averages), averages[:, -1]
     noise = np.geomspace(1e-4, 0.2, 16)[:, None]
 
     def loss(candidate: LanguageModel) -> float:
@@ -240,10 +251,11 @@ def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray, precis
     )
 
 
-def _predict(model: LanguageModel, folded: np.ndarray, texts: pa.Array) -> dict[str, object]:
-    subwords = _Subwords(texts, folded.shape[1])
-    averages, n_grams = subwords.averages(folded)
-    probabilities = model.probabilities(averages[:, :-1], n_grams) if model.languages else np.zeros((len(texts), 1))
+def _predict(model: LanguageModel, table: np.ndarray, texts: pa.Array) -> dict[str, object]:
+    subwords = _Subwords(texts, table.shape[1])
+    averages, n_grams = subwords.averages(table)
+    logits = model.logits(averages)
+    probabilities = model.probabilities(logits, n_grams) if model.languages else np.zeros((len(texts), 1))
     choice = np.where(subwords.has_letter, probabilities.argmax(axis=1), len(model.languages))
     score = np.round(probabilities.max(axis=1), 6) * subwords.has_letter
     return {

@@ -1,5 +1,7 @@
 """Held-out accuracy, calibration and rejection of the language model, on made-up languages."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +60,12 @@ def test_some_wrong_labels_do_not_make_the_model_reject_clean_texts(spark):
     assert identify_language(documents(spark, texts), noisy).where("rejected").isEmpty()
 
 
+def test_more_languages_than_dimensions(spark):
+    narrow = train_language_model(frame(spark, LABELLED, TRAINING), replace(PLAN, dimensions=3))
+    found = by_id(identify_language(documents(spark, [prose(1000, 30, language) for language in SYLLABLES]), narrow))
+    assert [found[number]["lang_pred"] for number in range(len(SYLLABLES))] == list(SYLLABLES)
+
+
 def test_the_model_does_not_depend_on_the_order_of_rows(spark, model):
     again = train_language_model(frame(spark, LABELLED, TRAINING[::-1]).repartition(5), PLAN)
     assert again.languages == tuple(SYLLABLES) and np.array_equal(again.embeddings, model.embeddings)
