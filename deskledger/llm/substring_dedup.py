@@ -53,10 +53,9 @@ def remove_repeated_passages(
         raise ValueError("A window needs at least one word, and halvings can't be negative")
     spark = docs.sparkSession
     with Scratch(spark, "passages") as scratch:
-        passages = keyed(docs).select(*KEY, F.lit(0).cast("long").alias("start"), F.col("text").cast("binary"))
+        passages, size = _whole_texts(keyed(docs).selectExpr(*KEY, "0L AS start", "binary(text) AS text"))
         repeats = [spark.range(0).selectExpr(*(f"id AS {name}" for name in (*KEY, "start", "end", "length")))]
         for length, longer in pairwise(_lengths(window, halvings)):
-            size = passages.agg(F.sum(F.octet_length("text"))).first()[0]
             if not size:
                 break
             n_blocks = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
@@ -65,6 +64,7 @@ def remove_repeated_passages(
             if length >= window:
                 repeats.append(found.select(*KEY, "start", "end", F.lit(length)))
             passages = found.where("text IS NOT NULL").drop("end")
+            size = passages.agg(F.sum(F.octet_length("text"))).first()[0]
         span = F.when(F.col("length") == window, F.struct("start", "end"))
         figures = F.sort_array(F.collect_set(span)).alias("spans"), F.max("length").alias("longest")
         verdicts = materialize(reduce(DataFrame.union, repeats).groupBy(*KEY).agg(*figures), "repeated-passages")
@@ -77,6 +77,16 @@ def remove_repeated_passages(
     return attach(docs, verdicts, outputs)
 
 
+def _whole_texts(texts: DataFrame) -> tuple[DataFrame, int | None]:
+    """The first level's passages and their bytes. Copies of a row share a block, so two of them stand for all."""
+    rows = texts.groupBy(*KEY).agg(F.expr("count(*) AS copies"), F.expr("max(octet_length(text)) AS size"))
+    most_copies, size = rows.selectExpr("max(copies)", "sum(least(copies, 2) * size)").first()
+    if size and most_copies > 2:
+        counted = texts.groupBy(*texts.columns).count()
+        texts = counted.selectExpr("*", "explode(sequence(1, least(count, 2)))").select(*texts.columns)
+    return texts, size
+
+
 def _lengths(window: int, halvings: int) -> Iterator[int]:
     """For a window of 35 and two halvings: 9, 18, 35, 70, 140 and so on."""
     yield from sorted({math.ceil(window / 2**step) for step in range(halvings + 1)})

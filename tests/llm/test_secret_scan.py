@@ -15,7 +15,7 @@ HARMLESS = [
     "Donaudampfschifffahrtsgesellschaft",
     "AbstractSingletonProxyFactoryBean",
     "MAXIMUM_CONNECTION_POOL_SIZE",
-    "docs/reference/getting-started",
+    "docs/tutorials/getting-started",
     "a-long-title-of-some-blog-post-2024",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "-" * 40,

@@ -39,7 +39,7 @@ def test_planted_passages_and_odd_rows(spark):
     texts = [f"u{n} {passage} v{n}" for n, passage in enumerate([just_short, exact] * 2 + [long] * 30)]
     texts += [halves, " ".join(halves.split()[:34]), " ".join(halves.split()[16:]), exact.replace(" ", "\r\n")]
     texts += [exact.upper(), "w " * 35, "x " * 36, f"{prose(7, 40)} mid {prose(7, 40)}", f"{prose(8, 50_000)} {exact}"]
-    rows = [*enumerate(texts + ODD_TEXTS), (None, f"nameless {long}"), (0, "same id"), *[(99, prose(9, 40))] * 2]
+    rows = [*enumerate(texts + ODD_TEXTS), (None, f"nameless {long}"), (0, "same id"), *[(99, prose(9, 40))] * 5]
     found = listed(remove_repeated_passages(with_clashing_columns(documents(spark, rows))))
     assert summary(found) == bag(removal_by_hand(rows, 35)) and all(map(has_own_columns, found))
     texts_left = {row["doc_id"]: row["text"] for row in found}
