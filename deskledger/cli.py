@@ -36,7 +36,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         args.format,
         args.catalog_schema,
         answer_folder=args.report,
-        options=RefreshOptions(args.zone, args.strict_times, args.short_times, args.verify, args.run_id),
+        options=RefreshOptions(
+            zone=args.zone,
+            strict_times=args.strict_times,
+            short_times=args.short_times,
+            verify=args.verify,
+            run_id=args.run_id,
+        ),
     )
 
 

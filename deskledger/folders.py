@@ -15,6 +15,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def require_visible(path: str) -> None:
+    """Raise for a file that Spark's readers would skip without a word."""
+    if path.rstrip("/").rpartition("/")[2].startswith(("_", ".")):
+        raise ValueError(f"Spark doesn't read files whose name starts with '_' or '.'; rename {path}")
+
+
 class Folder:
     """A folder's listing and its small bookkeeping files. Table data never passes through here."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskledger.concurrency import run_together
-from deskledger.folders import Folder, literal_path
+from deskledger.folders import Folder, literal_path, require_visible
 from deskledger.functions.csv_text import fields_sql, is_cut_off_sql
 from deskledger.functions.names import distinct_names, quoted
 from deskledger.functions.text import present_sql
@@ -93,8 +93,7 @@ def parse_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -
     columns of their own, so that later steps read only those they need; the rest are in `further`.
     """
     for path in paths:
-        if path.rstrip("/").rpartition("/")[2].startswith(("_", ".")):
-            raise ValueError(f"Spark doesn't read files whose name starts with '_' or '.'; rename {path}")
+        require_visible(path)
     # Both passes must cut the files alike, even if the cluster grows in between.
     with default_setting(spark, "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)):
         lines = _lines(spark, paths)

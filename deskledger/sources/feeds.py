@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskledger.folders import literal_path
+from deskledger.folders import Folder, literal_path, require_visible
 from deskledger.functions.csv_text import ends_inside_quotes, fields_sql, has_more_fields_sql, split_records
 from deskledger.functions.names import quoted
 from deskledger.functions.numbers import inferred_type
@@ -33,6 +33,8 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark's DataFrame readers skip empty files, but an empty delivery has to fail its feed.
     """
+    if hidden := Folder(spark, folder).last_name("*/{initial,delta}/[_.]*.csv"):
+        require_visible(hidden)
     context = spark.sparkContext
     files = context.wholeTextFiles(f"{literal_path(folder)}/*/{{initial,delta}}/*.csv", context.defaultParallelism)
     return files.toDF(ddl(FEED_FILE_COLUMNS)).withColumn("file_path", F.substring_index("file_path", "/", -3))

@@ -237,3 +237,6 @@ def test_feeds_are_read_from_a_folder(spark, tmp_path):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(text.encode())
     assert_same_rows(read_feed_folder(spark, str(tmp_path)), files.items())
+    (tmp_path / "desk 1/initial/_u.csv").write_text("id\n")
+    with pytest.raises(ValueError, match="rename _u.csv"):
+        read_feed_folder(spark, str(tmp_path))

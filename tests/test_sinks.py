@@ -10,12 +10,13 @@ import pytest
 from deskledger.operators.quality import screen_interactions
 from deskledger.queries import publishing, publishing_sql, quality_sql
 from deskledger.queries.shared_sql import cleaned
-from deskledger.scratch import materialize, shared_folder
+from deskledger.scratch import SHUFFLE_CLEANUP_SETTING, Scratch, materialize, shared_folder
+from deskledger.session import default_setting
 from deskledger.sinks.catalog import publish_table, scratch_schema
 from deskledger.sinks.files import FORMATS, export_table, with_row_positions
 from deskledger.sources.parquet_tables import ParquetTables
 from tests.awkward_tables import write_parquet
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, settings, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, new_scratch_tables, settings, tuples
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -101,3 +102,18 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     [file] = materialize(spark.range(5).coalesce(1), "numbers").inputFiles()
     assert Path(file).is_relative_to("file:" + shared_folder(spark).removeprefix("file:"))
+
+
+def test_a_job_that_fails_leaves_neither_scratch_tables_nor_settings_behind(spark):
+    with new_scratch_tables(spark) as left_behind, pytest.raises(Exception, match="made-up fault"):
+        with Scratch(spark, "numbers") as scratch:
+            numbers = scratch.table(spark.range(5))
+            scratch.table(numbers.selectExpr("IF(id = 3, raise_error('made-up fault'), id) AS id"))
+    assert not left_behind and spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_a_default_never_overrides_a_setting_of_the_session(spark):
+    with settings(spark, {SHUFFLE_CLEANUP_SETTING: "false"}):
+        with default_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) == "false"
