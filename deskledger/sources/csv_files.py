@@ -116,8 +116,7 @@ def parse_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -
 def summarize_records(records: DataFrame) -> DataFrame:
     """Per delivery of `parse_records`: its `header`, its `row_count` and its first `fault`, if any."""
     fault = """CASE
-        WHEN bool_or(cut_off)
-            THEN concat_ws(' ', 'ends inside quotes in record', left(max(IF(cut_off, field_0, NULL)), 80))
+        WHEN count(cut_off) > 0 THEN concat_ws(' ', 'ends inside quotes in record', left(min_by(field_0, cut_off), 80))
         WHEN min(header) != max(header) THEN 'has part files with different headers'
         WHEN max(n_fields) > size(min(header))
             THEN concat_ws(' ', 'has more fields than its header in record', left(max_by(field_0, n_fields), 80))
@@ -194,30 +193,45 @@ def _with_states(steps: DataFrame, order: WindowSpec, opening: Column) -> DataFr
     return ended.withColumn("starts_inside", F.coalesce(F.lag("ends_inside").over(order), opening))
 
 
-def _partial_lines(notes: DataFrame) -> DataFrame:
-    """Each `line` of a record with line breaks, whether it `ends_inside` quotes, and a key of its `record`."""
-    in_file, in_range = Window.partitionBy("file").orderBy("start"), Window.partitionBy(*_RANGE).orderBy("line")
-    has_record_end = F.expr("int(NOT (starts_inside AND all_stay))")
+def _chained(notes: DataFrame) -> DataFrame:
+    """Per range: its `opening` state, whether it is `left_open`, and the number of the `border` at its start.
+
+    Borders that one record crosses have the same number. `open_end` is that of the file's end, if inside quotes.
+    """
+    whole_file = Window.partitionBy("file")
+    in_order, has_record_end = whole_file.orderBy("start"), F.expr("int(NOT (starts_inside AND all_stay))")
     steps = notes.selectExpr(*_RANGE, "opens", "stays", "forall(turns, turn -> turn & 1 > 0) AS all_stay")
-    ranges = _with_states(steps, in_file, F.lit(False)).select(
+    is_cut_off = F.max_by("ends_inside", "start").over(whole_file)
+    return _with_states(steps, in_order, F.lit(False)).select(
         *_RANGE,
         F.col("starts_inside").alias("opening"),
         F.col("ends_inside").alias("left_open"),
-        (F.sum(has_record_end).over(in_file) - has_record_end).alias("border"),
+        (F.sum(has_record_end).over(in_order) - has_record_end).alias("border"),
+        F.when(is_cut_off, F.sum(has_record_end).over(whole_file)).alias("open_end"),
     )
+
+
+def _partial_lines(notes: DataFrame) -> DataFrame:
+    """Each `line` of a record with line breaks, whether it `ends_inside` quotes, and a key of its `record`.
+
+    A quote that is never closed fails its delivery. The rest of that file is not gathered into one record.
+    """
     # A line before the first, which keeps the state, stands for the lines up to the first turn.
-    turns = notes.join(ranges, _RANGE).withColumn("turn", F.expr("explode(array_prepend(turns, 4 * first_line - 3))"))
+    all_turns = F.expr("explode(array_prepend(turns, 4 * first_line - 3))")
     bits = {"line": F.expr("shiftright(turn, 2)"), "opens": F.expr("turn & 2 > 0"), "stays": F.expr("turn & 1 > 0")}
-    stated = _with_states(turns.withColumns(bits).drop("turns"), in_range, F.col("opening")).withColumns(
-        {"begun": F.count_if(~F.col("starts_inside")).over(in_range), "next_turn": F.lead("line").over(in_range)}
+    turns = notes.join(_chained(notes), _RANGE).withColumn("turn", all_turns).withColumns(bits).drop("turns")
+    in_order = Window.partitionBy(*_RANGE).orderBy("line")
+    stated = _with_states(turns, in_order, F.col("opening")).withColumns(
+        {"begun": F.count_if(~F.col("starts_inside")).over(in_order), "next_turn": F.lead("line").over(in_order)}
     )
     is_last = F.col("begun") == F.max("begun").over(Window.partitionBy(*_RANGE))
-    # A record that is left open meets the next ranges' first lines under the number of their border.
-    record = "IF(begun = 0, array(border), IF(is_last AND left_open, array(border + 1), array(start, begun))) AS record"
+    record = "IF(begun = 0, array(border), IF(is_last AND left_open, array(border + 1), array(start, begun)))"
     reach = "IF(ends_inside, coalesce(next_turn - 1, last_line), line)"
     parts = stated.withColumn("is_last", is_last).where("starts_inside OR ends_inside")
-    lines = parts.selectExpr(f"explode(sequence(line, {reach})) AS line", "ends_inside", record, "first_line")
-    return lines.where("line >= first_line").drop("first_line")
+    lines = parts.withColumn("line", F.expr(f"explode(sequence(line, {reach}))")).where("line >= first_line")
+    return lines.selectExpr(
+        "line", "ends_inside", f"IF({record} = array(open_end), array(-1, line), {record}) AS record"
+    )
 
 
 def _whole_lines(lines: DataFrame) -> DataFrame:
@@ -229,17 +243,18 @@ def _whole_lines(lines: DataFrame) -> DataFrame:
         "IF(record IS NULL, text, NULL) AS text",
         "is_header",
         "is_unended",
-        "false AS cut_off",
+        "CAST(NULL AS array<long>) AS cut_off",
         f"IF(record IS NULL, NULL, {part}) AS part",
     )
 
 
 def _joined(parts: DataFrame) -> DataFrame:
+    """The records of the lines that were set aside. `cut_off` is the place of one that ends inside quotes."""
     return parts.groupBy("file", "record", "delivery").agg(
         F.expr("array_join(sort_array(collect_list(struct(start, line, text))).text, chr(10)) AS text"),
         F.expr("bool_or(is_header) AS is_header"),
         F.expr("bool_or(is_unended) AS is_unended"),
-        F.expr("bool_and(ends_inside) AS cut_off"),
+        F.expr("IF(bool_and(ends_inside), min(array(start, line)), NULL) AS cut_off"),
     ).drop("file", "record")
 
 

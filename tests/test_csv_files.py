@@ -16,8 +16,8 @@ def read(spark, tmp_path, text):
     return read_csv(spark, str(tmp_path / "t.csv"))
 
 
-def in_ranges_of(n_bytes):
-    return {"spark.sql.files.maxPartitionBytes": str(n_bytes), "spark.sql.files.maxPartitionNum": "8"}
+def in_ranges_of(n_bytes, n_tasks):
+    return {"spark.sql.files.maxPartitionBytes": str(n_bytes), "spark.sql.files.maxPartitionNum": str(n_tasks)}
 
 
 @pytest.mark.parametrize("range_bytes", [4, 1 << 20])
@@ -31,7 +31,7 @@ def test_files_are_split_like_the_plain_parser_wherever_the_ranges_are_cut(spark
     for path, text in zip(paths, texts):
         path.write_bytes(text.encode())
     listing_on_one_thread = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
-    with settings(spark, in_ranges_of(range_bytes) | listing_on_one_thread):
+    with settings(spark, in_ranges_of(range_bytes, 2) | listing_on_one_thread):
         records = parse_records(spark, list(map(str, paths)), Scratch(spark, "csv"))
     sound = {number: header for number, header, _, fault in tuples(summarize_records(records)) if not fault}
     found = tuples(records.where("header IS NULL").select("delivery", "n_fields", "field_0", "field_1", "field_2"))
@@ -48,7 +48,11 @@ def test_one_file_with_line_breaks_across_its_ranges_is_read_by_many_tasks(spark
     draw = random.Random(0)
     chosen = draw.choices(notes, [60, 20, 10, 10, 5, 1], k=1500) + draw.choices(notes[:2], k=1500)
     text = "id,notes\n" + "".join(f"{number},{note}\n" for number, note in enumerate(chosen))
-    with settings(spark, in_ranges_of(2000) | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, in_ranges_of(2000, 8) | as_if_large):
         rows = read(spark, tmp_path, text)
     assert len(rows.inputFiles()) > 3
     assert_same_rows(rows, map(tuple, by_hand.parse_csv(text)[1:]))
