@@ -99,16 +99,18 @@ def near_duplicate_classes(docs: DataFrame, search: NearDuplicateSearch = NearDu
 
     Words compare without regard to case. `kept` marks the one document of each class that has the least id.
     Null, empty and blank texts are copies of each other. Rows that repeat both id and text are one document: each
-    gets its row and counts in `class_size`, and they are kept or dropped together.
+    gets its row and counts in `class_size`, and they share their verdict.
     """
     return _classes(docs, search).drop("variant")
 
 
 def drop_near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDuplicateSearch()) -> DataFrame:
-    """The rows of `docs` that `near_duplicate_classes` keeps, unchanged."""
-    dropped = _classes(docs, search).where("NOT kept").select(*KEY, "class_id").distinct()
-    stays = unused_name(docs.columns, "stays")
-    return attach(docs, dropped, lambda copy: F.struct(copy.isNull().alias(stays))).where(F.col(stays)).drop(stays)
+    """One row of `docs` for each class, unchanged. Of rows that repeat the kept id and text, any one stays."""
+    classes, stays = _classes(docs, search), unused_name(docs.columns, "stays")
+    dropped = classes.where("NOT kept").select(*KEY, "class_id").distinct()
+    kept = attach(docs, dropped, lambda copy: F.struct(copy.isNull().alias(stays))).where(F.col(stays)).drop(stays)
+    repeated = classes.where("kept AND class_size > 1").groupBy(*KEY).count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def _classes(docs: DataFrame, search: NearDuplicateSearch) -> DataFrame:

@@ -22,9 +22,12 @@ def planted_corpus():
         108: f"{prose(108, 50)}\n{FOOTER}",
         110: f"{prose(110, 50)}\n{FOOTER}!",
         112: f"{prose(112, 50)} password=hunter22",
+        114: "",
+        116: prose(116, 100_000),
     }
     labels = {key: ["aa", "bb"][key % 2] for key in texts} | {4: None, 102: None}
-    return [(key, text, labels[key], None, text and len(text)) for key, text in texts.items()]
+    rows = [(key, text, labels[key], None, len(text) if text else None) for key, text in texts.items()]
+    return [*rows, rows[5], (None, prose("no id", 50), "aa", "host", None)]
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark):
@@ -36,7 +39,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
         gone.append(before.keys() - by_id(docs).keys())
         assert docs.dtypes == types
     left = by_id(docs)
-    assert gone == [{100, 102}, {104}, {106}, set()]
+    assert gone == [{100, 102, 114}, {104}, {106}, set()]
+    assert docs.count() == len(left) and left[116]["text"] == prose(116, 100_000)
     assert left[108]["text"].endswith(FOOTER) and left[110]["text"] == prose(110, 50)
     assert left[112]["text"].endswith("password=[SECRET]")
     assert all(row["n_chars"] == len(row["text"]) and has_own_columns(row) for row in left.values())

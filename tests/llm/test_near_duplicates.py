@@ -98,7 +98,8 @@ def test_a_crowd_that_only_shares_boilerplate_is_not_compared_pair_by_pair(spark
 
 def test_the_least_id_of_each_class_stays_with_its_columns(spark):
     text = prose(0, 200)
-    docs = with_clashing_columns(documents(spark, [(7, text), (3, edited(text, 1, 0)), (5, text), (9, prose(1, 200))]))
+    rows = [(7, text), (3, edited(text, 1, 0)), (5, text), (9, prose(1, 200)), (9, prose(1, 200))]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row["doc_id"] for row in listed(kept) if has_own_columns(row)) == [3, 9]
