@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 import numpy as np
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 from deskledger.llm.arrays import offsets_of
 from deskledger.scratch import materialize
 
+_SHARDS_PER_TASK = 8
+
 
 def pack_batches(
     docs: DataFrame,
@@ -33,8 +34,8 @@ def pack_batches(
     A document whose count is null, zero or negative gets one row with no tokens and no bucket or batch.
     Repeated rows are each packed. Other columns are not carried.
 
-    Only the histogram, of at most `max_length` rows, is collected. A bucket is numbered in shards of about
-    `shard_rows` rows at most, so no task gets a whole bucket.
+    Only the histogram, of at most `max_length` rows, is collected. Buckets are numbered in shards of one
+    size, about `shard_rows` at most, so a hot bucket spreads over as many tasks as its share of the rows.
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("Packing needs 1 <= max_length <= token_budget and at least one bucket")
@@ -52,8 +53,9 @@ def pack_batches(
         return F.array(*(F.lit(value).cast("long") for value in values.tolist()))[F.col("bucket")]
 
     bucket = sum((F.col("n_tokens") > length).cast("int") for length in lengths.tolist())
-    n_shards = max(sizes.max() / shard_rows, 2 * docs.sparkSession.sparkContext.defaultParallelism)
-    placed = _number_within_buckets(filled.withColumn("bucket", bucket), seed, math.ceil(math.log2(n_shards))).select(
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = sizes // min(shard_rows, sizes.sum() // (_SHARDS_PER_TASK * n_tasks) + 1) + 1
+    placed = _number_within_buckets(filled.withColumn("bucket", bucket), seed, of_bucket(n_shards)).select(
         *sequences.columns,
         "bucket",
         of_bucket(lengths).alias("padded_length"),
@@ -101,10 +103,10 @@ def _sequences(totals: DataFrame, max_length: int) -> DataFrame:
     return pieces.select("doc_id", "piece", start.alias("token_start"), size.alias("n_tokens"))
 
 
-def _number_within_buckets(sequences: DataFrame, seed: int, shard_bits: int) -> DataFrame:
+def _number_within_buckets(sequences: DataFrame, seed: int, n_shards: Column) -> DataFrame:
     """Number each bucket's sequences from 0 in the order of a hash. A shard is a range of that hash."""
     drawn = sequences.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "piece"))
-    sharded = drawn.withColumn("shard", F.shiftright("draw", 64 - shard_bits))
+    sharded = drawn.withColumn("shard", F.shiftright(F.shiftright("draw", 32) * n_shards, 32))
     ahead = F.sum("count").over(Window.partitionBy("bucket").orderBy("shard")) - F.col("count")
     shards = sharded.groupBy("bucket", "shard").count().select("bucket", "shard", ahead.alias("ahead"))
     place = F.row_number().over(Window.partitionBy("bucket", "shard").orderBy("draw", "doc_id", "piece", "n_tokens"))
