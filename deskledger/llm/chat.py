@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from deskledger.llm.documents import let
 
+SEGMENT_TURNS = 512
+
 _MESSAGES = "array<struct<role string, texts array<string>>>"
 _SPANS = "array<struct<start int, end int>>"
 
@@ -70,7 +72,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_role: str = "assistant",
-    segment_turns: int = 512,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`. Adjacent turns of one role merge into one message.
 
@@ -84,16 +86,11 @@ def format_conversations(
     A null role or text is empty. Turns without a number come last, and those with equal numbers sort by role
     and text; repeated rows all stay. Rows with a null `conv_id` form one conversation. Other columns are ignored.
     """
-    rows = turns.select(
-        "conv_id",
-        F.isnull("turn").alias("unnumbered"),
-        F.expr(f"coalesce(CAST(turn AS long) div {segment_turns}, 0) AS range"),
-        F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))).alias("turn"),
-    )
     place = F.row_number().over(Window.partitionBy("conv_id", "unnumbered", "range").orderBy("turn"))
     segment = "unnumbered", "range", "part"
     collected = (
-        rows.withColumn("part", F.floor((place - 1) / segment_turns))
+        _in_ranges(turns, segment_turns)
+        .withColumn("part", F.floor((place - 1) / segment_turns))
         .groupBy("conv_id", *segment)
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
@@ -110,6 +107,21 @@ def format_conversations(
     )
 
 
+def segmented_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """The `conv_id` of each conversation that is formatted in more than one segment. No text is read."""
+    several = f"count(*) > {segment_turns} OR min(range) < max(range) OR min(unnumbered) < max(unnumbered) AS several"
+    return _in_ranges(turns, segment_turns).groupBy("conv_id").agg(F.expr(several)).where("several").drop("several")
+
+
+def _in_ranges(turns: DataFrame, segment_turns: int) -> DataFrame:
+    return turns.select(
+        "conv_id",
+        F.isnull("turn").alias("unnumbered"),
+        F.expr(f"coalesce(CAST(turn AS long) div {segment_turns}, 0) AS range"),
+        F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))).alias("turn"),
+    )
+
+
 def _merge_adjacent(turns: Column) -> Column:
     def message(role: Column, texts: Column) -> Column:
         return F.struct(role.alias("role"), texts.alias("texts"))

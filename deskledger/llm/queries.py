@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskledger.llm import bpe
 from deskledger.llm.bpe_vocabulary import Vocabulary
-from deskledger.llm.chat import ChatTemplate, format_conversations
+from deskledger.llm.chat import ChatTemplate, format_conversations, segmented_conversations
 from deskledger.llm.host_quality import judge_by_host
 from deskledger.llm.language import identify_language, train_language_model
 from deskledger.llm.line_dedup import remove_duplicate_lines
@@ -20,6 +20,8 @@ from deskledger.llm.packing import pack_batches
 from deskledger.llm.secret_scan import KINDS, PATTERNS, RANDOM, find_secrets
 from deskledger.llm.substring_dedup import remove_repeated_passages
 from deskledger.llm.top_k import exact_top_k, quantize
+from deskledger.operators.relational import join_on_keys
+from deskledger.scratch import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,28 +39,31 @@ def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format the conversations, read turns and masked text back from the result, and digest them per conversation."""
-    segments = format_conversations(conversations, template).select(
-        "*", template.read_turns(F.col("formatted")).alias("turns")
-    )
+    """Format the conversations, read turns and masked text back from the result, and digest them per conversation.
+
+    A digest needs its whole text in one place, so the texts of segmented conversations, and only those, meet again.
+    """
+    segmented = materialize(segmented_conversations(conversations), "segmented").withColumn("is_part", F.lit(True))
+    segments = join_on_keys(format_conversations(conversations, template), segmented, ["conv_id"], "left")
     spelled = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     masked = template.read_masked(F.col("formatted"), F.col("loss_spans"))
-    texts = F.struct("segment", F.array_join(spelled, "").alias("turns"), F.array_join(masked, "").alias("masked"))
-    whole = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(texts)).alias("texts"),
+    read_back = segments.withColumn("turns", template.read_turns(F.col("formatted"))).withColumns(
+        {"spelled": F.array_join(spelled, ""), "masked": F.array_join(masked, "")}
+    )
+
+    def digest(text: str) -> Column:
+        parts = F.sort_array(F.collect_list(F.when(F.col("is_part"), F.struct("segment", text))))
+        of_only_segment = F.max(F.when(F.isnull("is_part"), _sha256(F.col(text))))
+        return F.coalesce(of_only_segment, _sha256(F.array_join(parts[text], "")))
+
+    return read_back.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
+        digest("spelled").alias("turns_sha256"),
+        F.sum(F.length("masked")).alias("loss_chars"),
+        digest("masked").alias("loss_sha256"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
         F.sum("n_messages").alias("n_messages"),
     )
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        _sha256(F.array_join("texts.turns", "")).alias("turns_sha256"),
-        F.length(F.array_join("texts.masked", "")).cast("long").alias("loss_chars"),
-        _sha256(F.array_join("texts.masked", "")).alias("loss_sha256"),
-        "formatted_chars",
-        "n_messages",
-    )
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
