@@ -26,7 +26,7 @@ from deskledger.llm.texts import byte_sizes, slices, text_array, text_bytes
 _NONE = -1
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 << 20) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 4 << 20) -> DataFrame:
     """Add `token_ids`, the ids of the whole text, and `n_tokens`. No special tokens are added.
 
     A special token's string in a text becomes its id. A null or empty text has no ids. Each row is encoded by
@@ -36,7 +36,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 << 20)
     return with_fields(docs, encoder(F.make_valid_utf8("text")))
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 << 20) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 4 << 20) -> DataFrame:
     """Add only the `n_tokens` of `encode`, which saves building the ids."""
     counter = text_function(partial(_count, vocabulary), "n_tokens long", block_bytes)
     return with_fields(docs, counter(F.make_valid_utf8("text")))

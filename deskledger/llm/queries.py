@@ -115,10 +115,12 @@ def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
     vocabulary = Vocabulary.load()
+    # The JSON writer spells the ids without making a string object of each.
+    spelled = F.substring_index(F.substring_index(F.to_json("token_ids"), "[", -1), "]", 1)
     return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
         "doc_id",
         "n_tokens",
-        _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
+        _sha256(spelled).alias("ids_sha256"),
         _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
 
