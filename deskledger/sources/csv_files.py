@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,6 +32,9 @@ _RANGE = ["file", "start"]
 _TURN = "IF(opens OR NOT stays, 4 * line + 2 * int(opens) + int(stays), NULL)"
 _SET_ASIDE = -1
 
+# With a file open for each delivery that it meets, a task needn't sort its records. Beyond so many, Spark sorts.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "8"
+
 
 class CsvFiles:
     """Deliveries that are parsed together, once, into a scratch table. Each is a file or a folder of part files.
@@ -98,12 +100,17 @@ def parse_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -
     with default_setting(spark, "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)):
         lines = _lines(spark, paths)
         notes = scratch.table(_notes(lines))
-        summaries = _files(notes, [Folder(spark, path).encoded_path() for path in paths]), _partial_lines(notes)
-        files, partial_lines = run_together(spark, [partial(scratch.table, summary) for summary in summaries])
-        width = files.agg(F.max("width")).first()[0] or 1
+
+        def measure_files() -> tuple[DataFrame, int]:
+            files = scratch.table(_files(notes, [Folder(spark, path).encoded_path() for path in paths]))
+            return files, files.agg(F.max("width")).first()[0] or 1
+
+        summaries = measure_files, lambda: scratch.table(_partial_lines(notes))
+        (files, width), partial_lines = run_together(spark, summaries)
         records = _split(_whole_lines(lines.join(files, "file").join(partial_lines, "line", "left")), width)
         path = scratch.folder() / "records"
-        records.write.partitionBy("delivery").parquet(path)
+        with default_setting(spark, *_OPEN_FILES):
+            records.write.partitionBy("delivery").parquet(path)
 
     def written() -> DataFrame:
         return spark.read.schema(records.schema).parquet(literal_path(path))
