@@ -50,16 +50,18 @@ class Span(NamedTuple):
     end: int
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, *, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`: an array of `kind`, `start` and `end`, in code points from 0 with the end excluded.
 
     Spans are ordered by start and then as in `KINDS`, and spans of different kinds may overlap. The patterns' spans
     always stay; a random token is added unless one of them covers it. A null or empty text has no spans.
     Repeated rows get the same spans, and each counts towards the limits.
 
+    The span of an assignment is its value. With `whole_matches` it starts at the name, such as `password`.
+
     The texts are read twice and never shuffled. Only a histogram of fixed size is collected in between.
     """
-    scan = partial(_scan, clearing_grades(docs, false_discovery_rate))
+    scan = partial(_scan, clearing_grades(docs, false_discovery_rate), whole_matches)
     fields = "secrets array<struct<kind string, start long, end long>>"
     return with_fields(docs, text_function(scan, fields)(F.make_valid_utf8("text")))
 
@@ -123,13 +125,13 @@ def _grade_tokens(texts: pa.Array) -> dict[str, pa.Array]:
     return {"tokens": pa.array(rows, pa.list_(token))}
 
 
-def _spans(cleared_from: Mapping[Stratum, int], texts: pa.Array) -> dict[int, list[Span]]:
+def _spans(cleared_from: Mapping[Stratum, int], texts: pa.Array, whole_matches: bool = False) -> dict[int, list[Span]]:
     """The spans of each row that has any."""
     found = defaultdict(list)
     for kind, (pattern, group, min_chars) in PATTERNS.items():
         for row, text in _matching(texts, pattern):
-            matches = re.finditer(pattern, text, re.ASCII)
-            found[row] += [Span(kind, *match.span(group)) for match in matches if len(match[group]) >= min_chars]
+            matches = (match for match in re.finditer(pattern, text, re.ASCII) if len(match[group]) >= min_chars)
+            found[row] += [Span(kind, *match.span(0 if whole_matches else group)) for match in matches]
     for row, span, stratum, grade in _tested_tokens(texts):
         if grade < cleared_from.get(stratum, _TOP_GRADE):
             found[row].append(span)
@@ -144,8 +146,8 @@ def _without_covered_tokens(spans: list[Span]) -> Iterator[Span]:
         reached = max(reached, span.end)
 
 
-def _scan(cleared_from: Mapping[Stratum, int], texts: pa.Array) -> dict[str, pa.Array]:
-    found = _spans(cleared_from, texts)
+def _scan(cleared_from: Mapping[Stratum, int], whole_matches: bool, texts: pa.Array) -> dict[str, pa.Array]:
+    found = _spans(cleared_from, texts, whole_matches)
     return {"secrets": pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(_SPAN_TYPE))}
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from deskledger.llm import queries, queries_sql
 from deskledger.llm.bpe_vocabulary import DEFAULT_FILE
 from tests.helpers import assert_matches_sql, bag, records
-from tests.llm.corpus import by_id, listed
+from tests.llm.corpus import by_id, documents, listed
 
 
 def sha256(text):
@@ -50,13 +50,21 @@ def test_pattern_spans_match_plain_matching(spark, sample_dir, docs):
     found = by_id(queries.secret_scan(spark, sample_dir))
     for doc in docs:
         matches = ((kind, match, least) for kind, shape, least in kinds for match in re.finditer(shape, doc["text"]))
-        spans = [(kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least]
+        spans = [(kind, *match.span()) for kind, match, least in matches if len(match[1]) >= least]
         spelled = [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1])]
         row = found[doc["doc_id"]]
         assert row["base_sha256"] == sha256(",".join(spelled)) and set(spelled) <= set(row["spans"].split(","))
         assert all(row[f"n_{kind}"] == [span[0] for span in spans].count(kind) for kind, *_ in kinds)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {f"é😀 TOKEN = '{'0' * 24}'": "assign:3:36,hex:12:36", "password=short": "", None: ""}
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_scan(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256")
+    assert bag(found) == bag([(number, spans, sha256(spans)) for number, spans in enumerate(cases.values())])
+
+
 def test_tokens_are_those_of_the_library_and_all_are_packed(spark, sample_dir, docs):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
     ids = {doc["doc_id"]: library.encode(doc["text"], add_special_tokens=False).ids for doc in docs}
