@@ -118,7 +118,7 @@ def refresh_tables(
     if listed := parse_months(months):
         chosen = choose_months(listed, months_in(*(table.delta for table in tables.values())))
         tables = {name: table.only(chosen) for name, table in tables.items()}
-    current = {name: table.current() for name, table in tables.items()}
+    current = {name: table.current(wide=True) for name, table in tables.items()}
     if catalog_schema:
         ensure_schema(spark, catalog_schema)
     writer = _TableWriter(output_folder, file_format, catalog_schema, catalog_names(tables), options)

@@ -1,5 +1,6 @@
 """Comparing results as bags of rows, and running DuckDB over a folder of tables."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -114,3 +115,20 @@ def executed_plans(spark):
     for number in range(before + 1, last_id() + 1):
         nodes = store.planGraph(number).allNodes()
         plans.append("\n".join(nodes.apply(at).desc() for at in range(nodes.size())))
+
+
+@contextmanager
+def shuffling_less_than(spark, n_bytes):
+    """Fail unless all shuffles of the block together write fewer bytes."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    written = sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+    assert 0 < written < n_bytes, f"{written} bytes were shuffled"
