@@ -38,15 +38,19 @@ def key_events(table: TrackedTable) -> DataFrame:
 def key_timeline(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per key and month with events: its `records`, `idle_records`, `rows_before` and `rows_after`.
 
-    `rows_after` is null if the month leaves the key alone. `scope` names the columns that tell tables apart.
+    `rows_after` is null if the month leaves the key alone, and `is_last` says that no later month touches it.
+    `scope` names the columns that tell tables apart.
     """
     monthly = events.groupBy(*scope, "key", "month").agg(
         F.expr("count(*) AS records"),
         F.expr("count_if(copies IS NULL) AS idle_records"),
         F.expr("sum(copies) AS rows_after"),
     )
-    previous = F.expr("lag(rows_after) IGNORE NULLS").over(window_per_key(*scope, "key").orderBy("month"))
-    return monthly.withColumn("rows_before", F.zeroifnull(previous))
+    in_order = window_per_key(*scope, "key").orderBy("month")
+    previous, following = (F.expr(f"{look}(rows_after) IGNORE NULLS").over(in_order) for look in ("lag", "lead"))
+    # Left to the window, the shuffle would carry each key's hash as well, which doesn't compress.
+    by_key = monthly.repartition(*scope, "key")
+    return by_key.withColumns({"rows_before": F.zeroifnull(previous), "is_last": F.isnull(following)})
 
 
 def check_events(events: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -55,10 +59,9 @@ def check_events(events: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _account_for(events: DataFrame, scope: Sequence[str]) -> DataFrame:
-    is_last = F.isnull(F.expr("lead(rows_after) IGNORE NULLS").over(window_per_key(*scope, "key").orderBy("month")))
     # A snapshot ignores no record, so an event without effect there only stands in for an empty file.
     ignored = "IF(month IS NULL, 0, sum(idle_records))"
-    changes = key_timeline(events, scope).withColumn("is_last", is_last).groupBy(*scope, "month").agg(
+    changes = key_timeline(events, scope).groupBy(*scope, "month").agg(
         F.expr("sum(rows_after - rows_before) AS row_count"),
         F.expr("sum(IF(key IS NULL, rows_after - rows_before, 0)) AS null_key_rows"),
         F.expr("sum(int(rows_after > 1) - int(rows_before > 1)) AS duplicate_keys"),

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from deskledger.operators.changes import TrackedTable, change_history, compact_deltas, replay_changes, stack_deltas
 from deskledger.operators.cleaning import clean_interactions
+from deskledger.operators.key_checks import validate_keys
 from deskledger.operators.quality import screen_interactions
 from deskledger.operators.ranking import rank_descending, top_ranked
 from deskledger.queries import calls, changes, feeds, quality, reports
 from deskledger.sinks.files import sort_by_key
 from deskledger.sources.parquet_tables import ParquetTables
-from tests.helpers import settings, tuples
+from tests.helpers import executed_plans, settings, tuples
 
 # Nothing is broadcast, no partition is small enough to be merged, and the size thresholds shrink with the data.
 AS_IF_LARGE = {
@@ -102,6 +103,13 @@ def test_a_replay_of_any_number_of_months_is_one_aggregate_and_one_join(spark, t
     assert (text.count("Join"), text.count("partial_max"), text.count("Exchange")) == (1, 1, 3)
 
 
+def test_the_ledger_looks_back_and_ahead_in_one_shuffle_of_bare_keys(spark, skewed):
+    with settings(spark, AS_IF_LARGE), executed_plans(spark) as plans:
+        validate_keys({"t": skewed}, with_ledger=True)
+    by_key = re.findall(r"Exchange hashpartitioning\(.*\bkey#.*", "\n".join(plans))
+    assert len(by_key) == 2 and not re.search(r"_w\d|xxhash", "".join(by_key))
+
+
 def test_a_report_reads_only_its_columns_and_filters_at_the_scan(spark, sample_dir):
     text = plan(reports.call_duration_rank(spark, sample_dir))
     assert text.count("EqualTo(channel,phone)") == 2
