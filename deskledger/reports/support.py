@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskledger.functions.numbers import floored_mean
 from deskledger.functions.times import month_of, quarter_label
 from deskledger.operators.changes import TrackedTable, change_history, valid_in
-from deskledger.operators.relational import join_on_keys
+from deskledger.operators.relational import join_on_keys, window_per_key
 from deskledger.schemas import CATEGORIES, CENTERS, INTERACTIONS, IS_CALL, START
 from deskledger.scratch import Scratch, materialize, materialize_all
 from deskledger.sinks.catalog import qualified
@@ -170,25 +170,42 @@ def center_monthly_trend(report: DataFrame) -> DataFrame:
 
 
 def report_subtotals(interactions: DataFrame, centers: DataFrame, categories: DataFrame) -> DataFrame:
-    """True distinct counts by quarter, centre and department, and at each level above up to `all`."""
+    """True distinct counts by quarter, centre and department, and at each level above up to `all`.
+
+    Each id's groups are put in order, and it counts towards a subtotal in the first of them that lies within it.
+    So one sort of the ids serves all levels, and only counts are repeated for each level.
+    """
     levels = ["quarter", "contact_center_name", "department"]
     labelled = label_interactions(interactions, centers, categories).withColumns(
         {"quarter": F.trunc("month", "quarter"), "is_call": F.expr(IS_CALL)}
     )
-    sets = [[*levels[:depth], "interaction_id"] for depth in range(len(levels) + 1)]
-    ids = labelled.groupingSets(sets, *levels, "interaction_id").agg(
-        F.expr("bit_count(grouping_id()) AS height"), F.expr("bool_or(is_call) AS is_call")
+    members = labelled.groupBy("interaction_id", *levels).agg(F.expr("bool_or(is_call) AS is_call"))
+    reaches = {"id_reach": _levels_opened(levels, "true"), "call_reach": _levels_opened(levels, "is_call")}
+    ordered = members.repartition("interaction_id").withColumns(reaches)
+    counts = ordered.groupBy(*levels, *reaches).agg(F.expr("count(interaction_id) AS ids"))
+    per_level = counts.withColumn("height", F.expr(f"explode(sequence(0, {len(levels)}))")).withColumns(
+        {name: F.expr(f"IF(height < {len(levels) - depth}, {name}, NULL)") for depth, name in enumerate(levels)}
     )
     # A row without an id, so that the grand total is there even without interactions.
     placeholder = interactions.sparkSession.sql(f"SELECT {len(levels)} AS height")
-    totals = ids.unionByName(placeholder, allowMissingColumns=True).groupBy("height", *levels).agg(
-        F.expr("count(interaction_id) AS total_interactions"),
-        F.expr("count_if(is_call AND interaction_id IS NOT NULL) AS total_calls"),
+    totals = per_level.unionByName(placeholder, allowMissingColumns=True).groupBy("height", *levels).agg(
+        F.expr("sum(IF(height < id_reach, ids, 0)) AS total_interactions"),
+        F.expr("sum(IF(height < call_reach, ids, 0)) AS total_calls"),
     )
     named = totals.selectExpr("array('department', 'center', 'quarter', 'all')[height] AS level", "* EXCEPT (height)")
     return named.withColumn("quarter", quarter_label("quarter"))
 
 
+def _levels_opened(levels: Sequence[str], counted: str) -> Column:
+    """At how many levels, from the finest up, a row is the first of its id and group for which `counted` holds."""
+    in_order = window_per_key("interaction_id").orderBy(*levels)
+    previous = F.expr(f"lag(IF({counted}, struct({', '.join(levels)}), NULL)) IGNORE NULLS").over(in_order)
+    opened = F.when(F.expr(f"{counted} IS NOT TRUE"), 0).when(F.isnull(previous), len(levels) + 1)
+    for depth, name in enumerate(levels):
+        opened = opened.when(~previous[name].eqNullSafe(F.col(name)), len(levels) - depth)
+    return opened
+
+
 def reconcile_report(interactions: DataFrame, centers: DataFrame, categories: DataFrame) -> DataFrame:
     """Each month's report totals beside the interactions' own, and whether they agree.
 

@@ -1,8 +1,11 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
 import io
+import random
 import re
+from collections import defaultdict
 from contextlib import redirect_stdout
+from datetime import datetime
 from itertools import islice
 
 import pytest
@@ -14,9 +17,10 @@ from deskledger.operators.key_checks import validate_keys
 from deskledger.operators.quality import screen_interactions
 from deskledger.operators.ranking import rank_descending, top_ranked
 from deskledger.queries import calls, changes, feeds, quality, reports
+from deskledger.reports.support import report_subtotals
 from deskledger.sinks.files import sort_by_key
 from deskledger.sources.parquet_tables import ParquetTables
-from tests.helpers import executed_plans, settings, tuples
+from tests.helpers import assert_same_rows, executed_plans, frame, settings, tuples
 
 # Nothing is broadcast, no partition is small enough to be merged, and the size thresholds shrink with the data.
 AS_IF_LARGE = {
@@ -135,3 +139,25 @@ def test_the_stages_that_parse_most_are_small_enough_to_be_compiled(spark, sampl
         for rows in [*heaviest, feeds.csv_scan(spark, sample_dir)]:
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
             assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_subtotals_count_each_id_once_per_group_without_a_copy_of_it_for_each_level(spark):
+    draw = random.Random(0)
+    starts = {None: None, datetime(2024, 1, 5): "Q1 2024", datetime(2024, 3, 5): "Q1 2024"}
+    starts[datetime(2024, 4, 5)] = "Q2 2024"
+    labels, ids = [None, "a", "b"], [None, *map(str, range(60))]
+    rows = [(*map(draw.choice, (ids, list(starts), labels, labels, ["phone", "chat", None])), 1) for _ in range(300)]
+    columns = "interaction_id string, interaction_start timestamp_ntz, contact_center_id string, category_id string"
+    subtotals = report_subtotals(
+        frame(spark, f"{columns}, channel string, call_duration_minutes long", rows),
+        frame(spark, "contact_center_id string, contact_center_name string", [("a", "a"), ("b", "b")]),
+        frame(spark, "category_id string, department string", [("a", "a"), ("b", "b")]),
+    )
+    seen, called = defaultdict(set), defaultdict(set)
+    for key, start, center, category, channel, _ in rows:
+        for depth, level in enumerate(["all", "quarter", "center", "department"]):
+            group = (level, *(starts[start], center, category or "Unknown")[:depth], *[None] * (3 - depth))
+            seen[group].add(key)
+            called[group].add(key if channel == "phone" else None)
+    assert_same_rows(subtotals, [(*group, len(seen[group] - {None}), len(called[group] - {None})) for group in seen])
+    assert "Expand" not in plan(subtotals)
