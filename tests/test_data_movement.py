@@ -69,3 +69,10 @@ def test_lines_that_are_set_aside_needlessly_stay_records_of_their_own(spark, mo
     text = "id,notes\r\n" + '1,"two\nlines"\n2,plain\r\n\n2,plain\n' * 200 + "3,unended\r"
     (tmp_path / "t.csv").write_bytes(text.encode())
     assert_same_rows(read_csv(spark, str(tmp_path / "t.csv")), map(tuple, by_hand.parse_csv(text)[1:]))
+
+
+def test_a_refresh_of_selected_months_shuffles_only_the_rows_that_it_writes(spark, folders):
+    expected = replay_by_hand(SNAPSHOT, [row for row in CHANGES if row[3] in MONTHS[:2]])
+    with shuffling_less_than(spark, 1.4 * sum(len(text) for _, text in expected)):
+        refreshed = refresh_csv_folders(spark, *folders, ",".join(MONTHS[:2]))
+    assert_same_rows(refreshed.tables["t"], expected)
