@@ -16,6 +16,8 @@ from deskledger.scratch import Scratch
 from deskledger.sinks.catalog import qualified
 from deskledger.sinks.files import check_format, write_table
 
+_CALL_LISTING = "post_resolution_gap"
+
 
 def write_answers(
     spark: SparkSession,
@@ -28,6 +30,8 @@ def write_answers(
 
     Work time is elapsed time, which published wall-clock times can't tell across a clock change. It is answered
     when the current interactions are also given as `delivered`, with their UTC text, as a refresh does.
+
+    `post_resolution_gap` lists every call, so unlike the other answers it is stored compressed.
     """
     check_format(file_format)
     interactions, centers = (spark.table(qualified(catalog_schema, name)) for name in (INTERACTIONS, CENTERS))
@@ -38,12 +42,15 @@ def write_answers(
             "quarter_center_totals": support.quarter_center_totals(report),
             "monthly_volume_rank": support.monthly_volume_rank(report),
             "call_duration_rank": support.call_duration_rank(report),
-            "post_resolution_gap": calls.post_resolution_gap(interactions),
+            _CALL_LISTING: calls.post_resolution_gap(interactions),
             "survey_gap_by_center": calls.survey_gap_by_center(interactions, centers),
         }
         if delivered is not None:
             answers["agent_work_time"] = calls.agent_work_time(delivered, centers)
-        writes = (partial(write_table, rows, output_folder, name, file_format) for name, rows in answers.items())
+        writes = (
+            partial(write_table, rows, output_folder, name, file_format, compress=name == _CALL_LISTING)
+            for name, rows in answers.items()
+        )
         return dict(zip(answers, run_together(spark, writes)))
 
 

@@ -24,6 +24,7 @@ _WRITE_OPTIONS = {
     "json": {**_FULL_TIMES, "ignoreNullFields": False},
     "parquet": {},
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _READ_OPTIONS = {
     "csv": {**_CSV_DIALECT, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
@@ -54,19 +55,22 @@ def sort_by_key(rows: DataFrame) -> DataFrame:
     return sort_evenly(rows, F.asc_nulls_last(quoted(rows.columns[0])))
 
 
-def write_table(rows: DataFrame, folder: str, name: str, file_format: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, file_format: str, *, compress: bool = False) -> DataFrame:
     """Write rows in the order they have, replacing earlier output, and return the written table.
 
     Earlier output stays readable until the new one is complete. The rows go to a hidden sibling,
     `.NAME.FORMAT.spare`, which then changes places with the output. So a table that has been replaced takes
     room for two versions, and the spare holds the one before the latest until the next write reuses it.
+
+    With `compress`, CSV and JSON parts are gzipped. Parquet is compressed in any case.
     """
     spark, path = rows.sparkSession, table_path(folder, name, file_format)
     parent, output = Folder(spark, folder), f"{name}.{file_format}"
     written = f".{output}.spare" if parent.holds(output) else output
     if any(Folder(spark, parent / entry).covers(rows.inputFiles()) for entry in {output, written}):
         raise ValueError(f"{path} is an input of this table, and replacing it would destroy it")
-    rows.write.mode("overwrite").format(file_format).options(**write_options(file_format)).save(parent / written)
+    options = write_options(file_format) | (_GZIP if compress and file_format != "parquet" else {})
+    rows.write.mode("overwrite").format(file_format).options(**options).save(parent / written)
     if written != output:
         parent.swap(output, written)
         spark.catalog.refreshByPath(path)

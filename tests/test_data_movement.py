@@ -7,8 +7,10 @@ import pytest
 
 from deskledger.operators import relational
 from deskledger.operators.changes import replay_changes
-from deskledger.plans.refresh import refresh_csv_folders
+from deskledger.plans.refresh import refresh_csv_folders, refresh_tables
+from deskledger.sinks.catalog import scratch_schema
 from deskledger.sources.csv_files import read_csv
+from deskledger.sources.parquet_tables import ParquetTables
 from tests import by_hand
 from tests.helpers import assert_same_rows, frame, replay_by_hand, settings, shuffling_less_than
 
@@ -76,3 +78,11 @@ def test_a_refresh_of_selected_months_shuffles_only_the_rows_that_it_writes(spar
     with shuffling_less_than(spark, 1.4 * sum(len(text) for _, text in expected)):
         refreshed = refresh_csv_folders(spark, *folders, ",".join(MONTHS[:2]))
     assert_same_rows(refreshed.tables["t"], expected)
+
+
+def test_the_listing_of_all_calls_is_the_only_answer_that_is_gzipped(spark, awkward_dir, tmp_path):
+    tables, answers = ParquetTables(spark, awkward_dir).all_tracked(), tmp_path / "answers"
+    done = refresh_tables(spark, tables, str(tmp_path), None, "csv", scratch_schema(spark), answer_folder=str(answers))
+    assert {part.parent.name for part in answers.glob("*/part-*.gz")} == {"post_resolution_gap.csv"}
+    calls = done.tables["interactions"].where("channel = 'phone'")
+    assert_same_rows(done.answers["post_resolution_gap"].select(*calls.columns), calls)
