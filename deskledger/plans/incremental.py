@@ -8,10 +8,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskledger.functions.names import distinct_names
 from deskledger.operators.changes import BATCH_NUMBER, IS_UPSERT, SNAPSHOT_NUMBER, require_columns, valid_changes
 from deskledger.operators.diffs import diff_rows, rows_touched_by
 from deskledger.operators.key_checks import check_state, log_key_checks
 from deskledger.operators.months import only_months
+from deskledger.operators.relational import flag_possible_matches
 from deskledger.schemas import ACTION, BATCH_MONTH
 from deskledger.scratch import materialize
 from deskledger.sinks.stored_table import StoredTable, live_rows, with_version
@@ -63,7 +65,10 @@ class MonthlyTable:
     def backfill(self, delta: DataFrame, month: str) -> DataFrame:
         """Merge a month that comes after later ones, and return the rows that this adds or removes."""
         late = only_months(delta, [] if month in self.applied_months() else [month])
-        before = materialize(rows_touched_by(self.stored.versions(), late, self.key), "touched-rows")
+        versions = self.stored.versions()
+        [at_risk] = distinct_names(["_at_risk"], reserved=versions.columns).values()
+        candidates = flag_possible_matches(versions, late, [self.key], at_risk).where(at_risk).drop(at_risk)
+        before = materialize(rows_touched_by(candidates, late, self.key), "touched-rows")
         after = before.unionByName(as_versioned_changes(late), allowMissingColumns=True)
         self.merge(delta, [month])
         return diff_rows(live_rows(before, [self.key]), live_rows(after, [self.key]))

@@ -115,7 +115,7 @@ class StoredTable:
         commit = self._latest()
         if commit.pending:
             newest = max(commit.newest_settled, *(last for _, last in commit.pending.values()))
-            settled = self._write(self._resolve(commit))
+            settled = self._write(self._resolve(commit, wide=True))
             self._commit(_Commit(commit.number + 1, commit.schema, settled, newest, commit.notes))
 
     def unused_folders(self) -> list[str]:
@@ -127,7 +127,7 @@ class StoredTable:
         commit = self._latest()
         return [self._data / name for name in self._data.names() if name not in (commit.settled, *commit.pending)]
 
-    def _resolve(self, commit: _Commit) -> DataFrame:
+    def _resolve(self, commit: _Commit, wide: bool = False) -> DataFrame:
         settled = self._scan(commit, commit.settled)
         if not commit.pending:
             return settled
@@ -135,7 +135,8 @@ class StoredTable:
         oldest_pending = min(first for first, _ in commit.pending.values())
         if oldest_pending < commit.newest_settled:
             rivals = rivals.union(settled.where(f"{VERSION} > {oldest_pending}"))
-        return drop_superseded(self._scan(commit, commit.settled, *commit.pending), rivals, self.keys, VERSION)
+        versions = self._scan(commit, commit.settled, *commit.pending)
+        return drop_superseded(versions, rivals, self.keys, VERSION, wide=wide)
 
     def _scan(self, commit: _Commit, *parts: str) -> DataFrame:
         return self.spark.read.schema(commit.schema).parquet(*(literal_path(self._data / part) for part in parts))

@@ -6,7 +6,8 @@ import random
 import pytest
 
 from deskledger.operators import relational
-from deskledger.operators.changes import replay_changes
+from deskledger.operators.changes import TrackedTable, replay_changes
+from deskledger.plans.incremental import MonthlyTable
 from deskledger.plans.refresh import refresh_csv_folders, refresh_tables
 from deskledger.sinks.catalog import scratch_schema
 from deskledger.sources.csv_files import read_csv
@@ -49,6 +50,11 @@ def folders(tmp_path):
     return [str(tmp_path / name) for name in ("initial", "delta", "out")]
 
 
+@pytest.fixture
+def table(spark):
+    return TrackedTable(frame(spark, COLUMNS, SNAPSHOT), frame(spark, DELTA_COLUMNS, CHANGES))
+
+
 def test_a_refresh_from_csv_shuffles_its_rows_only_to_sort_them(spark, folders):
     with shuffling_less_than(spark, 1.4 * ALL_NOTES):
         refreshed = refresh_csv_folders(spark, *folders)
@@ -86,3 +92,13 @@ def test_the_listing_of_all_calls_is_the_only_answer_that_is_gzipped(spark, awkw
     assert {part.parent.name for part in answers.glob("*/part-*.gz")} == {"post_resolution_gap.csv"}
     calls = done.tables["interactions"].where("channel = 'phone'")
     assert_same_rows(done.answers["post_resolution_gap"].select(*calls.columns), calls)
+
+
+def test_a_backfill_shuffles_only_the_rows_of_changed_keys(spark, table, tmp_path):
+    monthly = MonthlyTable(spark, str(tmp_path), "k")
+    monthly.load_snapshot(table.snapshot)
+    monthly.merge(table.delta, MONTHS[::2])
+    with shuffling_less_than(spark, 0.3 * ALL_NOTES):
+        monthly.backfill(table.delta, MONTHS[1])
+    assert monthly.stored.unused_folders()
+    assert_same_rows(monthly.stored.read(), replay_by_hand(SNAPSHOT, CHANGES))
