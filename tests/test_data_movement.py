@@ -8,7 +8,7 @@ import pytest
 from deskledger.operators import relational
 from deskledger.operators.changes import TrackedTable, replay_changes
 from deskledger.plans.incremental import MonthlyTable
-from deskledger.plans.refresh import refresh_csv_folders, refresh_tables
+from deskledger.plans.refresh import RefreshOptions, refresh_csv_folders, refresh_tables
 from deskledger.sinks.catalog import scratch_schema
 from deskledger.sources.csv_files import read_csv
 from deskledger.sources.parquet_tables import ParquetTables
@@ -102,3 +102,15 @@ def test_a_backfill_shuffles_only_the_rows_of_changed_keys(spark, table, tmp_pat
         monthly.backfill(table.delta, MONTHS[1])
     assert monthly.stored.unused_folders()
     assert_same_rows(monthly.stored.read(), replay_by_hand(SNAPSHOT, CHANGES))
+
+
+def test_a_refresh_and_its_restart_together_shuffle_the_rows_once(spark, table, tmp_path):
+    def stop(name):
+        raise InterruptedError(name)
+
+    arguments = spark, {"t": table}, str(tmp_path), None, "parquet"
+    with shuffling_less_than(spark, 1.4 * ALL_NOTES):
+        with pytest.raises(InterruptedError):
+            refresh_tables(*arguments, options=RefreshOptions(run_id="r", on_written=stop))
+        restarted = refresh_tables(*arguments, options=RefreshOptions(run_id="r"))
+    assert_same_rows(restarted.tables["t"], replay_by_hand(SNAPSHOT, CHANGES))
