@@ -114,3 +114,10 @@ def test_a_refresh_and_its_restart_together_shuffle_the_rows_once(spark, table,
             refresh_tables(*arguments, options=RefreshOptions(run_id="r", on_written=stop))
         restarted = refresh_tables(*arguments, options=RefreshOptions(run_id="r"))
     assert_same_rows(restarted.tables["t"], replay_by_hand(SNAPSHOT, CHANGES))
+
+
+def test_publishing_adds_no_shuffle_of_the_rows_to_that_of_the_export(spark, table, tmp_path):
+    schema = scratch_schema(spark)
+    with shuffling_less_than(spark, 1.4 * ALL_NOTES):
+        refresh_tables(spark, {"t": table}, str(tmp_path), catalog_schema=schema)
+    assert_same_rows(spark.table(f"{schema}.t"), replay_by_hand(SNAPSHOT, CHANGES))
