@@ -54,14 +54,14 @@ def etl_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _control_totals(name: str, rows: DataFrame) -> DataFrame:
     key = rows.columns[0]
-    totals = [
-        "count(*) AS row_count",
-        f"count_if({key} IS NULL) AS null_key_rows",
-        f"count(DISTINCT {key}) AS distinct_keys",
-    ]
+    counts = {"row_count": "count(*)", "null_key_rows": f"count_if({key} IS NULL)"}
+    measures = {}
     if name == INTERACTIONS:
-        totals += [f"min({START}) AS first_start", f"max({START}) AS last_start", f"avg({RATING}) AS mean_rating"]
-    return rows.agg(F.lit(name).alias("table_name"), *map(F.expr, totals))
+        measures = {"first_start": f"min({START})", "last_start": f"max({START})", "mean_rating": f"avg({RATING})"}
+    totals = rows.agg(*(F.expr(total).alias(alias) for alias, total in (counts | measures).items()))
+    # In one aggregate with the distinct count, every other total would be shuffled once for each key.
+    distinct_keys = rows.agg(F.count_distinct(key)).scalar()
+    return totals.select(F.lit(name).alias("table_name"), *counts, distinct_keys.alias("distinct_keys"), *measures)
 
 
 def etl_refresh_and_answer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from deskledger.operators import relational
 from deskledger.operators.changes import TrackedTable, replay_changes
 from deskledger.plans.incremental import MonthlyTable
 from deskledger.plans.refresh import RefreshOptions, refresh_csv_folders, refresh_tables
+from deskledger.queries import publishing
 from deskledger.sinks.catalog import scratch_schema
 from deskledger.sources.csv_files import read_csv
 from deskledger.sources.parquet_tables import ParquetTables
@@ -121,3 +122,15 @@ def test_publishing_adds_no_shuffle_of_the_rows_to_that_of_the_export(spark, tab
     with shuffling_less_than(spark, 1.4 * ALL_NOTES):
         refresh_tables(spark, {"t": table}, str(tmp_path), catalog_schema=schema)
     assert_same_rows(spark.table(f"{schema}.t"), replay_by_hand(SNAPSHOT, CHANGES))
+
+
+def test_control_totals_shuffle_nothing_per_key_but_the_key(spark):
+    rows = spark.range(0, 50_000, 1, 2).selectExpr(
+        "IF(id < 10, NULL, least(id, 49990)) AS interaction_id",
+        "timestamp_micros(pmod(xxhash64(id), 1000000000000000)) AS interaction_start",
+        "1 + pmod(hash(id), 40001) / 10000 AS satisfaction_rating",
+    )
+    measures = "min(interaction_start)", "max(interaction_start)", "avg(satisfaction_rating)"
+    with shuffling_less_than(spark, 10 * 50_000):
+        totals = publishing._control_totals("interactions", rows).toArrow()
+    assert_same_rows(totals, rows.selectExpr("'interactions'", "50000", "10", "49981", *measures))
