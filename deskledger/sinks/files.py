@@ -62,14 +62,19 @@ def write_table(rows: DataFrame, folder: str, name: str, file_format: str, *, co
     `.NAME.FORMAT.spare`, which then changes places with the output. So a table that has been replaced takes
     room for two versions, and the spare holds the one before the latest until the next write reuses it.
 
-    With `compress`, CSV and JSON parts are gzipped. Parquet is compressed in any case.
+    With `compress`, CSV and JSON parts are gzipped. Parquet is compressed in any case: with Zstandard, unless the
+    session names a codec.
     """
     spark, path = rows.sparkSession, table_path(folder, name, file_format)
     parent, output = Folder(spark, folder), f"{name}.{file_format}"
     written = f".{output}.spare" if parent.holds(output) else output
     if any(Folder(spark, parent / entry).covers(rows.inputFiles()) for entry in {output, written}):
         raise ValueError(f"{path} is an input of this table, and replacing it would destroy it")
-    options = write_options(file_format) | (_GZIP if compress and file_format != "parquet" else {})
+    options = write_options(file_format)
+    if file_format == "parquet":
+        options["compression"] = spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    elif compress:
+        options |= _GZIP
     rows.write.mode("overwrite").format(file_format).options(**options).save(parent / written)
     if written != output:
         parent.swap(output, written)

@@ -56,6 +56,16 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path, file_format):
         assert_same_rows(export_table(frame(spark, "id bigint, x double", rows), str(tmp_path), "t", file_format), rows)
 
 
+def test_a_parquet_export_is_smaller_than_with_snappy_unless_the_session_asks_for_that(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("id", "sha2(string(id), 256) AS notes")
+    assert_same_rows(export_table(rows, str(tmp_path), "default", "parquet"), rows)
+    with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert_same_rows(export_table(rows, str(tmp_path), "asked", "parquet"), rows)
+    default, asked = (list(tmp_path.glob(f"{name}.parquet/part-*")) for name in ("default", "asked"))
+    assert {pq.read_metadata(part).row_group(0).column(1).compression for part in asked} == {"SNAPPY"}
+    assert sum(part.stat().st_size for part in default) < 0.7 * sum(part.stat().st_size for part in asked)
+
+
 @pytest.mark.parametrize("stored_as", ["t.parquet", "t.parquet/part-0.parquet"])
 def test_an_export_never_replaces_its_own_input(spark, tmp_path, stored_as):
     folder = tmp_path / "año 2025"
