Read the keys once for ledger and replay in etl_load_ledger

Symptom: etl_load_ledger read 23,944,748 rows to account for 2.1 million delivered records at ten times sf0.1.
Evidence: The ledger scanned and shuffled all keys, and each table's replay did so again to find the keys that lose a row, scanning the delta twice and running its final aggregate twice: 2,900,034 rows for interactions.
Fix: The ledger's pass now runs first and notes those keys in a scratch table, one row each, which the replay joins without broadcasting it. Keys whose text can mislead, such as doubles, keep their own pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1992 -> 1599 s, shuffle 3.04 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 8.68 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 436 -> 304 MB; at 6 GB of input CPU 9156 -> 6962 s, shuffle 19.70 -> 18.64 GB, spill 4.63 -> 4.06 GB, read 51.73 -> 50.96 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 1074 -> 1124 MB; with hot keys, at 1 GB of input CPU 1519 -> 1478 s, shuffle 3.04 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 8.75 -> 8.61 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 436 -> 304 MB.

@@ -51,8 +51,9 @@ class TrackedTable:
         """The table with just the deltas of `months`."""
         return replace(self, delta=self.delta.where(F.col(BATCH_MONTH).isin(list(months))))
 
-    def current(self, *, wide: bool = False) -> DataFrame:
-        return replay_changes(self.snapshot, self.delta, wide=wide).withColumnsRenamed(dict(self.published_names))
+    def current(self, *, wide: bool = False, superseded: DataFrame | None = None) -> DataFrame:
+        rows = replay_changes(self.snapshot, self.delta, wide=wide, superseded=superseded)
+        return rows.withColumnsRenamed(dict(self.published_names))
 
 
 def require_columns(delta: DataFrame, columns: Sequence[str], description: str = "The delta") -> None:
@@ -88,23 +89,34 @@ def all_versions(snapshot: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def drop_superseded(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], version: str = BATCH_NUMBER, *, wide: bool = False
+    rows: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    version: str = BATCH_NUMBER,
+    *,
+    wide: bool = False,
+    superseded: DataFrame | None = None,
 ) -> DataFrame:
     """The `rows` for whose key `changes` holds no greater `version`, which is a SQL expression on both.
 
     `wide` gives the same rows, and suits a caller that uses many columns. A pass over the keys alone finds those
     that lose a row. The rows of other keys then stay where they are, at the price of reading `rows` once more.
+    A caller that has those keys already, each with its `_latest` version, saves the pass by giving `superseded`.
     """
     group = list(map(quoted, keys))
     if not wide:
         return _not_older(rows, changes.groupBy(*group).agg(F.expr(f"max({version}) AS _latest")), keys, version)
-    versions = rows.selectExpr(*group, f"{version} AS _own").unionByName(
-        changes.selectExpr(*group, f"{version} AS _latest"), allowMissingColumns=True
-    )
-    spans = versions.groupBy(*group).agg(F.expr("min(_own) AS _oldest"), F.expr("max(_latest) AS _latest"))
-    latest = spans.where("_oldest < _latest").drop("_oldest")
+    if superseded is None:
+        versions = rows.selectExpr(*group, f"{version} AS _own").unionByName(
+            changes.selectExpr(*group, f"{version} AS _latest"), allowMissingColumns=True
+        )
+        spans = versions.groupBy(*group).agg(F.expr("min(_own) AS _oldest"), F.expr("max(_latest) AS _latest"))
+        latest = superseded = spans.where("_oldest < _latest").drop("_oldest")
+    else:
+        # Spark rates stored keys at a fraction of their compressed size, and would broadcast millions of them.
+        latest = superseded.hint("merge")
     [at_risk] = distinct_names(["_at_risk"], reserved=rows.columns).values()
-    flagged = flag_possible_matches(rows, latest, keys, at_risk)
+    flagged = flag_possible_matches(rows, superseded, keys, at_risk)
     survivors = _not_older(flagged.where(at_risk), latest, keys, version)
     return flagged.where(f"NOT {at_risk}").union(survivors).drop(at_risk)
 
@@ -116,16 +128,22 @@ def _not_older(rows: DataFrame, latest: DataFrame, keys: Sequence[str], version:
 
 
 def replay_changes(
-    snapshot: DataFrame, delta: DataFrame, keys: Sequence[str] | None = None, *, wide: bool = False
+    snapshot: DataFrame,
+    delta: DataFrame,
+    keys: Sequence[str] | None = None,
+    *,
+    wide: bool = False,
+    superseded: DataFrame | None = None,
 ) -> DataFrame:
     """The snapshot with every `batch_month` of `delta` applied. `keys` defaults to its first column.
 
     Columns match by name. Those that only the delta has follow the snapshot's, and a row is null in
-    the columns that its own side lacks. For `wide`, see `drop_superseded`.
+    the columns that its own side lacks. For `wide` and `superseded`, see `drop_superseded`.
     """
     keys = keys or snapshot.columns[:1]
     require_columns(delta, [ACTION, BATCH_MONTH, *keys])
-    return drop_superseded(all_versions(snapshot, delta), valid_changes(delta), keys, wide=wide).drop(BATCH_MONTH)
+    versions = all_versions(snapshot, delta)
+    return drop_superseded(versions, valid_changes(delta), keys, wide=wide, superseded=superseded).drop(BATCH_MONTH)
 
 
 def apply_changes(table: DataFrame, delta: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:

@@ -11,14 +11,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskledger.functions.names import quoted
-from deskledger.operators.changes import IS_UPSERT, TrackedTable, with_normal_actions
+from deskledger.operators.changes import IS_UPSERT, SNAPSHOT_MONTH, SNAPSHOT_NUMBER, TrackedTable, with_normal_actions
 from deskledger.operators.relational import window_per_key
 from deskledger.schemas import BATCH_MONTH
-from deskledger.scratch import materialize
+from deskledger.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,9 @@ FIGURES = ("row_count", "null_key_rows", "duplicate_keys")
 # A delivery's records, and the four fates that each of them has exactly one of.
 LEDGER_FIGURES = ("rows_loaded", "rows_ignored", "delete_rows", "rows_superseded", "rows_written")
 
+# Keys of these types are equal exactly when their texts are. Doubles are not: 0.0 is the same key as -0.0.
+_COMPARABLE_AS_TEXT = ("string", "boolean", "tinyint", "smallint", "int", "bigint")
+
 
 def key_events(table: TrackedTable) -> DataFrame:
     """The key events of a snapshot and its deltas."""
@@ -35,11 +38,11 @@ def key_events(table: TrackedTable) -> DataFrame:
     return loaded.union(with_normal_actions(table.delta).selectExpr(key, BATCH_MONTH, f"int({IS_UPSERT})"))
 
 
-def key_timeline(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def key_timeline(events: DataFrame, scope: Sequence[str] = (), **so_far: Column) -> DataFrame:
     """One row per key and month with events: its `records`, `idle_records`, `rows_before` and `rows_after`.
 
     `rows_after` is null if the month leaves the key alone, and `is_last` says that no later month touches it.
-    `scope` names the columns that tell tables apart.
+    `scope` names the columns that tell tables apart. Each of `so_far` is a running aggregate over the key's months.
     """
     monthly = events.groupBy(*scope, "key", "month").agg(
         F.expr("count(*) AS records"),
@@ -48,20 +51,28 @@ def key_timeline(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
     in_order = window_per_key(*scope, "key").orderBy("month")
     previous, following = (F.expr(f"{look}(rows_after) IGNORE NULLS").over(in_order) for look in ("lag", "lead"))
+    running = {name: aggregate.over(in_order) for name, aggregate in so_far.items()}
     # Left to the window, the shuffle would carry each key's hash as well, which doesn't compress.
     by_key = monthly.repartition(*scope, "key")
-    return by_key.withColumns({"rows_before": F.zeroifnull(previous), "is_last": F.isnull(following)})
+    return by_key.withColumns({"rows_before": F.zeroifnull(previous), "is_last": F.isnull(following), **running})
 
 
-def check_events(events: DataFrame, scope: Sequence[str]) -> DataFrame:
+def check_events(events: DataFrame, scope: Sequence[str], superseded: SupersededKeys | None = None) -> DataFrame:
     """The `FIGURES` of each table in `scope` as loaded and after each of its months."""
-    return _account_for(events, scope).drop(*LEDGER_FIGURES)
+    return _account_for(events, scope, superseded).drop(*LEDGER_FIGURES)
+
+
+def _account_for(events: DataFrame, scope: Sequence[str], superseded: SupersededKeys | None = None) -> DataFrame:
+    changes = superseded.watch(events, scope) if superseded else _monthly_changes(key_timeline(events, scope), scope)
+    so_far = Window.partitionBy(*scope).orderBy("month")
+    return changes.withColumns({figure: F.zeroifnull(F.sum(figure).over(so_far)) for figure in FIGURES})
 
 
-def _account_for(events: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _monthly_changes(timeline: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and month: by how much the `FIGURES` change, and the `LEDGER_FIGURES`. All add up across groups."""
     # A snapshot ignores no record, so an event without effect there only stands in for an empty file.
     ignored = "IF(month IS NULL, 0, sum(idle_records))"
-    changes = key_timeline(events, scope).groupBy(*scope, "month").agg(
+    return timeline.groupBy(*groups, "month").agg(
         F.expr("sum(rows_after - rows_before) AS row_count"),
         F.expr("sum(IF(key IS NULL, rows_after - rows_before, 0)) AS null_key_rows"),
         F.expr("sum(int(rows_after > 1) - int(rows_before > 1)) AS duplicate_keys"),
@@ -71,15 +82,47 @@ def _account_for(events: DataFrame, scope: Sequence[str]) -> DataFrame:
         F.expr("sum(IF(is_last, 0, zeroifnull(rows_after))) AS rows_superseded"),
         F.expr("sum(IF(is_last, zeroifnull(rows_after), 0)) AS rows_written"),
     )
-    so_far = Window.partitionBy(*scope).orderBy("month")
-    return changes.withColumns({figure: F.zeroifnull(F.sum(figure).over(so_far)) for figure in FIGURES})
 
 
-def validate_keys(tables: Mapping[str, TrackedTable], with_ledger: bool = False) -> DataFrame:
+class SupersededKeys:
+    """Notes the keys that lose a row during `validate_keys`, so that a replay needs no pass of its own for them."""
+
+    def __init__(self, scratch: Scratch):
+        self._scratch = scratch
+        self._subtotals: DataFrame | None = None
+
+    def watch(self, events: DataFrame, scope: Sequence[str]) -> DataFrame:
+        """The `_monthly_changes` of each table, summed from stored subtotals in which each such key has a row."""
+        number = f"IF(month = '{SNAPSHOT_MONTH}', {SNAPSHOT_NUMBER}, bigint(month))"
+        timeline = key_timeline(
+            events,
+            scope,
+            oldest_row=F.expr(f"min(IF(rows_after > 0, coalesce({number}, {SNAPSHOT_NUMBER}), NULL))"),
+            latest_change=F.expr(f"max(IF(rows_after IS NOT NULL, {number}, NULL))"),
+        )
+        loses_row = F.expr("is_last AND rows_after IS NOT NULL AND oldest_row < latest_change")
+        notes = {"losing_key": F.when(loses_row, F.col("key")), "_latest": F.when(loses_row, F.col("latest_change"))}
+        self._subtotals = self._scratch.table(_monthly_changes(timeline.withColumns(notes), [*scope, *notes]), scope)
+        totals = (F.sum(figure).alias(figure) for figure in FIGURES + LEDGER_FIGURES)
+        return self._subtotals.groupBy(*scope, "month").agg(*totals)
+
+    def of(self, name: str, table: TrackedTable) -> DataFrame | None:
+        """A checked table's keys for `drop_superseded`, or None if their text, which was compared, can mislead."""
+        key = quoted(table.key)
+        [(_, key_type)], [(_, delta_type)] = (rows.select(key).dtypes for rows in (table.snapshot, table.delta))
+        if key_type != delta_type or key_type not in _COMPARABLE_AS_TEXT:
+            return None
+        noted = self._subtotals.where((F.col("table_name") == name) & F.isnotnull("_latest"))
+        return noted.selectExpr(f"CAST(losing_key AS {key_type}) AS {key}", "_latest")
+
+
+def validate_keys(
+    tables: Mapping[str, TrackedTable], with_ledger: bool = False, superseded: SupersededKeys | None = None
+) -> DataFrame:
     """Count rows, null keys and repeated keys of each table as loaded (null month) and after each month.
 
     Findings are logged as warnings and returned. They never drop a row or fail the job. `with_ledger` adds
-    the `LEDGER_FIGURES` of each delivery, from the same pass over the keys.
+    the `LEDGER_FIGURES` of each delivery, from the same pass over the keys. That pass also fills `superseded`.
     """
     events = []
     for name, table in tables.items():
@@ -87,7 +130,7 @@ def validate_keys(tables: Mapping[str, TrackedTable], with_ledger: bool = False)
         placeholder = table.snapshot.sparkSession.sql("SELECT string(NULL), string(NULL), int(NULL)")
         events.append(key_events(table).union(placeholder).withColumn("table_name", F.lit(name)))
     figures = _account_for if with_ledger else check_events
-    checks = materialize(figures(reduce(DataFrame.union, events), ["table_name"]), "key-checks")
+    checks = materialize(figures(reduce(DataFrame.union, events), ["table_name"], superseded), "key-checks")
     log_key_checks(checks)
     return checks
 

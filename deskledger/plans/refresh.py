@@ -18,13 +18,13 @@ from deskledger.concurrency import DEFAULT_WORKERS, run_together
 from deskledger.folders import Folder
 from deskledger.functions.names import catalog_names
 from deskledger.functions.times import EASTERN
-from deskledger.operators.changes import TrackedTable
+from deskledger.operators.changes import TrackedTable, require_columns
 from deskledger.operators.cleaning import clean_interactions, coerce_ratings, complete_short_times
-from deskledger.operators.key_checks import FIGURES, LEDGER_FIGURES, validate_keys
+from deskledger.operators.key_checks import FIGURES, LEDGER_FIGURES, SupersededKeys, validate_keys
 from deskledger.operators.months import MonthList, choose_months, months_in, parse_months
 from deskledger.operators.time_losses import LostTimes
 from deskledger.plans.answers import write_answers
-from deskledger.schemas import INTERACTIONS, RATING
+from deskledger.schemas import ACTION, BATCH_MONTH, INTERACTIONS, RATING
 from deskledger.scratch import Scratch
 from deskledger.sinks.catalog import ensure_schema, publish_table
 from deskledger.sinks.files import check_format, export_table, read_table, sort_by_key, table_path, write_table
@@ -118,21 +118,25 @@ def refresh_tables(
     if listed := parse_months(months):
         chosen = choose_months(listed, months_in(*(table.delta for table in tables.values())))
         tables = {name: table.only(chosen) for name, table in tables.items()}
-    current = {name: table.current(wide=True) for name, table in tables.items()}
+    for table in tables.values():
+        require_columns(table.delta, [ACTION, BATCH_MONTH, table.key])
     if catalog_schema:
         ensure_schema(spark, catalog_schema)
     writer = _TableWriter(output_folder, file_format, catalog_schema, catalog_names(tables), options)
-    writes = [partial(writer.finish, name, rows) for name, rows in current.items()]
-    checks, written = run_together(
-        spark, [partial(validate_keys, tables, with_ledger=True), partial(run_together, spark, writes, options.workers)]
-    )
-    written, ledger = dict(zip(tables, written)), checks.drop(*FIGURES)
-    if options.verify:
-        verify_ledger(ledger, written)
-    answers = {}
-    if answer_folder:
-        delivered = complete_short_times(current[INTERACTIONS]) if options.short_times else current[INTERACTIONS]
-        answers = write_answers(spark, catalog_schema, answer_folder, file_format, delivered)
+    with Scratch(spark, "superseded-keys") as scratch:
+        superseded = SupersededKeys(scratch)
+        checks = validate_keys(tables, with_ledger=True, superseded=superseded)
+        current = {
+            name: table.current(wide=True, superseded=superseded.of(name, table)) for name, table in tables.items()
+        }
+        writes = [partial(writer.finish, name, rows) for name, rows in current.items()]
+        written, ledger = dict(zip(tables, run_together(spark, writes, options.workers))), checks.drop(*FIGURES)
+        if options.verify:
+            verify_ledger(ledger, written)
+        answers = {}
+        if answer_folder:
+            delivered = complete_short_times(current[INTERACTIONS]) if options.short_times else current[INTERACTIONS]
+            answers = write_answers(spark, catalog_schema, answer_folder, file_format, delivered)
     return RefreshResult(written, checks.drop(*LEDGER_FIGURES), ledger, writer.lost_times.counts(), answers)
 
 

@@ -118,17 +118,29 @@ def executed_plans(spark):
 
 
 @contextmanager
-def shuffling_less_than(spark, n_bytes):
-    """Fail unless all shuffles of the block together write fewer bytes."""
-    context = spark.sparkContext._jsc.sc()
+def executed_stages(spark):
+    """A list that gets Spark's counters for each stage of the block."""
+    context, counters = spark.sparkContext._jsc.sc(), []
     tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield
+        yield counters
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     context.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    known = filter(tracker.getStageInfo, stages)
-    written = sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+    counters += map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+
+
+@contextmanager
+def shuffling_less_than(spark, n_bytes):
+    """Fail unless all shuffles of the block together write fewer bytes."""
+    with executed_stages(spark) as stages:
+        yield
+    written = sum(stage.shuffleWriteBytes() for stage in stages)
     assert 0 < written < n_bytes, f"{written} bytes were shuffled"
+
+
+def rows_read(stages):
+    """How many rows `executed_stages` read from files."""
+    return sum(stage.inputRecords() for stage in stages)
