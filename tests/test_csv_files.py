@@ -8,7 +8,7 @@ import pytest
 from deskledger.scratch import Scratch
 from deskledger.sources.csv_files import parse_records, read_csv, summarize_records
 from tests import by_hand
-from tests.helpers import assert_same_rows, settings, tuples
+from tests.helpers import assert_same_rows, executed_stages, rows_read, settings, tuples
 
 
 def read(spark, tmp_path, text):
@@ -33,13 +33,40 @@ def test_files_are_split_like_the_plain_parser_wherever_the_ranges_are_cut(spark
     listing_on_one_thread = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
     with settings(spark, in_ranges_of(range_bytes, 2) | listing_on_one_thread):
         records = parse_records(spark, list(map(str, paths)), Scratch(spark, "csv"))
-    sound = {number: header for number, header, _, fault in tuples(summarize_records(records)) if not fault}
+    summaries = tuples(summarize_records(records))
+    sound = {number: header for number, header, _, fault in summaries if not fault}
     found = tuples(records.where("header IS NULL").select("delivery", "n_fields", "field_0", "field_1", "field_2"))
     for number, text in enumerate(texts):
         header, *lines = by_hand.parse_csv(text) or [None]
         assert sound.get(number) == header or len(set(sound[number])) < len(sound[number]), repr(text)
         expected = [(number, len(line), *(field or None for field in (line + [""] * 3)[:3])) for line in lines]
         assert_same_rows([row for row in found if row[0] == number and header], expected)
+    for number, _, row_count, _ in summaries:
+        assert row_count == sum(row[0] == number for row in found), repr(texts[number])
+
+
+def test_files_are_counted_and_checked_without_reading_their_plain_records_again(spark, tmp_path):
+    odd_records = '\n,\r\n\r\n1,"two\n\nlines"\nNA,NA\n'
+    texts = {
+        "parts/part-0.csv": "id,notes\n" + "1,plain\n" * 3000 + odd_records,
+        "parts/part-1.csv": "\r\nid,notes\r\n" + odd_records + "1,plain\n" * 2000 + "2,unended",
+        "parts/part-2.csv": "id,notes\n",
+        "broken_header.csv": '"i\nd",notes\n1,a\n1,a\n',
+        "too_wide.csv": "id\n1\n2,surplus\n3\n",
+    }
+    (tmp_path / "parts").mkdir()
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    paths = [str(tmp_path / name) for name in ("parts", "broken_header.csv", "too_wide.csv")]
+    records = parse_records(spark, paths, Scratch(spark, "csv"))
+    with executed_stages(spark) as stages:
+        summaries = sorted(tuples(summarize_records(records)))
+    assert summaries == [
+        (0, ["id", "notes"], 5007, None),
+        (1, ["i\nd", "notes"], 2, None),
+        (2, ["id"], 3, "has more fields than its header in record 2"),
+    ]
+    assert 0 < rows_read(stages) < 50
 
 
 def test_one_file_with_line_breaks_across_its_ranges_is_read_by_many_tasks(spark, tmp_path):
