@@ -116,8 +116,7 @@ def refresh_tables(
     if not tables:
         raise ValueError("There is no snapshot to refresh")
     if listed := parse_months(months):
-        chosen = choose_months(listed, months_in(*(table.delta for table in tables.values())))
-        tables = {name: table.only(chosen) for name, table in tables.items()}
+        tables = {name: table.only(listed) for name, table in tables.items()}
     for table in tables.values():
         require_columns(table.delta, [ACTION, BATCH_MONTH, table.key])
     if catalog_schema:
@@ -126,6 +125,8 @@ def refresh_tables(
     with Scratch(spark, "superseded-keys") as scratch:
         superseded = SupersededKeys(scratch)
         checks = validate_keys(tables, with_ledger=True, superseded=superseded)
+        if listed:
+            _warn_of_missing_months(listed, checks)
         current = {
             name: table.current(wide=True, superseded=superseded.of(name, table)) for name, table in tables.items()
         }
@@ -150,6 +151,11 @@ def verify_ledger(ledger: DataFrame, written: Mapping[str, DataFrame]) -> None:
     log.info("All %d written tables match the ledger", len(written))
 
 
+def _warn_of_missing_months(listed: list[str], checks: DataFrame) -> None:
+    """The key checks have a row for each month that delivered any record, so no delta is read for this."""
+    choose_months(listed, months_in(checks.selectExpr(f"month AS {BATCH_MONTH}").dropna()))
+
+
 def _check_request(file_format: str, catalog_schema: str | None, answer_folder: str | None) -> None:
     check_format(file_format)
     if answer_folder and not catalog_schema:

@@ -35,6 +35,24 @@ def test_one_pass_over_the_keys_serves_the_ledger_and_the_replay(spark, stored,
     assert_same_rows(refreshed.tables["t"], replay_by_hand(SNAPSHOT, CHANGES))
 
 
+def test_a_list_of_months_costs_no_further_read_of_the_deltas(spark, stored, tmp_path):
+    with executed_stages(spark) as unlisted:
+        refresh_tables(spark, {"t": stored}, f"{tmp_path}/unlisted")
+    with executed_stages(spark) as listed:
+        refresh_tables(spark, {"t": stored}, f"{tmp_path}/listed", MONTHS)
+    assert rows_read(listed) - rows_read(unlisted) < len(CHANGES) / 10
+
+
+def test_only_listed_months_without_any_record_are_reported_as_missing(spark, tmp_path, caplog):
+    snapshot = [(None, "old"), ("a", None), ("a", None)]
+    changes = [(None, "new", "add", "202502"), ("a", None, "delete", "202504")]
+    tables = {"t": tracked(spark, snapshot, changes), "idle": tracked(spark, [], [(None, None, None, "202503")])}
+    refreshed = refresh_tables(spark, tables, str(tmp_path), "202512,202503,202502", "parquet")
+    assert [text for text in caplog.messages if "no delta" in text] == ["Month 202512 has no delta and is skipped"]
+    assert_same_rows(refreshed.tables["t"], replay_by_hand(snapshot, changes[:1]))
+    assert_same_rows(refreshed.tables["idle"], [])
+
+
 def test_a_refresh_agrees_with_a_separate_replay_and_check_on_odd_keys_and_months(spark, tmp_path):
     draw, actions = random.Random(0), ["add", " Update", "delete", "?", None]
 
